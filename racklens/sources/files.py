@@ -1,0 +1,57 @@
+"""Small bookkeeping files, on whichever file system Spark uses for the path."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents; an existing one is left as it is."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder in `parent`. It alone is removed when the application ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder, without hidden ones; none if there is no such folder."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all. It must not exist yet."""
+    file_system, draft = _resolve(spark, f"{folder}/.draft-{uuid.uuid4().hex}")
+    _, target = _resolve(spark, f"{folder}/{name}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(target) or not file_system.rename(draft, target):
+        raise FileExistsError(f"{folder}/{name} was written by another job")

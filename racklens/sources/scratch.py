@@ -1,0 +1,48 @@
+"""Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+
+import logging
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from racklens.session import is_local
+from racklens.sources import files
+
+log = logging.getLogger(__name__)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="racklens-"))
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/racklens"
+
+
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A fresh path for a job that was given no place for its output. It outlives the job."""
+    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    log.info("writing %s to %s", name, path)
+    return path
+
+
+def temporary_folder(spark: SparkSession) -> str:
+    """A fresh folder for intermediate results, removed when the application ends."""
+    return files.make_temporary_folder(spark, shared_folder(spark))
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute rows once and read them back from Parquet.
+
+    Unlike a cache the result survives the loss of executors, and unlike `checkpoint()` it lets each
+    reader prune columns and gives the planner a true size.
+    """
+    spark = rows.sparkSession
+    path = path or f"{temporary_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
