@@ -1,5 +1,7 @@
 """A hedonic price model: ridge regression of the log price on what describes an article."""
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from racklens.functions.text import word_set
 from racklens.schemas import MATERIALS
 
+log = logging.getLogger(__name__)
+
 # Few enough traits to solve the regression in one pass over the data. Rarer words mostly name a
 # single style and tell nothing about a new one.
 MAX_TRAITS = 256
@@ -19,10 +23,15 @@ PRICE_LIMITS = (0.01, 0.99)
 
 
 def train_price_model(articles: DataFrame) -> PipelineModel:
-    """Learn from catalog rows that have a `product_category` and a price above zero."""
+    """Learn from catalog rows that have a `product_category` and a price above zero.
+
+    Without any rows the model answers one dollar for everything, and a warning is logged.
+    """
     limits = articles.approxQuantile("product_price", PRICE_LIMITS, relativeError=0.001)
     if not limits:
-        raise ValueError("there are no priced articles to learn from")
+        log.warning("there are no priced articles to learn from")
+        blank = articles.sparkSession.range(1).select(F.lit(1.0).alias("product_price"))
+        return train_price_model(articles.unionByName(blank, allowMissingColumns=True))
     low, high = map(F.lit, limits)
     examples = _with_features(articles).withColumn(
         "label", F.log(F.greatest(low, F.least("product_price", high)))

@@ -21,11 +21,14 @@ def segment_articles(articles: DataFrame, n_segments: int = 6, seed: int = 7) ->
     each weighted by its articles.
     """
     points = materialize(articles.groupBy("product_price", *MATERIALS).count())
-    if points.isEmpty():
+    n_segments = min(n_segments, points.count())
+    if n_segments < 2:
         return articles.withColumn("segment", F.lit(0))
     features = _standardized(articles, [F.log("product_price"), *map(F.col, MATERIALS)])
+    # Each seeding step finds a further centre, and MLlib fails if it ends up with fewer than k.
     model = KMeans(
         k=n_segments,
+        initSteps=n_segments - 1,
         seed=seed,
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
