@@ -8,7 +8,6 @@ from racklens.functions.text import normalize_color
 from racklens.operators.graphs import connected_components
 from racklens.operators.joins import salted_join
 from racklens.schemas import SNAPSHOT
-from racklens.sources.scratch import materialize
 
 
 def swatch_color_conflicts(swatches: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def unlisted_variants(swatches: DataFrame, listings: DataFrame) -> DataFrame:
 def variant_families(swatches: DataFrame) -> DataFrame:
     """Each article with its family: all articles that swatches connect it to, in either direction."""
     links = swatches.selectExpr("parent_id AS a", "coalesce(product_id, parent_id) AS b")
-    members = materialize(connected_components(links))
+    members = connected_components(links)
     families = (
         members.groupBy("component", style_code(F.col("node")))
         .agg(F.min("node").alias("lowest_code"), F.count("*").alias("n_articles"))

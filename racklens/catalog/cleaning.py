@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from racklens.functions import materials, parsing, text
 from racklens.operators.rows import keep_first
-from racklens.schemas import CATALOG, CATALOG_KEY, SNAPSHOT
+from racklens.schemas import CATALOG, CATALOG_KEY, SNAPSHOT, TIME
 
 ID_COLUMNS = ("product_id", "style_id", "color_id")
 
@@ -101,19 +101,17 @@ def count_fates(
     )
 
 
-def _required_columns() -> dict[str, Column]:
-    ids = {name: parsing.parse_id(text.trim_white_space(F.col(name))) for name in ID_COLUMNS}
-    return {**ids, SNAPSHOT: parsing.parse_timestamp(F.col(SNAPSHOT))}
-
-
 def _reject_reason() -> Column:
-    required = _required_columns().items()
-    return F.coalesce(*(F.when(value.isNull(), f"bad_{name}") for name, value in required))
+    readable = {name: parsing.is_padded_id(F.col(name)) for name in ID_COLUMNS}
+    readable[SNAPSHOT] = parsing.parse_timestamp(F.col(SNAPSHOT)).isNotNull()
+    return F.coalesce(*(F.when(ok, None).otherwise(f"bad_{name}") for name, ok in readable.items()))
 
 
 def _typed_columns() -> dict[str, Column]:
+    """The typed values of a row that has no reason to be rejected."""
     return {
-        **_required_columns(),
+        **{name: parsing.padded_id(F.col(name)) for name in ID_COLUMNS},
+        SNAPSHOT: F.col(SNAPSHOT).try_cast(TIME),
         "product_name": text.normalize_name(F.col("product_name")),
         "color_name": text.normalize_color(F.col("color_name")),
         "fit": text.normalize_fit(F.col("fit")),

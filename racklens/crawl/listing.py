@@ -47,9 +47,8 @@ def listing_links(pages: DataFrame) -> DataFrame:
 
 def collect_listing(start_urls: DataFrame, pages: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """Per crawl and start address: the tiles of its full listing. A missing page gives no rows."""
-    listings = salted_join(start_urls, listing_totals(pages, shop), ["url"]).selectExpr(
-        "run_id", "start_id", "listing_url AS url"
-    )
-    return salted_join(listings, listing_products(pages), PAGE_KEY).select(
+    tiles = listing_products(pages).withColumnRenamed("url", "listing_url")
+    by_start_page = listing_totals(pages, shop).join(tiles, ["run_id", "listing_url"])
+    return salted_join(start_urls, by_start_page, ["url"]).select(
         "run_id", "start_id", "listing_pos", *TILE_COLUMNS
     )

@@ -14,8 +14,9 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 # Stands for an element's text where `Selector.fields` otherwise names an attribute.
@@ -25,16 +26,23 @@ VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 
-_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
+# A shop's pages come from a few templates, so this many tag sequences and tags are remembered.
+_REMEMBERED = 1024
+
+_TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)[^>=]*+)*+"""
+_RAW_TEXT = "|".join(
+    rf"(?i:{tag})(?=[\s/>]){_TAG_BODY}>(?:[^<]++|<(?!/(?i:{tag})[\s/>]))*+[^>]*+>?"
+    for tag in ("script", "style")
+)
 _MARKUP = re.compile(
     rf"""<(?:
-          (script|style)(?=[\s/>]){_TAG_BODY}>.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
-        | (/?[a-z][^\s/>]*+)({_TAG_BODY})>  # a start or end tag
-        | !--.*?(?:-->|\Z)                  # a comment
-        | [!?/][^>]*+>?                     # a declaration
-        | [a-z].*                           # a tag in which the page breaks off
+          (?=[sS])(?:{_RAW_TEXT})                          # a whole script or style
+        | (/?[a-zA-Z][^\ \t\n\f\r/>]*+)(|{_TAG_BODY})>     # a start or end tag
+        | !--.*?(?:-->|\Z)                                 # a comment
+        | [!?/][^>]*+>?                                    # a declaration
+        | [a-zA-Z].*                                       # a tag in which the page breaks off
     )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
@@ -55,18 +63,36 @@ class Selector:
     first: bool = False
     inside: Selector | None = None
 
+    def required_words(self) -> list[str]:
+        """Words without which a page cannot have a match."""
+        if self.inside is None:
+            return self.css_class.split()
+        return self.inside.required_words() + ([] if self.first else self.css_class.split())
+
+
+def find_elements(pages: Iterable[str], selectors: Sequence[Selector]) -> Iterator[tuple[list, ...]]:
+    """For each page and selector, the fields of its matches in document order."""
+    pair_tags, read_attributes = map(lru_cache(_REMEMBERED), (_pair_tags, _read_attributes))
+    clues = [max(selector.required_words(), key=len, default="") for selector in selectors]
+    for html in pages:
+        decoded = unescape(html)
+        hopeful = [clue in decoded for clue in clues]
+        page = _Page(html, pair_tags, read_attributes) if any(hopeful) else None
+        yield tuple([page.select(s) if hope else [] for s, hope in zip(selectors, hopeful)])
+
 
-class Page:
+class _Page:
     """A page cut at its tags. An element is known by the position of its start tag."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, pair_tags: Callable, read_attributes: Callable):
         parts = _MARKUP.split(html)
-        self._texts, self._tag_bodies = parts[0::4], parts[3::4]
-        self._parsed: dict[str, dict[str, str]] = {}
-        self._starts, self._ends = _pair_tags(parts[2::4], self._tag_bodies)
+        self._texts, names, self._bodies = parts[0::3], parts[1::3], parts[2::3]
+        self._read_attributes = read_attributes
+        bodies = enumerate(self._bodies if "/>" in html else ())
+        self_closing = frozenset([start for start, body in bodies if body and _closes_itself(body)])
+        self._starts, self._ends = pair_tags(tuple(names), self_closing)
 
     def select(self, selector: Selector) -> list[tuple[str | None, ...] | None]:
-        """The selector's fields for each match, in document order."""
         sources = selector.fields.values()
         return [
             None if start is None else tuple([self._read(start, source) for source in sources])
@@ -74,43 +100,34 @@ class Page:
         ]
 
     def _find(self, selector: Selector) -> list[int | None]:
+        matches = self._candidates(selector)
         if selector.inside is None:
-            matches = self._candidates(selector)
             return matches[:1] if selector.first else matches
-        ancestors = [start for start in self._find(selector.inside) if start is not None]
-        matches = self._candidates(selector) if ancestors else []
         found = []
-        for start in ancestors:
-            held = matches[bisect_right(matches, start) : bisect_left(matches, self._ends[start])]
-            found += (held[:1] or [None]) if selector.first else held
+        for start in self._find(selector.inside):
+            if start is not None:
+                held = matches[bisect_right(matches, start) : bisect_left(matches, self._ends[start])]
+                found += (held[:1] or [None]) if selector.first else held
         return found
 
     def _candidates(self, selector: Selector) -> list[int]:
-        wanted = selector.css_class.split()
-        starts = self._starts[selector.tag]
-        return [start for start in starts if self._has_class(start, wanted)] if wanted else starts
-
-    def _has_class(self, start: int, wanted: list[str]) -> bool:
-        body = self._tag_bodies[start]
-        if wanted[-1] not in body and "&" not in body:
-            return False
-        classes = (self._read(start, "class") or "").split()
-        return wanted[0] in classes if len(wanted) == 1 else wanted == classes
+        starts, wanted = self._starts.get(selector.tag, []), selector.css_class.split()
+        if not wanted:
+            return starts
+        classes = [self._read_attributes(self._bodies[at]).get("class", "").split() for at in starts]
+        if len(wanted) == 1:
+            return [start for start, carried in zip(starts, classes) if wanted[0] in carried]
+        return [start for start, carried in zip(starts, classes) if wanted == carried]
 
     def _read(self, start: int, source: str) -> str | None:
-        if source == TEXT:
-            return "".join(map(unescape, self._texts[start + 1 : self._ends[start] + 1]))
-        body = self._tag_bodies[start]
-        if body not in self._parsed:
-            self._parsed[body] = {
-                name.lower(): double or single or bare
-                for name, double, single, bare in _ATTRIBUTE.findall(body)
-            }
-        value = self._parsed[body].get(source)
-        return value and unescape(value)
-
-
-def _pair_tags(names: list, bodies: list) -> tuple[dict[str, list[int]], list[int]]:
+        if source != TEXT:
+            return self._read_attributes(self._bodies[start]).get(source)
+        pieces = self._texts[start + 1 : self._ends[start] + 1]
+        text = "".join(pieces)
+        return "".join(map(unescape, pieces)) if "&" in text else text
+
+
+def _pair_tags(names: tuple, self_closing: frozenset) -> tuple[dict[str, list[int]], list[int]]:
     """The positions of the start tags by name, and the position at which each element ends."""
     starts, ends = defaultdict(list), [len(names)] * len(names)
     stack, n_open = [], defaultdict(int)
@@ -128,7 +145,7 @@ def _pair_tags(names: list, bodies: list) -> tuple[dict[str, list[int]], list[in
                     break
             continue
         starts[name].append(position)
-        if name in VOID_TAGS or _closes_itself(bodies[position]):
+        if name in VOID_TAGS or position in self_closing:
             ends[position] = position
         else:
             stack.append((name, position))
@@ -136,8 +153,11 @@ def _pair_tags(names: list, bodies: list) -> tuple[dict[str, list[int]], list[in
     return starts, ends
 
 
+def _read_attributes(body: str) -> dict[str, str]:
+    found = _ATTRIBUTE.findall(body)
+    return {name.lower(): unescape(double or single or bare) for name, double, single, bare in found}
+
+
 def _closes_itself(body: str) -> bool:
     """Whether a tag ends in a slash that is not the end of an unquoted value."""
-    return body.endswith("/") and not any(
-        attribute.end() == len(body) for attribute in _ATTRIBUTE.finditer(body)
-    )
+    return body[-1] == "/" and all(found.end() < len(body) for found in _ATTRIBUTE.finditer(body))

@@ -22,6 +22,8 @@ MODEL_SIZE = r"[0-9]+/[0-9]+"
 # An article code is a style followed by this many digits of colour.
 COLOR_DIGITS = 3
 
+_SPACE = r"\p{IsWhite_Space}"
+
 
 def _whole(text: Column, pattern: str, data_type: str) -> Column:
     return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(data_type))
@@ -36,6 +38,16 @@ def parse_id(text: Column) -> Column:
     return _whole(text, ID, "bigint")
 
 
+def is_padded_id(text: Column) -> Column:
+    """Whether a text is 1 to 18 digits, perhaps with white space around them."""
+    return text.rlike(rf"\A{_SPACE}*{ID}{_SPACE}*\z")
+
+
+def padded_id(text: Column) -> Column:
+    """The number in a text that passed `is_padded_id`. Trimming is slow and rarely needed."""
+    return F.coalesce(text.try_cast("bigint"), trim_white_space(text).try_cast("bigint"))
+
+
 def parse_number(text: Column) -> Column:
     """A text of digits with optional decimals as a number."""
     return _whole(text, NUMBER, "double")
@@ -74,7 +86,8 @@ def price_token(text: Column) -> Column:
 
 def parse_price(text: Column) -> Column:
     """The price of a detail row: a number, perhaps between dollar signs and white space."""
-    return parse_number(trim_white_space(replace_text(text, "$", " ")))
+    bare = trim_white_space(replace_text(text, "$", " "))
+    return F.coalesce(parse_number(text), parse_number(bare))
 
 
 def parse_listing_price(text: Column) -> Column:

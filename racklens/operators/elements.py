@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from racklens import schemas
 from racklens.functions import markup
-from racklens.functions.markup import Page, Selector
+from racklens.functions.markup import Selector, find_elements
 
 # The helper travels with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
@@ -27,23 +27,20 @@ def select_elements(
     pushes neither filters nor column pruning through this step, so apply them first. `thin_out` may
     remove rows from each Arrow batch before they are parsed.
     """
-    selectors = dict(selectors)
+    names, wanted = list(selectors), list(selectors.values())
     types = {
         name: ArrayType(schemas.schema(**dict.fromkeys(selector.fields, schemas.TEXT)))
         for name, selector in selectors.items()
     }
     arrow_type = to_arrow_type(schemas.schema(**types))
 
-    def parse(html: str | None) -> tuple:
-        page = Page(html or "")
-        return tuple([page.select(selector) for selector in selectors.values()])
-
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(thin_out, batches) if thin_out else batches:
-            matches = pa.array([parse(html.as_py()) for html in batch["html"]], arrow_type)
+            bodies = (html.as_py() or "" for html in batch["html"])
+            matches = pa.array(find_elements(bodies, wanted), arrow_type)
             kept = batch.drop_columns("html")
             yield pa.record_batch(
-                [*kept.columns, *matches.flatten()], names=[*kept.column_names, *selectors]
+                [*kept.columns, *matches.flatten()], names=[*kept.column_names, *names]
             )
 
     return pages.mapInArrow(parse_batches, schemas.extended(pages.drop("html").schema, **types))

@@ -4,64 +4,78 @@ Every pass writes its result to the shared checkpoint folder. That keeps plans s
 planner true sizes and lets a lost executor cost one pass at most.
 """
 
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Iterator, Sequence
+from itertools import batched, count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racklens.operators.joins import salted_join
 from racklens.sources.scratch import materialize, temporary_folder
 
+# A task joins up the edges of this many Arrow batches at a time: a million, unless configured.
+BATCHES_PER_BLOCK = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label both ends of the undirected edges `(a, b)`: one row `(node, component)` per node.
 
     The label is some node of the component. A node without neighbours takes part by an edge to
-    itself. The method is randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges
-    into the neighbour with the lowest hash. The graph is expected to shrink by a constant factor in
-    each pass, so even a long chain takes only a logarithmic number of passes.
+    itself.
+
+    Each pass sorts the edges into blocks of bounded size, which spreads those of a hub, and joins up
+    the nodes within every block under a root. A node that gets different roots in different blocks
+    links them, and these links are the edges of the next pass. Roots are drawn anew by hash in each
+    pass, so a chain loses a fixed share of its nodes even if no two of its edges meet in a block.
     """
-    edges = materialize(_undirected(edges))
     merges = []
-    while True:
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
-        if edges.isEmpty():
-            break
+    while not merges or not edges.isEmpty():
+        merge = materialize(
+            _block_roots(edges, seed=len(merges))
+            .groupBy("node")
+            .agg(F.collect_set("root").alias("roots"))
+            .withColumn("component", F.array_min("roots"))
+        )
+        merges.append(merge.select("node", "component"))
+        edges = merge.selectExpr("component AS a", "explode(roots) AS b").where("a != b")
     labels = merges.pop()
     for merge in reversed(merges):
-        later = labels.toDF("component", "final")
-        labels = salted_join(merge, later, ["component"], "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+        relabelled = salted_join(merge, labels.toDF("component", "final"), ["component"], "left")
+        labels = materialize(relabelled.selectExpr("node", "coalesce(final, component) AS component"))
     return labels
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    lower_end = f"if(xxhash64(a, {seed}) <= xxhash64(b, {seed}), a, b)"
-    return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS lower_end")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(lower_end, xxhash64(lower_end, {seed})) AS component"))
-    )
-
-
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    """The edges that remain between different merged nodes."""
-    ends = edges.selectExpr("a", "b", "explode(array(a, b)) AS node")
+def _block_roots(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `node` and block that has it, the `root`: its part's node with the lowest hash."""
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(pa.Table.from_batches, batched(batches, BATCHES_PER_BLOCK)):
+            ends = pa.concat_arrays(block["a"].chunks + block["b"].chunks).dictionary_encode()
+            places = ends.indices.to_numpy()
+            hashes = np.empty(len(ends.dictionary), np.int64)
+            hashes[places] = np.concatenate([block["hash_a"], block["hash_b"]])
+            by_hash = np.argsort(hashes)
+            pairs = np.argsort(by_hash)[places].reshape(2, -1)
+            roots = np.arange(len(by_hash))
+            while pairs.size:
+                np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+                while (roots[roots] != roots).any():
+                    roots = roots[roots]
+                pairs = roots[pairs]
+                pairs = pairs[:, pairs[0] != pairs[1]]
+            nodes = ends.dictionary.take(by_hash)
+            yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
+
+    # Sorted input gives a retried task the same blocks, and keeps similar codes together.
     return (
-        salted_join(ends, merge, ["node"])
-        .groupBy("a", "b")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low != high")
-        .selectExpr("low AS a", "high AS b")
+        edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         .distinct()
+        .repartitionByRange("a", "b")
+        .sortWithinPartitions("a", "b")
+        .selectExpr("a", "b", f"xxhash64(a, {seed}) AS hash_a", f"xxhash64(b, {seed}) AS hash_b")
+        .mapInArrow(join_up, edges.selectExpr("a AS node", "a AS root").schema)
     )
 
 

@@ -33,9 +33,10 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     on = list(on)
+    has_key = reduce(and_, map(F.isnotnull, on))
     if how == "inner":
         # Stated here, the filter is part of both readings of `rows`, and Spark shares their shuffle.
-        rows = rows.where(reduce(and_, map(F.isnotnull, on)))
+        rows = rows.where(has_key)
     slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES))
     hot_keys = F.broadcast(
         rows.groupBy(*on)
@@ -46,9 +47,10 @@ def salted_join(
         .select(*on, slices.alias("_slices"))
     )
     n_slices = F.coalesce("_slices", F.lit(1))
-    dealt = rows.join(hot_keys, on, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), n_slices).alias("_slice")
-    )
+    row_hash = F.xxhash64(*rows.columns)
+    # A row with a null key matches nothing and may go anywhere.
+    row_slice = F.when(has_key, F.pmod(row_hash, n_slices)).otherwise(row_hash)
+    dealt = rows.join(hot_keys, on, "left").select(*rows.columns, row_slice.alias("_slice"))
     copied = lookup.join(hot_keys, on, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("_slice")
     )

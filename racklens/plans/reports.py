@@ -11,15 +11,13 @@ from racklens.sources.inputs import read_history, read_table
 from racklens.sources.scratch import output_folder
 
 
-def _categorized(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = distinct_rows(read_history(spark, data_dir))
-    return categories.attach_category(rows, read_table(spark, data_dir, "raw_listings"))
+def _categorized(rows: DataFrame, data_dir: str) -> DataFrame:
+    return categories.attach_category(rows, read_table(rows.sparkSession, data_dir, "raw_listings"))
 
 
 def attach_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalog row with the category under which its style is first listed."""
-    rows = read_history(spark, data_dir).distinct()
-    return categories.attach_category(rows, read_table(spark, data_dir, "raw_listings"))
+    return _categorized(read_history(spark, data_dir).distinct(), data_dir)
 
 
 def median_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +27,14 @@ def median_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_price_by_category_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main dashboard table: the median price by category and fit in each snapshot."""
-    keys = [SNAPSHOT, "product_category", "fit"]
-    return pricing.median_prices(_categorized(spark, data_dir), keys).drop("n_priced")
+    rows = _categorized(distinct_rows(read_history(spark, data_dir)), data_dir)
+    return pricing.median_prices(rows, [SNAPSHOT, "product_category", "fit"]).drop("n_priced")
 
 
 def price_quartile_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price quartiles for each setting of the dashboard's category and fit filters."""
-    return pricing.price_quartile_cube(_categorized(spark, data_dir))
+    priced = read_history(spark, data_dir).where("product_price IS NOT NULL")
+    return pricing.price_quartile_cube(_categorized(distinct_rows(priced), data_dir))
 
 
 def price_bands(spark: SparkSession, data_dir: str, *, width: int = 10) -> DataFrame:

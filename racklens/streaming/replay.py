@@ -20,13 +20,13 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, n_batches:
     The table is read where it lies, unless it has too few files and must be split into a copy.
     """
     table = spark.read.schema(schema).parquet(path)
-    n_files = len(table.inputFiles())
-    if n_files < n_batches:
+    if len(table.inputFiles()) < n_batches:
         path = f"{temporary_folder(spark)}/files"
-        n_files = n_batches * max(table.rdd.getNumPartitions(), 1)
-        table.repartition(n_files).write.parquet(path)
-    reader = spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(n_files / n_batches)).parquet(path)
+        rows_per_task = table.count() / max(table.rdd.getNumPartitions(), 1)
+        table.write.option("maxRecordsPerFile", math.ceil(rows_per_task / n_batches)).parquet(path)
+        table = spark.read.schema(schema).parquet(path)
+    files_per_batch = math.ceil(len(table.inputFiles()) / n_batches)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def run_one_batch(job: DataStreamWriter, checkpoint: str) -> None:

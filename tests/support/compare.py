@@ -58,6 +58,12 @@ def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that computed the rows, after adaptive execution."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
