@@ -46,7 +46,7 @@ def launch_range(history: DataFrame, n_fits: int = 3, n_colors: int = 5) -> Data
 
 
 def style_summary(history: DataFrame) -> DataFrame:
-    """Per snapshot and style: its articles, colours, price range and articles below the top price."""
+    """Per snapshot and style: its articles, colours and price range, and the articles reduced."""
     style = [SNAPSHOT, "style_id"]
     colors = history.groupBy(*style).agg(
         F.sort_array(F.collect_set("color_name")).alias("color_names")

@@ -36,7 +36,7 @@ def competitor_median_prices(history: DataFrame, rival_listings: DataFrame) -> D
 
 
 def match_names(main: DataFrame, rival: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """Every pair of the shops' product names whose words have a Jaccard similarity of `threshold`."""
+    """Pairs of the shops' product names whose words reach a Jaccard similarity of `threshold`."""
     main_names, rival_names = (
         materialize(
             shop.select("product_name")

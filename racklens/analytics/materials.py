@@ -15,7 +15,8 @@ from racklens.schemas import MATERIALS, SNAPSHOT
 def material_shares(details: DataFrame) -> DataFrame:
     """Each different composition text with its rows and its shares, by position and by name."""
     composition = F.col("composition")
-    named = {f"named_{name}": share for name, share in materials.shares_by_name(composition).items()}
+    by_name = materials.shares_by_name(composition)
+    named = {f"named_{name}": share for name, share in by_name.items()}
     return (
         details.groupBy("composition")
         .agg(F.count_distinct("row_no").alias("n_rows"))
@@ -24,7 +25,7 @@ def material_shares(details: DataFrame) -> DataFrame:
 
 
 def material_usage(history: DataFrame) -> DataFrame:
-    """Per snapshot and material: the articles that use it, and its mean and greatest share there."""
+    """Per snapshot and material: the articles that use it, and its mean and greatest share."""
     return (
         distinct_rows(history, *MATERIALS)
         .unpivot([SNAPSHOT, "product_id"], list(MATERIALS), "material", "share")

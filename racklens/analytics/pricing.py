@@ -12,7 +12,13 @@ from racklens.catalog.snapshots import distinct_rows
 from racklens.operators.quantiles import exact_quantiles
 from racklens.schemas import SNAPSHOT
 
-QUARTILES = {"min_price": 0, "q1_price": 0.25, "median_price": 0.5, "q3_price": 0.75, "max_price": 1}
+QUARTILES = {
+    "min_price": 0,
+    "q1_price": 0.25,
+    "median_price": 0.5,
+    "q3_price": 0.75,
+    "max_price": 1,
+}
 
 
 def median_prices(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -44,8 +50,9 @@ def price_quartile_cube(rows: DataFrame) -> DataFrame:
             F.sum("count").alias("n"),
         )
     )
+    keys = [SNAPSHOT, "grouped_by", *optional]
     return (
-        exact_quantiles(counts, [SNAPSHOT, "grouped_by", *optional], "product_price", QUARTILES, "n")
+        exact_quantiles(counts, keys, "product_price", QUARTILES, weight="n")
         .drop("n_rows")
         .withColumnRenamed("n_values", "n_priced")
     )

@@ -20,7 +20,7 @@ ARTICLE_SKETCHES = schema(fit=TEXT, sketch=BINARY, scrapy_datetime=TIME)
 def approx_price_quantiles(
     history: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90)
 ) -> DataFrame:
-    """Per snapshot, fit and `pct`: an estimated price quantile, in one pass over all stored rows."""
+    """Per snapshot, fit and `pct`: an estimated price quantile, in one pass over all rows."""
     prices = F.percentile_approx("product_price", [p / 100 for p in percents], QUANTILE_ACCURACY)
     by_percent = F.map_from_arrays(F.lit(list(percents)), "prices")
     return (

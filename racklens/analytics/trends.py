@@ -170,5 +170,5 @@ def _steps_between_snapshots(prices: DataFrame, **measures: str) -> DataFrame:
             F.max("previous_datetime").alias("previous_datetime"),
             *(F.max_by(name, "previous_datetime").alias(name) for name in measures),
         )
-        .withColumns({name: F.coalesce(F.when(follows, F.col(name)), F.lit(0)) for name in measures})
+        .withColumns({name: F.zeroifnull(F.when(follows, F.col(name))) for name in measures})
     )

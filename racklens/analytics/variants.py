@@ -29,22 +29,18 @@ def swatch_color_conflicts(swatches: DataFrame) -> DataFrame:
 def unlisted_variants(swatches: DataFrame, listings: DataFrame) -> DataFrame:
     """Articles that swatches point at but no listing of the same crawl shows."""
     article = [SNAPSHOT, "product_id"]
-    listed = listings.select(*article).distinct().withColumn("is_listed", F.lit(True))
-    # Spark would move an anti join below the aggregation, where a popular article is a hot key.
     return (
         swatches.where("product_id IS NOT NULL")
         .select(*article, "parent_id")
         .distinct()
         .groupBy(*article)
         .agg(F.count("*").alias("n_parents"), F.min("parent_id").alias("first_parent_id"))
-        .join(listed, article, "left")
-        .where("is_listed IS NULL")
-        .drop("is_listed")
+        .join(listings.select(*article).distinct(), article, "left_anti")
     )
 
 
 def variant_families(swatches: DataFrame) -> DataFrame:
-    """Each article with its family: all articles that swatches connect it to, in either direction."""
+    """Each article with its family: all that swatches connect it to, in either direction."""
     links = swatches.selectExpr("parent_id AS a", "coalesce(product_id, parent_id) AS b")
     members = connected_components(links)
     families = (

@@ -37,7 +37,7 @@ def rejected_details(details: DataFrame) -> DataFrame:
 
 
 def candidate_rows(details: DataFrame) -> DataFrame:
-    """The normalised rows that may enter the catalog: those whose composition has no layer label."""
+    """The normalised rows that may enter the catalog: those without a layer marker."""
     return normalize_details(details).where(~materials.has_layer_marker(F.col("composition")))
 
 

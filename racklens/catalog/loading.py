@@ -58,7 +58,7 @@ def backfill_steps(catalog: DataFrame, table: ParquetTable) -> Iterator[tuple[st
 
 
 def summarize_table(catalog: DataFrame) -> DataFrame:
-    """Per snapshot: its rows, different rows, articles and priced rows, and the sum of its prices."""
+    """Per snapshot: its rows, different rows, articles and priced rows, and its price total."""
     return (
         catalog.groupBy(*catalog.columns)
         .agg(F.count("*").alias("n_copies"))
@@ -74,8 +74,13 @@ def summarize_table(catalog: DataFrame) -> DataFrame:
 
 
 def compact_history(history: DataFrame, target: ParquetTable) -> DataFrame:
-    """Copy the history without identical rows, in well-sized files; report on each snapshot."""
-    target.replace_partitions(history.distinct().hint("rebalance", SNAPSHOT))
+    """Copy the history without identical rows into an empty table; report on each snapshot.
+
+    Each snapshot gets few files; adaptive execution splits a large one over many tasks.
+    """
+    if target.read().inputFiles():
+        raise ValueError(f"{target.path} already holds rows; compact into a new table")
+    target.append(history.distinct().hint("rebalance", SNAPSHOT))
     before = history.groupBy(SNAPSHOT).agg(F.count("*").alias("rows_before"))
     after = (
         target.read()

@@ -9,14 +9,13 @@ from racklens.crawl import products
 from racklens.crawl.listing import listing_totals
 from racklens.crawl.pages import PAGE_KEY, fetch_attempts
 from racklens.crawl.runs import Crawls
-from racklens.operators.bounded import distinct_values
 from racklens.operators.graphs import hop_counts
 from racklens.operators.joins import salted_join
 from racklens.shop import DEFAULT_SHOP, Shop
 
 
 def attribute_census(pages: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
-    """Per description label: its pages, the first crawl with it, and whether the catalog takes it."""
+    """Per description label: its pages, its first crawl, and whether the catalog takes it."""
     return (
         products.with_description(pages)
         .select("run_id", F.explode(products.labels()).alias("label"))
@@ -54,7 +53,7 @@ def page_defects(pages: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
 
 def missing_pages(crawls: Crawls) -> DataFrame:
     """Every address that a crawl needed and has no page for, with what its requests came to."""
-    starts = _start_addresses(crawls)
+    starts = crawls.start_addresses()
     listings = listing_totals(crawls.pages, crawls.shop).join(starts, list(PAGE_KEY), "left_semi")
     product_url = crawls.shop.product_url(F.col("product_id"))
     # An address that is needed in several ways takes the first of these kinds.
@@ -102,7 +101,7 @@ def audit_listings(crawls: Crawls) -> DataFrame:
              ELSE 'ok' END AS verdict"""
     findings = ["declared_total", *lengths]
     verdicts = (
-        _start_addresses(crawls)
+        crawls.start_addresses()
         .join(start_pages, list(PAGE_KEY), "left")
         .join(listings, list(PAGE_KEY), "left")
         .selectExpr(*PAGE_KEY, *findings, verdict)
@@ -128,10 +127,3 @@ def swatch_reach(crawls: Crawls) -> DataFrame:
         .join(articles.selectExpr("run_id", "node", "true AS found"), ["run_id", "node"], "full")
         .selectExpr("run_id", "node AS product_id", "hops", "found IS NOT NULL AS has_page")
     )
-
-
-def _start_addresses(crawls: Crawls) -> DataFrame:
-    """Each different start address for each crawl whose requests are still stored."""
-    stored = F.lit(distinct_values(crawls.fetches, "run_id")).cast("array<bigint>")
-    addresses = crawls.start_urls.select("url").distinct()
-    return addresses.select(F.explode(stored).alias("run_id"), "url")

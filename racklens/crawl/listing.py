@@ -45,7 +45,9 @@ def listing_links(pages: DataFrame) -> DataFrame:
     return pages.select(*PAGE_KEY, F.posexplode("image_links.href").alias("link_pos", "href"))
 
 
-def collect_listing(start_urls: DataFrame, pages: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
+def collect_listing(
+    start_urls: DataFrame, pages: DataFrame, shop: Shop = DEFAULT_SHOP
+) -> DataFrame:
     """Per crawl and start address: the tiles of its full listing. A missing page gives no rows."""
     tiles = listing_products(pages).withColumnRenamed("url", "listing_url")
     by_start_page = listing_totals(pages, shop).join(tiles, ["run_id", "listing_url"])

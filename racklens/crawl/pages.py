@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from racklens.functions.markup import Selector
 from racklens.operators.elements import select_elements
+from racklens.operators.joins import salted_join
 from racklens.operators.rows import keep_first
 
 PAGE_KEY = ("run_id", "url")
@@ -50,6 +51,15 @@ def fetch_attempts(fetches: DataFrame) -> DataFrame:
     )
 
 
+def lookup_pages(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Add the raw `html` to rows that name a crawl and an address; null for a missing page.
+
+    This is for looking at single pages. The jobs join parsed pages, which are much smaller.
+    """
+    requested = fetches.where(is_usable()).join(wanted.select("url").distinct(), "url", "left_semi")
+    return salted_join(wanted, _latest(requested).select(*PAGE_KEY, "html"), PAGE_KEY, "left")
+
+
 def parse_pages(fetches: DataFrame, selectors: Mapping[str, Selector]) -> DataFrame:
     """One row per crawl and address that has a page, with a column of matches per selector.
 
@@ -63,8 +73,7 @@ def parse_pages(fetches: DataFrame, selectors: Mapping[str, Selector]) -> DataFr
         return batch.take(pa.array(dict(zip(pages, order.to_pylist())).values(), pa.int64()))
 
     usable = fetches.where(is_usable()).select(*PAGE_KEY, *FETCH_ORDER, "html")
-    parsed = select_elements(usable, selectors, thin_out=latest_in_batch)
-    return keep_first(parsed, PAGE_KEY, [F.desc(name) for name in FETCH_ORDER]).drop(*FETCH_ORDER)
+    return _latest(select_elements(usable, selectors, thin_out=latest_in_batch))
 
 
 def element_rows(pages: DataFrame, selectors: Mapping[str, Selector]) -> DataFrame:
@@ -80,3 +89,7 @@ def element_rows(pages: DataFrame, selectors: Mapping[str, Selector]) -> DataFra
         return F.transform(name, describe)
 
     return pages.select(*PAGE_KEY, F.inline(F.concat(*map(matches, selectors))))
+
+
+def _latest(usable: DataFrame) -> DataFrame:
+    return keep_first(usable, PAGE_KEY, [F.desc(name) for name in FETCH_ORDER]).drop(*FETCH_ORDER)

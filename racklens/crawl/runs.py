@@ -60,6 +60,12 @@ class Crawls:
         """The swatches on the page of each listed article."""
         return materialize(expand_variants(listed_articles(self.listing), self.pages, self.shop))
 
+    def start_addresses(self) -> DataFrame:
+        """Each different start address for each crawl whose requests are still stored."""
+        stored = F.lit(distinct_values(self.fetches, "run_id")).cast("array<bigint>")
+        addresses = self.start_urls.select("url").distinct()
+        return addresses.select(F.explode(stored).alias("run_id"), "url")
+
     def article_details(self) -> DataFrame:
         """The stamped detail rows of each listed article; one row stands for `n_visits` visits."""
         # One row per crawl, and `run_ids` has checked their number.

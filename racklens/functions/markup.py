@@ -70,7 +70,7 @@ class Selector:
         return self.inside.required_words() + ([] if self.first else self.css_class.split())
 
 
-def find_elements(pages: Iterable[str], selectors: Sequence[Selector]) -> Iterator[tuple[list, ...]]:
+def find_elements(pages: Iterable[str], selectors: Sequence[Selector]) -> Iterator[tuple]:
     """For each page and selector, the fields of its matches in document order."""
     pair_tags, read_attributes = map(lru_cache(_REMEMBERED), (_pair_tags, _read_attributes))
     clues = [max(selector.required_words(), key=len, default="") for selector in selectors]
@@ -106,7 +106,8 @@ class _Page:
         found = []
         for start in self._find(selector.inside):
             if start is not None:
-                held = matches[bisect_right(matches, start) : bisect_left(matches, self._ends[start])]
+                end = self._ends[start]
+                held = matches[bisect_right(matches, start) : bisect_left(matches, end)]
                 found += (held[:1] or [None]) if selector.first else held
         return found
 
@@ -114,7 +115,7 @@ class _Page:
         starts, wanted = self._starts.get(selector.tag, []), selector.css_class.split()
         if not wanted:
             return starts
-        classes = [self._read_attributes(self._bodies[at]).get("class", "").split() for at in starts]
+        classes = [(self._read(start, "class") or "").split() for start in starts]
         if len(wanted) == 1:
             return [start for start, carried in zip(starts, classes) if wanted[0] in carried]
         return [start for start, carried in zip(starts, classes) if wanted == carried]
@@ -155,7 +156,7 @@ def _pair_tags(names: tuple, self_closing: frozenset) -> tuple[dict[str, list[in
 
 def _read_attributes(body: str) -> dict[str, str]:
     found = _ATTRIBUTE.findall(body)
-    return {name.lower(): unescape(double or single or bare) for name, double, single, bare in found}
+    return {name.lower(): unescape("".join(value)) for name, *value in found}
 
 
 def _closes_itself(body: str) -> bool:

@@ -1,7 +1,7 @@
 """Material shares from composition lines such as `Cotton 97%, Elastane 3%`."""
 
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ def layer_label(composition: Column) -> Column:
 
 def has_layer_marker(composition: Column) -> Column:
     """Whether a line holds one of `LAYER_MARKERS`. False for a null line."""
-    marked = reduce(lambda found, marker: found | composition.contains(marker), LAYER_MARKERS, False)
+    marked = reduce(or_, map(composition.contains, LAYER_MARKERS))
     return composition.isNotNull() & marked
 
 

@@ -28,11 +28,12 @@ SITUATION = {
 PRIOR_EXAMPLES = 20
 
 
-def cut_risks(history: DataFrame, snapshot: str) -> DataFrame:
-    """For each article priced in `snapshot`, the history's newest: its `price` and its `risk`."""
-    examples = materialize(_examples(history).withColumn("is_due", in_snapshots([snapshot])))
+def cut_risks(history: DataFrame) -> DataFrame:
+    """For each article priced in the newest snapshot: its `price` and the `risk` of a cut."""
+    is_newest = in_snapshots(newest_snapshots(history, 1))
+    examples = materialize(_examples(history))
     return (
-        examples.where("is_due")
+        examples.where(is_newest)
         .join(F.broadcast(_situation_risks(examples)), list(SITUATION))
         .select("product_id", "price", "risk")
     )
@@ -40,11 +41,10 @@ def cut_risks(history: DataFrame, snapshot: str) -> DataFrame:
 
 def backtest_cut_risks(history: DataFrame) -> DataFrame:
     """The risks as they stood before the newest snapshot, beside what that snapshot brought."""
-    newest, previous = (newest_snapshots(history, 2) + [None, None])[:2]
-    is_newest = in_snapshots([newest])
+    is_newest = in_snapshots(newest_snapshots(history, 1))
     outcomes = article_prices(history.where(is_newest).where("product_price > 0"))
     return (
-        cut_risks(history.where(~is_newest), previous)
+        cut_risks(history.where(~is_newest))
         .withColumnRenamed("price", "previous_price")
         .join(outcomes, "product_id")
         .selectExpr("product_id", "previous_price", "price < previous_price AS was_cut", "risk")

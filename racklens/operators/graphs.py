@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is some node of the component. A node without neighbours takes part by an edge to
     itself.
 
-    Each pass sorts the edges into blocks of bounded size, which spreads those of a hub, and joins up
+    Each pass sorts the edges into blocks of bounded size, which spreads those of a hub, and unites
     the nodes within every block under a root. A node that gets different roots in different blocks
     links them, and these links are the edges of the next pass. Roots are drawn anew by hash in each
     pass, so a chain loses a fixed share of its nodes even if no two of its edges meet in a block.
@@ -43,7 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     for merge in reversed(merges):
         relabelled = salted_join(merge, labels.toDF("component", "final"), ["component"], "left")
-        labels = materialize(relabelled.selectExpr("node", "coalesce(final, component) AS component"))
+        relabelled = relabelled.selectExpr("node", "coalesce(final, component) AS component")
+        labels = materialize(relabelled)
     return labels
 
 

@@ -35,7 +35,7 @@ def salted_join(
     on = list(on)
     has_key = reduce(and_, map(F.isnotnull, on))
     if how == "inner":
-        # Stated here, the filter is part of both readings of `rows`, and Spark shares their shuffle.
+        # Stated here, the filter is part of both readings of `rows`, so they share their shuffles.
         rows = rows.where(has_key)
     slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES))
     hot_keys = F.broadcast(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from racklens.analytics.pricing import median_prices
 from racklens.catalog.categories import attach_category
 from racklens.catalog.loading import load_crawls
-from racklens.crawl import audits, listing
+from racklens.crawl import audits, listing, pages
 from racklens.crawl.products import PRODUCT_ELEMENTS, SWATCH_ELEMENTS
 from racklens.crawl.runs import Crawls
 from racklens.schemas import DOUBLE, LONG, TEXT, schema
@@ -19,7 +19,9 @@ from racklens.sources.inputs import read_fetches, read_table
 from racklens.sources.scratch import output_folder
 from racklens.sources.tables import open_catalog, open_table
 
-PRICE_REPORT = schema(run_id=LONG, product_category=TEXT, fit=TEXT, n_rows=LONG, median_price=DOUBLE)
+PRICE_REPORT = schema(
+    run_id=LONG, product_category=TEXT, fit=TEXT, n_rows=LONG, median_price=DOUBLE
+)
 
 
 def _finished(
@@ -60,6 +62,12 @@ def crawl_to_price_report(
     return report.read()
 
 
+def lookup_pages(spark: SparkSession, data_dir: str, *, run_id: int | None = None) -> DataFrame:
+    """The raw page behind each start address, to see why a listing gave nothing."""
+    crawls = _finished(spark, data_dir, run_id)
+    return pages.lookup_pages(crawls.start_addresses(), crawls.fetches)
+
+
 def collect_listing(spark: SparkSession, data_dir: str, *, run_id: int | None = None) -> DataFrame:
     """The articles that each start address lists, with category, name and price text."""
     crawls = _finished(spark, data_dir, run_id)

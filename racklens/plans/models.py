@@ -17,7 +17,8 @@ def price_model(spark: SparkSession, data_dir: str, *, target: str | None = None
     """Learn what an article's traits are worth, save the model and price every article with it."""
     priced = current_rows(read_history(spark, data_dir)).where("product_price > 0")
     listings = read_table(spark, data_dir, "raw_listings")
-    articles = materialize(attach_category(priced, listings).withColumn("is_held_out", is_held_out()))
+    articles = materialize(attach_category(priced, listings))
+    articles = articles.withColumn("is_held_out", is_held_out())
     path = target or output_folder(spark, "price-model")
     price.train_price_model(articles.where("NOT is_held_out")).save(path)
     return price.predict_prices(PipelineModel.load(path), articles).select(
@@ -49,3 +50,8 @@ def product_segments(spark: SparkSession, data_dir: str, *, n_segments: int = 6)
 def markdown_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's chance of a price cut before the newest snapshot, and whether it came."""
     return markdown.backtest_cut_risks(read_history(spark, data_dir))
+
+
+def markdown_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article's chance of a price cut by the next crawl, learned from the whole history."""
+    return markdown.cut_risks(read_history(spark, data_dir))

@@ -31,7 +31,7 @@ def listing_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tiles on every page that has a product list, whether or not a start address leads to it."""
+    """The tiles on every page with a product list, whether or not a start address leads there."""
     return listing.listing_products(_parsed(spark, data_dir, listing.TILE_ELEMENTS))
 
 

@@ -15,7 +15,7 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each snapshot have bad ids, prices, texts or shares, or repeat an article."""
+    """Each snapshot's repeated articles, and its rows with bad ids, prices, texts or shares."""
     return quality.snapshot_quality(read_history(spark, data_dir))
 
 
@@ -44,5 +44,5 @@ def unlisted_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def variant_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Families of articles connected by swatches, which join re-issued styles to their originals."""
+    """Families of articles connected by swatches, which tie re-issued styles to the originals."""
     return variants.variant_families(read_table(spark, data_dir, "raw_swatches"))

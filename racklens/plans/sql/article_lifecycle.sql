@@ -1,6 +1,7 @@
 -- uses: article_prices
 WITH seen AS (
-    SELECT *, snapshot_no - row_number() OVER (PARTITION BY product_id ORDER BY snapshot_no) AS spell,
+    SELECT *,
+        snapshot_no - row_number() OVER (PARTITION BY product_id ORDER BY snapshot_no) AS spell,
         arg_min(positive_price, snapshot_no) OVER (PARTITION BY product_id) AS launch_price,
         snapshot_no = max(snapshot_no) OVER () AS is_newest
     FROM article_prices

@@ -1,13 +1,15 @@
 """The streaming jobs, run over stored tables.
 
 Each reads its table as a stream in several batches, is stopped after the first, restarts from its
-checkpoint and returns the table that it has built under `target`. To follow live data, hand the same
+checkpoint and returns the table that it has built under `target`. To follow live data, hand the
 jobs in `racklens.streaming` a stream of your own.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from racklens.schemas import INPUT_TABLES
 from racklens.sources.inputs import read_fetches, read_table, table_path
@@ -19,8 +21,16 @@ from racklens.streaming.replay import run_with_restart, stream_table
 N_BATCHES = 3
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, name), INPUT_TABLES[name], N_BATCHES)
+def _replay(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    target: str,
+    job: Callable[[DataFrame], DataStreamWriter],
+) -> None:
+    path, schema = table_path(data_dir, name), INPUT_TABLES[name]
+    stream = stream_table(spark, path, schema, N_BATCHES, f"{target}/inbox")
+    run_with_restart(job(stream), f"{target}/checkpoint")
 
 
 def stream_ingest_crawls(
@@ -29,13 +39,13 @@ def stream_ingest_crawls(
     """The whole job as a stream: each notice of a finished crawl adds its snapshot once."""
     target = target or output_folder(spark, "ingest")
     history = ingest.open_run_history(spark, f"{target}/history")
-    job = ingest.ingest_crawls(
-        _stream(spark, data_dir, "crawl_runs"),
-        partial(read_table, spark, data_dir, "start_urls"),
-        partial(read_fetches, spark, data_dir),
-        history,
+    job = partial(
+        ingest.ingest_crawls,
+        read_start_urls=partial(read_table, spark, data_dir, "start_urls"),
+        read_fetches=partial(read_fetches, spark, data_dir),
+        history=history,
     )
-    run_with_restart(job, f"{target}/checkpoint")
+    _replay(spark, data_dir, "crawl_runs", target, job)
     return history.read()
 
 
@@ -46,8 +56,8 @@ def stream_clean_details(
     target = target or output_folder(spark, "live-catalog")
     catalog = ingest.open_live_catalog(spark, f"{target}/catalog")
     quarantine = ingest.open_detail_quarantine(spark, f"{target}/quarantine")
-    job = ingest.clean_details(_stream(spark, data_dir, "raw_details"), catalog, quarantine)
-    run_with_restart(job, f"{target}/checkpoint")
+    job = partial(ingest.clean_details, catalog=catalog, quarantine=quarantine)
+    _replay(spark, data_dir, "raw_details", target, job)
     return catalog.read().drop("row_no")
 
 
@@ -57,9 +67,8 @@ def stream_price_board(
     """Keep the median price per snapshot and fit current while catalog rows are appended."""
     target = target or output_folder(spark, "price-board")
     board = PriceBoard(spark, target)
-    job = board.follow(_stream(spark, data_dir, "catalog_history"))
-    run_with_restart(job, f"{target}/checkpoint")
-    return board.board.read()
+    _replay(spark, data_dir, "catalog_history", target, board.follow)
+    return board.medians.read()
 
 
 def stream_price_watch(
@@ -68,8 +77,7 @@ def stream_price_watch(
     """Follow each article's price as snapshots arrive, and flag new lows."""
     target = target or output_folder(spark, "price-watch")
     watch = PriceWatch(spark, target)
-    job = watch.follow(_stream(spark, data_dir, "catalog_history"))
-    run_with_restart(job, f"{target}/checkpoint")
+    _replay(spark, data_dir, "catalog_history", target, watch.follow)
     return watch.articles.read().drop("previous_datetime", "batch_id")
 
 
@@ -79,8 +87,7 @@ def stream_fetch_health(
     """Count a running crawl's requests, throttling and failures per quarter of an hour."""
     target = target or output_folder(spark, "fetch-health")
     table = monitoring.open_fetch_health(spark, f"{target}/windows")
-    job = monitoring.fetch_health(_stream(spark, data_dir, "crawl_pages"), table)
-    run_with_restart(job, f"{target}/checkpoint")
+    _replay(spark, data_dir, "crawl_pages", target, partial(monitoring.fetch_health, table=table))
     return table.read()
 
 
@@ -90,6 +97,5 @@ def stream_crawl_frontier(
     """Track which colour variants a running crawl has discovered and which it has yet to fetch."""
     target = target or output_folder(spark, "frontier")
     table = monitoring.open_frontier(spark, f"{target}/variants")
-    job = monitoring.crawl_frontier(_stream(spark, data_dir, "crawl_pages"), table)
-    run_with_restart(job, f"{target}/checkpoint")
+    _replay(spark, data_dir, "crawl_pages", target, partial(monitoring.crawl_frontier, table=table))
     return monitoring.discovered_variants(table)

@@ -1,6 +1,8 @@
 """The catalog as a table in a relational database, over JDBC."""
 
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
@@ -10,10 +12,11 @@ from pyspark.sql import functions as F
 from racklens.schemas import CATALOG, SNAPSHOT, TIME
 from racklens.session import is_local
 from racklens.sources import files
-from racklens.sources.scratch import output_folder
+from racklens.sources.scratch import materialize, output_folder
 from racklens.sources.tables import conform
 
 ROWS_PER_REQUEST = 5000
+STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -32,19 +35,32 @@ class DatabaseTable:
     max_connections: int = 8
 
     def append(self, catalog: DataFrame) -> None:
-        """Create the table if it is absent and insert the rows, one transaction per task."""
+        """Create the table if it is absent and add the rows, all of them once or none.
+
+        A task whose executor is lost after its commit is run again and inserts its rows twice. So
+        the tasks fill a staging table of this call's own, which is counted and then copied over by
+        the database in one transaction.
+        """
         rows = conform(catalog, CATALOG).withColumn(SNAPSHOT, F.col(SNAPSHOT).cast("string"))
-        writer = rows.write.options(
-            createTableColumnTypes=f"{SNAPSHOT} VARCHAR(32)",
-            numPartitions=self.max_connections,
-            batchsize=ROWS_PER_REQUEST,
-        )
-        writer.jdbc(self.url, self.name, "append", dict(self.options))
+        rows = materialize(rows)
+        self._insert(rows.limit(0), self.name)
+        for _ in range(STAGING_ATTEMPTS):
+            staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
+            self._insert(rows.limit(0), staging, mode="error")
+            try:
+                self._insert(rows, staging)
+                (n_staged,) = self._load(query=f"SELECT COUNT(*) AS n FROM {staging}").first()
+                if n_staged == rows.count():
+                    columns = ", ".join(map(self._quoted, CATALOG.names))
+                    self._execute(f"INSERT INTO {self.name} ({columns}) SELECT * FROM {staging}")
+                    return
+            finally:
+                self._execute(f"DROP TABLE {staging}")
+        raise RuntimeError(f"retried tasks kept doubling rows; nothing was added to {self.name}")
 
     def read(self) -> DataFrame:
         """All rows, read in parallel by ranges of `product_id`."""
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        article = dialect.quoteIdentifier("product_id")
+        article = self._quoted("product_id")
         extremes = f"SELECT MIN({article}) AS low_id, MAX({article}) AS high_id FROM {self.name}"
         low, high = self._load(query=extremes).first()
         rows = self._load(
@@ -57,10 +73,29 @@ class DatabaseTable:
         )
         return conform(rows.withColumn(SNAPSHOT, F.col(SNAPSHOT).cast(TIME)), CATALOG)
 
+    def _insert(self, rows: DataFrame, name: str, mode: str = "append") -> None:
+        writer = rows.write.options(
+            createTableColumnTypes=f"{SNAPSHOT} VARCHAR(32)",
+            numPartitions=self.max_connections,
+            batchsize=ROWS_PER_REQUEST,
+        )
+        writer.jdbc(self.url, name, mode, dict(self.options))
+
     def _load(self, **options) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(url=self.url, **options)
         return reader.options(**self.options).load()
 
+    def _execute(self, statement: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.update(self.options)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().execute(statement)
+
+    def _quoted(self, column: str) -> str:
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return dialect.quoteIdentifier(column)
+
 
 def embedded_database(spark: SparkSession) -> str:
     """The URL of a new embedded Derby database, for trying the sink without a server.

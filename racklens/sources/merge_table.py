@@ -39,14 +39,13 @@ class MergeTable:
         paths = [f"{self.path}/{folders[name]}" for name in sorted(names)]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self._publish(rows, keep_others=False)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, all at once, and keep the others."""
-        version, folders = self._manifest()
-        written = f"data/{uuid.uuid4().hex}"
-        parts = conform(rows, self.schema).withColumn("part", self._partition())
-        parts.write.partitionBy("part").parquet(f"{self.path}/{written}")
-        manifest = json.dumps(folders | self._partition_folders(written), indent=1)
-        files.publish_text(self.spark, f"{self.path}/manifests", f"{version + 1:012d}", manifest)
+        self._publish(rows, keep_others=True)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Merge rows into the table and return the partitions that they touched.
@@ -56,7 +55,7 @@ class MergeTable:
         """
         changes = conform(changes, self.schema)
         if self.partition_by is None:
-            self.replace_partitions(combine(self.read().unionByName(changes)))
+            self.replace_all(combine(self.read().unionByName(changes)))
             return [DEFAULT_PARTITION]
         changes.persist()
         try:
@@ -68,7 +67,7 @@ class MergeTable:
             changes.unpersist()
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced partitions and of broken-off writes; ask while no write is running."""
+        """Folders of replaced partitions and broken-off writes; ask while no write is running."""
         current = set(self._manifest()[1].values())
         unused = []
         for write in files.list_names(self.spark, f"{self.path}/data"):
@@ -76,6 +75,15 @@ class MergeTable:
             unused += sorted(folders - current) if folders & current else [f"data/{write}"]
         return [f"{self.path}/{folder}" for folder in unused]
 
+    def _publish(self, rows: DataFrame, keep_others: bool) -> None:
+        version, folders = self._manifest()
+        written = f"data/{uuid.uuid4().hex}"
+        parts = conform(rows, self.schema).withColumn("part", self._partition())
+        parts.write.partitionBy("part").parquet(f"{self.path}/{written}")
+        folders = (folders if keep_others else {}) | self._partition_folders(written)
+        manifest = json.dumps(folders, indent=1)
+        files.publish_text(self.spark, f"{self.path}/manifests", f"{version + 1:012d}", manifest)
+
     def _partition(self) -> Column:
         value = F.col(self.partition_by) if self.partition_by else F.lit(None)
         return F.coalesce(value.cast("string"), F.lit(DEFAULT_PARTITION))

@@ -67,12 +67,13 @@ def ingest_crawls(
 def clean_details(
     details: DataFrame, catalog: MergeTable, quarantine: ParquetTable
 ) -> DataStreamWriter:
-    """Clean detail rows as they arrive; the greatest `row_no` wins, however late the others come."""
+    """Clean detail rows as they arrive; the greatest `row_no` wins, whenever the others come."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rejected = cleaning.rejected_details(batch).withColumn("batch_id", F.lit(batch_id))
         quarantine.replace_partitions(rejected)
         kept = cleaning.last_rows(cleaning.candidate_rows(batch))
-        catalog.merge(kept.withColumns(shares_by_position(F.col("composition"))), cleaning.last_rows)
+        shares = shares_by_position(F.col("composition"))
+        catalog.merge(kept.withColumns(shares), cleaning.last_rows)
 
     return details.writeStream.foreachBatch(upsert)

@@ -31,10 +31,10 @@ PRICE_WATCH = schema(
 
 
 class PriceBoard:
-    """The exact median price per snapshot and fit, in the table `board` under `path`."""
+    """The exact median price per snapshot and fit, in the table `medians` under `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.board = MergeTable(spark, f"{path}/board", PRICE_BOARD, SNAPSHOT)
+        self.medians = MergeTable(spark, f"{path}/medians", PRICE_BOARD, SNAPSHOT)
         self._counts = MergeTable(spark, f"{path}/price_counts", PRICE_COUNTS, SNAPSHOT)
 
     def follow(self, catalog: DataFrame) -> DataStreamWriter:
@@ -47,7 +47,7 @@ class PriceBoard:
         touched = self._counts.merge(counts, _highest_counts)
         if touched:
             medians = median_prices(self._counts.read(touched), [SNAPSHOT, "fit"], weight="n")
-            self.board.replace_partitions(medians)
+            self.medians.replace_partitions(medians)
 
 
 class PriceWatch:

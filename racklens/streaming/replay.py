@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from racklens.sources.scratch import temporary_folder
+from racklens.sources import files
 
 _POLL_SECONDS = 0.05
 
@@ -14,19 +14,22 @@ _POLL_SECONDS = 0.05
 _NEVER_AGAIN = "36500 days"
 
 
-def stream_table(spark: SparkSession, path: str, schema: StructType, n_batches: int) -> DataFrame:
+def stream_table(
+    spark: SparkSession, path: str, schema: StructType, n_batches: int, inbox: str
+) -> DataFrame:
     """The rows of a Parquet table as a stream of about `n_batches` batches of whole files.
 
-    The table is read where it lies, unless it has too few files and must be split into a copy.
+    The table is read where it lies. Only one with too few files is copied, in smaller files, into
+    `inbox`. A checkpoint is tied to its folder, so an inbox that is in use stays in use.
     """
     table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < n_batches:
-        path = f"{temporary_folder(spark)}/files"
-        rows_per_task = table.count() / max(table.rdd.getNumPartitions(), 1)
-        table.write.option("maxRecordsPerFile", math.ceil(rows_per_task / n_batches)).parquet(path)
-        table = spark.read.schema(schema).parquet(path)
-    files_per_batch = math.ceil(len(table.inputFiles()) / n_batches)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    n_files, n_delivered = len(table.inputFiles()), len(files.list_names(spark, inbox))
+    if n_files < n_batches or n_delivered:
+        rows_per_file = table.count() / max(table.rdd.getNumPartitions(), 1) / n_batches
+        table.write.option("maxRecordsPerFile", math.ceil(rows_per_file)).parquet(inbox, "append")
+        path, n_files = inbox, len(files.list_names(spark, inbox)) - n_delivered
+    reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(n_files / n_batches))
+    return reader.schema(schema).parquet(path)
 
 
 def run_one_batch(job: DataStreamWriter, checkpoint: str) -> None:

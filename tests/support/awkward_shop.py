@@ -1,4 +1,4 @@
-"""A tiny shop in which everything goes wrong. Its damaged pages and rows are made up for the tests."""
+"""A tiny shop in which everything goes wrong. Its damaged pages and rows are made up for tests."""
 
 import random
 from datetime import timedelta
@@ -23,7 +23,10 @@ LISTINGS = {
     "sound": ("3", listing_page(tile("0000001001", None), tile("0000002001"), tile("0000001001"))),
     "shifted": ("2", listing_page(tile("0000001002", "sale", None), tile("0000003001", "Jeans"))),
     "miscounted": ("04", listing_page(tile(None), tile(""), tile("12"), tile("0000009001"))),
-    "two-lists": ("1", listing_page(tile("4001"), '<a class="link">More</a>') + listing_page(tile("5"))),
+    "two-lists": (
+        "1",
+        listing_page(tile("4001"), '<a class="link">More</a>') + listing_page(tile("5")),
+    ),
     "empty": ("0", listing_page()),
     "no-list": ("", '<ul class="products-listing large"></ul><div class="image-container"></div>'),
     "no-listing-page": ("7", None),
@@ -158,7 +161,9 @@ def _details(chance: random.Random) -> list[dict]:
             composition=chance.choice(COMPOSITIONS),
             layer_label=chance.choice([None, "Shell", "shell", "Lining", "Pocket lining"]),
             product_name=chance.choice([None, "\n\tÉCRU  Jeans\xa0", "écru____jeans", "__A___b"]),
-            product_price=chance.choice(["20", "$ 20.00\n", "NaN", "12d", "1,299.00", "", None, "9.5"]),
+            product_price=chance.choice(
+                ["20", "$ 20.00\n", "NaN", "12d", "1,299.00", "", None, "9.5"]
+            ),
             color_name=chance.choice(["Deep ink/Worn", "DEEP INK WORN", None]),
             size=chance.choice([None, "188 cm", "is 1187cm in 31/32 or 33/34", "size M, 190cm"]),
             sustainable=chance.choice([None, " Recycled "]),
@@ -231,7 +236,9 @@ def _swatches(chance: random.Random) -> list[dict]:
                 "parent_id": chance.choice(own_style),
                 "swatch_pos": chance.randrange(3),
                 "product_id": chance.choice([*own_style, *others, None]) if style < 9 else None,
-                "color_name": chance.choice([None, "Deep ink/Worn", "deep INK worn", " Ink", "Écru"]),
+                "color_name": chance.choice(
+                    [None, "Deep ink/Worn", "deep INK worn", " Ink", "Écru"]
+                ),
             }
         )
     return rows
@@ -239,7 +246,8 @@ def _swatches(chance: random.Random) -> list[dict]:
 
 def _rival_tiles(chance: random.Random) -> list[dict]:
     prices = [None, "See bag", "$20", "USD 1,299.50", "$20.00 - $25.00", "Now $15.00 Was $1,020.00"]
-    names = [None, "- -", "SLIM JEANS", "Slim slim Jeans", "Écru Pull On Jeans", "Ecru Pull On Jeans"]
+    names = [None, "- -", "SLIM JEANS", "Slim slim Jeans"]
+    names += ["Écru Pull On Jeans", "Ecru Pull On Jeans"]
     return [
         {
             "product_id": chance.choice([None, " ", *(f"R-{number}" for number in range(9))]),

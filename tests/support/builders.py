@@ -116,7 +116,9 @@ def block(*lines: str) -> str:
     return f'<div class="pdp-description-list-item">\n{items}</div>'
 
 
-def product_page(*parts: str, name: str | None = "Slim Jeans", price: str | None = "$ 20.00") -> str:
+def product_page(
+    *parts: str, name: str | None = "Slim Jeans", price: str | None = "$ 20.00"
+) -> str:
     headline = "" if name is None else f'<h1 class="primary product-item-headline">{name}</h1>'
     amount = "" if price is None else f'<div class="primary-row product-item-price">{price}</div>'
     return f'<nav><a class="link" href="/">Home</a></nav>{headline}{amount}{"".join(parts)}'

@@ -182,7 +182,8 @@ class PlainCrawl:
         return self._per_page(matches)
 
     def listing_total(self):
-        totals = [(*key, total_on(page), self._listing_url(*key)) for key, page in self._pages.items()]
+        pages = self._pages.items()
+        totals = [(*key, total_on(page), self._listing_url(*key)) for key, page in pages]
         return [row for row in totals if row[2] is not None]
 
     def listing_products(self):

@@ -26,7 +26,8 @@ LINES = [
 def test_the_last_line_decides_by_position_and_the_outer_fabric_by_name(spark):
     rows = frame(spark, RAW_DETAILS, LINES)
     assert tuples(cleaning.clean_catalog(rows).select("cotton", "elastane")) == [(0.65, 0)]
-    assert tuples(cleaning.clean_catalog_by_name(rows).select("cotton", "elastane")) == [(0.98, 0.02)]
+    by_name = cleaning.clean_catalog_by_name(rows)
+    assert tuples(by_name.select("cotton", "elastane")) == [(0.98, 0.02)]
 
 
 def test_case_makes_no_second_row_but_another_price_does(spark):
@@ -59,7 +60,8 @@ def test_older_column_names_and_a_stray_index_are_accepted(spark, tmp_path, capl
 
 def test_rejected_rows_are_quarantined_unchanged(spark, tmp_path):
     quarantine = str(tmp_path / "quarantine")
-    details.normalize_details(spark, write_tables(tmp_path, raw_details=LINES), quarantine=quarantine)
+    data_dir = write_tables(tmp_path, raw_details=LINES)
+    details.normalize_details(spark, data_dir, quarantine=quarantine)
     found = spark.read.parquet(quarantine)
     assert_same_rows(found.drop("reason"), frame(spark, RAW_DETAILS, LINES[3:]))
     assert tuples(found.select("reason")) == [("bad_product_id",), ("bad_scrapy_datetime",)]

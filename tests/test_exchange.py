@@ -28,14 +28,15 @@ def test_exported_files_have_the_established_layout(spark, tmp_path):
     assert {lines[0] for lines in files} == {HEADER}
     assert [line for lines in files for line in lines[1:]] == [
         SOUND,
-        '1,1002,slim_fit,"a ""b"", c",slim_jeans,20.0,ink,1,2,2024-03-03 02:30:00,,,1.0,0.0,0.0,0.0',
+        '1,1002,slim_fit,"a ""b"", c",slim_jeans,20.0,ink,1,2,'
+        "2024-03-03 02:30:00,,,1.0,0.0,0.0,0.0",
     ]
 
 
 @pytest.mark.parametrize("index", [True, False])
 def test_every_value_survives_the_export(spark, tmp_path, index):
     texts = [*TEXTS, "line\nbreak", "\r", "a\r\nb"]
-    rows = [article(n, price=n / 3 * 10.0 ** (3 * n - 15), fit=text) for n, text in enumerate(texts)]
+    rows = [article(n, 0, n / 3 * 10.0 ** (3 * n - 15), fit=text) for n, text in enumerate(texts)]
     catalog, path = frame(spark, CATALOG, rows), str(tmp_path / "out")
     write_catalog_csv(catalog, path, index)
     read_back = read_catalog_csv(spark, path, index)
@@ -62,7 +63,8 @@ def test_lines_of_a_file_read_by_many_tasks_keep_their_numbers(spark, tmp_path,
 
 def test_each_line_is_skipped_accepted_or_quarantined(spark, tmp_path):
     skipped = [None, "", HEADER, 'x,"product_id"', ',product_id,"fit']
-    accepted = [SOUND, SOUND, "junk" + SOUND, SOUND.replace("20.0", '""'), SOUND.replace("1001", '"1"')]
+    accepted = [SOUND, SOUND, "junk" + SOUND]
+    accepted += [SOUND.replace("20.0", '""'), SOUND.replace("1001", '"1"')]
     rejected = {
         " ": "wrong_field_count",
         SOUND + ",": "wrong_field_count",
@@ -140,6 +142,27 @@ def test_the_database_keeps_every_value_and_checks_no_key(spark, jvm_in_new_york
     assert_same_rows(table.read(), catalog.union(catalog))
 
 
+@pytest.mark.parametrize("n_mishaps", [1, database.STAGING_ATTEMPTS])
+def test_rows_that_a_retried_task_inserts_twice_never_reach_the_table(spark, n_mishaps):
+    mishaps = iter(range(n_mishaps))
+
+    class Retrying(database.DatabaseTable):
+        def _insert(self, rows, name, mode="append"):
+            super()._insert(rows, name, mode)
+            if not rows.isEmpty() and next(mishaps, None) is not None:
+                super()._insert(rows.limit(1), name)
+
+    catalog = frame(spark, CATALOG, [article(1), article(2)])
+    table = Retrying(spark, database.embedded_database(spark), "articles")
+    if n_mishaps < database.STAGING_ATTEMPTS:
+        table.append(catalog)
+        assert_same_rows(table.read(), catalog)
+    else:
+        with pytest.raises(RuntimeError, match="nothing was added"):
+            table.append(catalog)
+        assert table.read().isEmpty()
+
+
 def test_a_cluster_cannot_use_the_embedded_database(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="JDBC URL"):

@@ -21,6 +21,7 @@ TESTED_ELSEWHERE = {
     "approx_price_quantiles",
     "import_catalog_csv",
     "infer_fit",
+    "markdown_forecast",
     "markdown_risk",
     "price_model",
     "product_segments",

@@ -106,8 +106,9 @@ def test_select_elements_keeps_other_columns_and_takes_null_pages(spark):
 
 
 def test_select_elements_on_pages_of_other_sites(spark, data_root):
-    pages = spark.read.parquet(str(data_root / "sf0.01" / "pages.parquet")).select("page_id", "html")
-    selected = select_elements(pages, {"found": Selector("p", inside=Selector("article", first=True))})
+    pages = spark.read.parquet(str(data_root / "sf0.01" / "pages.parquet")).drop("url")
+    paragraphs = Selector("p", inside=Selector("article", first=True))
+    selected = select_elements(pages, {"found": paragraphs})
     expected = [
         (page_id, [found.text for found in html_tree.parse(html).first("article").all("p")])
         for page_id, html in pages.collect()

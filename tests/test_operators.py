@@ -33,7 +33,8 @@ def test_keep_first_treats_null_keys_as_equal(spark):
 
 def test_top_rows_are_ranked_within_their_group(spark):
     rows = table(spark, "key string, n int", [("a", 5), ("a", 1), ("a", 3), ("b", 9)])
-    assert_same_rows(top_rows(rows, ["key"], ["n"], 2, "rank"), [("a", 1, 1), ("a", 3, 2), ("b", 9, 1)])
+    ranked = top_rows(rows, ["key"], ["n"], 2, "rank")
+    assert_same_rows(ranked, [("a", 1, 1), ("a", 3, 2), ("b", 9, 1)])
 
 
 @pytest.mark.parametrize(("fill_forward", "padding"), [(False, None), (True, "x")])
@@ -68,13 +69,15 @@ def skewed_rows(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join(spark, skewed_rows, how):
-    lookup = table(spark, "key int, value int", [(0, -1), (None, -2), *((n, n) for n in range(400))])
+    values = [(0, -1), (None, -2), *((n, n) for n in range(400))]
+    lookup = table(spark, "key int, value int", values)
     salted = salted_join(skewed_rows, lookup, ["key"], how, rows_per_slice=50)
     assert_same_rows(salted, skewed_rows.join(lookup, "key", how))
 
 
 def test_salted_join_spreads_a_hot_key(spark, skewed_rows):
-    joined = salted_join(skewed_rows, spark.range(500).toDF("key"), ["key"], "left", rows_per_slice=50)
+    lookup = spark.range(500).toDF("key")
+    joined = salted_join(skewed_rows, lookup, ["key"], "left", rows_per_slice=50)
     sizes = Counter(tuples(joined.select(F.spark_partition_id())))
     assert max(sizes.values()) < 1.5 * 6000 / 8
 
@@ -94,7 +97,7 @@ def test_exact_quantiles_equal_numpy(spark):
         "unpriced": [None, None],
         None: [7.0],
     }
-    rows = [(key, value, chance.randint(1, 3)) for key, values in groups.items() for value in values]
+    rows = [(key, value, chance.randint(1, 3)) for key in groups for value in groups[key]]
     points = [0, 0.1, 0.25, 0.5, 0.75, 1]
     expected = []
     for group in groups:
@@ -143,7 +146,8 @@ def test_components_of_chains_hubs_and_random_edges(spark, configure, monkeypatc
         ("alone", "alone"),
     ]
     found = defaultdict(list)
-    for node, label in tuples(graphs.connected_components(table(spark, "a string, b string", edges))):
+    labels = graphs.connected_components(table(spark, "a string, b string", edges))
+    for node, label in tuples(labels):
         found[label].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components_of(edges)))
 

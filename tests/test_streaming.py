@@ -5,6 +5,7 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
+from racklens.plans import streams
 from racklens.schemas import CATALOG, CRAWL_PAGES, CRAWL_RUNS, RAW_DETAILS, START_URLS
 from racklens.streaming import ingest, monitoring, replay
 from racklens.streaming.prices import PriceBoard, PriceWatch
@@ -46,7 +47,7 @@ def test_a_stored_table_is_replayed_in_batches_with_a_restart(spark, tmp_path, n
     path, checkpoint, batches = str(tmp_path / "table"), str(tmp_path / "checkpoint"), []
     rows = spark.range(0, 60, 1, n_files)
     rows.write.parquet(path)
-    stream = replay.stream_table(spark, path, rows.schema, 3)
+    stream = replay.stream_table(spark, path, rows.schema, 3, str(tmp_path / "inbox"))
     job = stream.writeStream.foreachBatch(lambda batch, _: batches.append(tuples(batch)))
     replay.run_one_batch(job, checkpoint)
     assert len(batches) == 1
@@ -54,9 +55,20 @@ def test_a_stored_table_is_replayed_in_batches_with_a_restart(spark, tmp_path, n
     assert len(batches) == 3 and tuples(sum(batches, [])) == tuples(rows)
 
 
+def test_a_stream_job_run_again_takes_in_the_files_added_since(spark, tmp_path):
+    table, target = tmp_path / "catalog_history.parquet", str(tmp_path / "board")
+    table.mkdir()
+    for codes in ([1], [2], [3, 4]):
+        for code in codes:
+            pq.write_table(arrow_table(CATALOG, [article(code)]), table / f"{code}.parquet")
+        board = streams.stream_price_board(spark, str(tmp_path), target=target)
+        assert tuples(board.select("n_rows")) == [(codes[-1],)]
+
+
 def test_a_failing_batch_is_reported(spark, tmp_path):
-    spark.range(3).write.parquet(str(tmp_path / "table"))
-    stream = replay.stream_table(spark, str(tmp_path / "table"), spark.range(0).schema, 3)
+    path, rows = str(tmp_path / "table"), spark.range(3)
+    rows.write.parquet(path)
+    stream = replay.stream_table(spark, path, rows.schema, 3, str(tmp_path / "inbox"))
     job = stream.writeStream.foreachBatch(lambda batch, _: 1 / 0)
     with pytest.raises(Exception, match="division by zero"):
         replay.run_with_restart(job, str(tmp_path / "checkpoint"))
@@ -66,7 +78,9 @@ def test_a_crawl_is_ingested_once_and_its_pages_may_come_after_the_start(spark,
     site = {
         "start": builders.start_page("1"),
         "start?page-size=1": builders.listing_page(builders.tile("1001")),
-        product_url("1001"): builders.product_page(swatch("1001"), builders.block("Art. No.", "1001")),
+        product_url("1001"): builders.product_page(
+            swatch("1001"), builders.block("Art. No.", "1001")
+        ),
     }
     inbox, fetches = Inbox(spark, tmp_path, CRAWL_RUNS), []
     history = ingest.open_run_history(spark, str(tmp_path / "history"))
@@ -104,10 +118,11 @@ def test_the_board_is_refreshed_and_counts_a_row_once(spark, tmp_path):
     inbox, board = Inbox(spark, tmp_path, CATALOG), PriceBoard(spark, str(tmp_path))
     job = board.follow(inbox.stream)
     inbox.deliver(job, article(1, price=10.0, fit=None), article(1, 1))
-    assert tuples(board.board.read()) == [(week(1), "slim_fit", 1, 20.0), (week(0), None, 1, 10.0)]
+    untouched = (week(1), "slim_fit", 1, 20.0)
+    assert tuples(board.medians.read()) == [untouched, (week(0), None, 1, 10.0)]
     inbox.deliver(job, *(article(1, price=price, fit=None) for price in (10.0, 15.0, None)))
     inbox.repeat_last_batch(job)
-    assert tuples(board.board.read()) == [(week(1), "slim_fit", 1, 20.0), (week(0), None, 3, 12.5)]
+    assert tuples(board.medians.read()) == [untouched, (week(0), None, 3, 12.5)]
 
 
 def test_the_watch_takes_late_prices_in_and_emits_only_changes(spark, tmp_path):

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from racklens.catalog import current, loading, periods
+from racklens.plans import storage
 from racklens.schemas import CATALOG, SNAPSHOT
 from racklens.sources import files, scratch
 from racklens.sources.merge_table import MergeTable
 from racklens.sources.tables import open_catalog
-from tests.support.builders import article, frame, week
-from tests.support.compare import assert_same_rows, final_plan, tuples
+from tests.support.builders import article, frame, week, write_tables
+from tests.support.compare import assert_matches_sql, assert_same_rows, final_plan, tuples
 
 HISTORY = [
     *(article(1, snapshot, price) for snapshot, price in enumerate([20.0, 20.0, 15.0, 20.0])),
@@ -36,7 +37,8 @@ def snapshot(history, number):
 
 def failing(rows):
     """The same rows, from a source that fails while it is read."""
-    return rows.repartition(2).withColumn("fit", F.expr("if(product_id = 2, raise_error('lost'), fit)"))
+    fit = F.expr("if(product_id = 2, raise_error('lost'), fit)")
+    return rows.repartition(2).withColumn("fit", fit)
 
 
 def data_files(path) -> set[Path]:
@@ -77,10 +79,18 @@ def test_compacting_again_removes_nothing_and_a_snapshot_is_read_alone(spark, tm
     first, second = (open_catalog(spark, str(tmp_path / name)) for name in "ab")
     removed = loading.compact_history(history.union(history), first).agg(F.sum("rows_removed"))
     assert tuples(removed) == [(len(HISTORY),)]
-    assert tuples(loading.compact_history(first.read(), second).agg(F.sum("rows_removed"))) == [(0,)]
+    removed = loading.compact_history(first.read(), second).agg(F.sum("rows_removed"))
+    assert tuples(removed) == [(0,)]
     assert f"PartitionFilters: [isnotnull({SNAPSHOT}" in final_plan(snapshot(second.read(), 1))
 
 
+def test_a_table_is_not_compacted_into_itself(spark, tmp_path, history):
+    table = open_catalog(spark, str(tmp_path))
+    table.append(history)
+    with pytest.raises(ValueError, match="already holds rows"):
+        loading.compact_history(table.read(), table)
+
+
 @pytest.mark.parametrize("n_steps", [0, 1, 2, 5])
 def test_a_backfill_may_stop_anywhere(spark, tmp_path, history, n_steps):
     table = open_catalog(spark, str(tmp_path))
@@ -163,7 +173,16 @@ def test_a_late_snapshot_is_refused_and_leaves_the_periods_intact(spark, tmp_pat
     assert tuples(table.read()) == good
 
 
+@pytest.mark.parametrize("job", [storage.upsert_current_catalog, storage.price_periods])
+def test_a_table_one_crawl_behind_catches_up_from_the_newest_snapshot(spark, tmp_path, job):
+    older = [row for row in HISTORY if row[SNAPSHOT] < week(3)]
+    target, whole = str(tmp_path / "table"), write_tables(tmp_path / "all", catalog_history=HISTORY)
+    job(spark, write_tables(tmp_path / "older", catalog_history=older), target=target)
+    assert_matches_sql(job(spark, whole, target=target, newest_only=True), job.__name__, whole)
+    assert_matches_sql(job(spark, whole, target=target), job.__name__, whole)
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder_of_the_session(spark):
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
     folder = configured.removeprefix("file:")
     assert all(folder in file for file in scratch.materialize(spark.range(3)).inputFiles())
