@@ -1,6 +1,7 @@
 """The page store: which of a crawl's requests gives the page of an address."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -76,19 +77,16 @@ def parse_pages(fetches: DataFrame, selectors: Mapping[str, Selector]) -> DataFr
     return _latest(select_elements(usable, selectors, thin_out=latest_in_batch))
 
 
-def element_rows(pages: DataFrame, selectors: Mapping[str, Selector]) -> DataFrame:
-    """One row per page, `selector` and match at `pos`; a field that a selector lacks is null."""
-    fields = list(dict.fromkeys(name for found in selectors.values() for name in found.fields))
-
-    def matches(name: str) -> Column:
-        def describe(match: Column, pos: Column) -> Column:
-            own = {field: match[field] for field in selectors[name].fields}
-            values = [own.get(field, F.lit(None).cast("string")).alias(field) for field in fields]
-            return F.struct(F.lit(name).alias("selector"), pos.alias("pos"), *values)
-
-        return F.transform(name, describe)
-
-    return pages.select(*PAGE_KEY, F.inline(F.concat(*map(matches, selectors))))
+def element_rows(
+    fetches: DataFrame, selectors: Mapping[str, Selector], fields: Mapping[str, str]
+) -> DataFrame:
+    """One row per page, `selector` and match at `pos`, with the same `fields` read from each."""
+    pages = parse_pages(fetches, {name: replace(s, fields=fields) for name, s in selectors.items()})
+    return (
+        pages.unpivot(list(PAGE_KEY), list(selectors), "selector", "matches")
+        .select(*PAGE_KEY, "selector", F.posexplode("matches").alias("pos", "match"))
+        .select(*PAGE_KEY, "selector", "pos", "match.*")
+    )
 
 
 def _latest(usable: DataFrame) -> DataFrame:

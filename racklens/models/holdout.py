@@ -1,4 +1,4 @@
-"""The split between articles to learn from and articles to judge a model on."""
+"""The split between articles to learn from and articles to measure a model on."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -3,13 +3,14 @@
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racklens.functions.text import word_set
 from racklens.schemas import MATERIALS
+from racklens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -18,41 +19,49 @@ log = logging.getLogger(__name__)
 MAX_TRAITS = 256
 RIDGE_PENALTY = 0.01
 
-# Misread prices are off by a factor of 100, so the extremes are pulled in to these quantiles.
-PRICE_LIMITS = (0.01, 0.99)
+# Misread prices are off by a factor of 100, so log prices are held within this many deviations.
+MAX_DEVIATIONS = 2.5
+
+_SHARES = [f"{name}_feature" for name in MATERIALS]
 
 
 def train_price_model(articles: DataFrame) -> PipelineModel:
     """Learn from catalog rows that have a `product_category` and a price above zero.
 
-    Without any rows the model answers one dollar for everything, and a warning is logged.
+    Rows with the same description and price count once. Without any rows the model answers one
+    dollar for everything, and a warning is logged.
     """
-    limits = articles.approxQuantile("product_price", PRICE_LIMITS, relativeError=0.001)
-    if not limits:
+    examples = materialize(
+        _with_features(articles)
+        .select("traits", *_SHARES, F.log("product_price").alias("label"))
+        .distinct()
+    )
+    mean, deviation = examples.select(F.avg("label"), F.stddev_pop("label")).first()
+    if mean is None:
         log.warning("there are no priced articles to learn from")
         blank = articles.sparkSession.range(1).select(F.lit(1.0).alias("product_price"))
         return train_price_model(articles.unionByName(blank, allowMissingColumns=True))
-    low, high = map(F.lit, limits)
-    examples = _with_features(articles).withColumn(
-        "label", F.log(F.greatest(low, F.least("product_price", high)))
-    )
+    low, high = (F.lit(mean + side * MAX_DEVIATIONS * deviation) for side in (-1, 1))
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=MAX_TRAITS),
-        VectorAssembler(inputCols=["trait_flags", *_share_features()], outputCol="features"),
+        CountVectorizerModel.from_vocabulary(_common_traits(examples), "traits", "trait_flags"),
+        VectorAssembler(inputCols=["trait_flags", *_SHARES], outputCol="features"),
         LinearRegression(solver="normal", regParam=RIDGE_PENALTY, standardization=False),
     ]
-    return Pipeline(stages=stages).fit(examples)
+    limited = examples.withColumn("label", F.greatest(low, F.least("label", high)))
+    return Pipeline(stages=stages).fit(limited)
 
 
 def predict_prices(model: PipelineModel, articles: DataFrame) -> DataFrame:
-    """Add `predicted_price`. Null and unseen traits leave the prediction as it is without them."""
+    """Add `predicted_price`. A trait that the model has not seen has no effect."""
     return model.transform(_with_features(articles)).select(
         *articles.columns, F.exp("prediction").alias("predicted_price")
     )
 
 
-def _share_features() -> dict[str, Column]:
-    return {f"{name}_feature": F.expr(f"greatest(0D, least({name}, 1D))") for name in MATERIALS}
+def _common_traits(examples: DataFrame) -> list[str]:
+    """The most common traits. Ties are broken by name, so that training is repeatable."""
+    counts = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    return [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(MAX_TRAITS)]
 
 
 def _with_features(articles: DataFrame) -> DataFrame:
@@ -68,4 +77,5 @@ def _with_features(articles: DataFrame) -> DataFrame:
         F.array(whole("product_category"), whole("fit"), is_sustainable),
         *map(words, ("product_category", "product_name", "color_name")),
     )
-    return articles.withColumns({"traits": traits, **_share_features()})
+    shares = (F.expr(f"greatest(0D, least({name}, 1D))") for name in MATERIALS)
+    return articles.withColumns({"traits": traits, **dict(zip(_SHARES, shares))})

@@ -35,12 +35,14 @@ def zip_lists(
     A shorter list is padded with null or, with `fill_forward`, with its last value. A null list
     counts as empty. Nothing is shuffled, so no value can pass from one input row to another.
     """
-    padded = {name: F.coalesce(values, F.array()).alias(name) for name, values in lists.items()}
-    fillers = [F.try_element_at(name, F.lit(-1)).alias(name) for name in lists]
+    arrays = [F.coalesce(values, F.array()).alias(name) for name, values in lists.items()]
+    last_values = [F.try_element_at(name, F.lit(-1)).alias(name) for name in lists]
+    # Exploding a named column would make Spark infer a filter that computes all the lists again.
+    places = F.posexplode(F.arrays_zip(*lists)).alias(position, "_place")
     zipped = (
-        rows.select(*keep, *padded.values())
-        .select(*keep, F.struct(*fillers).alias("_last"), F.arrays_zip(*lists).alias("_places"))
-        .select(*keep, "_last", F.posexplode("_places").alias(position, "_place"))
+        rows.select(*keep, *arrays)
+        .withColumn("_last", F.struct(*last_values))
+        .select(*keep, "_last", places)
     )
     if not fill_forward:
         return zipped.select(*keep, position, "_place.*")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racklens.crawl import audits, listing, pages, products
+from racklens.functions.markup import TEXT
 from racklens.shop import DEFAULT_SHOP
 from racklens.sources.inputs import read_fetches, read_table
 
@@ -21,8 +22,9 @@ def resolve_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The navigation links, the headline and the description blocks of every page."""
-    names = ("links", "headline", "blocks")
-    return pages.element_rows(_parsed(spark, data_dir, names), DEFAULT_SHOP.selectors(*names))
+    selectors = DEFAULT_SHOP.selectors("links", "headline", "blocks")
+    fields = {"text": TEXT, "href": "href"}
+    return pages.element_rows(read_fetches(spark, data_dir), selectors, fields)
 
 
 def listing_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from racklens.functions.markup import TEXT, Selector
+from racklens.functions.markup import Selector
 
 _PRODUCT_LIST = Selector("ul", "products-listing small", {"classes": "class"}, first=True)
 _TILE_FIELDS = {"product_id": "data-articlecode", "product_category": "data-category"}
@@ -28,9 +28,7 @@ ELEMENTS = {
     "headline": Selector("h1", "primary product-item-headline", first=True),
     "price_block": Selector("div", "primary-row product-item-price", first=True),
     "blocks": Selector("div", "pdp-description-list-item"),
-    "links": Selector(
-        "a", "link", {"text": TEXT, "href": "href"}, inside=Selector("nav", first=True)
-    ),
+    "links": Selector("a", "link", inside=Selector("nav", first=True)),
 }
 
 # The description labels that the catalog takes, and the detail column that each one fills.

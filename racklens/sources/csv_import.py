@@ -13,8 +13,9 @@ from racklens.operators.numbering import number_blocks
 from racklens.schemas import DOUBLE, EXPORT_LINES, LONG, TIME
 from racklens.sources.csv_export import CSV_COLUMNS, CSV_SCHEMA
 
-# A comma and the field after it, in which a quoted stretch may hold further commas.
-_FIELD = r',((?:[^,"]++|"[^"]*+"?+)*+)'
+# A field runs up to the next comma outside quotes.
+_FIELD = r'(?:[^,"]++|"[^"]*+"?+)*+'
+_HEADER = rf'\A{_FIELD},("?)product_id\1(?:,|\z)'
 _QUOTED_START = r'\A"((?:[^"]++|"")*+)"'
 
 _PARSERS = {LONG: parse_id, DOUBLE: parse_number, TIME: parse_timestamp}
@@ -38,7 +39,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Repeated rows count once. Empty lines and headers, also in mid-file, are skipped.
     """
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "line_text"), F.lit(_FIELD), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "line_text"), F.lit(f",({_FIELD})"), 1)
     texts = {name: F.get("fields", place) for place, name in enumerate(CSV_COLUMNS, start=1)}
     typed = {
         field.name: _PARSERS[field.dataType](F.col(field.name))
@@ -47,10 +48,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     }
     return (
         lines.where("line_text != ''")
+        .where(~F.col("line_text").rlike(_HEADER))
         .distinct()
         .withColumn("fields", F.transform(fields, _field_value))
         .withColumns(texts)
-        .where("product_id IS DISTINCT FROM 'product_id'")
         .withColumns({**typed, "reason": _reason(typed)})
         .drop("fields")
     )

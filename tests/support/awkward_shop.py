@@ -72,7 +72,7 @@ PRODUCTS = {
     "0000002004": product_page(block("Fit", "Slim Fit"), price=None),
     "0000002005": product_page(block("Art. No.", "pending", "0000002005"), name=""),
     "0000002006": "",
-    "0000003001": product_page(),
+    "0000003001": product_page().replace("<h1", "<H1 href=#top"),
     "12": product_page(swatch("12"), block("Art. No.", "12")),
     "": product_page(swatch(""), swatch("4001", "Oat")),
     "4001": product_page(swatch("4001", "Ash"), block("Art. No.", "4001"))[:-12],
