@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Iterator
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from racklens.catalog.snapshots import in_snapshots
 from racklens.crawl.runs import CRAWL_ORDER, Crawls
 from racklens.operators.bounded import distinct_values
 from racklens.schemas import SNAPSHOT
-from racklens.sources import files
 from racklens.sources.scratch import materialize, temporary_folder
 from racklens.sources.tables import ParquetTable, open_catalog
 
@@ -44,15 +42,13 @@ def backfill_steps(catalog: DataFrame, table: ParquetTable) -> Iterator[tuple[st
     record is written again in full, which replaces whatever an unfinished load left of it. The
     pending rows are computed once and staged by snapshot, so each step reads its own rows only.
     """
-    ledger = f"{table.path}/_completed"
-    completed = [unquote(name) for name in files.list_names(table.spark, ledger)]
     staged = open_catalog(table.spark, temporary_folder(table.spark))
-    staged.append(catalog.where(~in_snapshots(completed)))
+    staged.append(catalog.where(~in_snapshots(table.completed())))
     pending = staged.read()
     for time in distinct_values(pending, F.col(SNAPSHOT).cast("string")):
         table.replace_partitions(pending.where(in_snapshots([time])))
         yield "written", time
-        files.publish_text(table.spark, ledger, quote(time), "")
+        table.record_complete(time)
         log.info("snapshot %s is complete in %s", time, table.path)
         yield "recorded", time
 

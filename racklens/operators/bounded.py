@@ -15,10 +15,10 @@ def distinct_values(
     As literals they prune partitions and files, which a join cannot. More than `limit` values
     raise an error; the list is never cut short.
     """
-    found = rows.select(column).dropna().distinct().limit(limit + 1).collect()
+    found = rows.select(column).toDF("value").dropna().distinct().orderBy("value").take(limit + 1)
     if len(found) > limit:
         raise ValueError(f"{column} has more than {limit} different values; process fewer at once")
-    return sorted(value for (value,) in found)
+    return [row.value for row in found]
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -8,17 +8,16 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 20_000
+# A key with more rows than this setting is hot, and gets one slice for every so many.
+ROWS_PER_SLICE = "spark.racklens.join.rowsPerSlice"
+DEFAULT_ROWS_PER_SLICE = "20000"
+
 MAX_SLICES = 4096
 MAX_HOT_KEYS = 4096
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: Literal["inner", "left"] = "inner",
-    rows_per_slice: int = ROWS_PER_SLICE,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: Literal["inner", "left"] = "inner"
 ) -> DataFrame:
     """`rows.join(lookup, on, how)` for rows of which a large part may share one key.
 
@@ -37,6 +36,7 @@ def salted_join(
     if how == "inner":
         # Stated here, the filter is part of both readings of `rows`, so they share their shuffles.
         rows = rows.where(has_key)
+    rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE, DEFAULT_ROWS_PER_SLICE))
     slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES))
     hot_keys = F.broadcast(
         rows.groupBy(*on)

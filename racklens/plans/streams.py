@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from racklens.schemas import INPUT_TABLES
+from racklens.session import STATE_SETTINGS, defaults, is_local
 from racklens.sources.inputs import read_fetches, read_table, table_path
 from racklens.sources.scratch import output_folder
 from racklens.streaming import ingest, monitoring
@@ -30,7 +31,12 @@ def _replay(
 ) -> None:
     path, schema = table_path(data_dir, name), INPUT_TABLES[name]
     stream = stream_table(spark, path, schema, N_BATCHES, f"{target}/inbox")
-    run_with_restart(job(stream), f"{target}/checkpoint")
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Every state partition writes files in every batch, and Spark never merges small ones.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with defaults(spark, settings):
+        run_with_restart(job(stream), f"{target}/checkpoint")
 
 
 def stream_ingest_crawls(

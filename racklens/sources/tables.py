@@ -1,6 +1,7 @@
 """Partitioned Parquet tables that any Parquet reader can open."""
 
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -43,6 +44,14 @@ class ParquetTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
 
+    def completed(self) -> list[str]:
+        """The partition values, as text, that `record_complete` has been called with."""
+        return [unquote(name) for name in files.list_names(self.spark, f"{self.path}/_completed")]
+
+    def record_complete(self, value: str) -> None:
+        """Keep a lasting record that a partition has been loaded in full."""
+        files.publish_text(self.spark, f"{self.path}/_completed", quote(value, safe=""), "")
+
     def register(self, name: str) -> None:
         """Make the table and its present partitions known to Spark SQL under `name`."""
         self.create()

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from racklens.catalog import cleaning
 from racklens.crawl.runs import Crawls
 from racklens.functions.materials import shares_by_position
+from racklens.operators.bounded import distinct_values
 from racklens.schemas import CATALOG, CRAWL_RUNS, LONG, RAW_DETAILS, SNAPSHOT, TEXT, extended
 from racklens.shop import DEFAULT_SHOP, Shop
 from racklens.sources.merge_table import MergeTable
@@ -49,19 +50,20 @@ def ingest_crawls(
 
     The stream carries notices and not pages, because a crawl can be joined only when all its pages
     are there. The two readers are called for each batch and so see the pages stored since the job
-    started. A repeated notice is dropped, and a repeated batch replaces its own partitions.
+    started. A crawl that is recorded as complete is passed over, and any other replaces whatever an
+    earlier attempt left of it.
     """
 
     def ingest(runs: DataFrame, batch_id: int) -> None:
-        runs.persist()
-        try:
-            crawls = Crawls(read_start_urls(), runs, read_fetches(), shop)
-            if crawls.run_ids and not crawls.pages.isEmpty():
-                history.replace_partitions(crawls.catalog_per_run())
-        finally:
-            runs.unpersist()
-
-    return notices.dropDuplicates(["run_id"]).writeStream.foreachBatch(ingest)
+        pending = runs.where(~F.col("run_id").isin([int(run) for run in history.completed()]))
+        crawls = Crawls(read_start_urls(), pending, read_fetches(), shop)
+        with_pages = distinct_values(crawls.pages, "run_id") if crawls.run_ids else []
+        if with_pages:
+            history.replace_partitions(crawls.catalog_per_run())
+        for run_id in with_pages:
+            history.record_complete(str(run_id))
+
+    return notices.writeStream.foreachBatch(ingest)
 
 
 def clean_details(

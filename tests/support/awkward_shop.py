@@ -100,9 +100,9 @@ COMPOSITIONS = [
 ]
 
 
-def write(folder: Path) -> str:
+def write(folder: Path, seed: int = 5) -> str:
     """Write all input tables, each shuffled and with repeated rows."""
-    chance = random.Random(5)
+    chance = random.Random(seed)
     names = [*LISTINGS, "never-fetched", "sound"]
     tables = {
         "crawl_runs": [{"run_id": run, "run_ts": week(run // 2)} for run in (1, 2, 3, 8)],

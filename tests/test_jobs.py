@@ -5,6 +5,7 @@ from functools import cache
 import pytest
 
 from racklens.cli import jobs
+from racklens.operators.joins import ROWS_PER_SLICE
 from racklens.plans import sql
 from tests.support import awkward_shop
 from tests.support.builders import write_tables
@@ -44,6 +45,7 @@ def data_dir(request, data_dirs, configure):
     if request.param == "awkward":
         configure("spark.sql.session.timeZone", "America/New_York")
         configure("spark.sql.autoBroadcastJoinThreshold", -1)
+        configure(ROWS_PER_SLICE, 1)
     return data_dirs[request.param]
 
 

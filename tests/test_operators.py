@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from racklens.operators import graphs
 from racklens.operators.bounded import broadcast_if_small, distinct_values
-from racklens.operators.joins import salted_join
+from racklens.operators.joins import ROWS_PER_SLICE, salted_join
 from racklens.operators.numbering import number_rows
 from racklens.operators.quantiles import exact_quantiles
 from racklens.operators.rows import keep_first, top_rows, zip_lists
@@ -62,7 +62,8 @@ def test_rows_are_broadcast_only_within_the_limit(spark, limit, is_broadcast):
 
 
 @pytest.fixture
-def skewed_rows(spark):
+def skewed_rows(spark, configure):
+    configure(ROWS_PER_SLICE, 50)
     key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 = 0 THEN NULL ELSE id % 500 END"
     return spark.range(6000).selectExpr("id", f"{key} AS key")
 
@@ -71,13 +72,13 @@ def skewed_rows(spark):
 def test_salted_join_equals_a_plain_join(spark, skewed_rows, how):
     values = [(0, -1), (None, -2), *((n, n) for n in range(400))]
     lookup = table(spark, "key int, value int", values)
-    salted = salted_join(skewed_rows, lookup, ["key"], how, rows_per_slice=50)
+    salted = salted_join(skewed_rows, lookup, ["key"], how)
     assert_same_rows(salted, skewed_rows.join(lookup, "key", how))
 
 
 def test_salted_join_spreads_a_hot_key(spark, skewed_rows):
     lookup = spark.range(500).toDF("key")
-    joined = salted_join(skewed_rows, lookup, ["key"], "left", rows_per_slice=50)
+    joined = salted_join(skewed_rows, lookup, ["key"], "left")
     sizes = Counter(tuples(joined.select(F.spark_partition_id())))
     assert max(sizes.values()) < 1.5 * 6000 / 8
 

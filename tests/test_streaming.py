@@ -96,7 +96,10 @@ def test_a_crawl_is_ingested_once_and_its_pages_may_come_after_the_start(spark,
             fetches.append(fetch(len(fetches), url, html=html, run_id=run))
         notices.append({"run_id": run, "run_ts": week(run).replace(microsecond=999)})
         inbox.deliver(job, *notices)
+    written = history.read().inputFiles()
+    inbox.deliver(job, *notices)
     inbox.repeat_last_batch(job)
+    assert sorted(history.read().inputFiles()) == sorted(written)
     stored = history.read().select("run_id", "product_id", "scrapy_datetime")
     assert tuples(stored) == [(1, 1001, week(1)), (2, 1001, week(2))]
 
