@@ -5,7 +5,7 @@ A null fit or category is a group of its own throughout.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from racklens.catalog.snapshots import distinct_rows
@@ -32,27 +32,20 @@ def price_quartile_cube(rows: DataFrame) -> DataFrame:
 
     Equal prices are counted first, so that only the counts are copied into the four groupings.
     """
-    groupings = {
-        "category_fit": ["product_category", "fit"],
-        "category": ["product_category"],
-        "fit": ["fit"],
-        "all": [],
-    }
-    grouping_no = F.grouping("product_category") * 2 + F.grouping("fit")
-    always, optional = [SNAPSHOT, "product_price"], groupings["category_fit"]
+    groupings = """
+        stack(4, 'category_fit', product_category, fit,
+                 'category', product_category, NULL,
+                 'fit', NULL, fit,
+                 'all', NULL, NULL) AS (grouped_by, product_category, fit)"""
     counts = (
         rows.where("product_price IS NOT NULL")
-        .groupBy(*always, *optional)
+        .groupBy(SNAPSHOT, "product_category", "fit", "product_price")
         .count()
-        .groupingSets([always + columns for columns in groupings.values()], *always, *optional)
-        .agg(
-            F.get(F.lit(list(groupings)), grouping_no).alias("grouped_by"),
-            F.sum("count").alias("n"),
-        )
+        .selectExpr(SNAPSHOT, "product_price", "count", groupings)
     )
-    keys = [SNAPSHOT, "grouped_by", *optional]
+    keys = [SNAPSHOT, "grouped_by", "product_category", "fit"]
     return (
-        exact_quantiles(counts, keys, "product_price", QUARTILES, weight="n")
+        exact_quantiles(counts, keys, "product_price", QUARTILES, weight="count")
         .drop("n_rows")
         .withColumnRenamed("n_values", "n_priced")
     )
@@ -86,7 +79,7 @@ def medians_side_by_side(
 ) -> DataFrame:
     """Per snapshot and fit: `n_<kind>` and `<kind>_median` for each value of the column `kind`."""
 
-    def value(kind: str, column: str):
+    def value(kind: str, column: str) -> Column:
         return F.max(F.when(F.col("kind") == kind, F.col(column)))
 
     return (

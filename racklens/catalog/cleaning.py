@@ -92,8 +92,13 @@ def count_fates(
         "n_superseded": "sum(n - 1) FILTER (WHERE fate = 'candidate')",
         "n_catalog": "count_if(fate = 'candidate')",
     }
+    keys = {
+        name: F.when(F.col("fate") == "candidate", value)
+        for name, value in _typed_columns().items()
+    }
     return (
-        details.withColumns({**_typed_columns(), "fate": fate})
+        details.withColumn("fate", fate)
+        .withColumns(keys)
         .groupBy(*scope, "fate", *CATALOG_KEY)
         .agg((F.sum(weight) if weight else F.count("*")).alias("n"))
         .groupBy(*scope)

@@ -72,22 +72,34 @@ class Selector:
 
 def find_elements(pages: Iterable[str], selectors: Sequence[Selector]) -> Iterator[tuple]:
     """For each page and selector, the fields of its matches in document order."""
-    pair_tags, read_attributes = map(lru_cache(_REMEMBERED), (_pair_tags, _read_attributes))
+    pair_tags, read_tag = map(lru_cache(_REMEMBERED), (_pair_tags, _Tag))
     clues = [max(selector.required_words(), key=len, default="") for selector in selectors]
     for html in pages:
-        decoded = unescape(html)
+        decoded = _decode(html)
         hopeful = [clue in decoded for clue in clues]
-        page = _Page(html, pair_tags, read_attributes) if any(hopeful) else None
+        page = _Page(html, pair_tags, read_tag) if any(hopeful) else None
         yield tuple([page.select(s) if hope else [] for s, hope in zip(selectors, hopeful)])
 
 
+class _Tag:
+    """The attributes of a start tag, and every `css_class` that matches it."""
+
+    def __init__(self, body: str):
+        self.attributes = {
+            name.lower(): _decode(double_quoted or single_quoted or bare)
+            for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(body)
+        }
+        words = self.attributes.get("class", "").split()
+        self.classes = {*words, " ".join(words)}
+
+
 class _Page:
     """A page cut at its tags. An element is known by the position of its start tag."""
 
-    def __init__(self, html: str, pair_tags: Callable, read_attributes: Callable):
+    def __init__(self, html: str, pair_tags: Callable, read_tag: Callable):
         parts = _MARKUP.split(html)
         self._texts, names, self._bodies = parts[0::3], parts[1::3], parts[2::3]
-        self._read_attributes = read_attributes
+        self._read_tag = read_tag
         bodies = enumerate(self._bodies if "/>" in html else ())
         self_closing = frozenset([start for start, body in bodies if body and _closes_itself(body)])
         self._starts, self._ends = pair_tags(tuple(names), self_closing)
@@ -112,20 +124,17 @@ class _Page:
         return found
 
     def _candidates(self, selector: Selector) -> list[int]:
-        starts, wanted = self._starts.get(selector.tag, []), selector.css_class.split()
+        starts, wanted = self._starts.get(selector.tag, []), " ".join(selector.css_class.split())
         if not wanted:
             return starts
-        classes = [(self._read(start, "class") or "").split() for start in starts]
-        if len(wanted) == 1:
-            return [start for start, carried in zip(starts, classes) if wanted[0] in carried]
-        return [start for start, carried in zip(starts, classes) if wanted == carried]
+        return [start for start in starts if wanted in self._read_tag(self._bodies[start]).classes]
 
     def _read(self, start: int, source: str) -> str | None:
         if source != TEXT:
-            return self._read_attributes(self._bodies[start]).get(source)
+            return self._read_tag(self._bodies[start]).attributes.get(source)
         pieces = self._texts[start + 1 : self._ends[start] + 1]
         text = "".join(pieces)
-        return "".join(map(unescape, pieces)) if "&" in text else text
+        return "".join(map(_decode, pieces)) if "&" in text else text
 
 
 def _pair_tags(names: tuple, self_closing: frozenset) -> tuple[dict[str, list[int]], list[int]]:
@@ -154,9 +163,12 @@ def _pair_tags(names: tuple, self_closing: frozenset) -> tuple[dict[str, list[in
     return starts, ends
 
 
-def _read_attributes(body: str) -> dict[str, str]:
-    found = _ATTRIBUTE.findall(body)
-    return {name.lower(): unescape("".join(value)) for name, *value in found}
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses to read numbers of thousands of digits. None of them is a character.
+        return unescape(re.sub("&#[0-9]{100,}", "&#0", text))
 
 
 def _closes_itself(body: str) -> bool:

@@ -44,8 +44,9 @@ def is_padded_id(text: Column) -> Column:
 
 
 def padded_id(text: Column) -> Column:
-    """The number in a text that passed `is_padded_id`. Trimming is slow and rarely needed."""
-    return F.coalesce(text.try_cast("bigint"), trim_white_space(text).try_cast("bigint"))
+    """The number in a text that passed `is_padded_id`. The cast itself skips ASCII white space."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, text).otherwise(trim_white_space(text)).try_cast("bigint")
 
 
 def parse_number(text: Column) -> Column:

@@ -1,5 +1,6 @@
 """Every job against an independent statement of its result: SQL, or loops in plain Python."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
@@ -30,38 +31,57 @@ TESTED_ELSEWHERE = {
 
 plain_crawl = cache(PlainCrawl)
 
+# Settings that make a handful of rows take the paths of a large job in a foreign time zone.
+AWKWARD_SETTINGS = {
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    ROWS_PER_SLICE: 1,
+}
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def tables(request, spark, tmp_path_factory, data_root):
+    """A session and a data folder."""
+    if request.param == "sample":
+        return spark, str(data_root / "sf0.01")
+    folder = tmp_path_factory.mktemp(request.param)
+    if request.param == "empty":
+        return spark, write_tables(folder)
+    session = spark.newSession()
+    for name, value in AWKWARD_SETTINGS.items():
+        session.conf.set(name, value)
+    return session, awkward_shop.write(folder)
+
 
 @pytest.fixture(scope="module")
-def data_dirs(tmp_path_factory, data_root):
-    return {
-        "sample": str(data_root / "sf0.01"),
-        "awkward": awkward_shop.write(tmp_path_factory.mktemp("awkward")),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+def results(request, tables):
+    """The future result of each selected job. One job on so few rows leaves most cores idle."""
+    session, data_dir = tables
 
+    def run(name):
+        result = JOBS[name](session, data_dir)
+        return session.createDataFrame(result.toArrow(), result.schema)
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request, data_dirs, configure):
-    if request.param == "awkward":
-        configure("spark.sql.session.timeZone", "America/New_York")
-        configure("spark.sql.autoBroadcastJoinThreshold", -1)
-        configure(ROWS_PER_SLICE, 1)
-    return data_dirs[request.param]
+    selected = [test for test in request.session.items if "results" in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_sql(spark, name, data_dir):
-    assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
+def test_job_matches_sql(tables, results, name):
+    assert_matches_sql(results[name].result(), name, tables[1])
 
 
 @pytest.mark.parametrize("name", WITH_LOOPS)
-def test_job_matches_plain_loops(spark, name, data_dir):
-    assert_same_rows(JOBS[name](spark, data_dir), getattr(plain_crawl(data_dir), name)())
+def test_job_matches_plain_loops(tables, results, name):
+    assert_same_rows(results[name].result(), getattr(plain_crawl(tables[1]), name)())
 
 
 @pytest.mark.parametrize("name", sorted(TESTED_ELSEWHERE))
-def test_job_takes_empty_tables(spark, name, data_dirs):
-    assert JOBS[name](spark, data_dirs["empty"]).collect() == []
+def test_job_takes_empty_tables(spark, tmp_path, name):
+    assert JOBS[name](spark, write_tables(tmp_path)).collect() == []
 
 
 def test_no_job_is_left_untested():

@@ -56,6 +56,10 @@ def test_where_an_element_and_its_text_end(html, expected):
     assert find(html, Selector("p")) == expected
 
 
+def test_an_absurd_character_number_does_not_stop_the_page():
+    assert find(f"<p>a&#{'9' * 5000};b", Selector("p")) == ["a\N{REPLACEMENT CHARACTER}b"]
+
+
 def test_attributes_in_any_case_and_quoting():
     html = """<a HREF=/x/?a=1><a href = 'it"s'><a href="&amp;"><a href><a data-href="no">"""
     assert find(html, Selector("a", fields={"href": "href"})) == ["/x/?a=1", 'it"s', "&", "", None]
