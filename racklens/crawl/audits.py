@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racklens.crawl import products
@@ -116,14 +116,18 @@ def swatch_reach(crawls: Crawls) -> DataFrame:
 
     `hops` is null for an article that has a page but is never reached.
     """
+
+    def node(code: Column) -> Column:
+        return F.concat("run_id", F.lit(":"), code)
+
     articles = crawls.pages.select(
-        "run_id",
-        crawls.shop.product_code(F.col("url")).alias("node"),
-        F.array_compact(products.swatches()["product_id"]).alias("links"),
+        node(crawls.shop.product_code(F.col("url"))).alias("node"),
+        F.transform(F.array_compact(products.swatches()["product_id"]), node).alias("links"),
     ).where("node IS NOT NULL")
-    listed = crawls.listing.selectExpr("run_id", "product_id AS node").where("node IS NOT NULL")
+    listed = crawls.listing.select(node(F.col("product_id")).alias("node")).dropna()
     return (
-        hop_counts(articles, listed, scope=["run_id"])
-        .join(articles.selectExpr("run_id", "node", "true AS found"), ["run_id", "node"], "full")
-        .selectExpr("run_id", "node AS product_id", "hops", "found IS NOT NULL AS has_page")
+        hop_counts(articles, listed)
+        .join(articles.selectExpr("node", "true AS found"), "node", "full")
+        .selectExpr("split(node, ':', 2) AS parts", "hops", "found IS NOT NULL AS has_page")
+        .selectExpr("bigint(parts[0]) AS run_id", "parts[1] AS product_id", "hops", "has_page")
     )

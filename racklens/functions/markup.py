@@ -1,4 +1,4 @@
-"""Finding elements in one page of forgiving HTML. This is the only per-row Python in the library.
+"""Finding elements in pages of forgiving HTML; the helper that parsing tasks call.
 
 Spark's XML functions refuse pages that are not well formed, and `html.parser` spends most of its
 time on elements that nobody asks for. Here one regular expression cuts the page at its tags, and

@@ -21,7 +21,7 @@ def trim_white_space(text: Column) -> Column:
 
 
 def normalize_name(name: Column) -> Column:
-    """`' Slim__Tapered Jeans '` becomes `'slim_tapered_jeans'`."""
+    """`' Narrow__Cuffed Shorts '` becomes `'narrow_cuffed_shorts'`."""
     return replace_text(trim_white_space(F.lower(replace_text(name, "__", " "))), " ", "_")
 
 

@@ -1,22 +1,30 @@
 """Connected components and shortest hop counts over DataFrames.
 
-Every pass writes its result to the shared checkpoint folder. That keeps plans short, gives the
-planner true sizes and lets a lost executor cost one pass at most.
+Both work in passes. A pass sorts the graph into blocks of bounded size, solves each block within
+its task and shuffles what crosses between blocks, so a long chain does not cost a pass per link.
+Its result is written to the shared checkpoint folder, which keeps plans short and lets a lost
+executor cost part of one pass at most.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from heapq import heappop, heappush
 from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from racklens.operators.joins import salted_join
 from racklens.sources.scratch import materialize, temporary_folder
 
-# A task joins up the edges of this many Arrow batches at a time: a million, unless configured.
-BATCHES_PER_BLOCK = 100
+# Fewer rows are not worth a task, and more Arrow batches (a million rows) might not fit into one.
+MIN_BLOCK_ROWS = 5000
+MAX_BLOCK_BATCHES = 100
+
+_UNREACHED = 2**31 - 1
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,15 +33,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is some node of the component. A node without neighbours takes part by an edge to
     itself.
 
-    Each pass sorts the edges into blocks of bounded size, which spreads those of a hub, and unites
-    the nodes within every block under a root. A node that gets different roots in different blocks
-    links them, and these links are the edges of the next pass. Roots are drawn anew by hash in each
-    pass, so a chain loses a fixed share of its nodes even if no two of its edges meet in a block.
+    Each pass unites the nodes within every block under a root; the edges of a hub are spread over
+    many blocks. A node that gets different roots in different blocks links them, and these links
+    are the edges of the next pass. Roots are drawn anew by hash in each pass, so a chain loses a
+    fixed share of its nodes even if no two of its edges meet in a block.
     """
     merges = []
-    while not merges or not edges.isEmpty():
+    while (n_edges := edges.count()) or not merges:
         merge = materialize(
-            _block_roots(edges, seed=len(merges))
+            _block_roots(edges, n_edges, seed=len(merges))
             .groupBy("node")
             .agg(F.collect_set("root").alias("roots"))
             .withColumn("component", F.array_min("roots"))
@@ -42,68 +50,109 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = merge.selectExpr("component AS a", "explode(roots) AS b").where("a != b")
     labels = merges.pop()
     for merge in reversed(merges):
-        relabelled = salted_join(merge, labels.toDF("component", "final"), ["component"], "left")
-        relabelled = relabelled.selectExpr("node", "coalesce(final, component) AS component")
-        labels = materialize(relabelled)
+        joined = salted_join(merge, labels.toDF("component", "final"), ["component"], "left")
+        labels = materialize(joined.selectExpr("node", "coalesce(final, component) AS component"))
     return labels
 
 
-def _block_roots(edges: DataFrame, seed: int) -> DataFrame:
+def hop_counts(nodes: DataFrame, sources: DataFrame) -> DataFrame:
+    """The least number of `hops` from any of the `sources` to each `node` that they reach.
+
+    `nodes` has one row per `node`, with the array `links` of the nodes that it leads to. Sources
+    and link targets that have no row there are reached, but lead nowhere.
+
+    A node that has come nearer offers its targets one hop more; offers to a popular node are merged
+    before they are shuffled. Nodes that no offer can improve any more are left out of later passes.
+    """
+    spark, folder = nodes.sparkSession, temporary_folder(nodes.sparkSession)
+    starts = sources.selectExpr("node", "0 AS offer")
+    unsettled, offers = nodes.select("node", "links", F.lit(_UNREACHED).alias("hops")), starts
+    for number in count():
+        offered = unsettled.join(_best(offers), "node", "left").fillna({"offer": _UNREACHED})
+        state = materialize(_follow_links(offered, unsettled.count()), f"{folder}/{number}")
+        offers = _offers(state)
+        (lowest_offer,) = offers.agg(F.min("offer")).first()
+        if lowest_offer is None:
+            break
+        unsettled = state.where(F.col("hops") > lowest_offer).drop("improved")
+    all_passes = spark.read.schema(state.schema).parquet(folder, recursiveFileLookup=True)
+    return _best(_offers(all_passes).union(starts)).withColumnRenamed("offer", "hops")
+
+
+def _offers(state: DataFrame) -> DataFrame:
+    return state.where("improved").selectExpr("explode(links) AS node", "hops + 1 AS offer")
+
+
+def _best(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(F.min("offer").alias("offer"))
+
+
+def _map_blocks(
+    rows: DataFrame,
+    n_rows: int,
+    order: Sequence[str],
+    solve: Callable[[pa.Table], pa.Table],
+    result: StructType,
+) -> DataFrame:
+    """Apply `solve` to every block. Sorting keeps similar codes together, and retries alike."""
+
+    def solve_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in batched(batches, MAX_BLOCK_BATCHES):
+            yield from solve(pa.Table.from_batches(block)).to_batches()
+
+    most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(1, min(n_rows // MIN_BLOCK_ROWS, most_tasks))
+    ranges = rows.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    return ranges.mapInArrow(solve_blocks, result)
+
+
+def _block_roots(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
     """For each `node` and block that has it, the `root`: its part's node with the lowest hash."""
 
-    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in map(pa.Table.from_batches, batched(batches, BATCHES_PER_BLOCK)):
-            ends = pa.concat_arrays(block["a"].chunks + block["b"].chunks).dictionary_encode()
-            places = ends.indices.to_numpy()
-            hashes = np.empty(len(ends.dictionary), np.int64)
-            hashes[places] = np.concatenate([block["hash_a"], block["hash_b"]])
-            by_hash = np.argsort(hashes)
-            pairs = np.argsort(by_hash)[places].reshape(2, -1)
-            roots = np.arange(len(by_hash))
-            while pairs.size:
-                np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
-                while (roots[roots] != roots).any():
-                    roots = roots[roots]
-                pairs = roots[pairs]
-                pairs = pairs[:, pairs[0] != pairs[1]]
-            nodes = ends.dictionary.take(by_hash)
-            yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
-
-    # Sorted input gives a retried task the same blocks, and keeps similar codes together.
-    return (
+    def unite(block: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays(block["a"].chunks + block["b"].chunks).dictionary_encode()
+        places = ends.indices.to_numpy()
+        hashes = np.empty(len(ends.dictionary), np.int64)
+        hashes[places] = np.concatenate([block["hash_a"], block["hash_b"]])
+        by_hash = np.argsort(hashes)
+        pairs = np.argsort(by_hash)[places].reshape(2, -1)
+        roots = np.arange(len(by_hash))
+        while pairs.size:
+            np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+            pairs = roots[pairs]
+            pairs = pairs[:, pairs[0] != pairs[1]]
+        nodes = ends.dictionary.take(by_hash)
+        return pa.table({"node": nodes, "root": nodes.take(roots)})
+
+    hashed = (
         edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         .distinct()
-        .repartitionByRange("a", "b")
-        .sortWithinPartitions("a", "b")
         .selectExpr("a", "b", f"xxhash64(a, {seed}) AS hash_a", f"xxhash64(b, {seed}) AS hash_b")
-        .mapInArrow(join_up, edges.selectExpr("a AS node", "a AS root").schema)
-    )
-
-
-def hop_counts(nodes: DataFrame, sources: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Breadth-first search: the least number of `hops` from a source to each `node` it reaches.
-
-    `nodes` has one row per `node`, with the array `links` of the nodes that it leads to. Sources
-    and link targets that have no row there are reached, but lead nowhere. Each value of the `scope`
-    columns is a graph of its own. A pass reads only the nodes that are still unvisited, and links
-    to a popular node are merged before they are shuffled.
-    """
-    key = [*scope, "node"]
-    folder = temporary_folder(nodes.sparkSession)
-    unvisited, arrivals = nodes.select(*key, "links"), sources.select(*key)
-    for hops in count():
-        reached = arrivals.distinct().withColumn("hops", F.lit(hops))
-        level = materialize(unvisited.join(reached, key, "left"), f"{folder}/{hops}")
-        frontier = level.where("hops IS NOT NULL")
-        if frontier.isEmpty():
-            break
-        unvisited = level.where("hops IS NULL").drop("hops")
-        arrivals = frontier.select(*scope, F.explode("links").alias("node"))
-    levels = nodes.sparkSession.read.schema(level.schema).parquet(folder, recursiveFileLookup=True)
-    return (
-        levels.where("hops IS NOT NULL")
-        .selectExpr(*scope, "explode(links) AS node", "hops + 1 AS hops")
-        .unionByName(sources.selectExpr(*key, "0 AS hops"))
-        .groupBy(*key)
-        .agg(F.min("hops").alias("hops"))
     )
+    result = edges.selectExpr("a AS node", "a AS root").schema
+    return _map_blocks(hashed, n_edges, ["a", "b"], unite, result)
+
+
+def _follow_links(offered: DataFrame, n_nodes: int) -> DataFrame:
+    """Take up each node's `offer` and pass it on, nearest first, as far as its block reaches."""
+
+    def follow(block: pa.Table) -> pa.Table:
+        links = block["links"].combine_chunks()
+        targets = pc.index_in(links.values, block["node"]).fill_null(-1).to_numpy().tolist()
+        bounds, before = links.offsets.to_numpy().tolist(), block["hops"].to_numpy()
+        best = np.minimum(before, block["offer"])
+        hops = best.tolist()
+        queue = sorted((hops[place], place) for place in np.flatnonzero(best < before).tolist())
+        while queue:
+            distance, place = heappop(queue)
+            for target in targets[bounds[place] : bounds[place + 1]]:
+                if target >= 0 and distance + 1 < hops[target]:
+                    hops[target] = distance + 1
+                    heappush(queue, (distance + 1, target))
+        after = np.array(hops, np.int32)
+        return pa.table([block["node"], links, after, after < before], names=result.names)
+
+    result = offered.selectExpr("node", "links", "hops", "true AS improved").schema
+    return _map_blocks(offered, n_nodes, ["node"], follow, result)

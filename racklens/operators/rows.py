@@ -1,7 +1,8 @@
 """Choosing rows within groups, and turning parallel lists into rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,21 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def distinct_in_stream(rows: DataFrame) -> DataFrame:
+    """Each different row of a stream once, across all its batches.
+
+    Unlike `distinct` on a table, that on a stream shuffles every copy to its key's task. So copies
+    are first dropped within each Arrow batch, where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).distinct()
+
+
 def zip_lists(
     rows: DataFrame,
     keep: Sequence[str],

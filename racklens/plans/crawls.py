@@ -41,7 +41,7 @@ def crawl_to_catalog(
 ) -> DataFrame:
     """The whole job: append a clean snapshot of each finished crawl to the catalog table.
 
-    Logs the row count of every stage and returns the table.
+    Reports the row count of every stage, in the log and under `_loads`, and returns the table.
     """
     table = open_catalog(spark, target or output_folder(spark, "catalog"))
     load_crawls(_finished(spark, data_dir, run_id, PRODUCT_ELEMENTS), table)

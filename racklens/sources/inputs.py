@@ -61,4 +61,4 @@ def read_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if fetches.rdd.getNumPartitions() * 2 > cores:
         return fetches
-    return fetches.repartition(cores, "fetch_id")
+    return fetches.repartition(cores, "_metadata.row_index")

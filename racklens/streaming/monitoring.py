@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from racklens.crawl.pages import is_usable
 from racklens.crawl.products import SWATCH_ELEMENTS, swatches
 from racklens.operators.elements import select_elements
-from racklens.operators.rows import keep_first
+from racklens.operators.rows import distinct_in_stream, keep_first
 from racklens.schemas import LONG, TEXT, TIME, schema
 from racklens.shop import DEFAULT_SHOP, Shop
 from racklens.sources.merge_table import MergeTable
@@ -51,9 +51,9 @@ def fetch_health(
         .otherwise("other_failures")
     )
     outcomes = ("usable", "throttled", "timeouts", "other_failures")
+    requests = fetches.select("fetch_id", "run_id", "fetched_at", outcome.alias("outcome"))
     counts = (
-        fetches.select("fetch_id", "run_id", "fetched_at", outcome.alias("outcome"))
-        .dropDuplicates(["fetch_id"])
+        distinct_in_stream(requests)
         .groupBy("run_id", F.window("fetched_at", window))
         .agg(
             F.count("*").alias("n_fetches"),

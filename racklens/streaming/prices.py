@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from racklens.analytics.pricing import median_prices
-from racklens.catalog.snapshots import article_prices, distinct_rows
-from racklens.operators.rows import keep_first
-from racklens.schemas import BOOLEAN, DOUBLE, LONG, SNAPSHOT, TEXT, TIME, schema
+from racklens.catalog.snapshots import article_prices
+from racklens.operators.rows import distinct_in_stream, keep_first
+from racklens.schemas import BOOLEAN, CATALOG_KEY, DOUBLE, LONG, SNAPSHOT, TEXT, TIME, schema
 from racklens.sources.merge_table import MergeTable
 from racklens.sources.tables import open_table
 
@@ -39,7 +39,8 @@ class PriceBoard:
 
     def follow(self, catalog: DataFrame) -> DataStreamWriter:
         """Count each different row by its price, and refresh the snapshots that a batch touches."""
-        counts = distinct_rows(catalog).groupBy(SNAPSHOT, "fit", "product_price").count()
+        rows = distinct_in_stream(catalog.select(*CATALOG_KEY))
+        counts = rows.groupBy(SNAPSHOT, "fit", "product_price").count()
         writer = counts.withColumnRenamed("count", "n").writeStream
         return writer.outputMode("update").foreachBatch(self._refresh)
 

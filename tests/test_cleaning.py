@@ -1,5 +1,6 @@
 """Cleaning detail rows, and what the cleaning and crawl jobs write and log besides their result."""
 
+import json
 import logging
 
 import pyarrow.parquet as pq
@@ -86,16 +87,14 @@ def shop_dir(tmp_path):
     return awkward_shop.write(tmp_path / "shop")
 
 
-def test_one_crawl_is_appended_to_an_existing_table_and_accounted_for(
-    spark, tmp_path, shop_dir, caplog
-):
+def test_one_crawl_is_appended_to_an_existing_table_and_accounted_for(spark, tmp_path, shop_dir):
     plain, target = PlainCrawl(shop_dir), str(tmp_path / "catalog")
     crawls.crawl_to_catalog(spark, shop_dir, target=target, run_id=1)
-    with caplog.at_level(logging.INFO, "racklens"):
-        table = crawls.crawl_to_catalog(spark, shop_dir, target=target, run_id=3)
+    table = crawls.crawl_to_catalog(spark, shop_dir, target=target, run_id=3)
     assert_same_rows(table, [row for run, *row in plain.stream_ingest_crawls() if run in (1, 3)])
     assert {row[-1] for row in tuples(table)} == {week(0), week(1)}
-    assert (3, *caplog.records[-1].args[-1].values()) in plain.crawl_stage_counts()
+    run_ids, *counts = json.loads(max(tmp_path.glob("catalog/_loads/*.json")).read_text()).values()
+    assert run_ids == [3] and (3, *counts) in plain.crawl_stage_counts()
 
 
 def test_a_price_report_replaces_the_rows_of_its_own_crawls_only(spark, tmp_path, shop_dir):

@@ -134,10 +134,14 @@ def components_of(edges):
     return set(map(frozenset, parts.values()))
 
 
-@pytest.mark.parametrize("block_size", [20, 10_000])
-def test_components_of_chains_hubs_and_random_edges(spark, configure, monkeypatch, block_size):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", block_size)
-    monkeypatch.setattr(graphs, "BATCHES_PER_BLOCK", 1)
+@pytest.fixture(params=[20, 10_000])
+def block_size(request, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", request.param)
+    monkeypatch.setattr(graphs, "MIN_BLOCK_ROWS", request.param)
+    monkeypatch.setattr(graphs, "MAX_BLOCK_BATCHES", 1)
+
+
+def test_components_of_chains_hubs_and_random_edges(spark, block_size):
     chance = random.Random(3)
     nodes = [str(number) for number in chance.sample(range(10_000), 1000)]
     edges = [
@@ -153,14 +157,34 @@ def test_components_of_chains_hubs_and_random_edges(spark, configure, monkeypatc
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components_of(edges)))
 
 
-def test_hop_counts_take_the_shortest_way_within_each_scope(spark):
-    chain = [(1, node, [node + 1, 0]) for node in range(12)]
-    shortcuts = [(2, 0, [1, 1, 3]), (2, 1, [2]), (2, 2, [3]), (2, 3, []), (2, 4, [0])]
-    nodes = table(spark, "run int, node int, links array<int>", chain + shortcuts)
-    sources = table(spark, "run int, node int", [(1, 0), (2, 0), (2, 0), (3, 9)])
-    expected = [(1, node, node) for node in range(13)]
-    expected += [(2, 0, 0), (2, 1, 1), (2, 2, 2), (2, 3, 1), (3, 9, 0)]
-    assert_same_rows(graphs.hop_counts(nodes, sources, ["run"]), expected)
+def hops_of(links, sources):
+    hops = dict.fromkeys(sources, 0)
+    for node in (queue := list(hops)):
+        for target in links.get(node, []):
+            if target not in hops:
+                hops[target] = hops[node] + 1
+                queue.append(target)
+    return hops.items()
+
+
+def spark_hops(spark, links, sources):
+    nodes = table(spark, "node int, links array<int>", list(links.items()))
+    return graphs.hop_counts(nodes, table(spark, "node int", [(node,) for node in sources]))
+
+
+def test_hop_counts_take_the_shortest_way_through_cycles_and_dead_ends(spark, block_size):
+    chance = random.Random(6)
+    links = {node: [node + 1, *chance.choices(range(330), k=node % 3)] for node in range(300)}
+    links |= {7: [], 8: [8, 8], 400: [0]}
+    sources = [0, 0, 150, 999]
+    assert_same_rows(spark_hops(spark, links, sources), hops_of(links, sources))
+
+
+def test_a_long_chain_does_not_take_a_pass_per_hop(spark):
+    links = {node: [node + 1, 0] for node in range(5000)}
+    hops = spark_hops(spark, links, [0])
+    assert_same_rows(hops, hops_of(links, [0]))
+    assert len({file.rpartition("/")[0] for file in hops.inputFiles()}) < 50
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.7, 1.0])

@@ -5,6 +5,7 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
+from racklens.operators.rows import distinct_in_stream
 from racklens.plans import streams
 from racklens.schemas import CATALOG, CRAWL_PAGES, CRAWL_RUNS, RAW_DETAILS, START_URLS
 from racklens.streaming import ingest, monitoring, replay
@@ -159,6 +160,17 @@ def test_a_request_counts_once_in_its_own_quarter_of_an_hour(spark, tmp_path):
     assert counts == {0: [2, 0, 0, 1, 1], 15: [2, 1, 1, 0, 0]}
 
 
+def test_copies_are_dropped_before_they_reach_the_state(spark, tmp_path):
+    inbox, seen = Inbox(spark, tmp_path, CATALOG), []
+    pq.write_table(arrow_table(CATALOG, [article(1, fit=None)] * 25_000), tmp_path / "inbox" / "0")
+    job = distinct_in_stream(inbox.stream).writeStream.trigger(availableNow=True)
+    job.foreachBatch(lambda batch, _: seen.extend(tuples(batch)))
+    query = job.start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert seen == [tuple(article(1, fit=None).values())]
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 5
+
+
 def test_a_page_may_come_before_or_after_its_swatch(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, CRAWL_PAGES)
     table = monitoring.open_frontier(spark, str(tmp_path / "frontier"))
