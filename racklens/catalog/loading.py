@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from racklens.catalog import cleaning
 from racklens.catalog.snapshots import in_snapshots
 from racklens.crawl.runs import CRAWL_ORDER, Crawls
-from racklens.operators.bounded import distinct_values
 from racklens.schemas import SNAPSHOT
 from racklens.sources import files
 from racklens.sources.scratch import materialize, temporary_folder
@@ -37,26 +36,31 @@ def load_crawls(crawls: Crawls, table: ParquetTable) -> dict[str, int]:
 
 
 def backfill(catalog: DataFrame, table: ParquetTable) -> list[str]:
-    """Load the snapshots that the table has not recorded as complete; return their times."""
-    return [time for step, time in backfill_steps(catalog, table) if step == "recorded"]
+    """Load the snapshots that the table lacks or has only in part; return their times."""
+    return [time for step, time in backfill_steps(catalog, table) if step == "completed"]
 
 
 def backfill_steps(catalog: DataFrame, table: ParquetTable) -> Iterator[tuple[str, str]]:
     """Do a backfill step by step, oldest snapshot first. It may be stopped at any point.
 
-    Yields `("written", time)` and then `("recorded", time)` for each snapshot. A snapshot without a
-    record is written again in full, which replaces whatever an unfinished load left of it. The
-    pending rows are computed once and staged by snapshot, so each step reads its own rows only.
+    Yields `("written", time)` and then `("completed", time)` for each snapshot. One that a backfill
+    started but did not record as complete is written again in full, over what is left of it. One
+    that came into the table in another way is left alone. The pending rows are computed once and
+    staged by snapshot, so each step reads its own rows only.
     """
+    started = set(table.recorded("started"))
+    loaded = set(table.recorded("completed")) | (set(table.partitions()) - started)
     staged = open_catalog(table.spark, temporary_folder(table.spark))
-    staged.append(catalog.where(~in_snapshots(table.completed())))
+    staged.append(catalog.where(~in_snapshots(sorted(loaded))))
     pending = staged.read()
-    for time in distinct_values(pending, F.col(SNAPSHOT).cast("string")):
+    for time in staged.partitions():
+        if time not in started:
+            table.record("started", time)
         table.replace_partitions(pending.where(in_snapshots([time])))
         yield "written", time
-        table.record_complete(time)
+        table.record("completed", time)
         log.info("snapshot %s is complete in %s", time, table.path)
-        yield "recorded", time
+        yield "completed", time
 
 
 def summarize_table(catalog: DataFrame) -> DataFrame:

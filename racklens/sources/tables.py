@@ -1,6 +1,7 @@
 """Partitioned Parquet tables that any Parquet reader can open."""
 
 from dataclasses import dataclass
+from typing import Literal
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 from racklens.schemas import CATALOG, SNAPSHOT
 from racklens.sources import files
 
+LoadState = Literal["started", "completed"]
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns in its order and types. Others are dropped; a missing one is refused."""
@@ -44,13 +47,19 @@ class ParquetTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
 
-    def completed(self) -> list[str]:
-        """The partition values, as text, that `record_complete` has been called with."""
-        return [unquote(name) for name in files.list_names(self.spark, f"{self.path}/_completed")]
+    def partitions(self) -> list[str]:
+        """The values, as text, of the partitions that exist."""
+        prefix = f"{self.partition_by}="
+        names = files.list_names(self.spark, self.path)
+        return [unquote(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+
+    def record(self, state: LoadState, partition: str) -> None:
+        """Keep a lasting record that the load of a partition has reached a state."""
+        files.publish_text(self.spark, f"{self.path}/_{state}", quote(partition, safe=""), "")
 
-    def record_complete(self, value: str) -> None:
-        """Keep a lasting record that a partition has been loaded in full."""
-        files.publish_text(self.spark, f"{self.path}/_completed", quote(value, safe=""), "")
+    def recorded(self, state: LoadState) -> list[str]:
+        """The values, as text, of the partitions whose load has reached a state."""
+        return [unquote(name) for name in files.list_names(self.spark, f"{self.path}/_{state}")]
 
     def register(self, name: str) -> None:
         """Make the table and its present partitions known to Spark SQL under `name`."""

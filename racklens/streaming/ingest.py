@@ -55,13 +55,14 @@ def ingest_crawls(
     """
 
     def ingest(runs: DataFrame, batch_id: int) -> None:
-        pending = runs.where(~F.col("run_id").isin([int(run) for run in history.completed()]))
+        completed = [int(run_id) for run_id in history.recorded("completed")]
+        pending = runs.where(~F.col("run_id").isin(completed))
         crawls = Crawls(read_start_urls(), pending, read_fetches(), shop)
         with_pages = distinct_values(crawls.pages, "run_id") if crawls.run_ids else []
         if with_pages:
             history.replace_partitions(crawls.catalog_per_run())
         for run_id in with_pages:
-            history.record_complete(str(run_id))
+            history.record("completed", str(run_id))
 
     return notices.writeStream.foreachBatch(ingest)
 

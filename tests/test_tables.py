@@ -104,11 +104,18 @@ def test_a_backfill_may_stop_anywhere(spark, tmp_path, history, n_steps):
 
 def test_a_backfill_replaces_the_remains_of_an_unfinished_load(spark, tmp_path, history):
     table = open_catalog(spark, str(tmp_path))
-    table.append(frame(spark, CATALOG, [article(99, 2)]))
+    next(loading.backfill_steps(frame(spark, CATALOG, [article(99, 2)]), table))
     loading.backfill(history, table)
     assert_same_rows(table.read(), history)
 
 
+def test_a_backfill_leaves_the_snapshots_of_other_loads_alone(spark, tmp_path, history):
+    table = open_catalog(spark, str(tmp_path))
+    table.append(history)
+    assert loading.backfill(frame(spark, CATALOG, [article(99, 2)]), table) == []
+    assert_same_rows(table.read(), history)
+
+
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path, history):
     table = MergeTable(spark, str(tmp_path), CATALOG, SNAPSHOT)
     table.replace_partitions(history)
