@@ -1,4 +1,4 @@
-"""Choosing rows within groups, and turning parallel lists into rows."""
+"""Choosing, spreading and deduplicating rows, and turning parallel lists into rows."""
 
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -24,6 +24,12 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def spread(scan: DataFrame, by: str) -> DataFrame:
+    """Give every core a share of a small scan before costly work. A large one is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() * 2 > cores else scan.repartition(cores, by)
+
+
 def distinct_in_stream(rows: DataFrame) -> DataFrame:
     """Each different row of a stream once, across all its batches.
 

@@ -3,10 +3,12 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from racklens.operators.joins import salted_join
+from racklens.operators.rows import spread
+from racklens.sources.scratch import materialize
 
 # Sets of up to this many words are matched through their subsets, of which there are 2 ** size.
 MAX_SHORT_SET = 12
@@ -16,24 +18,25 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     """All pairs `(left_words, right_words, similarity)` with a similarity of at least `threshold`.
 
     Both inputs have a column `words` of sorted arrays without repeats. No pair is missed, and
-    sharing a common word such as "jeans" is never enough for two sets to be compared.
+    sharing a common word such as "jeans" is not enough for two sets to be compared.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10_000)
-    left, right = (
-        side.select("words").where("size(words) > 0").distinct() for side in (left, right)
+    sets = materialize(
+        left.selectExpr("words", "true AS is_left")
+        .union(right.selectExpr("words", "false AS is_left"))
+        .where("size(words) > 0")
+        .distinct()
+        .selectExpr("*", "size(words) AS size", "monotonically_increasing_id() AS id")
     )
-    pairs = _short_pairs(left, right, least).unionByName(_long_pairs(left, right, least))
-    return pairs.withColumn("similarity", _n_shared() / _n_either())
-
-
-def _n_shared() -> Column:
-    return F.size(F.array_intersect("left_words", "right_words"))
-
-
-def _n_either() -> Column:
-    return F.size(F.array_union("left_words", "right_words"))
+    pairs = _short_pairs(spread(sets.where(F.col("size") <= MAX_SHORT_SET), by="id"), least)
+    if not sets.where(F.col("size") > MAX_SHORT_SET).isEmpty():
+        pairs = pairs.union(_long_candidates(sets, least))
+    n_shared = F.size(F.array_intersect("left_words", "right_words"))
+    n_either = F.size("left_words") + F.size("right_words") - n_shared
+    matches = pairs.where(_reaches(n_shared, n_either, least))
+    return matches.withColumn("similarity", n_shared / n_either)
 
 
 def _reaches(part: Column, whole: Column, least: Fraction) -> Column:
@@ -41,71 +44,68 @@ def _reaches(part: Column, whole: Column, least: Fraction) -> Column:
     return part.cast("bigint") * least.denominator >= whole.cast("bigint") * least.numerator
 
 
-def _short_pairs(left: DataFrame, right: DataFrame, least: Fraction) -> DataFrame:
-    """Pairs of two short sets, by an equi-join on the words that they share.
+def _short_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
+    """The matches among short sets, by an equi-join on the words that they share.
 
-    Each set offers every large subset as a `core`. The key also holds the size of the right set,
-    and a left set asks only for sizes that reach the threshold, so every joined pair is a match.
+    Each set offers the hash of every large subset as a `core`. The key also holds the size of the
+    right set, and a left set asks only for sizes that reach the threshold, so the join yields
+    matches only. A pair meets under several cores and is kept under that of all its shared words.
     """
-    n_core = F.size("core")
-    largest_union = F.floor(n_core * least.denominator / least.numerator)
-    largest_partner = F.least(largest_union - F.size("words") + n_core, F.lit(MAX_SHORT_SET))
-    asking = _cores(left, least).select(
-        F.col("words").alias("left_words"),
-        "core",
-        F.explode(F.sequence(n_core, largest_partner.cast("int"))).alias("right_size"),
+    size, n_core = F.col("size"), F.bit_count("mask")
+    cores = (
+        sets.selectExpr("*", "explode(sequence(1, shiftleft(1, size) - 1)) AS mask")
+        .where(_reaches(n_core, size, least))
+        .selectExpr("*", "xxhash64(filter(words, (word, n) -> bit_get(mask, n) = 1)) AS core")
     )
-    offered = _cores(right, least).selectExpr(
-        "words AS right_words", "core", "size(words) AS right_size"
+    largest_union = F.floor(n_core * least.denominator / least.numerator).cast("int")
+    sizes = F.sequence(n_core, F.least(largest_union - size + n_core, F.lit(MAX_SHORT_SET)))
+    asking = cores.where("is_left").select(
+        F.col("words").alias("left_words"), "core", F.explode(sizes).alias("size")
     )
+    offered = cores.where("NOT is_left").selectExpr("words AS right_words", "core", "size")
     return (
-        salted_join(asking, offered, ["core", "right_size"])
-        .where(n_core == _n_shared())
+        salted_join(asking, offered, ["core", "size"])
+        .where("core = xxhash64(sort_array(array_intersect(left_words, right_words)))")
         .select("left_words", "right_words")
     )
 
 
-def _cores(sets: DataFrame, least: Fraction) -> DataFrame:
-    return (
-        sets.where(F.size("words") <= MAX_SHORT_SET)
-        .selectExpr("words", "explode(sequence(1, shiftleft(1, size(words)) - 1)) AS mask")
-        .where(_reaches(F.bit_count("mask"), F.size("words"), least))
-        .selectExpr("words", "filter(words, (word, place) -> bit_get(mask, place) = 1) AS core")
-    )
-
-
-def _long_pairs(left: DataFrame, right: DataFrame, least: Fraction) -> DataFrame:
-    """Pairs with a long set, by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
+def _long_candidates(sets: DataFrame, least: Fraction) -> DataFrame:
+    """Candidates with a long set, by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
 
     With words ordered from rare to common, two similar sets must share one of their rarest words.
     """
-    sets = (
-        left.withColumn("is_left", F.lit(True))
-        .unionByName(right.withColumn("is_left", F.lit(False)))
-        .where(F.size("words") >= math.ceil((MAX_SHORT_SET + 1) * least))
+    smallest_partner = math.ceil((MAX_SHORT_SET + 1) * least)
+    rare = materialize(_rarest_words(sets.where(F.col("size") >= smallest_partner), least))
+    asking = rare.where("is_left").selectExpr(
+        "word",
+        "id AS left_id",
+        "size AS left_size",
+        f"explode(if(size > {MAX_SHORT_SET}, array(true, false), array(true))) AS right_is_long",
     )
-    rare = _rarest_words(sets, least)
-    candidates = salted_join(
-        rare.where("is_left").selectExpr("word", "words AS left_words"),
-        rare.where("NOT is_left").selectExpr("word", "words AS right_words"),
-        ["word"],
+    offered = rare.where("NOT is_left").selectExpr(
+        "word", "id AS right_id", "size AS right_size", f"size > {MAX_SHORT_SET} AS right_is_long"
     )
-    return (
-        candidates.where(F.greatest(F.size("left_words"), F.size("right_words")) > MAX_SHORT_SET)
-        .where(_reaches(_n_shared(), _n_either(), least))
-        .select("left_words", "right_words")
+    sizes = ("left_size", "right_size")
+    pairs = materialize(
+        salted_join(asking, offered, ["word", "right_is_long"])
+        .where(_reaches(F.least(*sizes), F.greatest(*sizes), least))
+        .select("left_id", "right_id")
         .distinct()
     )
+    for side in ("left", "right"):
+        words = sets.selectExpr(f"id AS {side}_id", f"words AS {side}_words")
+        pairs = salted_join(pairs, words, [f"{side}_id"])
+    return pairs.select("left_words", "right_words")
 
 
 def _rarest_words(sets: DataFrame, least: Fraction) -> DataFrame:
     """For each set, one `word` more than it can lack in a match, starting from the rarest."""
-    words = sets.withColumn("word", F.explode("words"))
-    n_words = F.size("words").cast("bigint")
-    n_rarest = n_words - F.ceil(n_words * least.numerator / least.denominator) + 1
+    words = sets.select("id", "is_left", "size", F.explode("words").alias("word"))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("count", "word"))
     return (
-        salted_join(words, words.groupBy("word").agg(F.count("*").alias("n_sets")), ["word"])
-        .groupBy(*sets.columns)
-        .agg(F.sort_array(F.collect_list(F.struct("n_sets", "word"))).alias("ranked"))
-        .withColumn("word", F.explode(F.slice("ranked.word", 1, n_rarest.cast("int"))))
+        salted_join(words, words.groupBy("word").count(), ["word"])
+        .withColumn("n_from_here", F.col("size") - rank + 1)
+        .where(_reaches(F.col("n_from_here"), F.col("size"), least))
+        .select(*words.columns)
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from racklens.operators.rows import spread
 from racklens.schemas import INPUT_TABLES, RAW_DETAILS, SNAPSHOT
 from racklens.sources.tables import conform
 
@@ -57,8 +58,4 @@ def read_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     Only a log too small to give each core a split is shuffled. A large one is parsed where it is
     read, so its HTML never crosses the network.
     """
-    fetches = read_table(spark, data_dir, "crawl_pages")
-    cores = spark.sparkContext.defaultParallelism
-    if fetches.rdd.getNumPartitions() * 2 > cores:
-        return fetches
-    return fetches.repartition(cores, "_metadata.row_index")
+    return spread(read_table(spark, data_dir, "crawl_pages"), by="_metadata.row_index")

@@ -212,3 +212,10 @@ def test_similar_sets_equal_a_comparison_of_all_pairs(spark, threshold):
     ]
     assert threshold in {similarity for _, _, similarity in expected}
     assert_same_rows(similar_sets(*frames, threshold), expected)
+
+
+def test_very_long_sets_are_compared_in_full(spark):
+    words = sorted(f"w{number}" for number in range(20_000))
+    left = table(spark, "words array<string>", [(words,)])
+    right = table(spark, "words array<string>", [(words[:14_000],), (words[:13_999],)])
+    assert tuples(similar_sets(left, right, 0.7).select("similarity")) == [(0.7,)]
