@@ -25,20 +25,20 @@ def assortment(history: DataFrame) -> DataFrame:
 
 def launch_range(history: DataFrame, n_fits: int = 3, n_colors: int = 5) -> DataFrame:
     """The newest snapshot's leading fits and their leading colours, with price and material mix."""
-    rows = distinct_rows(newest_snapshot(history), *MATERIALS).where(
-        "fit IS NOT NULL AND color_name IS NOT NULL"
-    )
+    newest = newest_snapshot(history).where("fit IS NOT NULL AND color_name IS NOT NULL")
     n_articles = F.count_distinct("product_id").alias("n_articles")
-    fit_order, color_order = ([F.desc("n_articles"), name] for name in ("fit", "color_name"))
-    leading_fits = rows.groupBy("fit").agg(n_articles).orderBy(*fit_order).limit(n_fits)
-    fits = top_rows(leading_fits, [], fit_order, n_fits, "fit_rank").drop("n_articles")
-    offered = rows.join(F.broadcast(fits), "fit")
-    colors = offered.groupBy("fit_rank", "fit", "color_name").agg(
+    most_first = F.desc("n_articles")
+    leading = newest.groupBy("fit").agg(n_articles).orderBy(most_first, "fit").take(n_fits)
+    fits = [row.fit for row in leading]
+    offered = distinct_rows(newest.where(F.col("fit").isin(fits)), *MATERIALS)
+    colors = offered.groupBy("fit", "color_name").agg(
         n_articles, *(F.avg(name).alias(name) for name in MATERIALS)
     )
+    fit_rank = F.array_position(F.lit(fits).cast("array<string>"), F.col("fit")).cast("int")
     return (
-        top_rows(colors, ["fit"], color_order, n_colors, "color_rank")
+        top_rows(colors, ["fit"], [most_first, "color_name"], n_colors, "color_rank")
         .join(median_prices(offered, ["fit", "color_name"]), ["fit", "color_name"])
+        .withColumn("fit_rank", fit_rank)
         .select(
             "fit_rank", "color_rank", "fit", "color_name", "n_articles", "median_price", *MATERIALS
         )

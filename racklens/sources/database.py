@@ -1,5 +1,7 @@
 """The catalog as a table in a relational database, over JDBC."""
 
+import os
+import tempfile
 import uuid
 from collections.abc import Mapping
 from contextlib import closing
@@ -11,7 +13,6 @@ from pyspark.sql import functions as F
 
 from racklens.schemas import CATALOG, SNAPSHOT, TIME
 from racklens.session import is_local
-from racklens.sources import files
 from racklens.sources.scratch import materialize, output_folder
 from racklens.sources.tables import conform
 
@@ -102,9 +103,10 @@ def embedded_database(spark: SparkSession) -> str:
 
     Only the process that opens such a database can see it, so it needs a local session.
     """
-    folder = urlparse(output_folder(spark, "database"))
-    if not is_local(spark) or folder.scheme not in ("", "file"):
+    if not is_local(spark):
         raise ValueError("give the JDBC URL of a database that all executors can reach")
-    files.make_folder(spark, folder.geturl())
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder.path}/derby.log")
-    return f"jdbc:derby:{folder.path}/catalog;create=true"
+    shared = urlparse(output_folder(spark, "database"))
+    folder = shared.path if shared.scheme in ("", "file") else tempfile.mkdtemp(prefix="racklens-")
+    os.makedirs(folder, exist_ok=True)
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+    return f"jdbc:derby:{folder}/catalog;create=true"

@@ -12,6 +12,8 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Hides the working folder from Python workers, which must manage without this package.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
