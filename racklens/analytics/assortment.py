@@ -12,7 +12,7 @@ from racklens.catalog.snapshots import distinct_rows, newest_snapshot
 from racklens.operators.joins import salted_join
 from racklens.operators.rows import top_rows
 from racklens.schemas import MATERIALS, SNAPSHOT
-from racklens.sources.scratch import materialize
+from racklens.scratch import materialize
 
 
 def assortment(history: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from racklens.functions.text import normalize_fit, word_set
 from racklens.operators.joins import salted_join
 from racklens.operators.similarity import similar_sets
 from racklens.schemas import SNAPSHOT
-from racklens.sources.scratch import materialize
+from racklens.scratch import materialize
 
 
 def union_shops(main: DataFrame, rival: DataFrame) -> DataFrame:

@@ -1,40 +1,19 @@
 """Loading snapshots into the append-only catalog table, and looking after it."""
 
-import json
 import logging
 from collections.abc import Iterator
-from time import time_ns
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racklens.catalog import cleaning
 from racklens.catalog.snapshots import in_snapshots
-from racklens.crawl.runs import CRAWL_ORDER, Crawls
 from racklens.schemas import SNAPSHOT
-from racklens.sources import files
-from racklens.sources.scratch import materialize, temporary_folder
+from racklens.scratch import temporary_folder
 from racklens.sources.tables import ParquetTable, open_catalog
 
 log = logging.getLogger(__name__)
 
 
-def load_crawls(crawls: Crawls, table: ParquetTable) -> dict[str, int]:
-    """Collect and clean the crawls, append their snapshots and return each stage's row count.
-
-    Crawls that ended in the same second form one snapshot. The counts are also logged, and kept as
-    a JSON file in the table's folder `_loads`.
-    """
-    details = materialize(crawls.article_details())
-    table.append(cleaning.clean_catalog(details, order=CRAWL_ORDER))
-    fates = cleaning.count_fates(details, weight="n_visits").first()
-    counts = {"n_listed": crawls.listing.count(), **fates.asDict()}
-    report = json.dumps({"run_ids": crawls.run_ids, **counts})
-    files.publish_text(table.spark, f"{table.path}/_loads", f"{time_ns()}.json", report)
-    log.info("loaded %d crawls into %s: %s", len(crawls.run_ids), table.path, counts)
-    return counts
-
-
 def backfill(catalog: DataFrame, table: ParquetTable) -> list[str]:
     """Load the snapshots that the table lacks or has only in part; return their times."""
     return [time for step, time in backfill_steps(catalog, table) if step == "completed"]

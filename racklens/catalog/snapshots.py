@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from racklens.operators.bounded import broadcast_if_small
 from racklens.operators.rows import keep_first
-from racklens.schemas import CATALOG_KEY, SNAPSHOT, TIME
-from racklens.sources.scratch import materialize
+from racklens.schemas import CATALOG_KEY, ROW_PREFERENCE, SNAPSHOT, TIME
+from racklens.scratch import materialize
 
 
 def distinct_rows(history: DataFrame, *columns: str) -> DataFrame:
@@ -19,15 +19,10 @@ def distinct_rows(history: DataFrame, *columns: str) -> DataFrame:
     return history.select(*CATALOG_KEY, *columns).distinct()
 
 
-def row_preference() -> list[Column]:
-    """The order that decides between differing rows of one article in one snapshot."""
-    names = ("product_price", "color_name", "product_name", "fit", "style_id", "color_id")
-    return [F.asc_nulls_last(name) for name in names]
-
-
 def current_rows(history: DataFrame) -> DataFrame:
     """Each article's preferred row in the newest snapshot that has it."""
-    return keep_first(history, ["product_id"], [F.desc(SNAPSHOT), *row_preference()])
+    order = [F.desc(SNAPSHOT), *map(F.asc_nulls_last, ROW_PREFERENCE)]
+    return keep_first(history, ["product_id"], order)
 
 
 def article_prices(history: DataFrame, above_zero: bool = False) -> DataFrame:

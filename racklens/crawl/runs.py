@@ -1,11 +1,15 @@
 """A set of finished crawls and the stages of collecting them."""
 
+import json
+import logging
+import time
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from racklens import files
 from racklens.catalog import cleaning
 from racklens.crawl.details import PARENT_KEY, expand_variants, listed_articles, variant_details
 from racklens.crawl.listing import LISTING_ELEMENTS, collect_listing
@@ -15,8 +19,11 @@ from racklens.functions.parsing import format_timestamp
 from racklens.operators.bounded import distinct_values
 from racklens.operators.joins import salted_join
 from racklens.schemas import RAW_DETAILS, SNAPSHOT
+from racklens.scratch import materialize
 from racklens.shop import DEFAULT_SHOP, Shop
-from racklens.sources.scratch import materialize
+from racklens.sources.tables import ParquetTable
+
+log = logging.getLogger(__name__)
 
 # The order in which a crawler meets detail rows. Of rows that describe one article the last wins.
 CRAWL_ORDER = ("run_id", "last_visit", "swatch_pos", "line_pos")
@@ -91,3 +98,18 @@ class Crawls:
         fates = cleaning.count_fates(self.article_details(), ["run_id"], weight="n_visits")
         runs = self._stamps.select("run_id")
         return runs.join(listed, "run_id", "left").join(fates, "run_id", "left").fillna(0)
+
+    def load(self, table: ParquetTable) -> dict[str, int]:
+        """Append the clean snapshots to a catalog table and return each stage's row count.
+
+        Crawls that ended in the same second form one snapshot. The counts are also logged, and kept
+        as a JSON file in the table's folder `_loads`.
+        """
+        details = materialize(self.article_details())
+        table.append(cleaning.clean_catalog(details, order=CRAWL_ORDER))
+        fates = cleaning.count_fates(details, weight="n_visits").first()
+        counts = {"n_listed": self.listing.count(), **fates.asDict()}
+        report = json.dumps({"run_ids": self.run_ids, **counts})
+        files.publish_text(table.spark, f"{table.path}/_loads", f"{time.time_ns()}.json", report)
+        log.info("loaded %d crawls into %s: %s", len(self.run_ids), table.path, counts)
+        return counts

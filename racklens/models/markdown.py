@@ -15,7 +15,7 @@ from racklens.catalog.snapshots import (
     in_snapshots,
     newest_snapshots,
 )
-from racklens.sources.scratch import materialize
+from racklens.scratch import materialize
 
 # From broad to narrow. They make 4 * 4 * 100 situations at most.
 SITUATION = {

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from racklens.functions.text import word_set
 from racklens.schemas import MATERIALS
-from racklens.sources.scratch import materialize
+from racklens.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racklens.schemas import MATERIALS
-from racklens.sources.scratch import materialize
+from racklens.scratch import materialize
 
 MAX_ITERATIONS = 100
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from racklens.operators.joins import salted_join
-from racklens.sources.scratch import materialize, temporary_folder
+from racklens.scratch import materialize, temporary_folder
 
 # Fewer rows are not worth a task, and more Arrow batches (a million rows) might not fit into one.
 MIN_BLOCK_ROWS = 5000

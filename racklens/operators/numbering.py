@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from racklens.operators.bounded import broadcast_if_small
-from racklens.sources.scratch import materialize
+from racklens.scratch import materialize
 
 
 def number_rows(

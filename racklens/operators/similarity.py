@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from racklens.operators.joins import salted_join
 from racklens.operators.rows import spread
-from racklens.sources.scratch import materialize
+from racklens.scratch import materialize
 
 # Sets of up to this many words are matched through their subsets, of which there are 2 ** size.
 MAX_SHORT_SET = 12

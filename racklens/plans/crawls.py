@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from racklens.analytics.pricing import median_prices
 from racklens.catalog.categories import attach_category
-from racklens.catalog.loading import load_crawls
 from racklens.crawl import audits, listing, pages
 from racklens.crawl.products import PRODUCT_ELEMENTS, SWATCH_ELEMENTS
 from racklens.crawl.runs import Crawls
 from racklens.schemas import DOUBLE, LONG, TEXT, schema
+from racklens.scratch import output_folder
 from racklens.sources.inputs import read_fetches, read_table
-from racklens.sources.scratch import output_folder
 from racklens.sources.tables import open_catalog, open_table
 
 PRICE_REPORT = schema(
@@ -44,7 +43,7 @@ def crawl_to_catalog(
     Reports the row count of every stage, in the log and under `_loads`, and returns the table.
     """
     table = open_catalog(spark, target or output_folder(spark, "catalog"))
-    load_crawls(_finished(spark, data_dir, run_id, PRODUCT_ELEMENTS), table)
+    _finished(spark, data_dir, run_id, PRODUCT_ELEMENTS).load(table)
     return table.read()
 
 

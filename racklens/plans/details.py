@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from racklens.analytics import materials, quality
 from racklens.catalog import cleaning
+from racklens.scratch import output_folder
 from racklens.sources.inputs import read_details
-from racklens.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
 

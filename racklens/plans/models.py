@@ -9,8 +9,8 @@ from racklens.catalog.snapshots import current_rows
 from racklens.models import fit, markdown, price, segments
 from racklens.models.holdout import is_held_out
 from racklens.schemas import MATERIALS
+from racklens.scratch import materialize, output_folder
 from racklens.sources.inputs import read_history, read_table
-from racklens.sources.scratch import materialize, output_folder
 
 
 def price_model(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:

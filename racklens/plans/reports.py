@@ -7,8 +7,8 @@ from racklens.analytics import competitors, materials, pricing, sketches
 from racklens.catalog import categories
 from racklens.catalog.snapshots import distinct_rows
 from racklens.schemas import SNAPSHOT
+from racklens.scratch import output_folder
 from racklens.sources.inputs import read_history, read_table
-from racklens.sources.scratch import output_folder
 
 
 def _categorized(rows: DataFrame, data_dir: str) -> DataFrame:

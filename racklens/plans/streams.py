@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from racklens.schemas import INPUT_TABLES
+from racklens.scratch import output_folder
 from racklens.session import STATE_SETTINGS, defaults, is_local
 from racklens.sources.inputs import read_fetches, read_table, table_path
-from racklens.sources.scratch import output_folder
 from racklens.streaming import ingest, monitoring
 from racklens.streaming.prices import PriceBoard, PriceWatch
 from racklens.streaming.replay import run_with_restart, stream_table
@@ -84,7 +84,7 @@ def stream_price_watch(
     target = target or output_folder(spark, "price-watch")
     watch = PriceWatch(spark, target)
     _replay(spark, data_dir, "catalog_history", target, watch.follow)
-    return watch.articles.read().drop("previous_datetime", "batch_id")
+    return watch.articles.read().drop("previous_datetime")
 
 
 def stream_fetch_health(

@@ -39,6 +39,9 @@ CATALOG_KEY = (
     SNAPSHOT,
 )
 
+# Of an article's differing rows in one snapshot, the lowest in these comes first; nulls are last.
+ROW_PREFERENCE = ("product_price", "color_name", "product_name", "fit", "style_id", "color_id")
+
 CATALOG = schema(
     product_id=LONG,
     style_id=LONG,

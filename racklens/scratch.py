@@ -6,8 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from racklens import files
 from racklens.session import is_local
-from racklens.sources import files
 
 log = logging.getLogger(__name__)
 

@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from racklens.catalog.snapshots import row_preference
 from racklens.functions.parsing import TIMESTAMP_FORMAT
 from racklens.operators.numbering import number_rows
-from racklens.schemas import CATALOG, DOUBLE, LONG, SNAPSHOT
+from racklens.schemas import CATALOG, DOUBLE, LONG, ROW_PREFERENCE, SNAPSHOT
 from racklens.sources.tables import conform
 
 # The columns of an export, in file order. A row index with an empty name may precede them.
@@ -51,7 +50,8 @@ def write_catalog_csv(catalog: DataFrame, path: str, index: bool = True) -> None
         for field in CSV_SCHEMA
     ]
     if index:
-        rows = number_rows(rows, [SNAPSHOT], ["product_id", *row_preference()], "row_index")
+        order = ["product_id", *map(F.asc_nulls_last, ROW_PREFERENCE)]
+        rows = number_rows(rows, [SNAPSHOT], order, "row_index")
         fields.insert(0, F.col("row_index").alias(""))
     folder = F.translate(F.col(SNAPSHOT).cast("string"), " :", "T-").alias("snapshot")
     writer = rows.select(*fields, folder).write.partitionBy("snapshot").options(**_FORMAT)

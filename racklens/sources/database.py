@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racklens.schemas import CATALOG, SNAPSHOT, TIME
+from racklens.scratch import materialize, output_folder
 from racklens.session import is_local
-from racklens.sources.scratch import materialize, output_folder
 from racklens.sources.tables import conform
 
 ROWS_PER_REQUEST = 5000

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from racklens import files
 from racklens.operators.bounded import distinct_values
-from racklens.sources import files
 from racklens.sources.tables import conform
 
 # The partition of rows whose partition column is null, and the only one of an unpartitioned table.

@@ -7,8 +7,8 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from racklens import files
 from racklens.schemas import CATALOG, SNAPSHOT
-from racklens.sources import files
 
 LoadState = Literal["started", "completed"]
 

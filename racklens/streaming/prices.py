@@ -10,7 +10,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from racklens.analytics.pricing import median_prices
 from racklens.catalog.snapshots import article_prices
 from racklens.operators.rows import distinct_in_stream, keep_first
-from racklens.schemas import BOOLEAN, CATALOG_KEY, DOUBLE, LONG, SNAPSHOT, TEXT, TIME, schema
+from racklens.schemas import (
+    BOOLEAN,
+    CATALOG_KEY,
+    DOUBLE,
+    LONG,
+    SNAPSHOT,
+    TEXT,
+    TIME,
+    extended,
+    schema,
+)
 from racklens.sources.merge_table import MergeTable
 from racklens.sources.tables import open_table
 
@@ -26,9 +36,10 @@ PRICE_WATCH = schema(
     previous_price=DOUBLE,
     earlier_low=DOUBLE,
     is_new_low=BOOLEAN,
-    batch_id=LONG,
 )
 
+WATCH_CHANGES = extended(PRICE_WATCH, batch_id=LONG)
+
 
 class PriceBoard:
     """The exact median price per snapshot and fit, in the table `medians` under `path`."""
@@ -60,7 +71,7 @@ class PriceWatch:
 
     def __init__(self, spark: SparkSession, path: str):
         self.articles = MergeTable(spark, f"{path}/articles", PRICE_WATCH)
-        self.changes = open_table(spark, f"{path}/changes", PRICE_WATCH, "batch_id")
+        self.changes = open_table(spark, f"{path}/changes", WATCH_CHANGES, "batch_id")
 
     def follow(self, catalog: DataFrame) -> DataStreamWriter:
         """Fold the prices above zero into the articles' states."""
@@ -69,16 +80,13 @@ class PriceWatch:
 
     def _update(self, prices: DataFrame, batch_id: int) -> None:
         touched = prices.select("product_id").distinct()
-        before = self.articles.read().drop("batch_id").join(touched, "product_id", "left_semi")
+        before = self.articles.read().join(touched, "product_id", "left_semi")
         after = _fold_prices(_remembered_prices(before).unionByName(prices))
         # A batch that is run again changes no article and so leaves its partition as it is.
         self.changes.replace_partitions(
             after.subtract(before).withColumn("batch_id", F.lit(batch_id))
         )
-        self.articles.merge(
-            self.changes.read().where(F.col("batch_id") == batch_id),
-            lambda states: keep_first(states, ["product_id"], [F.desc("batch_id")]),
-        )
+        self.articles.merge(self.changes.read().where(F.col("batch_id") == batch_id), _best_states)
 
 
 def _highest_counts(counts: DataFrame) -> DataFrame:
@@ -86,6 +94,12 @@ def _highest_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy(SNAPSHOT, "fit", "product_price").agg(F.max("n").alias("n"))
 
 
+def _best_states(states: DataFrame) -> DataFrame:
+    """A further price makes a state's times later or its prices lower, which tells the latest."""
+    order = [F.desc("latest_datetime"), "latest_price", F.desc("previous_datetime")]
+    return keep_first(states, ["product_id"], [*order, "previous_price", "earlier_low"])
+
+
 def _remembered_prices(states: DataFrame) -> DataFrame:
     """States as prices again. The earlier low has no time and so sorts before all snapshots."""
     return states.selectExpr(

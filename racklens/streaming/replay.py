@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from racklens.sources import files
+from racklens import files
 
 _POLL_SECONDS = 0.05
 

@@ -4,8 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from racklens.scratch import shared_folder
 from racklens.session import defaults
-from racklens.sources.scratch import shared_folder
 
 
 def test_defaults_yield_to_the_session_and_are_taken_back(spark):

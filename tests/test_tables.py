@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from racklens import files, scratch
 from racklens.catalog import current, loading, periods
 from racklens.plans import storage
 from racklens.schemas import CATALOG, SNAPSHOT
-from racklens.sources import files, scratch
 from racklens.sources.merge_table import MergeTable
 from racklens.sources.tables import open_catalog
 from tests.support.builders import article, frame, week, write_tables
