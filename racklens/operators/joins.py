@@ -24,6 +24,7 @@ def salted_join(
     The rows of each hot key are dealt into slices by a hash of all their columns, and the key's
     lookup rows are copied to every slice; other keys are joined as they are. A hash gives a retried
     task the same slices, but keeps identical rows together, so drop or count copies first.
+    `rows` is read a second time to count its keys, so materialize it if it is costly to compute.
 
     Only the `MAX_HOT_KEYS` most frequent keys are sliced, which bounds the broadcast; any other key
     holds less than one in `MAX_HOT_KEYS` rows. Adaptive execution alone is not enough: it cannot

@@ -13,7 +13,8 @@ from racklens.catalog.categories import attach_category
 from racklens.crawl import audits, listing, pages
 from racklens.crawl.products import PRODUCT_ELEMENTS, SWATCH_ELEMENTS
 from racklens.crawl.runs import Crawls
-from racklens.schemas import DOUBLE, LONG, TEXT, schema
+from racklens.schemas import CATALOG_KEY, DOUBLE, LONG, TEXT, schema
+from racklens.scratch import materialize
 from racklens.scratch import output_folder
 from racklens.sources.inputs import read_fetches, read_table
 from racklens.sources.tables import open_catalog, open_table
@@ -55,7 +56,8 @@ def crawl_to_price_report(
     A crawl's rows replace those that an earlier report wrote for it.
     """
     crawls = _finished(spark, data_dir, run_id, PRODUCT_ELEMENTS)
-    catalog = attach_category(crawls.catalog_per_run(), crawls.listing, crawl="run_id")
+    catalog = materialize(crawls.catalog_per_run().select("run_id", *CATALOG_KEY))
+    catalog = attach_category(catalog, crawls.listing, crawl="run_id")
     report = open_table(spark, target or output_folder(spark, "report"), PRICE_REPORT, "run_id")
     report.replace_partitions(median_prices(catalog, ["run_id", "product_category", "fit"]))
     return report.read()

@@ -17,7 +17,7 @@ def price_model(spark: SparkSession, data_dir: str, *, target: str | None = None
     """Learn what an article's traits are worth, save the model and price every article with it."""
     priced = current_rows(read_history(spark, data_dir)).where("product_price > 0")
     listings = read_table(spark, data_dir, "raw_listings")
-    articles = materialize(attach_category(priced, listings))
+    articles = materialize(attach_category(materialize(priced), listings))
     articles = articles.withColumn("is_held_out", is_held_out())
     path = target or output_folder(spark, "price-model")
     price.train_price_model(articles.where("NOT is_held_out")).save(path)
