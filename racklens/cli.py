@@ -23,6 +23,13 @@ from racklens.session import get_session
 
 JOB_MODULES = (crawls, pages, details, storage, reports, trends, quality, models, streams)
 
+# Options that many jobs share. A job's description explains its own.
+OPTION_HELP = {
+    "target": "where to write; default: a fresh folder under spark.checkpoint.dir",
+    "quarantine": "where to add rejected rows; default: a fresh folder under spark.checkpoint.dir",
+    "run_id": "take only this crawl",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
@@ -49,7 +56,8 @@ def build_parser() -> argparse.ArgumentParser:
             flag = "--" + option.name.replace("_", "-")
             kind = (typing.get_args(option.annotation) or [option.annotation])[0]
             parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
-            command.add_argument(flag, default=option.default, **parsing)
+            hint = OPTION_HELP.get(option.name, "default: %(default)s")
+            command.add_argument(flag, default=option.default, help=hint, **parsing)
     return parser
 
 

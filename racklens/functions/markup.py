@@ -51,10 +51,11 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 class Selector:
     """Which elements to find, and what to read from them.
 
-    A one-word `css_class` matches any element that carries it; several words must equal the
-    element's whole class list, in order. `fields` maps each output field to an attribute name in
-    lower case or to `TEXT`. With `inside`, each match of that selector is searched in turn. `first`
-    keeps the first match only: one per ancestor if there is `inside`, a null where it holds none.
+    Give tag and attribute names in lower case. A one-word `css_class` matches any element that
+    carries it; several words must equal the element's whole class list, in order. `fields` maps
+    each output field to an attribute or to `TEXT`. With `inside`, each match of that selector is
+    searched in turn. `first` keeps the first match only: one per ancestor if there is `inside`, and
+    a null where the ancestor holds none.
     """
 
     tag: str

@@ -11,6 +11,7 @@ from racklens.functions.parsing import parse_id, parse_number, parse_timestamp
 from racklens.functions.text import replace_text
 from racklens.operators.numbering import number_blocks
 from racklens.schemas import DOUBLE, EXPORT_LINES, LONG, TIME
+from racklens.scratch import materialize
 from racklens.sources.csv_export import CSV_COLUMNS, CSV_SCHEMA
 
 # A field runs up to the next comma outside quotes.
@@ -37,7 +38,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed columns to each record, and a `reason` if it must be rejected.
 
-    Repeated rows count once. Empty lines and headers, also in mid-file, are skipped.
+    Repeated rows count once. Empty lines and headers, also in mid-file, are skipped. The result is
+    written down, because a filter on `reason` would otherwise split each line once per column.
     """
     fields = F.regexp_extract_all(F.concat(F.lit(","), "line_text"), F.lit(f",({_FIELD})"), 1)
     texts = {name: F.get("fields", place) for place, name in enumerate(CSV_COLUMNS, start=1)}
@@ -46,7 +48,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         for field in CSV_SCHEMA
         if field.dataType in _PARSERS
     }
-    return (
+    return materialize(
         lines.where("line_text != ''")
         .where(~F.col("line_text").rlike(_HEADER))
         .distinct()
