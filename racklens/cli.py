@@ -5,6 +5,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -31,21 +32,21 @@ OPTION_HELP = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, with the job's keyword arguments as its options."""
     parser = argparse.ArgumentParser(prog="racklens", description="Competitor catalog analytics.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -61,12 +62,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job, and print or save its result."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("racklens").setLevel(logging.INFO)
-    job = jobs()[arguments.job]
+    job = jobs(modules)[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     result = job(get_session(), arguments.data_dir, **options)
     if arguments.save:

@@ -13,13 +13,18 @@ from itertools import batched, count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from racklens.functions import union_find
+from racklens.functions.union_find import lowest_connected
 from racklens.operators.joins import salted_join
 from racklens.scratch import materialize, temporary_folder
 
+cloudpickle.register_pickle_by_value(union_find)
+
 # Fewer rows are not worth a task, and more Arrow batches (a million rows) might not fit into one.
 MIN_BLOCK_ROWS = 5000
 MAX_BLOCK_BATCHES = 100
@@ -115,14 +120,7 @@ def _block_roots(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
         hashes = np.empty(len(ends.dictionary), np.int64)
         hashes[places] = np.concatenate([block["hash_a"], block["hash_b"]])
         by_hash = np.argsort(hashes)
-        pairs = np.argsort(by_hash)[places].reshape(2, -1)
-        roots = np.arange(len(by_hash))
-        while pairs.size:
-            np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
-            pairs = roots[pairs]
-            pairs = pairs[:, pairs[0] != pairs[1]]
+        roots = lowest_connected(len(by_hash), np.argsort(by_hash)[places].reshape(2, -1))
         nodes = ends.dictionary.take(by_hash)
         return pa.table({"node": nodes, "root": nodes.take(roots)})
 

@@ -1,8 +1,12 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
+import gc
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +15,8 @@ from racklens.session import is_local
 
 log = logging.getLogger(__name__)
 
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -32,8 +38,34 @@ def output_folder(spark: SparkSession, name: str) -> str:
 
 
 def temporary_folder(spark: SparkSession) -> str:
-    """A fresh folder for intermediate results, removed when the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark))
+    """A fresh folder for intermediate results. It goes with its `workspace`, or the application."""
+    if parent := _workspace.get():
+        return files.OwnFolder(spark, parent, "temporary").path
+    folder = files.OwnFolder(spark, shared_folder(spark), "temporary")
+    folder.remove_at_exit()
+    return folder.path
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the intermediate results that were made within it."""
+    folder = files.OwnFolder(spark, shared_folder(spark), "temporary")
+    folder.remove_at_exit()
+    token = _workspace.set(folder.path)
+    try:
+        yield
+    finally:
+        _workspace.reset(token)
+        folder.remove()
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished steps now, and not within the next half hour.
+
+    Its cleaner learns that a shuffle is no longer needed only from the garbage collector.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
