@@ -106,9 +106,10 @@ def _map_blocks(
             yield from solve(pa.Table.from_batches(block)).to_batches()
 
     most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = max(1, min(n_rows // MIN_BLOCK_ROWS, most_tasks))
-    ranges = rows.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-    return ranges.mapInArrow(solve_blocks, result)
+    n_tasks = min(n_rows // MIN_BLOCK_ROWS, most_tasks)
+    # The last passes have only a few rows, which one task can read without any shuffle.
+    ranges = rows.repartitionByRange(n_tasks, *order) if n_tasks > 1 else rows.coalesce(1)
+    return ranges.sortWithinPartitions(*order).mapInArrow(solve_blocks, result)
 
 
 def _block_roots(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
