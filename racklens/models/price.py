@@ -3,7 +3,7 @@
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,13 @@ from racklens.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Few enough traits to solve the regression in one pass over the data. Rarer words mostly name a
-# single style and tell nothing about a new one.
-MAX_TRAITS = 256
-RIDGE_PENALTY = 0.01
+# Traits are hashed into this many buckets each, so a shop may have any number of them. Beyond the
+# largest model, more of them share a weight; none is left out.
+BUCKETS_PER_TRAIT = 8
+MAX_BUCKETS = 2**22
+
+# The ridge penalty holds each trait back as would this many articles on which it has no effect.
+PRIOR_ARTICLES = 5
 
 # Misread prices are off by a factor of 100, so log prices are held within this many deviations.
 MAX_DEVIATIONS = 2.5
@@ -28,24 +31,26 @@ _SHARES = [f"{name}_feature" for name in MATERIALS]
 def train_price_model(articles: DataFrame) -> PipelineModel:
     """Learn from catalog rows that have a `product_category` and a price above zero.
 
-    Rows with the same description and price count once. Without any rows the model answers one
-    dollar for everything, and a warning is logged.
+    Every row and every trait counts. Without any rows the model answers one dollar for everything,
+    and a warning is logged.
     """
-    examples = materialize(
-        _with_features(articles)
-        .select("traits", *_SHARES, F.log("product_price").alias("label"))
-        .distinct()
-    )
-    mean, deviation = examples.select(F.avg("label"), F.stddev_pop("label")).first()
-    if mean is None:
+    label = F.log("product_price").alias("label")
+    examples = _with_features(articles).select("traits", *_SHARES, label)
+    examples = materialize(examples.sortWithinPartitions(*examples.columns))
+    summary = examples.select(F.count("*"), F.avg("label"), F.stddev_pop("label"))
+    n_rows, mean, deviation = summary.first()
+    if not n_rows:
         log.warning("there are no priced articles to learn from")
         blank = articles.sparkSession.range(1).select(F.lit(1.0).alias("product_price"))
         return train_price_model(articles.unionByName(blank, allowMissingColumns=True))
     low, high = (F.lit(mean + side * MAX_DEVIATIONS * deviation) for side in (-1, 1))
+    n_traits = examples.select(F.explode("traits")).distinct().count()
+    n_buckets = min(1 << (BUCKETS_PER_TRAIT * n_traits).bit_length(), MAX_BUCKETS)
+    penalty = PRIOR_ARTICLES / n_rows
     stages = [
-        CountVectorizerModel.from_vocabulary(_common_traits(examples), "traits", "trait_flags"),
+        HashingTF(numFeatures=n_buckets, binary=True, inputCol="traits", outputCol="trait_flags"),
         VectorAssembler(inputCols=["trait_flags", *_SHARES], outputCol="features"),
-        LinearRegression(solver="normal", regParam=RIDGE_PENALTY, standardization=False),
+        LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False, maxIter=30),
     ]
     limited = examples.withColumn("label", F.greatest(low, F.least("label", high)))
     return Pipeline(stages=stages).fit(limited)
@@ -58,12 +63,6 @@ def predict_prices(model: PipelineModel, articles: DataFrame) -> DataFrame:
     )
 
 
-def _common_traits(examples: DataFrame) -> list[str]:
-    """The most common traits. Ties are broken by name, so that training is repeatable."""
-    counts = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    return [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(MAX_TRAITS)]
-
-
 def _with_features(articles: DataFrame) -> DataFrame:
     def whole(name: str) -> Column:
         return F.concat_ws("=", F.lit(name), name)
