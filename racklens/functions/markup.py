@@ -17,7 +17,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
-from html import unescape
+from html import entities, unescape
 
 # Stands for an element's text where `Selector.fields` otherwise names an attribute.
 TEXT = "#text"
@@ -45,6 +45,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_REFERENCE = re.compile(r"&(?:#\w+;?|([a-zA-Z0-9]+[;=]?))", re.ASCII)
 
 
 @dataclass(frozen=True, eq=False)
@@ -87,7 +88,7 @@ class _Tag:
 
     def __init__(self, body: str):
         self.attributes = {
-            name.lower(): _decode(double_quoted or single_quoted or bare)
+            name.lower(): _decode_attribute(double_quoted or single_quoted or bare)
             for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(body)
         }
         words = self.attributes.get("class", "").split()
@@ -172,6 +173,16 @@ def _decode(text: str) -> str:
         return unescape(re.sub("&#[0-9]{100,}", "&#0", text))
 
 
+def _decode_attribute(value: str) -> str:
+    """As in a browser, only a whole name is a reference, so `?a=1&region=us` stays a query."""
+
+    def decode(reference: re.Match) -> str:
+        is_known = reference[1] is None or reference[1] in entities.html5
+        return _decode(reference[0]) if is_known else reference[0]
+
+    return _REFERENCE.sub(decode, value)
+
+
 def _closes_itself(body: str) -> bool:
     """Whether a tag ends in a slash that is not the end of an unquoted value."""
     return body[-1] == "/" and all(found.end() < len(body) for found in _ATTRIBUTE.finditer(body))

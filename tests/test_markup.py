@@ -30,6 +30,18 @@ def test_one_class_may_be_any_but_several_must_be_all_in_order(css_class, expect
     assert find(html, Selector("p", css_class)) == expected
 
 
+@pytest.mark.parametrize(
+    ("written", "expected"),
+    [
+        ("/p?a=1&region=us&copy=2&not2", "/p?a=1&region=us&copy=2&not2"),
+        ("/p?a=1&amp;region=us&#38;b", "/p?a=1&region=us&b"),
+        ("&reg; &reg &region; &reg", "® ® &region; ®"),
+    ],
+)
+def test_a_query_in_a_link_is_not_taken_for_an_entity(written, expected):
+    assert find(f'<a href="{written}">', Selector("a", fields={"href": "href"})) == [expected]
+
+
 def test_a_class_written_as_entities_is_found():
     assert find('<p class="x&#45;y">1', Selector("p", "x-y")) == ["1"]
 
