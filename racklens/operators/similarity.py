@@ -1,111 +1,63 @@
-"""An exact Jaccard similarity join between two collections of word sets."""
+"""A Jaccard similarity join between two collections of word sets, by MinHash bands."""
 
-import math
 from fractions import Fraction
+from math import ceil, log
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racklens.operators.joins import salted_join
-from racklens.operators.rows import spread
 from racklens.scratch import materialize
 
-# Sets of up to this many words are matched through their subsets, of which there are 2 ** size.
-MAX_SHORT_SET = 12
+# Bands are as long as lets a pair on the threshold agree in about this share of them.
+_BAND_CHANCE = 0.1
 
+# For a higher threshold, longer bands would cost more hashing than they save in candidates.
+_HIGHEST_PLANNED_THRESHOLD = 0.9
 
-def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """All pairs `(left_words, right_words, similarity)` with a similarity of at least `threshold`.
 
-    Both inputs have a column `words` of sorted arrays without repeats. No pair is missed, and
-    sharing a common word such as "jeans" is not enough for two sets to be compared.
+def similar_sets(
+    left: DataFrame, right: DataFrame, threshold: float, miss_chance: float = 1e-4
+) -> DataFrame:
+    """The pairs `(left_words, right_words, similarity)` with a similarity of at least `threshold`.
+
+    Both inputs have a column `words` of sorted arrays without repeats. Every similarity is exact.
+    A pair right on the threshold is missed with the probability `miss_chance`, a more similar one
+    far more rarely, and equal sets never.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10_000)
-    sets = materialize(
-        left.selectExpr("words", "true AS is_left")
-        .union(right.selectExpr("words", "false AS is_left"))
-        .where("size(words) > 0")
-        .distinct()
-        .selectExpr("*", "size(words) AS size", "monotonically_increasing_id() AS id")
-    )
-    pairs = _short_pairs(spread(sets.where(F.col("size") <= MAX_SHORT_SET), by="id"), least)
-    if not sets.where(F.col("size") > MAX_SHORT_SET).isEmpty():
-        pairs = pairs.union(_long_candidates(sets, least))
-    n_shared = F.size(F.array_intersect("left_words", "right_words"))
+    n_shared = F.size(F.array_intersect("left_words", "right_words")).cast("bigint")
     n_either = F.size("left_words") + F.size("right_words") - n_shared
-    matches = pairs.where(_reaches(n_shared, n_either, least))
-    return matches.withColumn("similarity", n_shared / n_either)
-
-
-def _reaches(part: Column, whole: Column, least: Fraction) -> Column:
-    """Whether part / whole >= least, in integers, so that a pair on the threshold is kept."""
-    return part.cast("bigint") * least.denominator >= whole.cast("bigint") * least.numerator
-
-
-def _short_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
-    """The matches among short sets, by an equi-join on the words that they share.
-
-    Each set offers the hash of every large subset as a `core`. The key also holds the size of the
-    right set, and a left set asks only for sizes that reach the threshold, so the join yields
-    matches only. A pair meets under several cores and is kept under that of all its shared words.
-    """
-    size, n_core = F.col("size"), F.bit_count("mask")
-    cores = (
-        sets.selectExpr("*", "explode(sequence(1, shiftleft(1, size) - 1)) AS mask")
-        .where(_reaches(n_core, size, least))
-        .selectExpr("*", "xxhash64(filter(words, (word, n) -> bit_get(mask, n) = 1)) AS core")
-    )
-    largest_union = F.floor(n_core * least.denominator / least.numerator).cast("int")
-    sizes = F.sequence(n_core, F.least(largest_union - size + n_core, F.lit(MAX_SHORT_SET)))
-    asking = cores.where("is_left").select(
-        F.col("words").alias("left_words"), "core", F.explode(sizes).alias("size")
-    )
-    offered = cores.where("NOT is_left").selectExpr("words AS right_words", "core", "size")
     return (
-        salted_join(asking, offered, ["core", "size"])
-        .where("core = xxhash64(sort_array(array_intersect(left_words, right_words)))")
-        .select("left_words", "right_words")
+        candidate_pairs(left, right, threshold, miss_chance)
+        .where(n_shared * least.denominator >= n_either * least.numerator)
+        .withColumn("similarity", n_shared / n_either)
+        .distinct()
     )
 
 
-def _long_candidates(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Candidates with a long set, by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
+def candidate_pairs(
+    left: DataFrame, right: DataFrame, threshold: float, miss_chance: float = 1e-4
+) -> DataFrame:
+    """The pairs `(left_words, right_words)`, once for each band of MinHashes in which they agree.
 
-    With words ordered from rare to common, two similar sets must share one of their rarest words.
+    A band that many sets share is split over several tasks.
     """
-    smallest_partner = math.ceil((MAX_SHORT_SET + 1) * least)
-    rare = materialize(_rarest_words(sets.where(F.col("size") >= smallest_partner), least))
-    asking = rare.where("is_left").selectExpr(
-        "word",
-        "id AS left_id",
-        "size AS left_size",
-        f"explode(if(size > {MAX_SHORT_SET}, array(true, false), array(true))) AS right_is_long",
-    )
-    offered = rare.where("NOT is_left").selectExpr(
-        "word", "id AS right_id", "size AS right_size", f"size > {MAX_SHORT_SET} AS right_is_long"
-    )
-    sizes = ("left_size", "right_size")
-    pairs = materialize(
-        salted_join(asking, offered, ["word", "right_is_long"])
-        .where(_reaches(F.least(*sizes), F.greatest(*sizes), least))
-        .select("left_id", "right_id")
-        .distinct()
-    )
-    for side in ("left", "right"):
-        words = sets.selectExpr(f"id AS {side}_id", f"words AS {side}_words")
-        pairs = salted_join(pairs, words, [f"{side}_id"])
-    return pairs.select("left_words", "right_words")
-
-
-def _rarest_words(sets: DataFrame, least: Fraction) -> DataFrame:
-    """For each set, one `word` more than it can lack in a match, starting from the rarest."""
-    words = sets.select("id", "is_left", "size", F.explode("words").alias("word"))
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("count", "word"))
-    return (
-        salted_join(words, words.groupBy("word").count(), ["word"])
-        .withColumn("n_from_here", F.col("size") - rank + 1)
-        .where(_reaches(F.col("n_from_here"), F.col("size"), least))
-        .select(*words.columns)
-    )
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    planned = min(threshold, _HIGHEST_PLANNED_THRESHOLD)
+    band_size = max(1, round(log(_BAND_CHANCE) / log(planned)))
+    n_bands = ceil(log(miss_chance) / log(1 - planned**band_size))
+    minima = ", ".join(
+        f"array_min(transform(words, word -> xxhash64(word, number, {place})))"
+        for place in range(band_size)
+    )
+    bands = f"transform(sequence(1, {n_bands}), number -> xxhash64({minima})) AS bands"
+
+    def banded(sets: DataFrame, name: str) -> DataFrame:
+        distinct = sets.select("words").where("size(words) > 0").distinct()
+        signed = materialize(distinct.selectExpr(f"words AS {name}", bands))
+        return signed.select(name, F.explode("bands").alias("band"))
+
+    pairs = salted_join(banded(left, "left_words"), banded(right, "right_words"), ["band"])
+    return pairs.drop("band")
