@@ -39,6 +39,20 @@ def material_usage(history: DataFrame) -> DataFrame:
     )
 
 
+def material_mix(history: DataFrame) -> DataFrame:
+    """Per snapshot, fit and material in use: its articles, its mean share in them and in all."""
+    return (
+        history.unpivot([SNAPSHOT, "fit", "product_id"], list(MATERIALS), "material", "share")
+        .groupBy(SNAPSHOT, "fit", "material")
+        .agg(
+            F.expr("count(DISTINCT if(share > 0, product_id, NULL)) AS n_articles"),
+            F.expr("avg(if(share > 0, share, NULL)) AS mean_share"),
+            F.avg("share").alias("mix_share"),
+        )
+        .where("n_articles > 0")
+    )
+
+
 def material_breakdown(details: DataFrame) -> DataFrame:
     """Per snapshot: every material that an outer fabric names, its articles and its mean share."""
     token = F.col("token")

@@ -1,6 +1,6 @@
 """From raw detail rows to typed catalog rows, in one shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,12 @@ NORMALIZED_COLUMNS = (
     SNAPSHOT,
 )
 
+_ROW_COUNTS = {
+    "n_details": "sum(n)",
+    "n_rejected": "sum(n) FILTER (WHERE fate = 'rejected')",
+    "n_marked": "sum(n) FILTER (WHERE fate = 'marked')",
+}
+
 
 def normalize_details(details: DataFrame) -> DataFrame:
     """Type and normalise the rows whose ids and time are readable. Further columns are kept."""
@@ -48,10 +54,13 @@ def last_rows(
     return keep_first(candidates, [*scope, *CATALOG_KEY], [F.desc(name) for name in order])
 
 
-def outer_fabric_rows(details: DataFrame, order: Sequence[str] = ("row_no",)) -> DataFrame:
+def outer_fabric_rows(
+    details: DataFrame, order: Sequence[str] = ("row_no",), scope: Sequence[str] = ()
+) -> DataFrame:
     """For each catalog key the last line on the outer fabric or, failing that, on a lining."""
     is_outer = F.coalesce(F.col("layer_label") == materials.OUTER_LAYER, F.lit(True))
-    return last_rows(candidate_rows(details).withColumn("is_outer", is_outer), ["is_outer", *order])
+    candidates = candidate_rows(details).withColumn("is_outer", is_outer)
+    return last_rows(candidates, ["is_outer", *order], scope)
 
 
 def clean_catalog(
@@ -67,10 +76,24 @@ def clean_catalog(
     return kept.withColumns(shares).select(*scope, *CATALOG.names)
 
 
-def clean_catalog_by_name(details: DataFrame, order: Sequence[str] = ("row_no",)) -> DataFrame:
+def clean_catalog_by_name(
+    details: DataFrame, order: Sequence[str] = ("row_no",), scope: Sequence[str] = ()
+) -> DataFrame:
     """The same articles as `clean_catalog`, with the shares that the outer fabric really names."""
     shares = materials.shares_by_name(F.col("composition"))
-    return outer_fabric_rows(details, order).withColumns(shares).select(*CATALOG.names)
+    kept = outer_fabric_rows(details, order, scope)
+    return kept.withColumns(shares).select(*scope, *CATALOG.names)
+
+
+def cleaner(shares_by_name: bool) -> Callable[..., DataFrame]:
+    """The one of the two ways of cleaning that a job's option asks for."""
+    return clean_catalog_by_name if shares_by_name else clean_catalog
+
+
+def count_dropped(details: DataFrame, weight: str) -> dict[str, int]:
+    """Those of `count_fates` that need no shuffle: all rows, the rejected and the marked."""
+    rows = details.select(_fate().alias("fate"), F.col(weight).alias("n"))
+    return rows.agg(*_totals(_ROW_COUNTS)).first().asDict()
 
 
 def count_fates(
@@ -80,15 +103,7 @@ def count_fates(
 
     A row counts `weight` times if that column is named.
     """
-    fate = (
-        F.when(_reject_reason().isNotNull(), "rejected")
-        .when(materials.has_layer_marker(F.col("composition")), "marked")
-        .otherwise("candidate")
-    )
-    counts = {
-        "n_details": "sum(n)",
-        "n_rejected": "sum(n) FILTER (WHERE fate = 'rejected')",
-        "n_marked": "sum(n) FILTER (WHERE fate = 'marked')",
+    counts = _ROW_COUNTS | {
         "n_superseded": "sum(n - 1) FILTER (WHERE fate = 'candidate')",
         "n_catalog": "count_if(fate = 'candidate')",
     }
@@ -97,12 +112,24 @@ def count_fates(
         for name, value in _typed_columns().items()
     }
     return (
-        details.withColumn("fate", fate)
+        details.withColumn("fate", _fate())
         .withColumns(keys)
         .groupBy(*scope, "fate", *CATALOG_KEY)
         .agg((F.sum(weight) if weight else F.count("*")).alias("n"))
         .groupBy(*scope)
-        .agg(*(F.expr(f"coalesce({count}, 0) AS {name}") for name, count in counts.items()))
+        .agg(*_totals(counts))
+    )
+
+
+def _totals(counts: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"coalesce({count}, 0) AS {name}") for name, count in counts.items()]
+
+
+def _fate() -> Column:
+    return (
+        F.when(_reject_reason().isNotNull(), "rejected")
+        .when(materials.has_layer_marker(F.col("composition")), "marked")
+        .otherwise("candidate")
     )
 
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racklens.catalog.snapshots import current_rows
-from racklens.schemas import CATALOG, SNAPSHOT, TIME, extended
+from racklens.schemas import CATALOG, ROW_PREFERENCE, SNAPSHOT, TIME, extended
 from racklens.sources.merge_table import MergeTable
 
 CURRENT_CATALOG = extended(CATALOG, first_seen=TIME)
@@ -12,7 +11,7 @@ CURRENT_CATALOG = extended(CATALOG, first_seen=TIME)
 
 def open_current_catalog(spark: SparkSession, path: str) -> MergeTable:
     """The table at `path`. The first delivery creates it."""
-    return MergeTable(spark, path, CURRENT_CATALOG)
+    return MergeTable(spark, path, CURRENT_CATALOG, _latest_states)
 
 
 def merge_delivery(table: MergeTable, delivery: DataFrame) -> None:
@@ -21,9 +20,13 @@ def merge_delivery(table: MergeTable, delivery: DataFrame) -> None:
     The newest row wins by its snapshot and not by its arrival, so deliveries may come in any order,
     split in any way and more than once.
     """
-    table.merge(delivery.withColumn("first_seen", F.col(SNAPSHOT)), _latest_states)
+    table.merge(delivery.withColumn("first_seen", F.col(SNAPSHOT)))
 
 
 def _latest_states(rows: DataFrame) -> DataFrame:
-    first_seen = rows.groupBy("product_id").agg(F.min("first_seen").alias("first_seen"))
-    return current_rows(rows.drop("first_seen")).join(first_seen, "product_id")
+    age = F.expr(f"TIMESTAMP_NTZ '1970-01-01' - {SNAPSHOT}")
+    nulls_last = (part for name in ROW_PREFERENCE for part in (F.isnull(name), F.col(name)))
+    latest = F.min_by(F.struct(*CATALOG.names), F.struct(age, *nulls_last))
+    first_seen = F.min("first_seen").alias("first_seen")
+    states = rows.groupBy("product_id").agg(latest.alias("latest"), first_seen)
+    return states.select("latest.*", "first_seen")

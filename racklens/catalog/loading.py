@@ -1,43 +1,50 @@
 """Loading snapshots into the append-only catalog table, and looking after it."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racklens.catalog.snapshots import in_snapshots
-from racklens.schemas import SNAPSHOT
-from racklens.scratch import temporary_folder
-from racklens.sources.tables import ParquetTable, open_catalog
+from racklens.functions.parsing import parse_timestamp
+from racklens.schemas import SNAPSHOT, TEXT
+from racklens.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
 
+Clean = Callable[[DataFrame], DataFrame]
 
-def backfill(catalog: DataFrame, table: ParquetTable) -> list[str]:
+
+def backfill(rows: DataFrame, table: ParquetTable, clean: Clean | None = None) -> list[str]:
     """Load the snapshots that the table lacks or has only in part; return their times."""
-    return [time for step, time in backfill_steps(catalog, table) if step == "completed"]
+    return [time for step, time in backfill_steps(rows, table, clean) if step == "completed"]
 
 
-def backfill_steps(catalog: DataFrame, table: ParquetTable) -> Iterator[tuple[str, str]]:
+def backfill_steps(
+    rows: DataFrame, table: ParquetTable, clean: Clean | None = None
+) -> Iterator[tuple[str, str]]:
     """Do a backfill step by step, oldest snapshot first. It may be stopped at any point.
 
+    `rows` are catalog rows, or raw ones that `clean` turns into such. Finding the pending snapshots
+    reads their times alone. Each is then picked out in the scan, cleaned and written once.
+
     Yields `("written", time)` and then `("completed", time)` for each snapshot. One that a backfill
     started but did not record as complete is written again in full, over what is left of it. One
-    that came into the table in another way is left alone. The pending rows are computed once and
-    staged by snapshot, so each step reads its own rows only.
+    that came into the table in another way is left alone.
     """
-    started = set(table.recorded("started"))
-    loaded = set(table.recorded("completed")) | (set(table.partitions()) - started)
-    staged = open_catalog(table.spark, temporary_folder(table.spark))
-    staged.append(catalog.where(~in_snapshots(sorted(loaded))))
-    pending = staged.read()
-    for time in staged.partitions():
-        if time not in started:
-            table.record("started", time)
-        table.replace_partitions(pending.where(in_snapshots([time])))
+    started, completed = table.ledger("started"), table.ledger("completed")
+    stored = table.read().select(SNAPSHOT).distinct()
+    loaded = completed.read().union(stored.join(started.read(), SNAPSHOT, "anti"))
+    times, kind = rows.select(SNAPSHOT).distinct(), rows.schema[SNAPSHOT].dataType
+    if kind == TEXT:
+        times = times.withColumn(SNAPSHOT, parse_timestamp(F.col(SNAPSHOT)))
+    pending = times.dropna().join(loaded, SNAPSHOT, "anti").select(F.col(SNAPSHOT).cast("string"))
+    for (time,) in sorted(pending.collect()):
+        snapshot = rows.where(F.col(SNAPSHOT) == F.lit(time).cast(kind))
+        started.record(time)
+        table.replace_partitions(clean(snapshot) if clean else snapshot)
         yield "written", time
-        table.record("completed", time)
+        completed.record(time)
         log.info("snapshot %s is complete in %s", time, table.path)
         yield "completed", time
 
@@ -59,13 +66,10 @@ def summarize_table(catalog: DataFrame) -> DataFrame:
 
 
 def compact_history(history: DataFrame, target: ParquetTable) -> DataFrame:
-    """Copy the history without identical rows into an empty table; report on each snapshot.
-
-    Each snapshot gets few files; adaptive execution splits a large one over many tasks.
-    """
+    """Copy the history without identical rows into an empty table; report on each snapshot."""
     if target.read().inputFiles():
         raise ValueError(f"{target.path} already holds rows; compact into a new table")
-    target.append(history.distinct().hint("rebalance", SNAPSHOT))
+    target.append(history.distinct())
     before = history.groupBy(SNAPSHOT).agg(F.count("*").alias("rows_before"))
     after = (
         target.read()

@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from racklens.catalog.snapshots import article_prices
-from racklens.operators.bounded import distinct_values
+from racklens.operators.bounded import among
 from racklens.schemas import DOUBLE, LONG, SNAPSHOT, TIME, schema
-from racklens.sources.merge_table import DEFAULT_PARTITION, MergeTable
+from racklens.scratch import materialize, workspace
+from racklens.sources.merge_table import MergeTable, newest_wins
 
 PERIODS = schema(
     product_id=LONG, valid_from=TIME, valid_to=TIME, price=DOUBLE, n_snapshots=LONG, last_seen=TIME
 )
+PERIOD_KEY = ["product_id", "valid_from"]
 
-
-def open_periods(spark: SparkSession, path: str) -> MergeTable:
-    """The period table at `path`, partitioned by the snapshot that closed each period."""
-    return MergeTable(spark, path, PERIODS, partition_by="valid_to")
+_SNAPSHOT_SIZES = schema(scrapy_datetime=TIME, count=LONG)
 
 
 def price_periods(history: DataFrame) -> DataFrame:
@@ -23,24 +22,49 @@ def price_periods(history: DataFrame) -> DataFrame:
     return _condense(_observations(history))
 
 
-def extend_periods(table: MergeTable, snapshots: DataFrame) -> None:
-    """Merge the catalog rows of further snapshots, which close, extend and open periods.
-
-    Periods that earlier snapshots closed are neither read nor written. Merging the last snapshot
-    again changes nothing. A price from before an article's last one, or one that contradicts it, is
-    an error and leaves the table as it was: only a table built anew can take it in.
-    """
-    still_open = table.read([DEFAULT_PARTITION]).drop("valid_to")
-    closed_alongside = table.read(distinct_values(snapshots, F.col(SNAPSHOT).cast("string")))
-    known = still_open.selectExpr("product_id", "last_seen AS known_until", "price AS known_price")
-    is_new = """
-        CASE WHEN known_until IS NULL OR valid_from > known_until THEN true
-             WHEN valid_from = known_until AND price = known_price THEN false
-             ELSE raise_error(concat('late price for article ', product_id, ' at ', valid_from))
-        END"""
-    news = _observations(snapshots).join(known, "product_id", "left").where(is_new)
-    merged = _condense(still_open.unionByName(news.select(*still_open.columns)))
-    table.replace_partitions(merged.unionByName(closed_alongside))
+class PeriodTable:
+    """The periods under `path`, with a record of the snapshots they cover and their sizes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._periods = MergeTable(spark, f"{path}/periods", PERIODS, newest_wins(PERIOD_KEY))
+        self._merged = MergeTable(spark, f"{path}/merged", _SNAPSHOT_SIZES, newest_wins([SNAPSHOT]))
+
+    def read(self) -> DataFrame:
+        """All periods. One that a late price did away with is stored with no snapshots."""
+        return self._periods.read().where("n_snapshots > 0")
+
+    def build(self, history: DataFrame) -> None:
+        """Make the table anew."""
+        self._merged.replace_all(_sizes(history).limit(0))
+        self._periods.replace_all(price_periods(history))
+        self._merged.replace_all(_sizes(history))
+
+    def update(self, history: DataFrame) -> None:
+        """Merge every snapshot of the whole `history` that is new or has grown since it was merged.
+
+        Prices after an article's last one close, extend and open its periods; closed ones are not
+        written again. Only an article with an earlier price is built anew from its history. So is
+        one whose update broke off before it was recorded, which makes this safe to repeat.
+        """
+        with workspace(history.sparkSession):
+            pending = materialize(_sizes(history).subtract(self._merged.read()))
+            if pending.isEmpty():
+                return
+            news = materialize(_observations(among(history, pending, SNAPSHOT)))
+            known = materialize(among(self.read(), news, "product_id"))
+            still_open = known.where("valid_to IS NULL").drop("valid_to")
+            ends = still_open.selectExpr("product_id", "last_seen AS known_until")
+            late = materialize(news.join(ends, "product_id").where("valid_from <= known_until"))
+            on_time = still_open.unionByName(news).join(late, "product_id", "anti")
+            rebuilt = price_periods(among(history, late, "product_id"))
+            gone = among(known, late, "product_id").join(rebuilt, PERIOD_KEY, "anti")
+            changes = rebuilt.unionByName(gone.withColumn("n_snapshots", F.lit(0)))
+            self._periods.merge(changes.unionByName(_condense(on_time)))
+            self._merged.merge(pending)
+
+
+def _sizes(history: DataFrame) -> DataFrame:
+    return history.groupBy(SNAPSHOT).count()
 
 
 def _observations(history: DataFrame) -> DataFrame:

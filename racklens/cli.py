@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import typing
 from collections.abc import Callable, Sequence
@@ -21,6 +22,7 @@ from racklens.plans import (
     trends,
 )
 from racklens.session import get_session
+from racklens.shop import Shop
 
 JOB_MODULES = (crawls, pages, details, storage, reports, trends, quality, models, streams)
 
@@ -29,8 +31,15 @@ OPTION_HELP = {
     "target": "where to write; default: a fresh folder under spark.checkpoint.dir",
     "quarantine": "where to add rejected rows; default: a fresh folder under spark.checkpoint.dir",
     "run_id": "take only this crawl",
+    "name": "the name under which SQL finds the table",
+    "shop": "a JSON file with the addresses, selectors and labels of another site",
+    "shares_by_name": "store the outer fabric's shares by material name, and not by position",
+    "options": "JDBC options as a JSON object",
 }
 
+# How the text of an option becomes a value, where its type cannot do that itself.
+OPTION_PARSERS = {Shop: Shop.from_file, dict: json.loads}
+
 
 def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
@@ -56,6 +65,7 @@ def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.Argume
         for option in _options(job):
             flag = "--" + option.name.replace("_", "-")
             kind = (typing.get_args(option.annotation) or [option.annotation])[0]
+            kind = OPTION_PARSERS.get(kind, kind)
             parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
             hint = OPTION_HELP.get(option.name, "default: %(default)s")
             command.add_argument(flag, default=option.default, help=hint, **parsing)

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racklens.crawl.pages import PAGE_KEY
-from racklens.operators.joins import salted_join
 from racklens.operators.rows import zip_lists
 from racklens.shop import DEFAULT_SHOP, Shop
 
@@ -51,6 +50,6 @@ def collect_listing(
     """Per crawl and start address: the tiles of its full listing. A missing page gives no rows."""
     tiles = listing_products(pages).withColumnRenamed("url", "listing_url")
     by_start_page = listing_totals(pages, shop).join(tiles, ["run_id", "listing_url"])
-    return salted_join(start_urls, by_start_page, ["url"]).select(
+    return start_urls.join(by_start_page, "url").select(
         "run_id", "start_id", "listing_pos", *TILE_COLUMNS
     )

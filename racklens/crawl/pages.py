@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racklens.functions.markup import Selector
-from racklens.operators.bounded import MAX_BROADCAST_ROWS
+from racklens.operators.bounded import among
 from racklens.operators.elements import select_elements
 from racklens.operators.joins import salted_join
 from racklens.operators.rows import keep_first
@@ -56,12 +56,10 @@ def fetch_attempts(fetches: DataFrame) -> DataFrame:
 def lookup_pages(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
     """Add the raw `html` to rows that name a crawl and an address; null for a missing page.
 
-    Few addresses are picked out in the scan; for very many, the latest HTML of every page is
-    shuffled. The other jobs join parsed pages instead, which are much smaller.
+    Few addresses are picked out in the scan; for very many, HTML is shuffled. The other jobs join
+    parsed pages instead, which are much smaller.
     """
-    usable, addresses = fetches.where(is_usable()), wanted.select("url").distinct()
-    if addresses.count() <= MAX_BROADCAST_ROWS:
-        usable = usable.join(F.broadcast(addresses), "url", "left_semi")
+    usable = among(fetches.where(is_usable()), wanted, "url")
     return salted_join(wanted, _latest(usable).select(*PAGE_KEY, "html"), PAGE_KEY, "left")
 
 

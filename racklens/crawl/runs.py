@@ -1,29 +1,23 @@
 """A set of finished crawls and the stages of collecting them."""
 
-import json
-import logging
-import time
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racklens import files
 from racklens.catalog import cleaning
 from racklens.crawl.details import PARENT_KEY, expand_variants, listed_articles, variant_details
 from racklens.crawl.listing import LISTING_ELEMENTS, collect_listing
 from racklens.crawl.pages import parse_pages
 from racklens.crawl.products import PRODUCT_ELEMENTS
 from racklens.functions.parsing import format_timestamp
-from racklens.operators.bounded import distinct_values
+from racklens.operators.bounded import among, broadcast_if_small
 from racklens.operators.joins import salted_join
-from racklens.schemas import RAW_DETAILS, SNAPSHOT
+from racklens.schemas import CATALOG_KEY, CRAWL_RUNS, RAW_DETAILS, SNAPSHOT, TIME
 from racklens.scratch import materialize
 from racklens.shop import DEFAULT_SHOP, Shop
-from racklens.sources.tables import ParquetTable
-
-log = logging.getLogger(__name__)
+from racklens.sources.tables import Ledger, ParquetTable
 
 # The order in which a crawler meets detail rows. Of rows that describe one article the last wins.
 CRAWL_ORDER = ("run_id", "last_visit", "swatch_pos", "line_pos")
@@ -47,8 +41,7 @@ class Crawls:
     ):
         self.shop = shop
         self.start_urls = start_urls
-        self.run_ids = distinct_values(runs, "run_id")
-        self.fetches = fetches.where(F.col("run_id").isin(self.run_ids))
+        self.fetches = among(fetches, runs, "run_id")
         self._stamps = runs.groupBy("run_id").agg(format_timestamp(F.max("run_ts")).alias(SNAPSHOT))
         self._selectors = shop.selectors(*elements)
 
@@ -69,14 +62,17 @@ class Crawls:
 
     def start_addresses(self) -> DataFrame:
         """Each different start address for each crawl whose requests are still stored."""
-        stored = F.lit(distinct_values(self.fetches, "run_id")).cast("array<bigint>")
-        addresses = self.start_urls.select("url").distinct()
-        return addresses.select(F.explode(stored).alias("run_id"), "url")
+        # The grid is made in blocks of addresses, so that every task makes a share of it.
+        n_blocks = int(self.fetches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+        runs = self.fetches.select("run_id").distinct().withColumn("block", every_block)
+        addresses = self.start_urls.select("url", F.pmod(F.hash("url"), n_blocks).alias("block"))
+        blocks = addresses.distinct().repartition(n_blocks, "block")
+        return blocks.join(runs, "block").select("run_id", "url")
 
     def article_details(self) -> DataFrame:
         """The stamped detail rows of each listed article; one row stands for `n_visits` visits."""
-        # One row per crawl, and `run_ids` has checked their number.
-        stamps = F.broadcast(self._stamps)
+        stamps = broadcast_if_small(self._stamps)
         return variant_details(self.variants, self.pages, self.shop).join(stamps, "run_id")
 
     def details(self) -> DataFrame:
@@ -88,9 +84,9 @@ class Crawls:
             *visit, "swatch_pos", "line_pos", *columns
         )
 
-    def catalog_per_run(self) -> DataFrame:
+    def catalog_per_run(self, shares_by_name: bool = False) -> DataFrame:
         """The clean catalog rows of each crawl by itself, with their `run_id`."""
-        return cleaning.clean_catalog(self.article_details(), order=CRAWL_ORDER, scope=["run_id"])
+        return cleaning.cleaner(shares_by_name)(self.article_details(), CRAWL_ORDER, ["run_id"])
 
     def stage_counts(self) -> DataFrame:
         """Per crawl: the tiles listed, and what became of the detail rows. Zeros without pages."""
@@ -99,17 +95,27 @@ class Crawls:
         runs = self._stamps.select("run_id")
         return runs.join(listed, "run_id", "left").join(fates, "run_id", "left").fillna(0)
 
-    def load(self, table: ParquetTable) -> dict[str, int]:
-        """Append the clean snapshots to a catalog table and return each stage's row count.
+    def load(self, table: ParquetTable, shares_by_name: bool = False) -> dict[str, int]:
+        """Append the clean snapshots to a catalog table, and report each stage's row count.
 
-        Crawls that ended in the same second form one snapshot. The counts are also logged, and kept
-        as a JSON file in the table's folder `_loads`.
+        Crawls that ended in the same second form one snapshot. Rows that a broken-off load has
+        stored already are not added again, and crawls that have pages go into `loaded_crawls`.
         """
-        details = materialize(self.article_details())
-        table.append(cleaning.clean_catalog(details, order=CRAWL_ORDER))
-        fates = cleaning.count_fates(details, weight="n_visits").first()
-        counts = {"n_listed": self.listing.count(), **fates.asDict()}
-        report = json.dumps({"run_ids": self.run_ids, **counts})
-        files.publish_text(table.spark, f"{table.path}/_loads", f"{time.time_ns()}.json", report)
-        log.info("loaded %d crawls into %s: %s", len(self.run_ids), table.path, counts)
+        details, n_before = materialize(self.article_details()), table.read().count()
+        snapshots = self._stamps.select(F.col(SNAPSHOT).cast(TIME))
+        catalog = cleaning.cleaner(shares_by_name)(details, CRAWL_ORDER)
+        table.append_new(catalog, CATALOG_KEY, snapshots)
+        loaded_crawls(table).record_all(self.pages)
+        fates = cleaning.count_dropped(details, "n_visits")
+        n_added = table.read().count() - n_before
+        n_candidates = fates["n_details"] - fates["n_rejected"] - fates["n_marked"]
+        counts = {"n_listed": self.listing.count(), **fates}
+        counts |= {"n_superseded": n_candidates - n_added, "n_catalog": n_added}
+        run_range = self._stamps.agg(F.min("run_id"), F.max("run_id")).first()
+        table.report({"run_range": run_range, **counts})
         return counts
+
+
+def loaded_crawls(table: ParquetTable) -> Ledger:
+    """The ledger of the crawls whose snapshots are complete in a table."""
+    return table.ledger("crawls", CRAWL_RUNS["run_id"])

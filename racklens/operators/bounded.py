@@ -1,26 +1,35 @@
-"""Size checks for the few things that are collected or broadcast, such as the list of crawls."""
+"""Joins with a side that is usually small, such as the crawls, but may have any size."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_COLLECTED_VALUES = 100_000
 MAX_BROADCAST_ROWS = 1_000_000
-
-
-def distinct_values(
-    rows: DataFrame, column: Column | str, limit: int = MAX_COLLECTED_VALUES
-) -> list:
-    """The sorted non-null values of a column that has one value per crawl or table partition.
-
-    As literals they prune partitions and files, which a join cannot. More than `limit` values
-    raise an error; the list is never cut short.
-    """
-    found = rows.select(column).toDF("value").dropna().distinct().orderBy("value").take(limit + 1)
-    if len(found) > limit:
-        raise ValueError(f"{column} has more than {limit} different values; process fewer at once")
-    return [row.value for row in found]
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark narrow rows for a broadcast join if a count allows it, else leave them to a shuffle."""
     return F.broadcast(rows) if rows.count() <= limit else rows
+
+
+def among(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The rows whose value in `column` is not null and occurs in `others`.
+
+    The least and the greatest value are pushed into the scan, where they prune partitions and
+    files. A semi-join does the rest, by broadcast if the values are few and short enough.
+    """
+    values, kind = others.select(column).distinct(), others.schema[column].dataType
+    # The bounds travel as text, which no time zone can shift.
+    low, high, n_values, n_bytes = values.select(
+        F.min(column).cast("string"),
+        F.max(column).cast("string"),
+        F.count(column),
+        F.sum(F.octet_length(F.col(column).cast("string"))),
+    ).first()
+    in_range = F.col(column).between(F.lit(low).cast(kind), F.lit(high).cast(kind))
+    if n_values <= 1:
+        return rows.where(in_range)
+    values = values.where(in_range)
+    if n_values <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES:
+        values = F.broadcast(values)
+    return rows.where(in_range).join(values, column, "semi").select(*rows.columns)

@@ -1,18 +1,18 @@
 """Connected components and shortest hop counts over DataFrames.
 
-Both work in passes. A pass sorts the graph into blocks of bounded size, solves each block within
-its task and shuffles what crosses between blocks, so a long chain does not cost a pass per link.
-Its result is written to the shared checkpoint folder, which keeps plans short and lets a lost
-executor cost part of one pass at most.
+Both work in passes over blocks of bounded size. A task solves its block, and only what crosses
+between blocks is shuffled, so a long chain does not cost a pass per link. Each pass's result is
+written to the shared checkpoint folder, which keeps plans short and lets a lost executor cost part
+of one pass at most.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from heapq import heappop, heappush
 from itertools import batched, count
+from math import inf
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from racklens.functions import union_find
 from racklens.functions.union_find import lowest_connected
+from racklens.operators.bounded import among
 from racklens.operators.joins import salted_join
 from racklens.scratch import materialize, temporary_folder
 
@@ -29,7 +30,8 @@ cloudpickle.register_pickle_by_value(union_find)
 MIN_BLOCK_ROWS = 5000
 MAX_BLOCK_BATCHES = 100
 
-_UNREACHED = 2**31 - 1
+# Links are followed without a further pass while they stay within so many neighbouring codes.
+NEIGHBOURHOOD_NODES = 1024
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -66,30 +68,31 @@ def hop_counts(nodes: DataFrame, sources: DataFrame) -> DataFrame:
     `nodes` has one row per `node`, with the array `links` of the nodes that it leads to. Sources
     and link targets that have no row there are reached, but lead nowhere.
 
-    A node that has come nearer offers its targets one hop more; offers to a popular node are merged
-    before they are shuffled. Nodes that no offer can improve any more are left out of later passes.
+    The links are stored once, sorted by node and cut into neighbourhoods. A pass takes only those
+    that the frontier has entered, and writes only the nodes that it has brought nearer.
     """
     spark, folder = nodes.sparkSession, temporary_folder(nodes.sparkSession)
-    starts = sources.selectExpr("node", "0 AS offer")
-    unsettled, offers = nodes.select("node", "links", F.lit(_UNREACHED).alias("hops")), starts
+    block = F.expr(f"monotonically_increasing_id() DIV {NEIGHBOURHOOD_NODES}").alias("block")
+    adjacency = materialize(nodes.orderBy("node").select("node", "links", block))
+    news = offers = sources.selectExpr("node", "0 AS hops", "true AS is_frontier").distinct()
     for number in count():
-        offered = unsettled.join(_best(offers), "node", "left").fillna({"offer": _UNREACHED})
-        state = materialize(_follow_links(offered, unsettled.count()), f"{folder}/{number}")
-        offers = _offers(state)
-        (lowest_offer,) = offers.agg(F.min("offer")).first()
-        if lowest_offer is None:
-            break
-        unsettled = state.where(F.col("hops") > lowest_offer).drop("improved")
-    all_passes = spark.read.schema(state.schema).parquet(folder, recursiveFileLookup=True)
-    return _best(_offers(all_passes).union(starts)).withColumnRenamed("offer", "hops")
-
-
-def _offers(state: DataFrame) -> DataFrame:
-    return state.where("improved").selectExpr("explode(links) AS node", "hops + 1 AS offer")
-
-
-def _best(offers: DataFrame) -> DataFrame:
-    return offers.groupBy("node").agg(F.min("offer").alias("offer"))
+        frontier = materialize(news, f"{folder}/{number}").where("is_frontier")
+        offers.unpersist()
+        reached = spark.read.schema(frontier.schema).parquet(folder, recursiveFileLookup=True)
+        if frontier.isEmpty():
+            return reached.groupBy("node").agg(F.min("hops").alias("hops"))
+        entered = among(adjacency, among(adjacency, frontier, "node"), "block")
+        offers = (
+            entered.join(frontier, "node", "left")
+            .groupBy("block")
+            .applyInArrow(_link_follower(), frontier.schema)
+            .groupBy("node")
+            .agg(F.min(F.struct("hops", "is_frontier")).alias("best"))
+            .select("node", "best.*")
+            .persist()
+        )
+        known = among(reached, offers, "node").selectExpr("node AS known", "hops AS known_hops")
+        news = offers.join(known, F.expr("node = known AND hops >= known_hops"), "anti")
 
 
 def _map_blocks(
@@ -134,24 +137,26 @@ def _block_roots(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
     return _map_blocks(hashed, n_edges, ["a", "b"], unite, result)
 
 
-def _follow_links(offered: DataFrame, n_nodes: int) -> DataFrame:
-    """Take up each node's `offer` and pass it on, nearest first, as far as its block reaches."""
+def _link_follower() -> Callable[[pa.Table], pa.Table]:
+    """Follows links from a block's nodes that have `hops`, nearest first, up to its edge."""
 
     def follow(block: pa.Table) -> pa.Table:
-        links = block["links"].combine_chunks()
-        targets = pc.index_in(links.values, block["node"]).fill_null(-1).to_numpy().tolist()
-        bounds, before = links.offsets.to_numpy().tolist(), block["hops"].to_numpy()
-        best = np.minimum(before, block["offer"])
-        hops = best.tolist()
-        queue = sorted((hops[place], place) for place in np.flatnonzero(best < before).tolist())
+        nodes = block["node"].to_pylist()
+        links = dict(zip(nodes, block["links"].to_pylist()))
+        hops = {node: n for node, n in zip(nodes, block["hops"].to_pylist()) if n is not None}
+        queue = sorted((distance, node) for node, distance in hops.items())
         while queue:
-            distance, place = heappop(queue)
-            for target in targets[bounds[place] : bounds[place + 1]]:
-                if target >= 0 and distance + 1 < hops[target]:
+            distance, node = heappop(queue)
+            for target in links.get(node) or []:
+                if distance + 1 < hops.get(target, inf):
                     hops[target] = distance + 1
                     heappush(queue, (distance + 1, target))
-        after = np.array(hops, np.int32)
-        return pa.table([block["node"], links, after, after < before], names=result.names)
+        return pa.table(
+            {
+                "node": pa.array(list(hops), block["node"].type),
+                "hops": pa.array(list(hops.values()), pa.int32()),
+                "is_frontier": [node not in links for node in hops],
+            }
+        )
 
-    result = offered.selectExpr("node", "links", "hops", "true AS improved").schema
-    return _map_blocks(offered, n_nodes, ["node"], follow, result)
+    return follow

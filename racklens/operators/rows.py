@@ -1,8 +1,7 @@
 """Choosing, spreading and deduplicating rows, and turning parallel lists into rows."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,19 +29,10 @@ def spread(scan: DataFrame, by: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() * 2 > cores else scan.repartition(cores, by)
 
 
-def distinct_in_stream(rows: DataFrame) -> DataFrame:
-    """Each different row of a stream once, across all its batches.
-
-    Unlike `distinct` on a table, that on a stream shuffles every copy to its key's task. So copies
-    are first dropped within each Arrow batch, where they are read.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin_out, rows.schema).distinct()
+def without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose `key` no row of `others` has. Nulls are equal."""
+    taken = others.select(F.struct(*key).alias("_taken"))
+    return rows.join(taken, F.struct(*key) == F.col("_taken"), "anti")
 
 
 def zip_lists(

@@ -1,6 +1,6 @@
 """Jobs over the finished crawls: from their stored pages to the catalog and its audits.
 
-Each takes all crawls in `crawl_runs`, or only the one named by `run_id`.
+Each takes all crawls in `crawl_runs`, or only the one named by `run_id`, of the site `shop`.
 """
 
 from collections.abc import Sequence
@@ -8,54 +8,119 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from racklens.analytics.materials import material_mix
 from racklens.analytics.pricing import median_prices
 from racklens.catalog.categories import attach_category
+from racklens.catalog.cleaning import clean_catalog_by_name
+from racklens.catalog.consolidation import last_source_wins
 from racklens.crawl import audits, listing, pages
 from racklens.crawl.products import PRODUCT_ELEMENTS, SWATCH_ELEMENTS
-from racklens.crawl.runs import Crawls
-from racklens.schemas import CATALOG_KEY, DOUBLE, LONG, TEXT, schema
-from racklens.scratch import materialize
-from racklens.scratch import output_folder
-from racklens.sources.inputs import read_fetches, read_table
-from racklens.sources.tables import open_catalog, open_table
+from racklens.crawl.runs import CRAWL_ORDER, Crawls, loaded_crawls
+from racklens.schemas import CATALOG_KEY, DOUBLE, LONG, SNAPSHOT, TEXT, TIME, schema
+from racklens.scratch import materialize, output_folder, workspace
+from racklens.shop import DEFAULT_SHOP, Shop
+from racklens.sources.inputs import read_details, read_fetches, read_table
+from racklens.sources.tables import Ledger, open_catalog, open_table
 
 PRICE_REPORT = schema(
     run_id=LONG, product_category=TEXT, fit=TEXT, n_rows=LONG, median_price=DOUBLE
 )
 
+MATERIAL_REPORT = schema(
+    scrapy_datetime=TIME,
+    fit=TEXT,
+    material=TEXT,
+    n_articles=LONG,
+    mean_share=DOUBLE,
+    mix_share=DOUBLE,
+)
+
 
 def _finished(
-    spark: SparkSession, data_dir: str, run_id: int | None, product_elements: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    run_id: int | None,
+    shop: Shop,
+    product_elements: Sequence[str] = (),
+    skip: Ledger | None = None,
 ) -> Crawls:
     runs = read_table(spark, data_dir, "crawl_runs")
+    if run_id is not None:
+        runs = runs.where(F.col("run_id") == run_id)
     return Crawls(
         read_table(spark, data_dir, "start_urls"),
-        runs if run_id is None else runs.where(F.col("run_id") == run_id),
+        materialize(runs.join(skip.read(), "run_id", "anti")) if skip else runs,
         read_fetches(spark, data_dir),
-        elements=[*listing.LISTING_ELEMENTS, *product_elements],
+        shop,
+        [*listing.LISTING_ELEMENTS, *product_elements],
     )
 
 
 def crawl_to_catalog(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, run_id: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    name: str | None = None,
+    run_id: int | None = None,
+    shop: Shop = DEFAULT_SHOP,
+    shares_by_name: bool = False,
 ) -> DataFrame:
     """The whole job: append a clean snapshot of each finished crawl to the catalog table.
 
-    Reports the row count of every stage, in the log and under `_loads`, and returns the table.
+    Crawls that the table has already are not read again. Reports the row count of every stage, in
+    the log and under `_loads`, and returns the table.
     """
     table = open_catalog(spark, target or output_folder(spark, "catalog"))
-    _finished(spark, data_dir, run_id, PRODUCT_ELEMENTS).load(table)
+    with workspace(spark):
+        crawls = _finished(spark, data_dir, run_id, shop, PRODUCT_ELEMENTS, loaded_crawls(table))
+        crawls.load(table, shares_by_name)
+    if name:
+        table.register(name)
     return table.read()
 
 
+def crawl_to_material_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    history: str | None = None,
+    run_id: int | None = None,
+    shop: Shop = DEFAULT_SHOP,
+) -> DataFrame:
+    """From pages and raw details to the dashboard table of what each fit is made of.
+
+    Both are loaded into the catalog table at `history`, with the shares that the outer fabric
+    names. Where they share a row the pages win, and a row that is stored already is not added
+    again.
+    """
+    catalog = open_catalog(spark, history or output_folder(spark, "catalog"))
+    with workspace(spark):
+        collected = _finished(spark, data_dir, run_id, shop, PRODUCT_ELEMENTS).article_details()
+        sources = {
+            "details": clean_catalog_by_name(read_details(spark, data_dir)),
+            "pages": clean_catalog_by_name(collected, CRAWL_ORDER),
+        }
+        catalog.append_new(materialize(last_source_wins(sources)), CATALOG_KEY)
+    report = open_table(spark, target or output_folder(spark, "report"), MATERIAL_REPORT, SNAPSHOT)
+    report.replace_partitions(material_mix(catalog.read()))
+    return report.read()
+
+
 def crawl_to_price_report(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, run_id: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    run_id: int | None = None,
+    shop: Shop = DEFAULT_SHOP,
 ) -> DataFrame:
     """From pages straight to the dashboard table of median prices by category and fit.
 
     A crawl's rows replace those that an earlier report wrote for it.
     """
-    crawls = _finished(spark, data_dir, run_id, PRODUCT_ELEMENTS)
+    crawls = _finished(spark, data_dir, run_id, shop, PRODUCT_ELEMENTS)
     catalog = materialize(crawls.catalog_per_run().select("run_id", *CATALOG_KEY))
     catalog = attach_category(catalog, crawls.listing, crawl="run_id")
     report = open_table(spark, target or output_folder(spark, "report"), PRICE_REPORT, "run_id")
@@ -63,45 +128,59 @@ def crawl_to_price_report(
     return report.read()
 
 
-def lookup_pages(spark: SparkSession, data_dir: str, *, run_id: int | None = None) -> DataFrame:
+def lookup_pages(
+    spark: SparkSession, data_dir: str, *, run_id: int | None = None, shop: Shop = DEFAULT_SHOP
+) -> DataFrame:
     """The raw page behind each start address, to see why a listing gave nothing."""
-    crawls = _finished(spark, data_dir, run_id)
+    crawls = _finished(spark, data_dir, run_id, shop)
     return pages.lookup_pages(crawls.start_addresses(), crawls.fetches)
 
 
-def collect_listing(spark: SparkSession, data_dir: str, *, run_id: int | None = None) -> DataFrame:
+def collect_listing(
+    spark: SparkSession, data_dir: str, *, run_id: int | None = None, shop: Shop = DEFAULT_SHOP
+) -> DataFrame:
     """The articles that each start address lists, with category, name and price text."""
-    crawls = _finished(spark, data_dir, run_id)
-    return listing.collect_listing(crawls.start_urls, crawls.pages)
+    crawls = _finished(spark, data_dir, run_id, shop)
+    return listing.collect_listing(crawls.start_urls, crawls.pages, shop)
 
 
-def expand_variants(spark: SparkSession, data_dir: str, *, run_id: int | None = None) -> DataFrame:
+def expand_variants(
+    spark: SparkSession, data_dir: str, *, run_id: int | None = None, shop: Shop = DEFAULT_SHOP
+) -> DataFrame:
     """The colour variants behind each listed article, and how often the article is listed."""
-    return _finished(spark, data_dir, run_id, SWATCH_ELEMENTS).variants.drop("last_visit")
+    return _finished(spark, data_dir, run_id, shop, SWATCH_ELEMENTS).variants.drop("last_visit")
 
 
-def collect_details(spark: SparkSession, data_dir: str, *, run_id: int | None = None) -> DataFrame:
+def collect_details(
+    spark: SparkSession, data_dir: str, *, run_id: int | None = None, shop: Shop = DEFAULT_SHOP
+) -> DataFrame:
     """The raw description lines of every colour variant of every listed article."""
-    return _finished(spark, data_dir, run_id, PRODUCT_ELEMENTS).details()
+    return _finished(spark, data_dir, run_id, shop, PRODUCT_ELEMENTS).details()
 
 
 def crawl_stage_counts(
-    spark: SparkSession, data_dir: str, *, run_id: int | None = None
+    spark: SparkSession, data_dir: str, *, run_id: int | None = None, shop: Shop = DEFAULT_SHOP
 ) -> DataFrame:
     """Where each crawl's rows go: listed, collected, rejected, dropped, superseded and kept."""
-    return _finished(spark, data_dir, run_id, PRODUCT_ELEMENTS).stage_counts()
+    return _finished(spark, data_dir, run_id, shop, PRODUCT_ELEMENTS).stage_counts()
 
 
-def missing_pages(spark: SparkSession, data_dir: str, *, run_id: int | None = None) -> DataFrame:
+def missing_pages(
+    spark: SparkSession, data_dir: str, *, run_id: int | None = None, shop: Shop = DEFAULT_SHOP
+) -> DataFrame:
     """The refetch list: addresses that a crawl needed and has no page for."""
-    return audits.missing_pages(_finished(spark, data_dir, run_id, SWATCH_ELEMENTS))
+    return audits.missing_pages(_finished(spark, data_dir, run_id, shop, SWATCH_ELEMENTS))
 
 
-def listing_audit(spark: SparkSession, data_dir: str, *, run_id: int | None = None) -> DataFrame:
+def listing_audit(
+    spark: SparkSession, data_dir: str, *, run_id: int | None = None, shop: Shop = DEFAULT_SHOP
+) -> DataFrame:
     """Whether each listing is as long as announced and has a name and a price for every article."""
-    return audits.audit_listings(_finished(spark, data_dir, run_id))
+    return audits.audit_listings(_finished(spark, data_dir, run_id, shop))
 
 
-def swatch_reach(spark: SparkSession, data_dir: str, *, run_id: int | None = None) -> DataFrame:
+def swatch_reach(
+    spark: SparkSession, data_dir: str, *, run_id: int | None = None, shop: Shop = DEFAULT_SHOP
+) -> DataFrame:
     """How many swatches away from a listing each article is; the catalog stops after one."""
-    return audits.swatch_reach(_finished(spark, data_dir, run_id, SWATCH_ELEMENTS))
+    return audits.swatch_reach(_finished(spark, data_dir, run_id, shop, SWATCH_ELEMENTS))

@@ -8,6 +8,7 @@ from racklens.analytics import materials, quality
 from racklens.catalog import cleaning
 from racklens.scratch import output_folder
 from racklens.sources.inputs import read_details
+from racklens.sources.tables import add_to_quarantine
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ def normalize_details(
     """Every detail row typed and normalised; rows with a bad id or time go to the quarantine."""
     details = read_details(spark, data_dir)
     rejected = cleaning.rejected_details(details)
-    rejected.write.parquet(quarantine or output_folder(spark, "quarantine"), mode="append")
+    add_to_quarantine(rejected, quarantine or output_folder(spark, "quarantine"))
     return cleaning.normalize_details(details).select(*cleaning.NORMALIZED_COLUMNS).distinct()
 
 
@@ -38,7 +39,8 @@ def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     Logs how many rows were rejected for a bad id or time.
     """
     details = read_details(spark, data_dir)
-    log.info("rejected %d detail rows", cleaning.rejected_details(details).count())
+    if log.isEnabledFor(logging.INFO):
+        log.info("rejected %d detail rows", cleaning.rejected_details(details).count())
     return cleaning.clean_catalog(details)
 
 

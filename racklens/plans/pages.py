@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from racklens.crawl import audits, listing, pages, products
 from racklens.functions.markup import TEXT
-from racklens.shop import DEFAULT_SHOP
+from racklens.shop import DEFAULT_SHOP, Shop
 from racklens.sources.inputs import read_fetches, read_table
 
 
-def _parsed(spark: SparkSession, data_dir: str, elements: Sequence[str]) -> DataFrame:
-    return pages.parse_pages(read_fetches(spark, data_dir), DEFAULT_SHOP.selectors(*elements))
+def _parsed(spark: SparkSession, data_dir: str, shop: Shop, elements: Sequence[str]) -> DataFrame:
+    return pages.parse_pages(read_fetches(spark, data_dir), shop.selectors(*elements))
 
 
 def resolve_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,56 +20,61 @@ def resolve_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.resolve_pages(read_table(spark, data_dir, "crawl_pages"))
 
 
-def select_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_elements(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """The navigation links, the headline and the description blocks of every page."""
-    selectors = DEFAULT_SHOP.selectors("links", "headline", "blocks")
+    selectors = shop.selectors("links", "headline", "blocks")
     fields = {"text": TEXT, "href": "href"}
     return pages.element_rows(read_fetches(spark, data_dir), selectors, fields)
 
 
-def listing_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_total(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """The item count that each listing page announces, and the address that shows all items."""
-    return listing.listing_totals(_parsed(spark, data_dir, listing.TOTAL_ELEMENTS))
+    return listing.listing_totals(_parsed(spark, data_dir, shop, listing.TOTAL_ELEMENTS), shop)
 
 
-def listing_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_products(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """The tiles on every page with a product list, whether or not a start address leads there."""
-    return listing.listing_products(_parsed(spark, data_dir, listing.TILE_ELEMENTS))
+    return listing.listing_products(_parsed(spark, data_dir, shop, listing.TILE_ELEMENTS))
 
 
-def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_links(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """The link behind every product image."""
-    return listing.listing_links(_parsed(spark, data_dir, listing.LINK_ELEMENTS))
+    return listing.listing_links(_parsed(spark, data_dir, shop, listing.LINK_ELEMENTS))
 
 
-def color_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def color_variants(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """The colour swatches of every page: the article that each points at, and its colour."""
-    return products.color_variants(_parsed(spark, data_dir, products.SWATCH_ELEMENTS))
+    return products.color_variants(_parsed(spark, data_dir, shop, products.SWATCH_ELEMENTS))
 
 
-def product_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_headers(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """The name and the price text of every product page."""
-    return products.product_headers(_parsed(spark, data_dir, products.HEADER_ELEMENTS))
+    return products.product_headers(_parsed(spark, data_dir, shop, products.HEADER_ELEMENTS))
 
 
-def description_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def description_attributes(
+    spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP
+) -> DataFrame:
     """Every description label of every page, with its values."""
-    return products.description_attributes(_parsed(spark, data_dir, products.DESCRIPTION_ELEMENTS))
+    parsed = _parsed(spark, data_dir, shop, products.DESCRIPTION_ELEMENTS)
+    return products.description_attributes(parsed)
 
 
-def description_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def description_rows(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """Every page's description in the catalog's fixed columns, one row per line."""
-    return products.description_rows(_parsed(spark, data_dir, products.DESCRIPTION_ELEMENTS))
+    parsed = _parsed(spark, data_dir, shop, products.DESCRIPTION_ELEMENTS)
+    return products.description_rows(parsed, shop)
 
 
-def attribute_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_census(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """The description labels in use, to notice when the shop adds one."""
-    return audits.attribute_census(_parsed(spark, data_dir, products.DESCRIPTION_ELEMENTS))
+    parsed = _parsed(spark, data_dir, shop, products.DESCRIPTION_ELEMENTS)
+    return audits.attribute_census(parsed, shop)
 
 
-def page_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_defects(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """The product pages that lack something the catalog needs, with what is wrong."""
-    is_product_page = F.col("url").contains(DEFAULT_SHOP.product_path)
+    is_product_page = F.col("url").contains(shop.product_path)
     fetches = read_fetches(spark, data_dir).where(is_product_page)
-    selectors = DEFAULT_SHOP.selectors(*products.PRODUCT_ELEMENTS)
-    return audits.page_defects(pages.parse_pages(fetches, selectors))
+    selectors = shop.selectors(*products.PRODUCT_ELEMENTS)
+    return audits.page_defects(pages.parse_pages(fetches, selectors), shop)

@@ -5,53 +5,49 @@ checkpoint and returns the table that it has built under `target`. To follow liv
 jobs in `racklens.streaming` a stream of your own.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from racklens.schemas import INPUT_TABLES
+from racklens.schemas import CRAWL_PAGES, CRAWL_RUNS
 from racklens.scratch import output_folder
-from racklens.session import STATE_SETTINGS, defaults, is_local
-from racklens.sources.inputs import read_fetches, read_table, table_path
+from racklens.shop import DEFAULT_SHOP, Shop
+from racklens.sources import inputs
 from racklens.streaming import ingest, monitoring
-from racklens.streaming.prices import PriceBoard, PriceWatch
-from racklens.streaming.replay import run_with_restart, stream_table
+from racklens.streaming.prices import SEEN_ROWS, PriceBoard, PriceWatch
+from racklens.streaming.replay import BATCH_BYTES, run_with_restart, stream_table
 
-N_BATCHES = 3
+BATCH_BYTES_SETTING = "spark.racklens.stream.batchBytes"
 
 
-def _replay(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    target: str,
-    job: Callable[[DataFrame], DataStreamWriter],
-) -> None:
-    path, schema = table_path(data_dir, name), INPUT_TABLES[name]
-    stream = stream_table(spark, path, schema, N_BATCHES, f"{target}/inbox")
-    settings = dict(STATE_SETTINGS)
-    if is_local(spark):
-        # Every state partition writes files in every batch, and Spark never merges small ones.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with defaults(spark, settings):
-        run_with_restart(job(stream), f"{target}/checkpoint")
+def _stream(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType, target: str
+) -> DataFrame:
+    batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+    return stream_table(spark, inputs.table_path(data_dir, name), schema, target, batch_bytes)
+
+
+def _run(job: DataStreamWriter, target: str) -> None:
+    run_with_restart(job, f"{target}/checkpoint")
 
 
 def stream_ingest_crawls(
-    spark: SparkSession, data_dir: str, *, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    shop: Shop = DEFAULT_SHOP,
+    shares_by_name: bool = False,
 ) -> DataFrame:
     """The whole job as a stream: each notice of a finished crawl adds its snapshot once."""
     target = target or output_folder(spark, "ingest")
     history = ingest.open_run_history(spark, f"{target}/history")
-    job = partial(
-        ingest.ingest_crawls,
-        read_start_urls=partial(read_table, spark, data_dir, "start_urls"),
-        read_fetches=partial(read_fetches, spark, data_dir),
-        history=history,
-    )
-    _replay(spark, data_dir, "crawl_runs", target, job)
+    notices = _stream(spark, data_dir, "crawl_runs", CRAWL_RUNS, target)
+    start_urls = partial(inputs.read_table, spark, data_dir, "start_urls")
+    fetches = partial(inputs.read_fetches, spark, data_dir)
+    _run(ingest.ingest_crawls(notices, start_urls, fetches, history, shop, shares_by_name), target)
     return history.read()
 
 
@@ -62,8 +58,8 @@ def stream_clean_details(
     target = target or output_folder(spark, "live-catalog")
     catalog = ingest.open_live_catalog(spark, f"{target}/catalog")
     quarantine = ingest.open_detail_quarantine(spark, f"{target}/quarantine")
-    job = partial(ingest.clean_details, catalog=catalog, quarantine=quarantine)
-    _replay(spark, data_dir, "raw_details", target, job)
+    details = _stream(spark, data_dir, "raw_details", inputs.DETAILS_OF_ANY_AGE, target)
+    _run(ingest.clean_details(inputs.merge_older_names(details), catalog, quarantine), target)
     return catalog.read().drop("row_no")
 
 
@@ -73,7 +69,7 @@ def stream_price_board(
     """Keep the median price per snapshot and fit current while catalog rows are appended."""
     target = target or output_folder(spark, "price-board")
     board = PriceBoard(spark, target)
-    _replay(spark, data_dir, "catalog_history", target, board.follow)
+    _run(board.follow(_stream(spark, data_dir, "catalog_history", SEEN_ROWS, target)), target)
     return board.medians.read()
 
 
@@ -83,7 +79,7 @@ def stream_price_watch(
     """Follow each article's price as snapshots arrive, and flag new lows."""
     target = target or output_folder(spark, "price-watch")
     watch = PriceWatch(spark, target)
-    _replay(spark, data_dir, "catalog_history", target, watch.follow)
+    _run(watch.follow(_stream(spark, data_dir, "catalog_history", SEEN_ROWS, target)), target)
     return watch.articles.read().drop("previous_datetime")
 
 
@@ -92,16 +88,17 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Count a running crawl's requests, throttling and failures per quarter of an hour."""
     target = target or output_folder(spark, "fetch-health")
-    table = monitoring.open_fetch_health(spark, f"{target}/windows")
-    _replay(spark, data_dir, "crawl_pages", target, partial(monitoring.fetch_health, table=table))
-    return table.read()
+    health = monitoring.FetchHealth(spark, target)
+    _run(health.follow(_stream(spark, data_dir, "crawl_pages", CRAWL_PAGES, target)), target)
+    return health.windows.read()
 
 
 def stream_crawl_frontier(
-    spark: SparkSession, data_dir: str, *, target: str | None = None
+    spark: SparkSession, data_dir: str, *, target: str | None = None, shop: Shop = DEFAULT_SHOP
 ) -> DataFrame:
     """Track which colour variants a running crawl has discovered and which it has yet to fetch."""
     target = target or output_folder(spark, "frontier")
     table = monitoring.open_frontier(spark, f"{target}/variants")
-    _replay(spark, data_dir, "crawl_pages", target, partial(monitoring.crawl_frontier, table=table))
+    fetches = _stream(spark, data_dir, "crawl_pages", CRAWL_PAGES, target)
+    _run(monitoring.crawl_frontier(fetches, table, shop), target)
     return monitoring.discovered_variants(table)

@@ -1,8 +1,10 @@
 """What the jobs need to know about a shop's site: its addresses, markup and description labels."""
 
+import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from pathlib import Path
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,6 +55,17 @@ class Shop:
     elements: Mapping[str, Selector] = field(default_factory=ELEMENTS.copy)
     labels: Mapping[str, str] = field(default_factory=LABELS.copy)
 
+    @classmethod
+    def from_file(cls, path: str) -> "Shop":
+        """The profile in a JSON file. It names only the fields, and the elements, that differ."""
+
+        def selector(inside: dict | None = None, **fields) -> Selector:
+            return Selector(**fields, inside=inside and selector(**inside))
+
+        profile = json.loads(Path(path).read_text(encoding="utf-8"))
+        elements = {name: selector(**found) for name, found in profile.pop("elements", {}).items()}
+        return cls(**profile, elements=ELEMENTS | elements)
+
     def selectors(self, *names: str) -> dict[str, Selector]:
         """The named elements only, so that a job parses no more than it needs."""
         return {name: self.elements[name] for name in names}

@@ -1,23 +1,33 @@
 """The catalog as a table in a relational database, over JDBC."""
 
+import hashlib
 import os
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
+from math import ceil
 from urllib.parse import urlparse
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racklens.schemas import CATALOG, SNAPSHOT, TIME
-from racklens.scratch import materialize, output_folder
+from racklens.schemas import CATALOG, LONG, SNAPSHOT, TIME, extended
+from racklens.scratch import materialize, output_folder, workspace
 from racklens.session import is_local
 from racklens.sources.tables import conform
 
 ROWS_PER_REQUEST = 5000
-STAGING_ATTEMPTS = 3
+
+# How a database turns text into a timestamp and back. Derby's plain casts use the JVM's time zone.
+_STANDARD_CASTS = {"to_time": "CAST({0} AS TIMESTAMP)", "to_text": "CAST({0} AS CHAR(32))"}
+_DERBY_CASTS = {
+    "to_time": "TIMESTAMP({0})",
+    "to_text": "CHAR(DATE({0})) || ' ' || CHAR(TIME({0})) || SUBSTR(CAST({0} AS CHAR(32)), 20)",
+}
 
 
 @dataclass(frozen=True)
@@ -25,8 +35,8 @@ class DatabaseTable:
     """A catalog table without index or key, written and read over `max_connections` connections.
 
     `options` are passed on to Spark's JDBC source, for example `user` and `password`. The snapshot
-    time is stored as ISO text: JDBC converts timestamps through the time zone of each JVM, which
-    shifts the stored value and confuses the hours around a change to or from summer time.
+    time is a timestamp column, but travels as text and is converted by the database: JDBC would
+    take it through the time zone of each JVM, which shifts the hours around summer time.
     """
 
     spark: SparkSession
@@ -34,30 +44,41 @@ class DatabaseTable:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
+    rows_per_slice: int = 100_000
 
-    def append(self, catalog: DataFrame) -> None:
-        """Create the table if it is absent and add the rows, all of them once or none.
+    def append(self, catalog: DataFrame, load_id: str | None = None) -> None:
+        """Create the table if it is absent and add the rows, each of them once.
 
         A task whose executor is lost after its commit is run again and inserts its rows twice. So
-        the tasks fill a staging table of this call's own, which is counted and then copied over by
-        the database in one transaction.
+        tasks fill a staging table and mark their rows with their attempt. Then one whole attempt of
+        each slice is published, in a transaction that also records the slice in `<name>_loads`. A
+        load that broke off goes on from there if it is given the same rows and `load_id`.
         """
-        rows = conform(catalog, CATALOG).withColumn(SNAPSHOT, F.col(SNAPSHOT).cast("string"))
-        rows = materialize(rows)
-        self._insert(rows.limit(0), self.name)
-        for _ in range(STAGING_ATTEMPTS):
-            staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
-            self._insert(rows.limit(0), staging, mode="error")
+        load = int(hashlib.sha256((load_id or uuid.uuid4().hex).encode()).hexdigest()[:15], 16)
+        suffix = uuid.uuid4().hex[:12]
+        staging, ledger = f"{self.name}_{suffix}", f"{self.name}_loads"
+        with workspace(self.spark):
+            rows = materialize(conform(catalog, CATALOG))
+            self._insert(rows.limit(0), self.name)
+            self._insert(rows.limit(0).selectExpr("0L AS load_no", "0L AS slice_no"), ledger)
+            n_slices = max(1, ceil(rows.count() / self.rows_per_slice))
+            published = self._load(dbtable=ledger).where(F.col("load_no") == load)
+            pending = (
+                rows.withColumn("slice_no", F.pmod(F.xxhash64(*CATALOG.names), n_slices))
+                .join(published, "slice_no", "anti")
+                .withColumn(SNAPSHOT, F.col(SNAPSHOT).cast("string"))
+            )
+            marked = _with_attempt(pending.repartition(self.max_connections, "slice_no"))
+            as_text = f"{SNAPSHOT} VARCHAR(32)"
+            self._insert(marked.limit(0), staging, mode="error", createTableColumnTypes=as_text)
             try:
-                self._insert(rows, staging)
-                (n_staged,) = self._load(query=f"SELECT COUNT(*) AS n FROM {staging}").first()
-                if n_staged == rows.count():
-                    columns = ", ".join(map(self._quoted, CATALOG.names))
-                    self._execute(f"INSERT INTO {self.name} ({columns}) SELECT * FROM {staging}")
-                    return
+                self._insert(marked, staging)
+                self._execute(f"CREATE INDEX i{suffix} ON {staging} ({self._quoted('slice_no')})")
+                for slice_no, attempt in self._whole_attempts(pending, staging):
+                    record = f"INSERT INTO {ledger} VALUES ({load}, {slice_no})"
+                    self._execute(self._copy_statement(staging, slice_no, attempt), record)
             finally:
                 self._execute(f"DROP TABLE {staging}")
-        raise RuntimeError(f"retried tasks kept doubling rows; nothing was added to {self.name}")
 
     def read(self) -> DataFrame:
         """All rows, read in parallel by ranges of `product_id`."""
@@ -65,7 +86,7 @@ class DatabaseTable:
         extremes = f"SELECT MIN({article}) AS low_id, MAX({article}) AS high_id FROM {self.name}"
         low, high = self._load(query=extremes).first()
         rows = self._load(
-            dbtable=self.name,
+            dbtable=f"(SELECT {self._columns('to_text')} FROM {self.name}) t",
             partitionColumn="product_id",
             lowerBound=low or 0,
             upperBound=high or 0,
@@ -74,24 +95,53 @@ class DatabaseTable:
         )
         return conform(rows.withColumn(SNAPSHOT, F.col(SNAPSHOT).cast(TIME)), CATALOG)
 
-    def _insert(self, rows: DataFrame, name: str, mode: str = "append") -> None:
-        writer = rows.write.options(
-            createTableColumnTypes=f"{SNAPSHOT} VARCHAR(32)",
-            numPartitions=self.max_connections,
-            batchsize=ROWS_PER_REQUEST,
+    def _whole_attempts(self, pending: DataFrame, staging: str) -> list[tuple[int, int]]:
+        """Each slice with an attempt that has staged all its rows."""
+        keys = f"{self._quoted('slice_no')}, {self._quoted('attempt')}"
+        staged = self._load(query=f"SELECT {keys}, COUNT(*) AS n FROM {staging} GROUP BY {keys}")
+        sizes = pending.groupBy("slice_no").count()
+        whole = sizes.join(staged.toDF("slice_no", "attempt", "count"), sizes.columns, "left")
+        chosen = sorted(whole.groupBy("slice_no").agg(F.max("attempt")).collect())
+        if any(attempt is None for _, attempt in chosen):
+            raise RuntimeError(f"{staging} lacks rows; nothing more was added to {self.name}")
+        return chosen
+
+    def _copy_statement(self, staging: str, slice_no: int, attempt: int) -> str:
+        return (
+            f"INSERT INTO {self.name} ({', '.join(map(self._quoted, CATALOG.names))}) "
+            f"SELECT {self._columns('to_time')} FROM {staging} "
+            f"WHERE {self._quoted('slice_no')} = {slice_no} "
+            f"AND {self._quoted('attempt')} = {attempt}"
         )
-        writer.jdbc(self.url, name, mode, dict(self.options))
+
+    def _columns(self, cast: str) -> str:
+        """The catalog's columns for a statement, with that cast applied to the snapshot time."""
+        casts = _DERBY_CASTS if self.url.startswith("jdbc:derby:") else _STANDARD_CASTS
+        columns = {name: self._quoted(name) for name in CATALOG.names}
+        columns[SNAPSHOT] = f"{casts[cast].format(columns[SNAPSHOT])} AS {columns[SNAPSHOT]}"
+        return ", ".join(columns.values())
+
+    def _insert(self, rows: DataFrame, name: str, mode: str = "append", **options) -> None:
+        writer = rows.write.options(numPartitions=self.max_connections, batchsize=ROWS_PER_REQUEST)
+        writer.options(**options).jdbc(self.url, name, mode, dict(self.options))
 
     def _load(self, **options) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(url=self.url, **options)
         return reader.options(**self.options).load()
 
-    def _execute(self, statement: str) -> None:
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.update(self.options)
         with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            connection.createStatement().execute(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def _quoted(self, column: str) -> str:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
@@ -110,3 +160,13 @@ def embedded_database(spark: SparkSession) -> str:
     os.makedirs(folder, exist_ok=True)
     spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
     return f"jdbc:derby:{folder}/catalog;create=true"
+
+
+def _with_attempt(rows: DataFrame) -> DataFrame:
+    """Add the number, unique in the application, of the task `attempt` that computes each row."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attempt = TaskContext.get().taskAttemptId()
+        return (batch.append_column("attempt", pa.repeat(attempt, len(batch))) for batch in batches)
+
+    return rows.mapInArrow(mark, extended(rows.schema, attempt=LONG))

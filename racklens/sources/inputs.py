@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racklens.operators.rows import spread
-from racklens.schemas import INPUT_TABLES, RAW_DETAILS, SNAPSHOT
+from racklens.schemas import INPUT_TABLES, RAW_DETAILS, SNAPSHOT, TEXT, extended
 from racklens.sources.tables import conform
 
 # Column names that older collectors wrote, and their present names.
@@ -16,6 +16,10 @@ OLDER_NAMES = {
     "Product safety": "product_safety",
 }
 
+# A stream has to declare its columns, and so declares both names where more than the case differs.
+_RENAMED = {old: new for old, new in OLDER_NAMES.items() if old.lower() != new}
+DETAILS_OF_ANY_AGE = extended(RAW_DETAILS, **dict.fromkeys(_RENAMED, TEXT))
+
 # Columns that a detail table lacks if no page of its crawl had them.
 OPTIONAL_COLUMNS = ("composition", "fit", "product_safety", "size", "sustainable", "layer_label")
 
@@ -47,6 +51,12 @@ def conform_details(details: DataFrame) -> DataFrame:
     return conform(renamed.withColumns(dict.fromkeys(absent, F.lit(None))), RAW_DETAILS)
 
 
+def merge_older_names(details: DataFrame) -> DataFrame:
+    """Bring rows that were read as `DETAILS_OF_ANY_AGE` to the present layout."""
+    merged = details.withColumns({new: F.coalesce(new, old) for old, new in _RENAMED.items()})
+    return merged.select(*RAW_DETAILS.names)
+
+
 def read_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw detail rows, under their present column names."""
     return conform_details(read_as_stored(spark, data_dir, "raw_details"))

@@ -1,100 +1,94 @@
-"""A Parquet table that can be merged into without ever exposing or losing a half-written state.
+"""A Parquet table that a merge adds to without rewriting it, or exposing a half-written state.
 
-Overwriting Parquet in place deletes the old files before the new ones are there. Here each write
-goes to a new folder and takes effect when a small numbered manifest, which names the current folder
-of every partition, is published. Nothing is deleted; `unused_folders` lists what may be.
+Each merge writes its changes as a new layer, which takes effect when the list of current layers is
+published in it. A reader combines the layers. A layer is folded into the one before it once it has
+half that one's size, so their number, and how often a row is rewritten, grow only logarithmically.
 """
 
 import json
-import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
-from urllib.parse import unquote
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from racklens import files
-from racklens.operators.bounded import distinct_values
+from racklens.operators.rows import keep_first
+from racklens.schemas import LONG, extended
 from racklens.sources.tables import conform
 
-# The partition of rows whose partition column is null, and the only one of an unpartitioned table.
-DEFAULT_PARTITION = "default"
+Combine = Callable[[DataFrame], DataFrame]
+
+
+def newest_wins(key: Sequence[str]) -> Combine:
+    """Combines rows so that each key has the one that was merged last."""
+    return lambda rows: keep_first(rows, key, [F.desc("version")])
 
 
-@dataclass(frozen=True)
 class MergeTable:
-    """A table for one writer at a time. A merge rewrites only the partitions that it touches."""
+    """A table for one writer at a time.
+
+    `combine` reduces rows, which also have the `version` that wrote them, to those to keep. It is
+    applied to parts of the table and again to its own results, so it has to be associative.
+
+    Replaced layers that this object wrote are removed one write later, which leaves readers time to
+    finish. Those of earlier runs are left in place; `unused_folders` lists them.
+    """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partition_by: str | None = None
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, combine: Combine):
+        self.spark, self.path, self.schema, self._combine = spark, path, schema, combine
+        self._own: dict[str, files.OwnFolder] = {}
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The last published rows of all partitions, or of those whose values are given as text."""
-        _, folders = self._manifest()
-        names = folders if partitions is None else set(partitions) & set(folders)
-        paths = [f"{self.path}/{folders[name]}" for name in sorted(names)]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def read(self) -> DataFrame:
+        """The last published rows."""
+        layers = self._layers()
+        rows = self._rows(layers)
+        return (self._combine(rows) if len(layers) > 1 else rows).select(*self.schema.names)
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._publish(rows, keep_others=False)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows`, all at once, and keep the others."""
-        self._publish(rows, keep_others=True)
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Merge rows into the table and return the partitions that they touched.
-
-        `combine` gets the changes together with the stored rows of those partitions and returns the
-        rows to keep.
-        """
-        changes = conform(changes, self.schema)
-        if self.partition_by is None:
-            self.replace_all(combine(self.read().unionByName(changes)))
-            return [DEFAULT_PARTITION]
-        changes.persist()
-        try:
-            touched = distinct_values(changes, self._partition())
-            if touched:
-                self.replace_partitions(combine(self.read(touched).unionByName(changes)))
-            return touched
-        finally:
-            changes.unpersist()
+        """Make `rows`, which need no combining, the whole table."""
+        self._remove_replaced(self._layers())
+        self._add_layer({}, rows)
+
+    def merge(self, changes: DataFrame) -> None:
+        """Merge rows into the table."""
+        layers = self._layers()
+        self._remove_replaced(layers)
+        changes = conform(changes, self.schema).withColumn("version", F.lit(0))
+        layers = self._add_layer(layers, self._combine(changes))
+        folded = dict([layers.popitem()])
+        while layers and [*layers.values()][-1] <= 2 * sum(folded.values()):
+            folded.update([layers.popitem()])
+        if len(folded) > 1:
+            self._add_layer(layers, self._combine(self._rows(folded)))
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced partitions and broken-off writes; ask while no write is running."""
-        current = set(self._manifest()[1].values())
-        unused = []
-        for write in files.list_names(self.spark, f"{self.path}/data"):
-            folders = set(self._partition_folders(f"data/{write}").values())
-            unused += sorted(folders - current) if folders & current else [f"data/{write}"]
-        return [f"{self.path}/{folder}" for folder in unused]
-
-    def _publish(self, rows: DataFrame, keep_others: bool) -> None:
-        version, folders = self._manifest()
-        written = f"data/{uuid.uuid4().hex}"
-        parts = conform(rows, self.schema).withColumn("part", self._partition())
-        parts.write.partitionBy("part").parquet(f"{self.path}/{written}")
-        folders = (folders if keep_others else {}) | self._partition_folders(written)
-        manifest = json.dumps(folders, indent=1)
-        files.publish_text(self.spark, f"{self.path}/manifests", f"{version + 1:012d}", manifest)
-
-    def _partition(self) -> Column:
-        value = F.col(self.partition_by) if self.partition_by else F.lit(None)
-        return F.coalesce(value.cast("string"), F.lit(DEFAULT_PARTITION))
-
-    def _partition_folders(self, written: str) -> dict[str, str]:
-        names = files.list_names(self.spark, f"{self.path}/{written}")
-        return {unquote(name.removeprefix("part=")): f"{written}/{name}" for name in names}
-
-    def _manifest(self) -> tuple[int, dict[str, str]]:
-        versions = files.list_names(self.spark, f"{self.path}/manifests")
-        if not versions:
-            return 0, {}
-        text = files.read_text(self.spark, f"{self.path}/manifests/{versions[-1]}")
-        return int(versions[-1]), json.loads(text)
+        """Folders of replaced layers and broken-off writes; ask while no write is running."""
+        unused = set(files.list_names(self.spark, self.path)) - self._layers().keys()
+        return [f"{self.path}/{name}" for name in sorted(unused)]
+
+    def _add_layer(self, below: dict[str, int], rows: DataFrame) -> dict[str, int]:
+        names = files.list_names(self.spark, self.path)
+        version = int(names[-1].partition("-")[0]) + 1 if names else 1
+        folder = files.OwnFolder(self.spark, self.path, f"{version:012d}")
+        self._own[folder.name] = folder
+        stamped = conform(rows, self.schema).withColumn("version", F.lit(version).cast(LONG))
+        stamped.write.parquet(f"{folder.path}/rows")
+        layers = below | {folder.name: self._rows([folder.name]).count()}
+        files.publish_text(self.spark, folder.path, "layers.json", json.dumps(layers, indent=1))
+        return layers
+
+    def _rows(self, layers: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(extended(self.schema, version=LONG))
+        return reader.parquet(*(f"{self.path}/{name}/rows" for name in layers))
+
+    def _layers(self) -> dict[str, int]:
+        """The current layers with their numbers of rows, oldest first."""
+        for name in reversed(files.list_names(self.spark, self.path)):
+            if "layers.json" in files.list_names(self.spark, f"{self.path}/{name}"):
+                return json.loads(files.read_text(self.spark, f"{self.path}/{name}/layers.json"))
+        return {}
+
+    def _remove_replaced(self, current: dict[str, int]) -> None:
+        for name in self._own.keys() - current.keys():
+            self._own.pop(name).remove()

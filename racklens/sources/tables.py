@@ -1,16 +1,22 @@
 """Partitioned Parquet tables that any Parquet reader can open."""
 
+import json
+import logging
+import time
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Literal
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from racklens import files
+from racklens.operators.bounded import among
+from racklens.operators.rows import without
 from racklens.schemas import CATALOG, SNAPSHOT
 
-LoadState = Literal["started", "completed"]
+log = logging.getLogger(__name__)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -21,6 +27,30 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.to(schema)
 
 
+@dataclass(frozen=True)
+class Ledger:
+    """A lasting list of values, such as the crawls that are loaded, as lines of text files."""
+
+    spark: SparkSession
+    path: str
+    column: StructField
+
+    def read(self) -> DataFrame:
+        """The values recorded so far, some perhaps twice."""
+        files.make_folder(self.spark, self.path)
+        value = F.col("value").cast(self.column.dataType).alias(self.column.name)
+        return self.spark.read.text(self.path).select(value)
+
+    def record(self, value: str) -> None:
+        """Add one value, given as text."""
+        files.publish_text(self.spark, self.path, uuid.uuid4().hex, value)
+
+    def record_all(self, rows: DataFrame) -> None:
+        """Add the values that occur in `rows`."""
+        values = rows.select(F.col(self.column.name).cast("string")).distinct()
+        values.write.mode("append").text(self.path)
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A table with a declared schema and one folder per value of the column `partition_by`."""
@@ -42,29 +72,40 @@ class ParquetTable:
         """Add rows without a key check: rows that are appended twice are stored twice."""
         self._writer(rows).parquet(self.path, mode="append")
 
+    def append_new(
+        self, rows: DataFrame, key: Sequence[str], partitions: DataFrame | None = None
+    ) -> None:
+        """Add the rows whose `key` the table lacks, so that a repeated call adds nothing.
+
+        Only the partitions that occur in `rows` are searched. Where `rows` is costly to compute
+        twice, name them by `partitions`.
+        """
+        rows, stored = conform(rows, self.schema), self.read()
+        if not stored.isEmpty():
+            stored = among(stored, rows if partitions is None else partitions, self.partition_by)
+            rows = without(rows, stored, key)
+        self.append(rows)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and keep all others. Safe to repeat."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
 
-    def partitions(self) -> list[str]:
-        """The values, as text, of the partitions that exist."""
-        prefix = f"{self.partition_by}="
-        names = files.list_names(self.spark, self.path)
-        return [unquote(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
-
-    def record(self, state: LoadState, partition: str) -> None:
-        """Keep a lasting record that the load of a partition has reached a state."""
-        files.publish_text(self.spark, f"{self.path}/_{state}", quote(partition, safe=""), "")
+    def ledger(self, name: str, column: StructField | None = None) -> Ledger:
+        """A ledger that is kept with the table; by default one of its partitions."""
+        column = column or self.schema[self.partition_by]
+        return Ledger(self.spark, f"{self.path}/_ledgers/{name}", column)
 
-    def recorded(self, state: LoadState) -> list[str]:
-        """The values, as text, of the partitions whose load has reached a state."""
-        return [unquote(name) for name in files.list_names(self.spark, f"{self.path}/_{state}")]
+    def report(self, facts: Mapping) -> None:
+        """Log the facts of a load, and keep them as a JSON file in the table's folder `_loads`."""
+        name = f"{time.time_ns()}.json"
+        files.publish_text(self.spark, f"{self.path}/_loads", name, json.dumps(facts))
+        log.info("loaded into %s: %s", self.path, facts)
 
     def register(self, name: str) -> None:
         """Make the table and its present partitions known to Spark SQL under `name`."""
         self.create()
-        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
+        location = files.qualified(self.spark, self.path).replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) USING parquet "
             f"PARTITIONED BY ({self.partition_by}) LOCATION '{location}'",
@@ -73,7 +114,9 @@ class ParquetTable:
         self.spark.catalog.recoverPartitions(name)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return conform(rows, self.schema).write.partitionBy(self.partition_by)
+        """Each partition gets few files; adaptive execution splits a large one over many tasks."""
+        balanced = conform(rows, self.schema).hint("rebalance", self.partition_by)
+        return balanced.write.partitionBy(self.partition_by)
 
 
 def open_table(
@@ -88,3 +131,11 @@ def open_table(
 def open_catalog(spark: SparkSession, path: str) -> ParquetTable:
     """The catalog table at `path`, one partition per snapshot, created if it is absent."""
     return open_table(spark, path, CATALOG, SNAPSHOT)
+
+
+def add_to_quarantine(rejected: DataFrame, path: str) -> None:
+    """Add to a Parquet folder those of the rejected rows that no earlier run has put there."""
+    spark = rejected.sparkSession
+    if files.list_names(spark, path):
+        rejected = without(rejected, spark.read.parquet(path), rejected.columns)
+    rejected.write.parquet(path, mode="append")

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from racklens.catalog import cleaning
-from racklens.crawl.runs import Crawls
+from racklens.crawl.runs import Crawls, loaded_crawls
 from racklens.functions.materials import shares_by_position
-from racklens.operators.bounded import distinct_values
 from racklens.schemas import CATALOG, CRAWL_RUNS, LONG, RAW_DETAILS, SNAPSHOT, TEXT, extended
+from racklens.scratch import materialize, workspace
 from racklens.shop import DEFAULT_SHOP, Shop
 from racklens.sources.merge_table import MergeTable
 from racklens.sources.tables import ParquetTable, open_table
@@ -30,8 +30,8 @@ def open_run_history(spark: SparkSession, path: str) -> ParquetTable:
 
 
 def open_live_catalog(spark: SparkSession, path: str) -> MergeTable:
-    """The table that `clean_details` maintains, one partition per snapshot."""
-    return MergeTable(spark, path, LIVE_CATALOG, SNAPSHOT)
+    """The table that `clean_details` maintains."""
+    return MergeTable(spark, path, LIVE_CATALOG, cleaning.last_rows)
 
 
 def open_detail_quarantine(spark: SparkSession, path: str) -> ParquetTable:
@@ -45,24 +45,24 @@ def ingest_crawls(
     read_fetches: Callable[[], DataFrame],
     history: ParquetTable,
     shop: Shop = DEFAULT_SHOP,
+    shares_by_name: bool = False,
 ) -> DataStreamWriter:
     """Add the snapshot of each announced crawl to the history, exactly once.
 
     The stream carries notices and not pages, because a crawl can be joined only when all its pages
     are there. The two readers are called for each batch and so see the pages stored since the job
     started. A crawl that is recorded as complete is passed over, and any other replaces whatever an
-    earlier attempt left of it.
+    earlier attempt left of it. A batch removes its intermediate tables when it is done.
     """
+    loaded = loaded_crawls(history)
 
     def ingest(runs: DataFrame, batch_id: int) -> None:
-        completed = [int(run_id) for run_id in history.recorded("completed")]
-        pending = runs.where(~F.col("run_id").isin(completed))
-        crawls = Crawls(read_start_urls(), pending, read_fetches(), shop)
-        with_pages = distinct_values(crawls.pages, "run_id") if crawls.run_ids else []
-        if with_pages:
-            history.replace_partitions(crawls.catalog_per_run())
-        for run_id in with_pages:
-            history.record("completed", str(run_id))
+        with workspace(history.spark):
+            pending = materialize(runs.join(loaded.read(), "run_id", "anti"))
+            crawls = Crawls(read_start_urls(), pending, read_fetches(), shop)
+            if not crawls.fetches.isEmpty():
+                history.replace_partitions(crawls.catalog_per_run(shares_by_name))
+                loaded.record_all(crawls.pages)
 
     return notices.writeStream.foreachBatch(ingest)
 
@@ -76,7 +76,6 @@ def clean_details(
         rejected = cleaning.rejected_details(batch).withColumn("batch_id", F.lit(batch_id))
         quarantine.replace_partitions(rejected)
         kept = cleaning.last_rows(cleaning.candidate_rows(batch))
-        shares = shares_by_position(F.col("composition"))
-        catalog.merge(kept.withColumns(shares), cleaning.last_rows)
+        catalog.merge(kept.withColumns(shares_by_position(F.col("composition"))))
 
     return details.writeStream.foreachBatch(upsert)

@@ -9,11 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from racklens.crawl.pages import is_usable
 from racklens.crawl.products import SWATCH_ELEMENTS, swatches
+from racklens.operators.bounded import among
 from racklens.operators.elements import select_elements
-from racklens.operators.rows import distinct_in_stream, keep_first
 from racklens.schemas import LONG, TEXT, TIME, schema
+from racklens.scratch import materialize, workspace
 from racklens.shop import DEFAULT_SHOP, Shop
-from racklens.sources.merge_table import MergeTable
+from racklens.sources.merge_table import MergeTable, newest_wins
+from racklens.sources.tables import open_table
 
 THROTTLED = 429
 
@@ -27,48 +29,55 @@ FETCH_HEALTH = schema(
     n_other_failures=LONG,
 )
 
-FRONTIER = schema(run_id=LONG, product_id=TEXT, discovered_at=TIME, first_fetched_at=TIME)
+OUTCOMES = ("usable", "throttled", "timeouts", "other_failures")
+WINDOW_KEY = ["run_id", "window_start"]
 
+SEEN_REQUESTS = schema(fetch_id=LONG, run_id=LONG, fetched_at=TIME, outcome=TEXT)
 
-def open_fetch_health(spark: SparkSession, path: str) -> MergeTable:
-    """The table that `fetch_health` maintains, one partition per crawl."""
-    return MergeTable(spark, path, FETCH_HEALTH, "run_id")
+FRONTIER = schema(run_id=LONG, product_id=TEXT, discovered_at=TIME, first_fetched_at=TIME)
 
 
-def open_frontier(spark: SparkSession, path: str) -> MergeTable:
-    """The table that `crawl_frontier` maintains, one partition per crawl."""
-    return MergeTable(spark, path, FRONTIER, "run_id")
+class FetchHealth:
+    """Requests by crawl, time `window` and outcome, in the table `windows` under `path`.
 
+    The requests seen so far are a table by crawl and not stream state, so a batch reads only the
+    crawls that it touches. Bodies are never kept.
+    """
 
-def fetch_health(
-    fetches: DataFrame, table: MergeTable, window: str = "15 minutes"
-) -> DataStreamWriter:
-    """Count each request once, by crawl, time window and outcome. Bodies never enter the state."""
-    outcome = (
-        F.when(is_usable(), "usable")
-        .when(F.col("http_status") == THROTTLED, "throttled")
-        .when(F.isnull("http_status"), "timeouts")
-        .otherwise("other_failures")
-    )
-    outcomes = ("usable", "throttled", "timeouts", "other_failures")
-    requests = fetches.select("fetch_id", "run_id", "fetched_at", outcome.alias("outcome"))
-    counts = (
-        distinct_in_stream(requests)
-        .groupBy("run_id", F.window("fetched_at", window))
-        .agg(
-            F.count("*").alias("n_fetches"),
-            *(F.expr(f"count_if(outcome = '{name}') AS n_{name}") for name in outcomes),
+    def __init__(self, spark: SparkSession, path: str, window: str = "15 minutes"):
+        self.windows = MergeTable(spark, f"{path}/windows", FETCH_HEALTH, newest_wins(WINDOW_KEY))
+        self._seen = open_table(spark, f"{path}/seen", SEEN_REQUESTS, "run_id")
+        self._window = window
+
+    def follow(self, fetches: DataFrame) -> DataStreamWriter:
+        """Count each request once, and refresh the crawls that a batch touches."""
+        outcome = (
+            F.when(is_usable(), "usable")
+            .when(F.col("http_status") == THROTTLED, "throttled")
+            .when(F.isnull("http_status"), "timeouts")
+            .otherwise("other_failures")
         )
-        .withColumn("window_start", F.col("window.start"))
-    )
-
-    def latest_counts(rows: DataFrame) -> DataFrame:
-        return keep_first(rows, ["run_id", "window_start"], [F.desc("n_fetches")])
+        requests = fetches.withColumn("outcome", outcome).select(*SEEN_REQUESTS.names)
+        return requests.writeStream.foreachBatch(self._refresh)
+
+    def _refresh(self, batch: DataFrame, batch_id: int) -> None:
+        with workspace(batch.sparkSession):
+            requests = materialize(batch.distinct())
+            self._seen.append_new(requests, ["fetch_id"])
+            counts = (
+                among(self._seen.read(), requests, "run_id")
+                .groupBy("run_id", F.window("fetched_at", self._window))
+                .agg(
+                    F.count("*").alias("n_fetches"),
+                    *(F.expr(f"count_if(outcome = '{name}') AS n_{name}") for name in OUTCOMES),
+                )
+            )
+            self.windows.merge(counts.withColumn("window_start", F.col("window.start")))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, latest_counts)
 
-    return counts.writeStream.outputMode("update").foreachBatch(upsert)
+def open_frontier(spark: SparkSession, path: str) -> MergeTable:
+    """The table that `crawl_frontier` maintains."""
+    return MergeTable(spark, path, FRONTIER, _earliest_events)
 
 
 def crawl_frontier(
@@ -94,11 +103,7 @@ def crawl_frontier(
             "if(place = 0, fetched_at, NULL) AS first_fetched_at",
         )
     )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(_earliest_events(batch), _earliest_events)
-
-    return events.writeStream.foreachBatch(upsert)
+    return events.writeStream.foreachBatch(lambda batch, _: table.merge(batch))
 
 
 def discovered_variants(table: MergeTable) -> DataFrame:

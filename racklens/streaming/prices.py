@@ -6,12 +6,15 @@ Whole snapshots are loaded weeks late and must still count, so neither job has a
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from racklens.analytics.pricing import median_prices
 from racklens.catalog.snapshots import article_prices
-from racklens.operators.rows import distinct_in_stream, keep_first
+from racklens.operators.bounded import among
+from racklens.operators.rows import keep_first
 from racklens.schemas import (
     BOOLEAN,
+    CATALOG,
     CATALOG_KEY,
     DOUBLE,
     LONG,
@@ -21,10 +24,13 @@ from racklens.schemas import (
     extended,
     schema,
 )
-from racklens.sources.merge_table import MergeTable
+from racklens.scratch import materialize, workspace
+from racklens.sources.merge_table import MergeTable, newest_wins
 from racklens.sources.tables import open_table
 
-PRICE_COUNTS = schema(scrapy_datetime=TIME, fit=TEXT, product_price=DOUBLE, n=LONG)
+SEEN_ROWS = StructType([CATALOG[name] for name in CATALOG_KEY])
+
+BOARD_KEY = [SNAPSHOT, "fit"]
 
 PRICE_BOARD = schema(scrapy_datetime=TIME, fit=TEXT, n_rows=LONG, median_price=DOUBLE)
 
@@ -42,24 +48,25 @@ WATCH_CHANGES = extended(PRICE_WATCH, batch_id=LONG)
 
 
 class PriceBoard:
-    """The exact median price per snapshot and fit, in the table `medians` under `path`."""
+    """The exact median price per snapshot and fit, in the table `medians` under `path`.
+
+    The different rows seen so far are a table by snapshot and not stream state, so a batch costs
+    only what the snapshots that it touches cost, however long the history grows.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.medians = MergeTable(spark, f"{path}/medians", PRICE_BOARD, SNAPSHOT)
-        self._counts = MergeTable(spark, f"{path}/price_counts", PRICE_COUNTS, SNAPSHOT)
+        self.medians = MergeTable(spark, f"{path}/medians", PRICE_BOARD, newest_wins(BOARD_KEY))
+        self._seen = open_table(spark, f"{path}/seen", SEEN_ROWS, SNAPSHOT)
 
     def follow(self, catalog: DataFrame) -> DataStreamWriter:
-        """Count each different row by its price, and refresh the snapshots that a batch touches."""
-        rows = distinct_in_stream(catalog.select(*CATALOG_KEY))
-        counts = rows.groupBy(SNAPSHOT, "fit", "product_price").count()
-        writer = counts.withColumnRenamed("count", "n").writeStream
-        return writer.outputMode("update").foreachBatch(self._refresh)
+        """Count each different row once, and refresh the snapshots that a batch touches."""
+        return catalog.select(*CATALOG_KEY).writeStream.foreachBatch(self._refresh)
 
-    def _refresh(self, counts: DataFrame, batch_id: int) -> None:
-        touched = self._counts.merge(counts, _highest_counts)
-        if touched:
-            medians = median_prices(self._counts.read(touched), [SNAPSHOT, "fit"], weight="n")
-            self.medians.replace_partitions(medians)
+    def _refresh(self, batch: DataFrame, batch_id: int) -> None:
+        with workspace(batch.sparkSession):
+            rows = materialize(batch.distinct())
+            self._seen.append_new(rows, CATALOG_KEY)
+            self.medians.merge(median_prices(among(self._seen.read(), rows, SNAPSHOT), BOARD_KEY))
 
 
 class PriceWatch:
@@ -70,7 +77,7 @@ class PriceWatch:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.articles = MergeTable(spark, f"{path}/articles", PRICE_WATCH)
+        self.articles = MergeTable(spark, f"{path}/articles", PRICE_WATCH, _best_states)
         self.changes = open_table(spark, f"{path}/changes", WATCH_CHANGES, "batch_id")
 
     def follow(self, catalog: DataFrame) -> DataStreamWriter:
@@ -79,19 +86,13 @@ class PriceWatch:
         return prices.writeStream.foreachBatch(self._update)
 
     def _update(self, prices: DataFrame, batch_id: int) -> None:
-        touched = prices.select("product_id").distinct()
-        before = self.articles.read().join(touched, "product_id", "left_semi")
+        before = among(self.articles.read(), prices, "product_id")
         after = _fold_prices(_remembered_prices(before).unionByName(prices))
         # A batch that is run again changes no article and so leaves its partition as it is.
         self.changes.replace_partitions(
             after.subtract(before).withColumn("batch_id", F.lit(batch_id))
         )
-        self.articles.merge(self.changes.read().where(F.col("batch_id") == batch_id), _best_states)
-
-
-def _highest_counts(counts: DataFrame) -> DataFrame:
-    """Running counts only rise, so the highest is the latest."""
-    return counts.groupBy(SNAPSHOT, "fit", "product_price").agg(F.max("n").alias("n"))
+        self.articles.merge(self.changes.read().where(F.col("batch_id") == batch_id))
 
 
 def _best_states(states: DataFrame) -> DataFrame:

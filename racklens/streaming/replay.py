@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from racklens import files
+BATCH_BYTES = 64 << 30
+MIN_BATCHES = 3
 
 _POLL_SECONDS = 0.05
 
@@ -15,21 +16,23 @@ _NEVER_AGAIN = "36500 days"
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema: StructType, n_batches: int, inbox: str
+    spark: SparkSession, path: str, schema: StructType, folder: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The rows of a Parquet table as a stream of about `n_batches` batches of whole files.
+    """The columns `schema` of a Parquet table as a stream, in batches of at most `batch_bytes`.
 
-    The table is read where it lies. Only one with too few files is copied, in smaller files, into
-    `inbox`. A checkpoint is tied to its folder, so an inbox that is in use stays in use.
+    Files that no earlier call has delivered are first relayed, exactly once, to an inbox under
+    `folder`. That cuts them into pieces, so that no batch depends on how large the table's own
+    files are, and even a table in one small file takes `MIN_BATCHES`.
     """
-    table = spark.read.schema(schema).parquet(path)
-    n_files, n_delivered = len(table.inputFiles()), len(files.list_names(spark, inbox))
-    if n_files < n_batches or n_delivered:
-        rows_per_file = table.count() / max(table.rdd.getNumPartitions(), 1) / n_batches
-        table.write.option("maxRecordsPerFile", math.ceil(rows_per_file)).parquet(inbox, "append")
-        path, n_files = inbox, len(files.list_names(spark, inbox)) - n_delivered
-    reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(n_files / n_batches))
-    return reader.schema(schema).parquet(path)
+    n_rows, n_bytes = spark.read.schema(schema).parquet(path).count(), _size(spark, path)
+    rows_per_piece = math.ceil(n_rows / max(MIN_BATCHES, n_bytes / batch_bytes))
+    # A stream takes a single file only if a pattern names it.
+    parent, _, name = path.rpartition("/")
+    source = spark.readStream.schema(schema).parquet(f"{parent}/{{{name}}}")
+    relay, inbox = source.writeStream.format("parquet"), f"{folder}/inbox"
+    run_to_end(relay.options(path=inbox, maxRecordsPerFile=rows_per_piece), f"{folder}/relayed")
+    limit = min(batch_bytes, _size(spark, inbox) // MIN_BATCHES + 1)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(inbox)
 
 
 def run_one_batch(job: DataStreamWriter, checkpoint: str) -> None:
@@ -52,3 +55,8 @@ def run_with_restart(job: DataStreamWriter, checkpoint: str) -> None:
     """Stop a job after one batch, and let a new query finish from the checkpoint."""
     run_one_batch(job, checkpoint)
     run_to_end(job, checkpoint)
+
+
+def _size(spark: SparkSession, path: str) -> int:
+    """The bytes of a table's data files, from their listing."""
+    return spark.read.format("binaryFile").load(path).groupBy().sum("length").first()[0] or 0

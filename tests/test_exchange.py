@@ -140,27 +140,45 @@ def test_the_database_keeps_every_value_and_checks_no_key(spark, jvm_in_new_york
     table.append(catalog)
     table.append(catalog)
     assert_same_rows(table.read(), catalog.union(catalog))
+    assert spark.read.jdbc(table.url, table.name).dtypes[-1] == ("scrapy_datetime", "timestamp")
 
 
-@pytest.mark.parametrize("n_mishaps", [1, database.STAGING_ATTEMPTS])
-def test_rows_that_a_retried_task_inserts_twice_never_reach_the_table(spark, n_mishaps):
-    mishaps = iter(range(n_mishaps))
-
+def test_rows_that_retried_tasks_insert_again_never_reach_the_table(spark):
     class Retrying(database.DatabaseTable):
-        def _insert(self, rows, name, mode="append"):
-            super()._insert(rows, name, mode)
-            if not rows.isEmpty() and next(mishaps, None) is not None:
+        def _insert(self, rows, name, mode="append", **options):
+            super()._insert(rows, name, mode, **options)
+            if not rows.isEmpty():
+                super()._insert(rows, name)
                 super()._insert(rows.limit(1), name)
 
-    catalog = frame(spark, CATALOG, [article(1), article(2)])
+    catalog = frame(spark, CATALOG, [article(1), article(2), article(2)])
     table = Retrying(spark, database.embedded_database(spark), "articles")
-    if n_mishaps < database.STAGING_ATTEMPTS:
-        table.append(catalog)
-        assert_same_rows(table.read(), catalog)
-    else:
-        with pytest.raises(RuntimeError, match="nothing was added"):
-            table.append(catalog)
-        assert table.read().isEmpty()
+    table.append(catalog)
+    assert_same_rows(table.read(), catalog)
+
+
+def test_a_load_is_published_in_slices_and_goes_on_where_it_broke_off(spark):
+    class Breaking(database.DatabaseTable):
+        def _copy_statement(self, staging, slice_no, attempt):
+            return super()._copy_statement(staging if slice_no < 2 else "lost", slice_no, attempt)
+
+    catalog = frame(spark, CATALOG, [article(n) for n in range(40)])
+    place = (spark, database.embedded_database(spark), "articles")
+    table = database.DatabaseTable(*place, rows_per_slice=10)
+    with pytest.raises(Exception, match="LOST"):
+        Breaking(*place, rows_per_slice=10).append(catalog, "march")
+    assert 0 < table.read().count() < 40
+    table.append(catalog, "march")
+    assert_same_rows(table.read(), catalog)
+
+
+def test_the_job_passes_jdbc_options_on(spark, tmp_path, configure):
+    url = database.embedded_database(spark)
+    folder = write_tables(tmp_path, catalog_history=[article(1)])
+    # A made-up user, after whom the database names the table's schema.
+    configure("spark.racklens.jdbc.user", "ann")
+    storage.append_snapshot_to_database(spark, folder, url=url, options={"password": "made-up"})
+    assert spark.read.jdbc(url, "ann.product_catalog").count() == 1
 
 
 def test_a_cluster_cannot_use_the_embedded_database(spark, monkeypatch):

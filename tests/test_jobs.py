@@ -17,10 +17,12 @@ JOBS = jobs()
 WITH_SQL = [name for name in JOBS if name in sql.names()]
 WITH_LOOPS = [name for name in JOBS if hasattr(PlainCrawl, name)]
 
-# Estimates, models and the CSV import have test modules of their own.
+# Estimates, models, the CSV import and the jobs that join several sources have tests of their own.
 TESTED_ELSEWHERE = {
     "approx_distinct_articles",
     "approx_price_quantiles",
+    "consolidate_catalog",
+    "crawl_to_material_report",
     "import_catalog_csv",
     "infer_fit",
     "markdown_forecast",

@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from racklens.operators import graphs
-from racklens.operators.bounded import broadcast_if_small, distinct_values
+from racklens.operators.bounded import among, broadcast_if_small
 from racklens.operators.joins import ROWS_PER_SLICE, salted_join
 from racklens.operators.numbering import number_rows
 from racklens.operators.quantiles import exact_quantiles
 from racklens.operators.rows import keep_first, top_rows, zip_lists
-from racklens.operators.similarity import similar_sets
+from racklens.operators.similarity import candidate_pairs, similar_sets
 from tests.support.builders import table
 from tests.support.compare import assert_same_rows, final_plan, tuples
 
@@ -48,11 +48,12 @@ def test_zip_lists_pads_within_a_row_only(spark, fill_forward, padding):
     assert_same_rows(zipped, [(1, 0, "p", "x"), (1, 1, "q", padding), (2, 0, "r", None)])
 
 
-def test_distinct_values_refuses_to_cut_the_list_short(spark):
-    rows = table(spark, "n int", [(2,), (None,), (1,), (2,)])
-    assert distinct_values(rows, "n", limit=2) == [1, 2]
-    with pytest.raises(ValueError, match="more than 1 different"):
-        distinct_values(rows, "n", limit=1)
+@pytest.mark.parametrize("n_values", [0, 1, 3, 1_100_000])
+def test_rows_are_matched_against_any_number_of_values(spark, n_values):
+    values = spark.range(0, 2 * n_values, 2).union(table(spark, "id long", [(None,)]))
+    counted = among(spark.range(2_500_000), values, "id").groupBy().count()
+    assert ("BroadcastHashJoin" in final_plan(counted)) == (n_values == 3)
+    assert counted.collect() == [(n_values,)]
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10, True), (9, False)])
@@ -187,6 +188,21 @@ def test_a_long_chain_does_not_take_a_pass_per_hop(spark):
     assert len({file.rpartition("/")[0] for file in hops.inputFiles()}) < 50
 
 
+def test_a_pass_writes_only_the_nodes_that_it_has_newly_reached(spark):
+    chain = [17, 9000, 3000, 19_000, 6000, 12_000]
+    links = dict.fromkeys(range(20_000), []) | {a: [b, chain[0]] for a, b in pairwise(chain)}
+    hops = spark_hops(spark, links, chain[:1])
+    written = spark.read.parquet(*hops.inputFiles()).select("node", "hops")
+    assert_same_rows(written, hops_of(links, chain[:1]))
+
+
+def test_few_pairs_of_long_unrelated_sets_become_candidates(spark):
+    chance, words = random.Random(5), [f"w{number}" for number in range(200)]
+    sides = ([(sorted(chance.sample(words, 14)),) for _ in range(1000)] for _ in range(2))
+    left, right = (table(spark, "words array<string>", sets) for sets in sides)
+    assert candidate_pairs(left, right, 0.7).count() < 0.001 * 1000 * 1000
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.7, 1.0])
 def test_similar_sets_equal_a_comparison_of_all_pairs(spark, threshold):
     chance = random.Random(4)

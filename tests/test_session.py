@@ -1,18 +1,20 @@
 """Session settings and the shared working folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from racklens.scratch import shared_folder
-from racklens.session import defaults
+from racklens.scratch import materialize, shared_folder, workspace
 
 
-def test_defaults_yield_to_the_session_and_are_taken_back(spark):
-    own, unset = "spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"
-    with defaults(spark, {own: "3", unset: "3"}):
-        assert (spark.conf.get(own), spark.conf.get(unset)) == ("8", "3")
-    assert (spark.conf.get(own), spark.conf.get(unset)) == ("8", None)
+def test_a_workspace_removes_what_was_made_in_it_and_nothing_else(spark):
+    before = materialize(spark.range(1))
+    with workspace(spark):
+        within = [Path(urlparse(file).path) for file in materialize(before).inputFiles()]
+        assert all(map(Path.exists, within))
+    assert not any(map(Path.exists, within)) and materialize(before).count() == 1
 
 
 def cluster(settings: dict) -> SimpleNamespace:

@@ -5,9 +5,11 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
-from racklens.operators.rows import distinct_in_stream
+from racklens import files
 from racklens.plans import streams
 from racklens.schemas import CATALOG, CRAWL_PAGES, CRAWL_RUNS, RAW_DETAILS, START_URLS
+from racklens.scratch import shared_folder
+from racklens.sources.inputs import OLDER_NAMES
 from racklens.streaming import ingest, monitoring, replay
 from racklens.streaming.prices import PriceBoard, PriceWatch
 from tests.support import builders
@@ -48,12 +50,33 @@ def test_a_stored_table_is_replayed_in_batches_with_a_restart(spark, tmp_path, n
     path, checkpoint, batches = str(tmp_path / "table"), str(tmp_path / "checkpoint"), []
     rows = spark.range(0, 60, 1, n_files)
     rows.write.parquet(path)
-    stream = replay.stream_table(spark, path, rows.schema, 3, str(tmp_path / "inbox"))
+    stream = replay.stream_table(spark, path, rows.schema, str(tmp_path))
     job = stream.writeStream.foreachBatch(lambda batch, _: batches.append(tuples(batch)))
     replay.run_one_batch(job, checkpoint)
     assert len(batches) == 1
     replay.run_to_end(job, checkpoint)
-    assert len(batches) == 3 and tuples(sum(batches, [])) == tuples(rows)
+    assert len(batches) >= replay.MIN_BATCHES and tuples(sum(batches, [])) == tuples(rows)
+
+
+def test_batches_are_bounded_by_size_even_if_the_table_is_one_file(spark, tmp_path):
+    rows, sizes = spark.range(0, 40_000, 1, 1).selectExpr("xxhash64(id) AS noise"), []
+    rows.write.parquet(str(tmp_path / "table"))
+    stream = replay.stream_table(spark, str(tmp_path / "table"), rows.schema, str(tmp_path), 50_000)
+    job = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    replay.run_to_end(job, str(tmp_path / "checkpoint"))
+    assert sum(sizes) == 40_000 and 8 * max(sizes) <= 50_000
+
+
+def test_older_names_are_streamed_and_a_second_run_reads_nothing(spark, tmp_path):
+    rows = arrow_table(RAW_DETAILS, [detail(1), detail(2, "1002"), detail(3, "x")])
+    older = rows.rename_columns({new: old for old, new in OLDER_NAMES.items()})
+    pq.write_table(older, tmp_path / "raw_details.parquet")
+    target, written = tmp_path / "target", []
+    for _ in range(2):
+        catalog = streams.stream_clean_details(spark, str(tmp_path), target=str(target))
+        assert tuples(catalog) == [tuple(article(code).values()) for code in (1001, 1002)]
+        written.append(set(target.rglob("*.parquet")))
+    assert written[0] == written[1] and pq.read_table(target / "quarantine").num_rows == 1
 
 
 def test_a_stream_job_run_again_takes_in_the_files_added_since(spark, tmp_path):
@@ -69,7 +92,7 @@ def test_a_stream_job_run_again_takes_in_the_files_added_since(spark, tmp_path):
 def test_a_failing_batch_is_reported(spark, tmp_path):
     path, rows = str(tmp_path / "table"), spark.range(3)
     rows.write.parquet(path)
-    stream = replay.stream_table(spark, path, rows.schema, 3, str(tmp_path / "inbox"))
+    stream = replay.stream_table(spark, path, rows.schema, str(tmp_path))
     job = stream.writeStream.foreachBatch(lambda batch, _: 1 / 0)
     with pytest.raises(Exception, match="division by zero"):
         replay.run_with_restart(job, str(tmp_path / "checkpoint"))
@@ -91,7 +114,7 @@ def test_a_crawl_is_ingested_once_and_its_pages_may_come_after_the_start(spark,
         lambda: frame(spark, CRAWL_PAGES, fetches),
         history,
     )
-    notices = []
+    notices, intermediates = [], files.list_names(spark, shared_folder(spark))
     for run in (2, 1):
         for url, html in site.items():
             fetches.append(fetch(len(fetches), url, html=html, run_id=run))
@@ -103,6 +126,7 @@ def test_a_crawl_is_ingested_once_and_its_pages_may_come_after_the_start(spark,
     assert sorted(history.read().inputFiles()) == sorted(written)
     stored = history.read().select("run_id", "product_id", "scrapy_datetime")
     assert tuples(stored) == [(1, 1001, week(1)), (2, 1001, week(2))]
+    assert files.list_names(spark, shared_folder(spark)) == intermediates
 
 
 def test_a_late_detail_row_replaces_nothing(spark, tmp_path):
@@ -151,24 +175,14 @@ def test_the_watch_takes_late_prices_in_and_emits_only_changes(spark, tmp_path):
 
 def test_a_request_counts_once_in_its_own_quarter_of_an_hour(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, CRAWL_PAGES)
-    table = monitoring.open_fetch_health(spark, str(tmp_path / "health"))
-    job = monitoring.fetch_health(inbox.stream, table)
+    health = monitoring.FetchHealth(spark, str(tmp_path / "health"))
+    job = health.follow(inbox.stream)
     inbox.deliver(job, fetch(1, minute=15), fetch(2, minute=29, status=429))
     inbox.deliver(job, fetch(1, minute=15), fetch(3, minute=14, status=None), fetch(4, html=None))
     inbox.repeat_last_batch(job)
-    counts = {start.minute: rest for _, start, *rest in tuples(table.read())}
+    counts = {start.minute: rest for _, start, *rest in tuples(health.windows.read())}
     assert counts == {0: [2, 0, 0, 1, 1], 15: [2, 1, 1, 0, 0]}
-
-
-def test_copies_are_dropped_before_they_reach_the_state(spark, tmp_path):
-    inbox, seen = Inbox(spark, tmp_path, CATALOG), []
-    pq.write_table(arrow_table(CATALOG, [article(1, fit=None)] * 25_000), tmp_path / "inbox" / "0")
-    job = distinct_in_stream(inbox.stream).writeStream.trigger(availableNow=True)
-    job.foreachBatch(lambda batch, _: seen.extend(tuples(batch)))
-    query = job.start(checkpointLocation=str(tmp_path / "checkpoint"))
-    query.awaitTermination()
-    assert seen == [tuple(article(1, fit=None).values())]
-    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 5
+    assert not (tmp_path / "checkpoint" / "state").exists()
 
 
 def test_a_page_may_come_before_or_after_its_swatch(spark, tmp_path):

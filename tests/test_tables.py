@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from racklens import files, scratch
 from racklens.catalog import current, loading, periods
+from racklens.catalog.cleaning import clean_catalog
 from racklens.plans import storage
-from racklens.schemas import CATALOG, SNAPSHOT
-from racklens.sources.merge_table import MergeTable
+from racklens.schemas import CATALOG, LONG, SNAPSHOT, schema
+from racklens.sources.inputs import read_details
+from racklens.sources.merge_table import MergeTable, newest_wins
 from racklens.sources.tables import open_catalog
-from tests.support.builders import article, frame, week, write_tables
+from tests.support.builders import article, detail, frame, week, write_tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, final_plan, tuples
 
 HISTORY = [
@@ -116,15 +118,34 @@ def test_a_backfill_leaves_the_snapshots_of_other_loads_alone(spark, tmp_path, h
     assert_same_rows(table.read(), history)
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path, history):
-    table = MergeTable(spark, str(tmp_path), CATALOG, SNAPSHOT)
-    table.replace_partitions(history)
-    before = set(table.read().inputFiles())
-    replaced = set(table.read([str(week(1))]).inputFiles())
-    assert table.merge(snapshot(history, 1), lambda rows: rows.distinct()) == [str(week(1))]
-    assert before - set(table.read().inputFiles()) == replaced
-    assert set(spark.read.parquet(*table.unused_folders()).inputFiles()) == replaced
-    assert_same_rows(table.read(), history)
+def test_a_backfill_reads_only_the_pending_snapshots_of_the_raw_rows(spark, tmp_path, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    rows = [detail(1), detail(2, snapshot=1), detail(3, scrapy_datetime="never")]
+    details, plans = read_details(spark, write_tables(tmp_path / "shop", raw_details=rows)), []
+    table = open_catalog(spark, str(tmp_path / "table"))
+    table.append(frame(spark, CATALOG, [article(1)]))
+
+    def clean(snapshot):
+        plans.append(final_plan(clean_catalog(snapshot)))
+        return clean_catalog(snapshot)
+
+    assert [loading.backfill(details, table, clean) for _ in range(2)] == [[str(week(1))], []]
+    assert len(plans) == 1 and f"EqualTo({SNAPSHOT},{week(1)})" in plans[0]
+
+
+def test_small_merges_leave_the_table_as_it_is_and_few_layers_behind(spark, tmp_path):
+    rows = frame(spark, schema(id=LONG, value=LONG), [{"id": n, "value": 0} for n in range(1000)])
+    MergeTable(spark, str(tmp_path), rows.schema, newest_wins(["id"])).replace_all(rows)
+    first = data_files(tmp_path)
+    table = MergeTable(spark, str(tmp_path), rows.schema, newest_wins(["id"]))
+    for number in range(1, 11):
+        table.merge(rows.where(F.col("id") == number // 2).withColumn("value", F.lit(number)))
+        assert first <= data_files(tmp_path) and len(list(tmp_path.iterdir())) <= 5
+    assert tuples(table.read().where("value > 0")) == [*zip(range(6), (1, 3, 5, 7, 9, 10))]
+    assert table.read().count() == 1000
+    for _ in range(2):
+        table.replace_all(rows)
+    assert first <= set().union(*map(data_files, table.unused_folders()))
 
 
 def test_a_published_file_cannot_be_published_again(spark, tmp_path):
@@ -158,9 +179,9 @@ def test_a_merge_that_breaks_off_leaves_the_last_good_table(spark, tmp_path, his
 
 
 def test_periods_merged_one_by_one_equal_those_built_at_once(spark, tmp_path, history):
-    table = periods.open_periods(spark, str(tmp_path))
+    table = periods.PeriodTable(spark, str(tmp_path))
     for number in (0, 1, 2, 2, 3, 3):
-        periods.extend_periods(table, snapshot(history, number))
+        table.update(history.where(F.col(SNAPSHOT).cast("string") <= str(week(number))))
     expected = [
         (1, week(0), week(2), 20.0, 2, week(1)),
         (1, week(2), week(3), 15.0, 1, week(2)),
@@ -171,13 +192,14 @@ def test_periods_merged_one_by_one_equal_those_built_at_once(spark, tmp_path, hi
     assert_same_rows(periods.price_periods(history), expected)
 
 
-def test_a_late_snapshot_is_refused_and_leaves_the_periods_intact(spark, tmp_path, history):
-    table = periods.open_periods(spark, str(tmp_path))
-    periods.extend_periods(table, snapshot(history, 3))
-    good = tuples(table.read())
-    with pytest.raises(Exception, match="late price for article 1"):
-        periods.extend_periods(table, snapshot(history, 2))
-    assert tuples(table.read()) == good
+@pytest.mark.parametrize(
+    "missing", [(2, 3, 6, 7, 8), (0, 4), (2,), (6, 7)], ids=["behind", "first", "late", "grown"]
+)
+def test_periods_catch_up_with_missed_and_late_rows(spark, tmp_path, history, missing):
+    table = periods.PeriodTable(spark, str(tmp_path))
+    table.build(frame(spark, CATALOG, [row for n, row in enumerate(HISTORY) if n not in missing]))
+    table.update(history)
+    assert_same_rows(table.read(), periods.price_periods(history))
 
 
 @pytest.mark.parametrize("job", [storage.upsert_current_catalog, storage.price_periods])
