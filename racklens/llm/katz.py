@@ -269,6 +269,7 @@ def _id(name: str) -> Column:
 def _store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write a table and free the shuffle behind it, which may be as large as the corpus."""
     spark, path = rows.sparkSession, path or f"{temporary_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path, compression="zstd")
+    # Most values are too rare for a dictionary to pay for the time that building it takes.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="zstd")
     release_shuffles(spark)
     return spark.read.schema(rows.schema).parquet(path)

@@ -226,7 +226,7 @@ def _pack(kind: int, matrix: np.ndarray, keys: np.ndarray, n_shards: int) -> pa.
     order = np.argsort(shard, kind="stable")
     planes = matrix.take(order, axis=1)[..., None].view(np.uint8).transpose(0, 2, 1)
     bounds, compressor = run_bounds(shard[order]), zstandard.ZstdCompressor(level=1)
-    packets = [compressor.compress(planes[..., a:b].tobytes()) for a, b in pairwise(bounds)]
+    packets = [compressor.compress(planes[..., a:b].copy()) for a, b in pairwise(bounds)]
     return pa.record_batch(
         {
             "shard": shard[order[bounds[:-1]]].astype(np.int32),
@@ -241,5 +241,5 @@ def _unpack(batch: pa.RecordBatch, kind: int, n_fields: int) -> np.ndarray:
     expand, planes = zstandard.ZstdDecompressor().decompress, [np.empty((n_fields, 8, 0), np.uint8)]
     for packet in batch["packet"].filter(pc.equal(batch["kind"], kind)).to_pylist():
         planes.append(np.frombuffer(expand(packet), np.uint8).reshape(n_fields, 8, -1))
-    joined = np.concatenate(planes, axis=2).transpose(0, 2, 1)
-    return np.ascontiguousarray(joined).view(np.int64)[..., 0]
+    joined = np.concatenate(planes, axis=2)
+    return np.stack(np.unstack(joined, axis=1), axis=-1).view(np.int64)[..., 0]
