@@ -26,6 +26,9 @@ from racklens.scratch import materialize
 # A blank line, or a line end after a sentence; other line ends only wrap a paragraph.
 PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
 
+# A sampled paragraph that contains this much of a template is not taken for an ordinary one.
+_SUSPECT_SIMILARITY = 0.4
+
 # An n-gram in more than this share, and this number, of the ordinary paragraphs is no feature.
 _COMMON_SHARE, _COMMON_COUNT = 0.01, 20
 
@@ -85,7 +88,8 @@ def train_license_model(
     sample = bounded_sample(texts, "text", background_docs)
     paragraphs = sample.select(F.explode(F.split("text", PARAGRAPH_BREAK)).alias("text"))
     sampled = materialize(_ngrams(paragraphs, F.xxhash64("text")).distinct())
-    suspects = _similarities(sampled, _template_shares(notice_ngrams)).where("similarity >= 0.4")
+    likeness = _similarities(sampled, _template_shares(notice_ngrams), ["ngram"])
+    suspects = likeness.where(F.col("similarity") >= _SUSPECT_SIMILARITY)
     ordinary = materialize(sampled.join(suspects, "key", "anti"))
     limit = max(_COMMON_COUNT, _COMMON_SHARE * ordinary.select("key").distinct().count())
     common = ordinary.groupBy("ngram").count().where(F.col("count") > limit)
@@ -131,9 +135,10 @@ def classify_paragraphs(
     options = F.arrays_zip("probability", F.lit(model.classes).alias("family"))
     best = F.array_max(options)
     choice = F.when(best["probability"] >= min_probability, best).otherwise(options[0])
-    predictions = scored.select("key", F.inline(F.array(choice)))
+    predictions = materialize(scored.select("key", F.inline(F.array(choice))))
+    claims = predictions.where(F.col("family") != UNKNOWN).select("key", "family")
     nearest = (
-        _similarities(features, model.templates)
+        _similarities(features.join(claims, "key"), model.templates, ["ngram", "family"])
         .groupBy("key", "family")
         .agg(F.max(F.struct("similarity", "template")).alias("nearest"))
     )
@@ -227,9 +232,9 @@ def _template_shares(notice_ngrams: DataFrame) -> DataFrame:
     )
 
 
-def _similarities(features: DataFrame, templates: DataFrame) -> DataFrame:
+def _similarities(features: DataFrame, templates: DataFrame, on: list[str]) -> DataFrame:
     """How much of each template the different n-grams of each `key` contain."""
-    shared = features.repartition("key").join(F.broadcast(templates), "ngram")
+    shared = features.repartition("key").join(F.broadcast(templates), on)
     similarity = F.round(F.sum("share"), 6).alias("similarity")
     return shared.groupBy("key", "family", "template").agg(similarity)
 
