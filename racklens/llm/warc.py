@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -238,12 +238,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True).drop("response")
 
 
-def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system and the path of a URI in Hadoop's form."""
-    parts = urlsplit(uri)
-    if parts.scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), unquote(parts.path)
-    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of a path as Hadoop writes it, with a scheme and unescaped, and its place."""
+    if path.startswith("file:"):
+        return pyarrow.fs.LocalFileSystem(), path.removeprefix("file:")
+    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
 
 
 def _record_id(page_id, content: bytes) -> str:
@@ -283,7 +282,7 @@ def _write_file(folder: str, date: str, batches: Batches) -> Batches:
     if first is None:
         return
     task = TaskContext.get()
-    file_system, path = _locate(quote(folder, safe=":/@"))
+    file_system, path = _locate(folder)
     draft, n_records = f"{path}/.draft-{uuid.uuid4().hex}", 0
     with file_system.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as stream:
         for row in chain([first], rows):
@@ -295,7 +294,7 @@ def _write_file(folder: str, date: str, batches: Batches) -> Batches:
 
 def _read_splits(split_bytes: int, skip_damaged: bool, batches: Batches) -> Batches:
     for split in (split for batch in batches for split in batch.to_pylist()):
-        file_system, path = _locate(quote(split["path"], safe=":/@"))
+        file_system, path = _locate(split["path"])
         rows, n_bytes = [], 0
         with file_system.open_input_file(path) as file:
             start = split["start"]

@@ -55,8 +55,9 @@ def test_the_job_matches_its_statement(spark, data_root):
 def test_pages_come_back_and_equal_ones_are_revisits(spark, tmp_path):
     # Made-up pages; one poses as a record, and one address as a header.
     posing, long = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", prose(1, 200_000)
-    rows = [(1, "a\r\nWARC-Type: x", posing), (2, None, posing), (None, "b", posing), (3, "c", long)]
-    rows += [(4, "d", None), (5, "e", ""), (6, "f", "twice"), (6, "f", "twice"), (0, "g", "twice")]
+    rows = [(1, "a\r\nWARC-Type: x", posing), (2, None, posing), (None, "b", posing)]
+    rows += [(3, "c", long), (4, "d", None), (5, "e", "")]
+    rows += [(6, "f", "twice"), (6, "f", "twice"), (0, "g", "twice")]
     pages = table(spark, COLUMNS, rows).withColumns({"payload": F.lit(1), "content": F.lit(1)})
     folder = str(tmp_path / "my 100% archive")
     assert write_warc(pages.repartition(2), folder, min_revisit_bytes=1) == len(rows)
