@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from racklens.catalog import cleaning
 from racklens.crawl.runs import Crawls, loaded_crawls
 from racklens.functions.materials import shares_by_position
-from racklens.schemas import CATALOG, CRAWL_RUNS, LONG, RAW_DETAILS, SNAPSHOT, TEXT, extended
+from racklens.schemas import CATALOG, CRAWL_RUNS, LONG, RAW_DETAILS, TEXT, extended
 from racklens.scratch import materialize, workspace
 from racklens.shop import DEFAULT_SHOP, Shop
 from racklens.sources.merge_table import MergeTable
