@@ -4,6 +4,9 @@ Each half of the vectors has its own k-means codebook, and a pair of codewords i
 grid. A vector lives in its nearest cell and visits the cells in order of distance, as many as the
 target recall takes. It is compared exactly with those who live there. See Babenko and Lempitsky,
 "The Inverted Multi-Index" (2012).
+
+Most visits find nobody near. So a sketch of four bits a component makes them first, and the whole
+vector follows only to the cells in which the sketches cannot rule out a link.
 """
 
 from collections.abc import Iterator
@@ -20,9 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racklens.functions.union_find import lowest_connected
+from racklens.llm import vector_sketches
 from racklens.llm.linking import group_ids, tiles
 from racklens.llm.sampling import bounded_sample
 from racklens.llm.tasks import Batches, annotate, broadcast, map_batches, sum_vectors
+from racklens.operators.bounded import MAX_BROADCAST_ROWS, broadcast_if_small
 from racklens.operators.joins import salted_join
 from racklens.scratch import materialize
 
@@ -30,6 +35,8 @@ _KMEANS_ITERATIONS = 10
 _CALIBRATION_PAIRS = 4096
 _ROWS_AT_ONCE = 1024
 
+_ROUTE = "home long, cells array<long>, sketch binary"
+
 
 @dataclass(frozen=True)
 class MultiIndex:
@@ -112,23 +119,25 @@ def find_near_duplicate_vectors(
     """
     rows = _keyed(vectors, id_col, vector_col)
     merged = rows.where("node IS NOT NULL").groupBy("node", "vector")
-    nodes = materialize(merged.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    nodes = merged.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    # Once stored, the numbers stay the same however often a task is repeated.
+    nodes = materialize(nodes.withColumn("number", F.monotonically_increasing_id()))
     sample = bounded_sample(nodes.select("node", "vector"), "node", sample_rows).toArrow()
     units = _usual_units(sample.sort_by("node")["vector"].combine_chunks())
     index = MultiIndex.fit(units, max(1, ceil(sqrt(nodes.count() / cell_rows))))
     n_visits = index.visits_for(units, threshold, target_recall)
 
     route = partial(_route, broadcast(vectors.sparkSession, index), n_visits)
-    routed = annotate(nodes.drop("id"), ["vector"], "cells array<long>", route)
-    entries = routed.select(F.struct("*").alias("item"), F.posexplode("cells")).selectExpr(
-        "col AS bucket", "item", "pos = 0 AS is_member", "true AS is_probe"
-    )
+    routes = annotate(nodes.select("number", "vector"), ["vector"], _ROUTE, route)
+    visits = _hopeful_visits(materialize(routes.drop("vector")), threshold, tile_rows)
+    visitors = nodes.join(broadcast_if_small(visits, MAX_BROADCAST_ROWS // n_visits), "number")
+    meetings = _meet(visitors, ["node", "vector", "copies", "home", "cells"], tile_rows)
     schema = "node string, n_links long, root string"
-    found = materialize(map_batches(tiles(entries, tile_rows), partial(_verify, threshold), schema))
+    found = materialize(map_batches(meetings, partial(_verify, threshold), schema))
 
     links = found.where("node != root").selectExpr("node AS a", "root AS b")
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    groups = group_ids(nodes.drop("vector"), links).join(counts, "node", "left")
+    groups = group_ids(nodes.drop("vector", "number"), links).join(counts, "node", "left")
     groups = groups.selectExpr("node", "nvl(n_links, 0) + copies - 1 AS n_links", "component_id")
     component_id = F.coalesce("component_id", "id")
     return salted_join(materialize(rows.drop("vector")), groups, ["node"], "left").select(
@@ -177,6 +186,23 @@ def _keyed(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.withColumn("node", F.when(is_usable, F.concat_ws("-", *hashes)))
 
 
+def _meet(visitors: DataFrame, carried: list[str], tile_rows: int) -> DataFrame:
+    """Tiles in which the `carried` columns of a cell's visitors meet those whose `home` it is."""
+    item, cell = F.struct(*carried).alias("item"), F.explode("cells").alias("bucket")
+    entries = visitors.select(item, cell, "home").selectExpr(
+        "bucket", "item", "bucket = home AS is_member", "true AS is_probe"
+    )
+    return tiles(entries, tile_rows)
+
+
+def _hopeful_visits(routes: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Each `number` that may have a link, its `home`, and the `cells` in which it may, stored."""
+    meetings = _meet(routes, ["number", "sketch"], tile_rows)
+    hopeful = map_batches(meetings, partial(_screen, threshold), "number long, cell long")
+    cells = hopeful.groupBy("number").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+    return materialize(cells.join(routes.select("number", "home"), "number"))
+
+
 def _normalize(matrix: np.ndarray) -> np.ndarray:
     """Rows of length 1, or 0 if they are zero. Scaling comes first, so no square overflows."""
     largest = np.abs(matrix).max(axis=1, keepdims=True)
@@ -222,11 +248,40 @@ def _kmeans(points: np.ndarray, n_codewords: int) -> np.ndarray:
     return codebook
 
 
-def _route(shared: Broadcast, n_visits: int, vectors: pa.ListArray) -> list[list[np.ndarray]]:
-    """The cells that each vector visits, its own first. Every length has a grid of its own."""
+def _route(shared: Broadcast, n_visits: int, vectors: pa.ListArray) -> tuple:
+    """Each vector's own cell, all it visits, and its sketch. Every length has a grid of its own."""
+    lengths = vectors.value_lengths().to_numpy().astype(np.int64)
     parts = _in_parts(_units(vectors, shared.value.dimension))
     cells = np.hstack([list(islice(shared.value.traverse(part), n_visits)) for part in parts])
-    return [list((cells | vectors.value_lengths().to_numpy().astype(np.int64) << 40).T)]
+    cells |= lengths << 40
+    sketches = np.empty(len(vectors), object)
+    for length in np.unique(lengths):
+        own = lengths == length
+        sketches[own] = vector_sketches.encode(_units(vectors.filter(own), length))
+    return cells[0], list(cells.T), sketches
+
+
+def _screen(threshold: float, batches: Batches) -> Batches:
+    """Per tile, the members and probes whose sketches leave room for a link there."""
+    for batch in batches:
+        for cell, *sides in zip(batch["bucket"].to_pylist(), batch["members"], batch["probes"]):
+            members, probes = (side.values.field("number").to_numpy() for side in sides)
+            sketches = (side.values.field("sketch") for side in sides)
+            possible = vector_sketches.may_reach(threshold, *sketches)
+            possible &= members[:, None] != probes
+            numbers = np.union1d(members[possible.any(axis=1)], probes[possible.any(axis=0)])
+            yield pa.record_batch({"number": numbers, "cell": np.full_like(numbers, cell)})
+
+
+def _visited_homes(items: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each item visits each of the items' different homes, and which home is its own."""
+    homes, own = np.unique(items.field("home").to_numpy(), return_inverse=True)
+    cells = items.field("cells").flatten().to_numpy()
+    visitor = np.repeat(np.arange(len(items)), items.field("cells").value_lengths().to_numpy())
+    is_home = np.isin(cells, homes)
+    visits = np.zeros((len(items), len(homes)), bool)
+    visits[visitor[is_home], homes.searchsorted(cells[is_home])] = True
+    return visits, own
 
 
 def _verify(threshold: float, batches: Batches) -> Batches:
@@ -237,15 +292,13 @@ def _verify(threshold: float, batches: Batches) -> Batches:
             nodes = items.field("node").dictionary_encode()
             node, n_nodes = nodes.indices.to_numpy(), len(nodes.dictionary)
             copies = items.field("copies").to_numpy()
-            cells = items.field("cells").flatten().to_numpy().reshape(len(items), -1)
             units = _units(items.field("vector"), len(items.field("vector")[0]))
             member, probe = np.nonzero(units[: len(members)] @ units[len(members) :].T >= threshold)
             probe += len(members)
             member, probe = np.array([member, probe])[:, node[member] != node[probe]]
             # A member that visits the probe's cell counts the link there, where it is the probe.
-            is_one_way = np.ones(len(member), bool)
-            for visited in cells.T:
-                is_one_way &= visited[member] != cells[probe, 0]
+            visits, home = _visited_homes(items)
+            is_one_way = ~visits[member, home[probe]]
             n_links = np.bincount(node[probe], copies[member], n_nodes)
             n_links += np.bincount(node[member], copies[probe] * is_one_way, n_nodes)
             pairs = node[np.array([member, probe])]

@@ -13,10 +13,10 @@ def tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
     """Bring each bucket's members and probes together, in rows of two arrays of bounded size.
 
     An entry has a `bucket`, an `item` and the flags `is_member` and `is_probe`, of which both may
-    be set. The result has the arrays `members` and `probes`, and each member and probe of a bucket
-    meet in exactly one row. A side with more than `tile_rows` items is dealt by hash into slices of
-    about that size, and every two slices make a tile, so a crowded bucket is spread over many
-    tasks.
+    be set. The result has the `bucket` and the arrays `members` and `probes`, and each member and
+    probe of a bucket meet in exactly one row. A side with more than `tile_rows` items is dealt by
+    hash into slices of about that size, and every two slices make a tile, so a crowded bucket is
+    spread over many tasks.
     """
 
     def n_slices(flag: str):
@@ -50,7 +50,7 @@ def tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
             F.expr("collect_list(item) FILTER (WHERE across = tile % n_across) AS probes"),
         )
         .where("size(members) > 0 AND size(probes) > 0")
-        .select("members", "probes")
+        .select("bucket", "members", "probes")
     )
 
 

@@ -1,9 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from racklens.llm import vector_sketches
 from racklens.llm.embeddings import MultiIndex, find_near_duplicate_vectors, measure_recall
 from tests.llm.support import by_id, smallest_reachable, table
 
@@ -41,6 +43,23 @@ def test_cells_are_visited_in_order_of_distance():
     assert np.array_equal(np.array(list(index.traverse(points))).T, distances.argsort(axis=1))
 
 
+@pytest.mark.parametrize("dimension", [2, 7, 64, 769])
+@pytest.mark.parametrize("cosine", [0.5, 0.95, 1.0])
+def test_sketches_keep_every_pair_on_the_threshold(dimension, cosine):
+    # Heavy tails give vectors with one huge component, which four bits describe worst.
+    base, aside = unit(np.random.default_rng(2).standard_t(2, size=(2, 500, dimension)))
+    aside = unit(aside - base * (aside * base).sum(axis=1, keepdims=True))
+    partners = cosine * base + math.sqrt(1 - cosine**2) * aside
+    sketches = (pa.array(vector_sketches.encode(side)) for side in (base, partners))
+    assert vector_sketches.may_reach(cosine, *sketches).diagonal().all()
+
+
+def test_sketches_are_small_and_rule_out_unrelated_vectors(planted):
+    sketches = pa.array(vector_sketches.encode(planted[:1500]))
+    assert len(sketches[0].as_py()) == 33
+    assert np.array_equal(vector_sketches.may_reach(0.95, sketches, sketches), np.eye(1500))
+
+
 def test_nearly_all_links_are_found_and_no_false_one(spark, planted, true_links):
     vectors = table(spark, COLUMNS, enumerate(planted.tolist()))
     result = find_near_duplicate_vectors(vectors, cell_rows=16, tile_rows=128)
