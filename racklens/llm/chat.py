@@ -19,6 +19,9 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from racklens.operators.bounded import broadcast_if_small
+from racklens.scratch import materialize
+
 # How far a turn is escaped: not at all, its control strings, or its backslashes as well.
 _AS_IT_IS, _CONTROLS, _BACKSLASHES = _LEVELS = range(3)
 
@@ -83,6 +86,7 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     trained_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int | None = 1024,
 ) -> DataFrame:
     """Each `conv_id` as `formatted` text with a `loss_mask`, from rows of `turn`, `role`, `text`.
 
@@ -90,23 +94,25 @@ def format_conversations(
     the `trained_roles`, in order. The whole text is parsed once more and compared with its source;
     a template under which they cannot be made identical raises an error.
 
-    Turns are shuffled once. A conversation is one training example and one value of the result, so
-    it has to fit into a task.
+    There is a row for each `part`, a range of `turns_per_part` turn numbers. An ordinary
+    conversation is part 0 alone; an endless one is spread over many tasks, and its parts put end to
+    end are its text. With None every conversation is one part. Turns are shuffled once.
 
-    Null roles and texts are empty. Rows are ordered by turn, null last, then by role and text, and
-    a repeated row is a turn each time. Rows without an id form one conversation. Other columns are
-    ignored.
+    Null roles and texts are empty. Rows are ordered by turn, null last and in a null part, then by
+    role and text, and a repeated row is a turn each time. Rows without an id form one conversation.
+    Other columns are ignored.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "source")
+    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
+    order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "source")
     size = F.octet_length(template.render(F.col("escaped")))
     offset = F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, 0)) - size
     rows = (
-        turns.select("conv_id", "turn", _turn(role, text).alias("source"))
-        .repartition("conv_id")
+        turns.select("conv_id", part.alias("part"), "turn", _turn(role, text).alias("source"))
+        .repartition("conv_id", "part")
         .withColumn("escaped", template.escape(F.col("source")))
         .withColumn("offset", offset)
-        .groupBy("conv_id")
+        .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "source", "escaped"))).alias("turns"))
     )
 
@@ -124,6 +130,7 @@ def format_conversations(
     trained = F.filter("turns", lambda turn: turn["source"]["role"].isin(*trained_roles))
     return rows.select(
         "conv_id",
+        "part",
         _let(F.array_join(rendered, ""), verified).alias("formatted"),
         F.transform(trained, span).alias("loss_mask"),
     )
@@ -142,23 +149,51 @@ def masked_texts(
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Counts and SHA-256 digests of what can be read back from formatted conversations.
+    """Counts and SHA-256 digests of what can be read back from each formatted conversation.
 
     `turns_sha256` covers each turn's role and text, both with a line end, and `loss_sha256` all the
     unescaped text under the mask. Compare them with the source to check a stored training set.
+
+    Each part is parsed where it lies. SHA-256 cannot be computed in pieces, so what the parts of a
+    long conversation give is then put together in one task; nothing else is shuffled.
     """
+    later_parts = formatted.where("NOT (part <=> 0)")
+    long_ids = materialize(later_parts.select(F.col("conv_id").alias("long_id")).distinct())
+    if long_ids.isEmpty():
+        return _digests(_read_back(formatted, template))
+
+    def end_to_end(name: str) -> Column:
+        pieces = F.collect_list(F.struct(F.isnull("part").alias("is_last"), "part", name))
+        return F.array_join(F.sort_array(pieces)[name], "").alias(name)
+
+    long_ids, is_long = broadcast_if_small(long_ids), F.expr("conv_id <=> long_id")
+    short = _read_back(formatted.join(long_ids, is_long, "anti"), template)
+    parts = _read_back(formatted.join(long_ids, is_long, "semi"), template)
+    totals = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
+    long = parts.groupBy("conv_id").agg(end_to_end("lines"), end_to_end("trained"), *totals)
+    return _digests(short).union(_digests(long))
+
+
+def _read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each part's turns as `lines`, the text under its mask as `trained`, and its sizes."""
     text = F.col("formatted")
-    read_back = formatted.select(
+    parsed = formatted.select(
         "conv_id",
+        "part",
         template.parse(text).alias("turns"),
         F.array_join(masked_texts(text, F.col("loss_mask"), template), "").alias("trained"),
         F.length(text).cast("long").alias("formatted_chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    added = {"lines": F.array_join(lines, ""), "n_turns": F.size("turns").cast("long")}
+    return parsed.withColumns(added).drop("turns")
+
+
+def _digests(read_back: DataFrame) -> DataFrame:
     return read_back.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",

@@ -68,6 +68,18 @@ def test_very_long_turns_and_conversations(spark):
     assert (found.n_turns, found.loss_chars) == (30_000, 2_500_000 + 29_999 * 100)
 
 
+def test_a_hot_conversation_is_formatted_in_parts_that_make_up_its_text(spark):
+    conversation = "if(id < 1000, 0, id DIV 4) AS conv_id", "if(id < 1000, id, id % 4) AS turn"
+    said = "if(id % 2 = 0, 'user', 'assistant') AS role", "concat('### é ', id) AS text"
+    turns = spark.range(3000).selectExpr(*conversation, *said)
+    in_parts, whole = (format_conversations(turns, turns_per_part=n) for n in (50, None))
+    parts = [row.formatted for row in in_parts.where("conv_id = 0").orderBy("part").collect()]
+    assert [part.count("</turn>") for part in parts] == [50] * 20
+    assert "".join(parts) == whole.where("conv_id = 0").first().formatted
+    audits = (sorted(audit_conversations(each).collect()) for each in (in_parts, whole))
+    assert next(audits) == next(audits)
+
+
 def test_one_shuffle_and_no_python(spark, data_root):
     plan = final_plan(jobs.format_chats(spark, str(data_root / "sf0.001")))
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
