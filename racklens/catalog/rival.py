@@ -1,4 +1,4 @@
-"""The catalog of the second competitor, whose listing tiles already hold all that is known."""
+"""The catalog of the second competitor, whose listing tiles hold all but the fabric."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

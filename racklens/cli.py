@@ -6,6 +6,7 @@ import json
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from functools import partial
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -37,9 +38,6 @@ OPTION_HELP = {
     "options": "JDBC options as a JSON object",
 }
 
-# How the text of an option becomes a value, where its type cannot do that itself.
-OPTION_PARSERS = {Shop: Shop.from_file, dict: json.loads}
-
 
 def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
@@ -64,11 +62,8 @@ def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.Argume
         command.add_argument("--show", metavar="N", type=int, default=20, help="rows to print")
         for option in _options(job):
             flag = "--" + option.name.replace("_", "-")
-            kind = (typing.get_args(option.annotation) or [option.annotation])[0]
-            kind = OPTION_PARSERS.get(kind, kind)
-            parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
             hint = OPTION_HELP.get(option.name, "default: %(default)s")
-            command.add_argument(flag, default=option.default, help=hint, **parsing)
+            command.add_argument(flag, default=option.default, help=hint, **_parsing(option))
     return parser
 
 
@@ -89,3 +84,12 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_
 def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [option for option in parameters if option.kind is option.KEYWORD_ONLY]
+
+
+def _parsing(option: inspect.Parameter) -> dict:
+    """How the text of an option becomes a value. A site profile alters the job's own."""
+    kind = (typing.get_args(option.annotation) or [option.annotation])[0]
+    if kind is bool:
+        return {"action": argparse.BooleanOptionalAction}
+    parsers = {Shop: partial(Shop.from_file, base=option.default), dict: json.loads}
+    return {"type": parsers.get(kind, kind)}

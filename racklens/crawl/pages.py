@@ -1,6 +1,6 @@
 """The page store: which of a crawl's requests gives the page of an address."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 import pyarrow as pa
@@ -63,8 +63,10 @@ def lookup_pages(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
     return salted_join(wanted, _latest(usable).select(*PAGE_KEY, "html"), PAGE_KEY, "left")
 
 
-def parse_pages(fetches: DataFrame, selectors: Mapping[str, Selector]) -> DataFrame:
-    """One row per crawl and address that has a page, with a column of matches per selector.
+def parse_pages(
+    fetches: DataFrame, selectors: Mapping[str, Selector], key: Sequence[str] = PAGE_KEY
+) -> DataFrame:
+    """One row per crawl and address, or other `key`, with a column of matches per selector.
 
     Pages are parsed before the latest fetch is chosen, so only the matches are shuffled. An address
     that was fetched very often is parsed once per Arrow batch and shuffled once per task.
@@ -72,11 +74,11 @@ def parse_pages(fetches: DataFrame, selectors: Mapping[str, Selector]) -> DataFr
 
     def latest_in_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         order = pc.sort_indices(batch, [(name, "ascending") for name in FETCH_ORDER])
-        pages = zip(*(batch[name].take(order).to_pylist() for name in PAGE_KEY))
+        pages = zip(*(batch[name].take(order).to_pylist() for name in key))
         return batch.take(pa.array(dict(zip(pages, order.to_pylist())).values(), pa.int64()))
 
-    usable = fetches.where(is_usable()).select(*PAGE_KEY, *FETCH_ORDER, "html")
-    return _latest(select_elements(usable, selectors, thin_out=latest_in_batch))
+    usable = fetches.where(is_usable()).select(*key, *FETCH_ORDER, "html")
+    return _latest(select_elements(usable, selectors, thin_out=latest_in_batch), key)
 
 
 def element_rows(
@@ -91,5 +93,5 @@ def element_rows(
     )
 
 
-def _latest(usable: DataFrame) -> DataFrame:
-    return keep_first(usable, PAGE_KEY, [F.desc(name) for name in FETCH_ORDER]).drop(*FETCH_ORDER)
+def _latest(usable: DataFrame, key: Sequence[str] = PAGE_KEY) -> DataFrame:
+    return keep_first(usable, key, [F.desc(name) for name in FETCH_ORDER]).drop(*FETCH_ORDER)

@@ -22,6 +22,9 @@ from html import entities, unescape
 # Stands for an element's text where `Selector.fields` otherwise names an attribute.
 TEXT = "#text"
 
+# The text up to the next element with the same tag, for list items whose end tag may be left out.
+ITEM_TEXT = "#item-text"
+
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
@@ -54,9 +57,9 @@ class Selector:
 
     Give tag and attribute names in lower case. A one-word `css_class` matches any element that
     carries it; several words must equal the element's whole class list, in order. `fields` maps
-    each output field to an attribute or to `TEXT`. With `inside`, each match of that selector is
-    searched in turn. `first` keeps the first match only: one per ancestor if there is `inside`, and
-    a null where the ancestor holds none.
+    each output field to an attribute, `TEXT` or `ITEM_TEXT`. With `inside`, each match of that
+    selector is searched in turn. `first` keeps the first match only: one per ancestor if there is
+    `inside`, and a null where the ancestor holds none.
     """
 
     tag: str
@@ -107,9 +110,9 @@ class _Page:
         self._starts, self._ends = pair_tags(tuple(names), self_closing)
 
     def select(self, selector: Selector) -> list[tuple[str | None, ...] | None]:
-        sources = selector.fields.values()
+        tag, sources = selector.tag, selector.fields.values()
         return [
-            None if start is None else tuple([self._read(start, source) for source in sources])
+            None if start is None else tuple([self._read(tag, start, source) for source in sources])
             for start in self._find(selector)
         ]
 
@@ -131,10 +134,14 @@ class _Page:
             return starts
         return [start for start in starts if wanted in self._read_tag(self._bodies[start]).classes]
 
-    def _read(self, start: int, source: str) -> str | None:
-        if source != TEXT:
+    def _read(self, tag: str, start: int, source: str) -> str | None:
+        end = self._ends[start]
+        if source == ITEM_TEXT:
+            following = bisect_right(self._starts[tag], start)
+            end = min([end, *self._starts[tag][following : following + 1]])
+        elif source != TEXT:
             return self._read_tag(self._bodies[start]).attributes.get(source)
-        pieces = self._texts[start + 1 : self._ends[start] + 1]
+        pieces = self._texts[start + 1 : end + 1]
         text = "".join(pieces)
         return "".join(map(_decode, pieces)) if "&" in text else text
 

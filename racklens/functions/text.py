@@ -20,6 +20,11 @@ def trim_white_space(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def collapse_white_space(text: Column) -> Column:
+    """Trim a text, and make every run of white space in it one blank."""
+    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+
+
 def normalize_name(name: Column) -> Column:
     """`' Narrow__Cuffed Shorts '` becomes `'narrow_cuffed_shorts'`."""
     return replace_text(trim_white_space(F.lower(replace_text(name, "__", " "))), " ", "_")

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from racklens.analytics import assortment as ranges
 from racklens.analytics import competitors, materials, pricing, sketches
-from racklens.catalog import categories
+from racklens.catalog import categories, rival
 from racklens.catalog.snapshots import distinct_rows
+from racklens.crawl.fabrics import attach_fabrics
 from racklens.schemas import SNAPSHOT
 from racklens.scratch import output_folder
-from racklens.sources.inputs import read_history, read_table
+from racklens.shop import RIVAL_SHOP, Shop
+from racklens.sources.inputs import read_fetches, read_history, read_table
 
 
 def _categorized(rows: DataFrame, data_dir: str) -> DataFrame:
@@ -107,6 +109,15 @@ def competitor_median_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rival_material_usage(
+    spark: SparkSession, data_dir: str, *, shop: Shop = RIVAL_SHOP
+) -> DataFrame:
+    """What each fit of the second competitor is made of, over the products with a known fabric."""
+    catalog = rival.clean_rival_listings(read_table(spark, data_dir, "rival_listings"))
+    fetches = read_fetches(spark, data_dir, "rival_pages")
+    return materials.material_mix(attach_fabrics(catalog, fetches, shop))
+
+
 def match_rival_names(spark: SparkSession, data_dir: str, *, threshold: float = 0.7) -> DataFrame:
     """Comparable products at the two competitors, found by the words of their names."""
     return competitors.match_names(

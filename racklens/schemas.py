@@ -111,6 +111,10 @@ RIVAL_LISTINGS = schema(
     scrapy_datetime=TIME,
 )
 
+RIVAL_PAGES = schema(
+    fetch_id=LONG, scrapy_datetime=TIME, url=TEXT, fetched_at=TIME, http_status=INT, html=TEXT
+)
+
 INPUT_TABLES = {
     "crawl_runs": CRAWL_RUNS,
     "start_urls": START_URLS,
@@ -121,4 +125,5 @@ INPUT_TABLES = {
     "catalog_history": CATALOG,
     "export_lines": EXPORT_LINES,
     "rival_listings": RIVAL_LISTINGS,
+    "rival_pages": RIVAL_PAGES,
 }

@@ -3,13 +3,13 @@
 import json
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from pathlib import Path
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from racklens.functions.markup import Selector
+from racklens.functions.markup import ITEM_TEXT, Selector
 
 _PRODUCT_LIST = Selector("ul", "products-listing small", {"classes": "class"}, first=True)
 _TILE_FIELDS = {"product_id": "data-articlecode", "product_category": "data-category"}
@@ -33,6 +33,16 @@ ELEMENTS = {
     "links": Selector("a", "link", inside=Selector("nav", first=True)),
 }
 
+# The second competitor's composition lines. Lists after the first describe other products.
+RIVAL_ELEMENTS = {
+    "fabric_lines": Selector(
+        "li",
+        "fabric",
+        {"text": ITEM_TEXT, "layer": "data-layer"},
+        inside=Selector("ul", "details", first=True),
+    ),
+}
+
 # The description labels that the catalog takes, and the detail column that each one fills.
 LABELS = {
     "Art. No.": "product_id",
@@ -56,15 +66,16 @@ class Shop:
     labels: Mapping[str, str] = field(default_factory=LABELS.copy)
 
     @classmethod
-    def from_file(cls, path: str) -> "Shop":
-        """The profile in a JSON file. It names only the fields, and the elements, that differ."""
+    def from_file(cls, path: str, base: "Shop | None" = None) -> "Shop":
+        """The profile in a JSON file that names the fields and elements that differ from `base`."""
 
         def selector(inside: dict | None = None, **fields) -> Selector:
             return Selector(**fields, inside=inside and selector(**inside))
 
         profile = json.loads(Path(path).read_text(encoding="utf-8"))
         elements = {name: selector(**found) for name, found in profile.pop("elements", {}).items()}
-        return cls(**profile, elements=ELEMENTS | elements)
+        base = base or cls()
+        return replace(base, **profile, elements={**base.elements, **elements})
 
     def selectors(self, *names: str) -> dict[str, Selector]:
         """The named elements only, so that a job parses no more than it needs."""
@@ -90,3 +101,4 @@ class Shop:
 
 
 DEFAULT_SHOP = Shop()
+RIVAL_SHOP = Shop("https://rival.example.org", "/item/", product_suffix="", elements=RIVAL_ELEMENTS)

@@ -62,10 +62,10 @@ def read_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_details(read_as_stored(spark, data_dir, "raw_details"))
 
 
-def read_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request log, in enough partitions to parse its pages on every core.
+def read_fetches(spark: SparkSession, data_dir: str, name: str = "crawl_pages") -> DataFrame:
+    """A request log, in enough partitions to parse its pages on every core.
 
     Only a log too small to give each core a split is shuffled. A large one is parsed where it is
     read, so its HTML never crosses the network.
     """
-    return spread(read_table(spark, data_dir, "crawl_pages"), by="_metadata.row_index")
+    return spread(read_table(spark, data_dir, name), by="_metadata.row_index")

@@ -21,6 +21,7 @@ WITH_LOOPS = [name for name in JOBS if hasattr(PlainCrawl, name)]
 TESTED_ELSEWHERE = {
     "approx_distinct_articles",
     "approx_price_quantiles",
+    "collect_rival_fabrics",
     "consolidate_catalog",
     "crawl_to_material_report",
     "import_catalog_csv",
@@ -29,6 +30,7 @@ TESTED_ELSEWHERE = {
     "markdown_risk",
     "price_model",
     "product_segments",
+    "rival_material_usage",
 }
 
 plain_crawl = cache(PlainCrawl)
