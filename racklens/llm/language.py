@@ -2,7 +2,8 @@
 
 Each language gives every piece a probability. A text's likelihood is the sum over all the ways to
 cut it into pieces, which the forward algorithm finds, so no tokenizer's choice of cuts favours a
-language. The probabilities are learned by expectation-maximisation over the same sums.
+language. The probabilities are learned by expectation-maximisation over the same sums. One more
+model, to which all pieces are equally likely, stands for the languages that were not learned.
 
 A text is read as its lower-cased words, each led by a space; ASCII digits and signs only separate
 words. No piece spans two words, so the sum is a product over the words, and a task computes it once
@@ -11,7 +12,7 @@ for each different word in a block of texts.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -29,6 +30,9 @@ from racklens.scratch import materialize, workspace
 
 UNDETERMINED = "und"
 
+# The odds that a text is in none of the learned languages, before it is read.
+FOREIGN_ODDS = 0.001
+
 _WORD_BYTES = byte_kinds(rb"[a-z\x80-\xff]")
 
 # The bytes of words, times the languages, that one lattice covers.
@@ -120,15 +124,23 @@ class LanguageModel:
         return np.array([np.bincount(rows, row[words.index], len(texts)) for row in by_word]).T
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's likeliest language and its posterior probability."""
+        """Each text's likeliest learned language and its posterior, which is low if none fits."""
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        joint = self.log_likelihoods(texts) + self.log_priors
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        joint = self._with_foreign.log_likelihoods(texts) + self._with_foreign.log_priors
+        learned = joint[:, :-1]
+        posterior = np.exp(learned.max(axis=1) - np.logaddexp.reduce(joint, axis=1))
         has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
-        best = np.array(self.languages, object)[joint.argmax(axis=1)]
+        best = np.array(self.languages, object)[learned.argmax(axis=1)]
         return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, posterior, 0.0)
 
+    @cached_property
+    def _with_foreign(self) -> "LanguageModel":
+        uniform = np.full((self.trie.n_pieces, 1), -np.log(self.trie.n_pieces))
+        log_priors = np.append(self.log_priors, np.log(FOREIGN_ODDS))
+        log_probs = np.hstack([self.log_probs, uniform])
+        return LanguageModel(self.trie, [*self.languages, UNDETERMINED], log_priors, log_probs)
+
 
 def train_language_model(
     labelled: DataFrame,
@@ -171,8 +183,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     """Add `lang_pred`, the likeliest language of each whole text, and its probability `score`.
 
     A text that is null or has no letter is `und` with score 0, and so is every text if the model
-    knows no language. Ties go to the first language in sorted order. Every row is kept, repeated or
-    not; columns of the same names are replaced. Nothing is shuffled.
+    knows no language. A text in a language that was not learned gets a score near 0. Ties go to the
+    first language in sorted order. Every row is kept, repeated or not; columns of the same names
+    are replaced. Nothing is shuffled.
     """
     shared = broadcast(docs.sparkSession, model)
     columns = "lang_pred string, score double"

@@ -16,6 +16,8 @@ from racklens.llm.language import (
     train_language_model,
 )
 from racklens.llm.sampling import bounded_sample
+from racklens.llm.tables import LANGUAGE_PIECES, read_documents
+from racklens.llm.vocabularies import read_pieces, vocabulary_file
 from tests.llm.support import ODD_TEXTS, by_id, documents, stored_rows, table
 
 PIECES = [bytes([byte]) for byte in range(256)] + [b" a", b"ab", b"ba", b" aba", b"bb", b"xy"]
@@ -55,6 +57,17 @@ def test_held_out_documents_get_their_language(spark, data_root):
     assert all(0 <= row.score <= 1 for row in found.values())
 
 
+def test_a_language_that_was_not_learned_scores_low_and_the_learned_ones_high(spark, data_root):
+    pieces = read_pieces(vocabulary_file(LANGUAGE_PIECES))
+    docs = read_documents(spark, str(data_root / "sf0.001"))
+    model = train_language_model(docs.where("doc_id % 2 = 0"), pieces)
+    # Made-up sentences in languages that the sample documents lack.
+    foreign = ["Wir gehen heute Abend gemeinsam ins Kino.", "Сегодня холодно.", "今天天气很好。"]
+    for row in identify_languages(documents(spark, foreign), model).collect():
+        assert row.score < 0.01 and row.lang_pred in model.languages
+    assert identify_languages(docs, model).where("score < 0.5").isEmpty()
+
+
 def test_odd_rows_and_clashing_columns(spark):
     labelled = [("abab aba", "p"), ("xyxy xy", "q"), (None, "r"), ("zzz", None)]
     model = train_language_model(table(spark, "text string, lang string", labelled), PIECES)
