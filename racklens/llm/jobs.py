@@ -31,12 +31,21 @@ from racklens.sources.inputs import read_as_stored
 
 
 def identify_languages(
-    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tokenizer_dir: str | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
-    """Each document's language, by a model that has not seen the quarter that is held out."""
+    """Each document's language, by a model that has not seen the quarter that is held out.
+
+    The model is kept if a `folder` is named.
+    """
     docs = read_documents(spark, data_dir).withColumn("held_out", in_fold(4, 2))
     pieces = read_pieces(vocabulary_file(LANGUAGE_PIECES, tokenizer_dir))
     model = language.train_language_model(docs.where("NOT held_out"), pieces)
+    if folder:
+        language.save_model(spark, model, folder)
     texts = docs.select("doc_id", "held_out", "text")
     return language.identify_languages(texts, model).drop("text")
 
@@ -91,10 +100,15 @@ def tokenize(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None =
     )
 
 
-def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality, by a model that has not seen the third that is held out."""
+def score_quality(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Each document's quality, by a model that has not seen the third that is held out.
+
+    The model is kept if a `folder` is named.
+    """
     docs = read_documents(spark, data_dir).select("doc_id", in_fold(3, 1).alias("held_out"), "text")
     model = quality.train_quality_model(with_quality_labels(docs.where("NOT held_out"), data_dir))
+    if folder:
+        quality.save_model(spark, model, folder)
     scored = quality.score_quality(docs, model).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -10,6 +10,7 @@ words. No piece spans two words, so the sum is a product over the words, and a t
 for each different word in a block of texts.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
@@ -20,9 +21,10 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from racklens import files
 from racklens.llm.arrays import Words, byte_kinds, flat_bytes, portions, run_bounds, split_words
 from racklens.llm.sampling import bounded_sample
 from racklens.llm.tasks import Batches, annotate, broadcast, map_batches, sum_vectors, text_blocks
@@ -48,7 +50,7 @@ class PieceTrie:
             raise ValueError("the vocabulary must hold every single byte")
         prefixes = sorted({piece[:end] for piece in pieces for end in range(len(piece) + 1)})
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}
-        self.n_pieces = len(pieces)
+        self.pieces, self.n_pieces = pieces, len(pieces)
         self._steps = pd.Index([-1] + [nodes[p[:-1]] * 256 + p[-1] for p in prefixes[1:]])
         self._piece_at = np.array([numbers.get(prefix, -1) for prefix in prefixes])
 
@@ -192,6 +194,25 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     return annotate(docs, [text_col], columns, lambda texts: shared.value.predict(texts))
 
 
+def save_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Keep a model with its vocabulary. A folder that holds a model raises an error."""
+    stored = {
+        "languages": model.languages,
+        "log_priors": model.log_priors.tolist(),
+        "pieces": [piece.hex() for piece in model.trie.pieces],
+        "log_probs": model.log_probs.tolist(),
+    }
+    files.publish_text(spark, folder, "model.json", json.dumps(stored))
+
+
+def load_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that `save_model` has put into a folder."""
+    stored = json.loads(files.read_text(spark, f"{folder}/model.json"))
+    trie = PieceTrie(list(map(bytes.fromhex, stored["pieces"])))
+    log_priors, log_probs = np.array(stored["log_priors"]), np.array(stored["log_probs"])
+    return LanguageModel(trie, stored["languages"], log_priors, log_probs)
+
+
 def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), _WORD_BYTES)
 

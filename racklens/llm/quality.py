@@ -8,17 +8,19 @@ texts share their n-grams. A feature's value is the root of its share of the tex
 gives short and long texts vectors of the same length.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from racklens import files
 from racklens.llm.arrays import byte_kinds, mix, split_words
 from racklens.llm.sampling import bounded_sample
 from racklens.llm.tasks import Batches, annotate, broadcast, sum_vectors, text_blocks
@@ -138,6 +140,18 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
     return annotate(docs, [text_col], "score double", lambda texts: [shared.value.scores(texts)])
 
 
+def save_model(spark: SparkSession, model: QualityModel, folder: str) -> None:
+    """Keep a model for corpora without labels. A folder that holds a model raises an error."""
+    stored = {"features": asdict(model.features), "weights": model.weights.tolist()}
+    files.publish_text(spark, folder, "model.json", json.dumps(stored))
+
+
+def load_model(spark: SparkSession, folder: str) -> QualityModel:
+    """The model that `save_model` has put into a folder."""
+    stored = json.loads(files.read_text(spark, f"{folder}/model.json"))
+    return QualityModel(HashedNgrams(**stored["features"]), np.array(stored["weights"]))
+
+
 def _sigmoid(logits):
     return (1 + np.tanh(logits / 2)) / 2
 
