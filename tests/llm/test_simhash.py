@@ -104,9 +104,10 @@ def test_a_crowded_bucket_is_split_and_every_pair_meets_once(spark):
     )
     found, rows = tiles(entries, 50).collect(), entries.collect()
     pairs = [(a, b) for a, b in product(rows, rows) if a.bucket == b.bucket]
-    expected = [(a.item, b.item) for a, b in pairs if a.is_member and b.is_probe]
-    assert sorted(pair for tile in found for pair in product(*tile)) == expected
-    assert max(len(side) for tile in found for side in tile) <= 100
+    expected = [(a.item, b.item, a.bucket) for a, b in pairs if a.is_member and b.is_probe]
+    met = [pair for tile in found for pair in product(tile.members, tile.probes, [tile.bucket])]
+    assert sorted(met) == expected
+    assert max(len(side) for tile in found for side in (tile.members, tile.probes)) <= 100
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
