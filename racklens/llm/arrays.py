@@ -9,6 +9,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+# The text whose words are held at once. An ordinary block is one part, and a very long text many.
+PART_BYTES = 5 << 20
+
+_SEARCH_BYTES = 1 << 16
+
 # An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -55,16 +60,19 @@ def byte_kinds(*patterns: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of a block of texts, in order.
+    """The words in one part of a block of texts, in order.
 
     Word `i` is `distinct[index[i]]` and begins at byte `start[i]` of the block. Text `t` has the
-    words from `bounds[t]` up to `bounds[t + 1]`.
+    words from `bounds[t]` up to `bounds[t + 1]`. The first `n_repeated` words were also the last of
+    the part before, and the texts in `ending` end in this part.
     """
 
     distinct: pa.Array
     index: np.ndarray
     start: np.ndarray
     bounds: np.ndarray
+    n_repeated: int
+    ending: range
 
     def rows(self) -> np.ndarray:
         """The text that each word is from."""
@@ -76,17 +84,45 @@ class Words:
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
-def split_words(texts: pa.Array, kinds: np.ndarray) -> Words:
-    """Cut texts into runs of bytes of the same kind (see `byte_kinds`); kind 0 only separates."""
+def split_words(texts: pa.Array, kinds: np.ndarray, overlap: int = 0) -> Iterator[Words]:
+    """Cut texts into runs of bytes of the same kind (see `byte_kinds`); kind 0 only separates.
+
+    The words come in at least one part, each for about `PART_BYTES` of text. A part begins with the
+    last `overlap` words before it, so that no n-gram is lost at a cut.
+    """
     data, text_bounds = flat_bytes(texts)
+    low = high = n_repeated = n_ended = 0
+    while True:
+        high = _next_break(data, kinds, high + PART_BYTES)
+        words, start = _runs(data[low:high], text_bounds.clip(low, high) - low, kinds)
+        start += low
+        bounds = start.searchsorted(text_bounds)
+        ending = range(n_ended, text_bounds[1:].searchsorted(high, "right"))
+        yield Words(words.dictionary, words.indices.to_numpy(), start, bounds, n_repeated, ending)
+        if high == len(data):
+            return
+        n_repeated, n_ended = min(overlap, len(start)), ending.stop
+        low = start[-n_repeated] if n_repeated else high
+
+
+def _next_break(data: np.ndarray, kinds: np.ndarray, place: int) -> int:
+    """The first place, from `place` on, that is not inside a word."""
+    for low in range(place, len(data), _SEARCH_BYTES):
+        kind = kinds[data[low - 1 : low + _SEARCH_BYTES]]
+        is_break = (kind[1:] != kind[:-1]) | (kind[1:] == 0)
+        if is_break.any():
+            return low + int(is_break.argmax())
+    return len(data)
+
+
+def _runs(data: np.ndarray, bounds: np.ndarray, kinds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words as a dictionary array, and their starts. No word crosses one of the bounds."""
     kind = np.frombuffer(data.tobytes().translate(kinds.tobytes()), np.uint8)
     begins = np.ones(len(data) + 1, bool)
     begins[1:-1] = kind[1:] != kind[:-1]
-    begins[text_bounds] = True
+    begins[bounds] = True
     cuts = np.flatnonzero(begins)
     is_word = kind[cuts[:-1]] > 0
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     runs = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-    words = runs.filter(is_word).dictionary_encode()
-    start = cuts[:-1][is_word]
-    return Words(words.dictionary, words.indices.to_numpy(), start, start.searchsorted(text_bounds))
+    return runs.filter(is_word).dictionary_encode(), cuts[:-1][is_word]

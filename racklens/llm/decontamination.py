@@ -10,6 +10,7 @@ Words are runs of digits, ASCII letters and non-ASCII signs, with A-Z in lower c
 from collections.abc import Iterator
 from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,17 @@ _ADDED = ("n_words", "n_hit", "item_ids", "spans", "contaminated")
 # What a window takes in the broadcast besides its texts: hash, width, offsets and filter.
 _WINDOW_OVERHEAD_BYTES = 56
 
+_COUNTED_BYTES = 1 << 20
+
+
+class Span(NamedTuple):
+    """A run of hit words in a text, and the characters that it covers."""
+
+    first_word: int
+    n_words: int
+    start: int
+    end: int
+
 
 class WindowSet:
     """Windows sorted by hash, behind a filter that turns most other hashes away in one step."""
@@ -46,6 +58,7 @@ class WindowSet:
         self.windows = windows.sort_by("hash").combine_chunks()
         self._hashes = self.windows["hash"].to_numpy()
         self._widths = set(pc.unique(windows["width"]).to_pylist())
+        self.max_width = max(self._widths, default=1)
         self._shift = 60 - len(windows).bit_length()
         self._filter = np.zeros(1 << (64 - self._shift), bool)
         self._filter[self._hashes >> self._shift] = True
@@ -53,7 +66,7 @@ class WindowSet:
     def occurrences(self, words: Words) -> np.ndarray:
         """Rows with the first word, the width and the window of every verified hit."""
         rows, found = words.rows(), [np.empty((3, 0), np.int64)]
-        for width, hashes in _window_hashes(words, max(self._widths, default=0)):
+        for width, hashes in _window_hashes(words, self.max_width):
             if width not in self._widths:
                 continue
             first = np.flatnonzero(self._filter[hashes >> self._shift])
@@ -153,57 +166,81 @@ def _spell(words: Words, first: np.ndarray, width: int) -> pa.Array:
 
 def _item_windows(max_width: int, batches: Batches) -> Batches:
     for block in text_blocks(batches):
-        words = split_words(pc.ascii_lower(block["text"]), _WORD_BYTES)
-        rows = words.rows()
-        own_width = np.minimum(np.diff(words.bounds), max_width)[rows]
-        fits = np.arange(len(rows)) + own_width <= words.bounds[1:][rows]
-        for width, hashes in _window_hashes(words, max_width):
-            first = np.flatnonzero(fits & (own_width == width))
-            yield pa.record_batch(
-                {
-                    "hash": hashes[first],
-                    "width": np.full_like(first, width),
-                    "window": _spell(words, first, width),
-                    "item_id": block["item_id"].take(rows[first]),
-                }
-            )
+        texts = pc.ascii_lower(block["text"])
+        n_words = sum(np.diff(words.bounds) for words in split_words(texts, _WORD_BYTES))
+        for words in split_words(texts, _WORD_BYTES, overlap=max_width - 1):
+            rows = words.rows()
+            own_width = np.minimum(n_words, max_width)[rows]
+            fits = np.arange(len(rows)) + own_width <= words.bounds[1:][rows]
+            for width, hashes in _window_hashes(words, max_width):
+                first = np.flatnonzero(fits & (own_width == width))
+                yield pa.record_batch(
+                    {
+                        "hash": hashes[first],
+                        "width": np.full_like(first, width),
+                        "window": _spell(words, first, width),
+                        "item_id": block["item_id"].take(rows[first]),
+                    }
+                )
 
 
 def _scan(shared: Broadcast, texts: pa.Array, item_ids: pa.Array, spans: pa.Array) -> tuple:
     """Add the hits of one set of windows to what earlier sets have found in the texts."""
-    words = split_words(pc.ascii_lower(texts), _WORD_BYTES)
-    rows = words.rows()
-    first, width, window = shared.value.occurrences(words)
-
+    windows, n_words = shared.value, np.zeros(len(texts), np.int64)
     items = [set(known) for known in item_ids.to_pylist()]
-    hit_rows, hit_windows = np.unique([rows[first], window], axis=1)
-    owners = shared.value.windows["items"].take(hit_windows).to_pylist()
-    for row, ids in zip(hit_rows.tolist(), owners):
-        items[row].update(ids)
-
-    earlier, earlier_rows = spans.flatten(), spans.value_parent_indices().to_numpy()
-    earlier_first = words.bounds[earlier_rows] + earlier.field("first_word").to_numpy()
-    is_hit = np.zeros(len(rows), bool)
-    is_hit[ranges(earlier_first, earlier.field("n_words").to_numpy())] = True
-    is_hit[ranges(first, width)] = True
-    n_hit = np.bincount(rows[is_hit], minlength=len(texts))
-    return np.diff(words.bounds), n_hit, list(map(sorted, items)), _spans(texts, words, is_hit)
-
-
-def _spans(texts: pa.Array, words: Words, is_hit: np.ndarray) -> list[list[tuple]]:
-    """The runs of hit words in each text."""
-    data, text_bounds = flat_bytes(texts)
-    trailing_bytes = np.flatnonzero(data & 0xC0 == 0x80)
-    continues = np.zeros(len(is_hit) + 1, bool)
+    found = [[Span(**span) for span in known] for known in spans.to_pylist()]
+    for words in split_words(pc.ascii_lower(texts), _WORD_BYTES, overlap=windows.max_width - 1):
+        rows = words.rows()
+        first, width, window = windows.occurrences(words)
+        hit_rows, hit_windows = np.unique([rows[first], window], axis=1)
+        owners = windows.windows["items"].take(hit_windows).to_pylist()
+        for row, ids in zip(hit_rows.tolist(), owners):
+            items[row].update(ids)
+
+        n_before = n_words - np.bincount(rows[: words.n_repeated], minlength=len(texts))
+        for row, span in _spans(texts, words, ranges(first, width), n_before):
+            found[row].append(span)
+        n_words = n_before + np.diff(words.bounds)
+    merged = list(map(_merge_spans, found))
+    n_hit = [sum(span.n_words for span in own) for own in merged]
+    return n_words, n_hit, list(map(sorted, items)), merged
+
+
+def _spans(
+    texts: pa.Array, words: Words, hits: np.ndarray, n_before: np.ndarray
+) -> Iterator[tuple[int, Span]]:
+    """Each run of hit words in a part with its text, of which `n_before` words precede the part."""
+    is_hit, continues = np.zeros(len(words.index), bool), np.zeros(len(words.index) + 1, bool)
+    is_hit[hits] = True
     continues[1:-1] = is_hit[1:] & is_hit[:-1]
     continues[words.bounds] = False
     first, last = np.flatnonzero(is_hit & ~continues[:-1]), np.flatnonzero(is_hit & ~continues[1:])
     rows = words.bounds.searchsorted(first, "right") - 1
+    data, text_bounds = flat_bytes(texts)
     last_length = pc.binary_length(words.distinct).to_numpy()[words.index[last]]
     places = np.array([text_bounds[rows], words.start[first], words.start[last] + last_length])
-    origin, start, end = places - trailing_bytes.searchsorted(places)
-    fields = np.array([first - words.bounds[rows], last - first + 1, start - origin, end - origin])
-    spans = [[] for _ in texts]
-    for row, span in zip(rows.tolist(), fields.T.tolist()):
-        spans[row].append(tuple(span))
-    return spans
+    origin, start, end = _in_characters(data, places)
+    first_word = first - words.bounds[rows] + n_before[rows]
+    fields = np.array([first_word, last - first + 1, start - origin, end - origin])
+    return zip(rows.tolist(), map(Span._make, fields.T.tolist()))
+
+
+def _in_characters(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Offsets in UTF-8 bytes as offsets in characters."""
+    n_trailing = np.zeros_like(places)
+    for low in range(0, places.max(initial=0), _COUNTED_BYTES):
+        trailing_bytes = np.flatnonzero(data[low : low + _COUNTED_BYTES] & 0xC0 == 0x80)
+        n_trailing += trailing_bytes.searchsorted(places - low)
+    return places - n_trailing
+
+
+def _merge_spans(spans: list[Span]) -> list[Span]:
+    """The spans in order, with those that overlap or touch made one."""
+    merged = []
+    for span in sorted(spans):
+        if merged and span.first_word <= merged[-1].first_word + merged[-1].n_words:
+            last = merged.pop()
+            n_words = max(last.n_words, span.first_word + span.n_words - last.first_word)
+            span = last._replace(n_words=n_words, end=max(last.end, span.end))
+        merged.append(span)
+    return merged

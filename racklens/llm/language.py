@@ -50,7 +50,7 @@ class PieceTrie:
             raise ValueError("the vocabulary must hold every single byte")
         prefixes = sorted({piece[:end] for piece in pieces for end in range(len(piece) + 1)})
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}
-        self.pieces, self.n_pieces = pieces, len(pieces)
+        self.pieces, self.n_pieces, self.longest = pieces, len(pieces), max(map(len, pieces))
         self._steps = pd.Index([-1] + [nodes[p[:-1]] * 256 + p[-1] for p in prefixes[1:]])
         self._piece_at = np.array([numbers.get(prefix, -1) for prefix in prefixes])
 
@@ -71,8 +71,8 @@ class PieceTrie:
 class Lattice:
     """All segmentations of some words: a state between any two bytes, and an edge per piece."""
 
-    def __init__(self, trie: PieceTrie, words: pa.Array):
-        data, bounds = flat_bytes(pc.binary_replace_slice(words, 0, 0, " "))
+    def __init__(self, trie: PieceTrie, words: pa.Array, lead: str = " "):
+        data, bounds = flat_bytes(pc.binary_replace_slice(words, 0, 0, lead))
         word_at = np.repeat(np.arange(len(words)), np.diff(bounds))
         start, end, self.piece = trie.occurrences(data, bounds[1:][word_at])
         self.word = word_at[start]
@@ -80,17 +80,24 @@ class Lattice:
         self.final = bounds[1:] + np.arange(len(words))
         self._bytes_read, self._bytes_left = end - bounds[self.word], bounds[1:][self.word] - start
 
-    def forward(self, weights: np.ndarray) -> np.ndarray:
-        """Per state, the log of the sum over the paths to it; `weights` has a row per edge."""
-        return self._sweep(self.source, self.target, self._bytes_read, weights)
+    def forward(self, weights: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
+        """Per state, the log of the sum over the paths to it; `weights` has a row per edge.
+
+        Where a single word goes on from another lattice, the first states' sums are `known`.
+        """
+        if known is None:
+            return self._sweep(self.source, self.target, self._bytes_read, weights)
+        edges = (self.source, self.target, self._bytes_read, weights)
+        return self._sweep(*(column[self.target >= len(known)] for column in edges), known)
 
     def backward(self, weights: np.ndarray) -> np.ndarray:
         """Per state, the log of the sum over the paths from it to the end of its word."""
         return self._sweep(self.target, self.source, self._bytes_left, weights)
 
-    def _sweep(self, source, target, step, weights) -> np.ndarray:
+    def _sweep(self, source, target, step, weights, known=np.zeros((0, 1))) -> np.ndarray:
         """Advance through all words together, one byte per step."""
         totals = np.zeros((self.final[-1] + 1, weights.shape[1]))
+        totals[: len(known)] = known
         order = np.argsort(step * len(totals) + target, kind="stable")
         source, target, weights = source[order], target[order], weights.take(order, axis=0)
         firsts = run_bounds(target)
@@ -110,20 +117,23 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probs: np.ndarray
 
+    @property
+    def lattice_bytes(self) -> int:
+        """The bytes of words that one lattice covers."""
+        return _LATTICE_CELLS // len(self.languages)
+
     def lattices(self, words: pa.Array) -> Iterator[tuple[slice, Lattice]]:
-        """Lattices of bounded size, each with the words that it covers."""
-        cells = (pc.binary_length(words).to_numpy() + 1) * len(self.languages)
-        return ((part, Lattice(self.trie, words[part])) for part in portions(cells, _LATTICE_CELLS))
+        """Lattices for words of at most `lattice_bytes`, each with the words that it covers."""
+        parts = portions(pc.binary_length(words).to_numpy() + 1, self.lattice_bytes)
+        return ((part, Lattice(self.trie, words[part])) for part in parts)
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """A row per text and a column per language."""
-        words = _words(texts)
-        by_word = np.empty((len(self.languages), len(words.distinct)))
-        for part, lattice in self.lattices(words.distinct):
-            weights = self.log_probs.take(lattice.piece, axis=0)
-            by_word[:, part] = lattice.forward(weights)[lattice.final].T
-        rows = words.rows()
-        return np.array([np.bincount(rows, row[words.index], len(texts)) for row in by_word]).T
+        totals = np.zeros((len(self.languages), len(texts)))
+        for words in _words(texts):
+            rows, by_word = words.rows(), self._by_word(words.distinct)
+            totals += [np.bincount(rows, row[words.index], len(texts)) for row in by_word]
+        return totals.T
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's likeliest learned language and its posterior, which is low if none fits."""
@@ -136,6 +146,28 @@ class LanguageModel:
         best = np.array(self.languages, object)[learned.argmax(axis=1)]
         return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, posterior, 0.0)
 
+    def _by_word(self, words: pa.Array) -> np.ndarray:
+        """Log likelihoods, with a row per language and a column per word."""
+        result = np.empty((len(self.languages), len(words)))
+        is_long = pc.binary_length(words).to_numpy() > self.lattice_bytes
+        short = np.flatnonzero(~is_long)
+        for part, lattice in self.lattices(words.take(short)):
+            weights = self.log_probs.take(lattice.piece, axis=0)
+            result[:, short[part]] = lattice.forward(weights)[lattice.final].T
+        for place in np.flatnonzero(is_long):
+            result[:, place] = self._in_stretches(b" " + words[place].as_py())
+        return result
+
+    def _in_stretches(self, word: bytes) -> np.ndarray:
+        """The forward sums of a long word. A lattice hands on as many states as a piece spans."""
+        known = np.zeros((1, len(self.languages)))
+        for start in range(0, len(word), self.lattice_bytes):
+            stretch = word[start - len(known) + 1 : start + self.lattice_bytes]
+            lattice = Lattice(self.trie, pa.array([stretch]), lead="")
+            weights = self.log_probs.take(lattice.piece, axis=0)
+            known = lattice.forward(weights, known)[-self.trie.longest :]
+        return known[-1]
+
     @cached_property
     def _with_foreign(self) -> "LanguageModel":
         uniform = np.full((self.trie.n_pieces, 1), -np.log(self.trie.n_pieces))
@@ -158,6 +190,7 @@ def train_language_model(
     Rows with a null text or label are passed over; without any others the model knows no language.
     The share `smoothing` of each language's probability goes to a background common to all, so that
     a language with few texts is neither ruled out nor favoured by pieces that it has never seen.
+    A word too long for one lattice is not learned from, but is scored like any other.
     """
     spark, trie = labelled.sparkSession, PieceTrie(pieces)
     rows = labelled.select(F.col(text_col).cast("string"), F.col(label_col).cast("string"))
@@ -171,6 +204,7 @@ def train_language_model(
         if not sizes:
             return model
         counted = map_batches(sample, _count_words, "lang string, word binary, times long")
+        counted = counted.where(F.length("word") <= model.lattice_bytes)
         words = materialize(counted.groupBy("lang", "word").agg(F.sum("times").alias("times")))
         for _ in range(n_iterations):
             expect = partial(_expected_counts, broadcast(spark, model))
@@ -213,19 +247,18 @@ def load_model(spark: SparkSession, folder: str) -> LanguageModel:
     return LanguageModel(trie, stored["languages"], log_priors, log_probs)
 
 
-def _words(texts: pa.Array) -> Words:
+def _words(texts: pa.Array) -> Iterator[Words]:
     return split_words(pc.utf8_lower(texts), _WORD_BYTES)
 
 
 def _count_words(batches: Batches) -> Batches:
     for block in text_blocks(batches):
-        words, languages = _words(block["text"]), block["lang"].dictionary_encode()
-        language = languages.indices.to_numpy().astype(np.int64)[words.rows()]
-        pairs, times = np.unique(language << 32 | words.index, return_counts=True)
-        columns = [languages.dictionary.take(pairs >> 32), words.distinct.take(pairs % 2**32)]
-        yield pa.record_batch(
-            [columns[0], columns[1].cast(pa.binary()), times], names=["lang", "word", "times"]
-        )
+        languages = block["lang"].dictionary_encode()
+        for words in _words(block["text"]):
+            language = languages.indices.to_numpy().astype(np.int64)[words.rows()]
+            pairs, times = np.unique(language << 32 | words.index, return_counts=True)
+            lang, word = languages.dictionary.take(pairs >> 32), words.distinct.take(pairs % 2**32)
+            yield pa.record_batch({"lang": lang, "word": word.cast(pa.binary()), "times": times})
 
 
 def _expected_counts(shared: Broadcast, batches: Batches) -> Iterator[np.ndarray]:

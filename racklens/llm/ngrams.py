@@ -54,16 +54,19 @@ class Codebook:
         ranks = self._frequent.get_indexer(hashes.view(np.int64))
         return np.where(ranks >= 0, ranks + END + 1, hashes.view(np.int64) | -(2**63))
 
-    def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The text of each token, and a matrix with the n-gram that ends in it as a column."""
-        words = _words(texts)
-        tokens = np.insert(self.codes(words.distinct_hashes())[words.index], words.bounds[1:], END)
-        matrix = np.empty((order, len(tokens)), np.int64)
-        for distance in range(order):
-            matrix[distance] = tokens
-            tokens = np.roll(tokens, 1)
-            tokens[words.bounds[:-1] + np.arange(len(texts))] = START
-        return np.repeat(np.arange(len(texts)), np.diff(words.bounds) + 1), matrix
+    def ngrams(self, texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In parts: the text of each token, and a matrix whose columns are the tokens' n-grams."""
+        numbers = np.arange(len(texts))
+        for words in _words(texts, overlap=order - 1):
+            codes = self.codes(words.distinct_hashes())[words.index]
+            tokens = np.insert(codes, words.bounds[1:], END)
+            matrix = np.empty((order, len(tokens)), np.int64)
+            for distance in range(order):
+                matrix[distance] = tokens
+                tokens = np.roll(tokens, 1)
+                tokens[words.bounds[:-1] + numbers] = START
+            new = slice(words.n_repeated + words.ending.start, len(codes) + words.ending.stop)
+            yield np.repeat(numbers, np.diff(words.bounds) + 1)[new], matrix[:, new]
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -71,9 +74,9 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def count_blocks(batches: Batches) -> Batches:
         for block in text_blocks(batches):
-            words = _words(block["text"])
-            hashes = words.distinct_hashes().view(np.int64)
-            yield pa.record_batch({"hash": hashes, "count": np.bincount(words.index)})
+            for words in _words(block["text"]):
+                hashes = words.distinct_hashes().view(np.int64)
+                yield pa.record_batch({"hash": hashes, "count": np.bincount(words.index)})
             yield pa.record_batch({"hash": pa.nulls(1, pa.int64()), "count": [len(block)]})
 
     counted = map_batches(texts, count_blocks, "hash long, count long")
@@ -98,8 +101,9 @@ def count_ngrams(texts: DataFrame, codebook: Broadcast, order: int, n_tokens: in
 
     def send(batches: Batches) -> Batches:
         for block in text_blocks(batches):
-            ngrams = _merge(codebook.value.ngrams(block["text"], order)[1])
-            yield _pack(_ENTRIES, ngrams, _keys(ngrams[:-1]), n_shards)
+            for _, ngrams in codebook.value.ngrams(block["text"], order):
+                counted = _merge(ngrams)
+                yield _pack(_ENTRIES, counted, _keys(counted[:-1]), n_shards)
 
     def add_up(batches: Batches) -> Batches:
         total = np.empty((order + 1, 0), np.int64)
@@ -159,11 +163,11 @@ class _Entries:
 
 def _ask(codebook: Broadcast, head: Broadcast, order: int, n_shards: int, batches: Batches):
     for block in text_blocks(batches):
-        rows, ngrams = codebook.value.ngrams(block["text"], order)
-        queries = _merge(np.vstack([block["doc"].to_numpy()[rows], ngrams]))
-        sums, rest = head.value.settle(queries)
-        yield _pack(_QUERIES, rest, _keys(rest[1:-1]), n_shards)
-        yield _pack(_SUMS, sums, _keys(sums[:1]), n_shards)
+        for rows, ngrams in codebook.value.ngrams(block["text"], order):
+            queries = _merge(np.vstack([block["doc"].to_numpy()[rows], ngrams]))
+            sums, rest = head.value.settle(queries)
+            yield _pack(_QUERIES, rest, _keys(rest[1:-1]), n_shards)
+            yield _pack(_SUMS, sums, _keys(sums[:1]), n_shards)
 
 
 def _answer(order: int, batches: Batches) -> Batches:
@@ -181,8 +185,8 @@ def _answer(order: int, batches: Batches) -> Batches:
         yield pa.record_batch([*unseen, pa.nulls(unseen.shape[1], pa.float64())], names=names)
 
 
-def _words(texts: pa.Array) -> Words:
-    return split_words(pc.ascii_lower(texts), _WORD_BYTES)
+def _words(texts: pa.Array, overlap: int = 0) -> Iterator[Words]:
+    return split_words(pc.ascii_lower(texts), _WORD_BYTES, overlap)
 
 
 def _count_shards(rows: DataFrame, n_ngrams: int) -> int:

@@ -11,7 +11,7 @@ gives short and long texts vectors of the same length.
 import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racklens import files
-from racklens.llm.arrays import byte_kinds, mix, split_words
+from racklens.llm.arrays import Words, byte_kinds, mix, split_words
 from racklens.llm.sampling import bounded_sample
 from racklens.llm.tasks import Batches, annotate, broadcast, sum_vectors, text_blocks
 from racklens.scratch import workspace
@@ -29,6 +29,9 @@ from racklens.scratch import workspace
 _WORD_BYTES = byte_kinds(rb"[\w\x80-\xff]", rb"\S")
 _DITTO = 1
 
+# Different cells of a matrix, numbered row by row, and the count of each.
+_Counts = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class HashedNgrams:
@@ -43,19 +46,26 @@ class HashedNgrams:
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sparse matrix of the texts, as rows (in order), features and values."""
-        words = split_words(texts, _WORD_BYTES)
+        # One word more than an n-gram's context, as its first word may be a ditto.
+        parts = split_words(texts, _WORD_BYTES, overlap=self.max_n)
+        distinct, counts = reduce(_add_counts, map(self._count, parts))
+        row, feature = np.divmod(distinct, self.size)
+        values = np.sqrt(counts / np.bincount(row, counts)[row])
+        return row, feature, np.where(feature == self.size - 1, 1.0, values)
+
+    def _count(self, words: Words) -> _Counts:
+        """The n-grams that end in a part's new words, and the bias of the texts that end in it."""
         rows, hashes = words.rows(), words.distinct_hashes()[words.index]
         hashes[1:][(np.diff(words.index) == 0) & (np.diff(rows) == 0)] = _DITTO
-        cells, ngrams = [np.arange(1, len(texts) + 1) * self.size - 1], hashes
+        cells, ngrams = [(np.array(words.ending, np.int64) + 1) * self.size - 1], hashes
         for n in range(1, self.max_n + 1):
-            first, last = rows[: len(ngrams)], rows[n - 1 :]
+            first = rows[: len(ngrams)]
+            counted = first == rows[n - 1 :]
+            counted[: max(0, words.n_repeated - n + 1)] = False
             buckets = (ngrams >> (64 - self.n_bits)).astype(np.int64)
-            cells.append((first * self.size + buckets)[first == last])
+            cells.append((first * self.size + buckets)[counted])
             ngrams = mix(ngrams[:-1], hashes[n:])
-        distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
-        row, feature = np.divmod(distinct, self.size)
-        values = np.sqrt(counts / np.bincount(row, counts)[row])
-        return row, feature, np.where(feature == self.size - 1, 1.0, values)
+        return np.unique(np.concatenate(cells), return_counts=True)
 
 
 @dataclass(frozen=True)
@@ -152,6 +162,12 @@ def load_model(spark: SparkSession, folder: str) -> QualityModel:
     return QualityModel(HashedNgrams(**stored["features"]), np.array(stored["weights"]))
 
 
+def _add_counts(left: _Counts, right: _Counts) -> _Counts:
+    cells, counts = map(np.concatenate, zip(left, right))
+    distinct, places = np.unique(cells, return_inverse=True)
+    return distinct, np.bincount(places, counts)
+
+
 def _sigmoid(logits):
     return (1 + np.tanh(logits / 2)) / 2
 

@@ -4,6 +4,7 @@ Texts are read once, for their fingerprints; from then on only ids and fingerpri
 Equal fingerprints are merged first, so a text with millions of copies is one node of the search.
 """
 
+import re
 from functools import partial
 from itertools import repeat
 
@@ -23,6 +24,9 @@ from racklens.scratch import materialize
 
 SEED = 42
 
+# The stretch of a text whose shingles are held at once; it ends with a whole word.
+_PART = re.compile(rb"(?s).{1,262144}\S*")
+
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     """The bits that are set in the XXH64 of more than half the shingles, as a signed number.
@@ -30,12 +34,16 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     Words are separated by ASCII white space, and A-Z is lower-cased. Repeated shingles count each
     time. A text of fewer words is one shingle, and one without words has the fingerprint 0.
     """
-    words = text.lower().split()
-    shifted = (words[place:] for place in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, N_BITS).sum(axis=0, dtype=np.int32)
-    return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
+    votes, n_shingles, words = np.zeros(N_BITS, np.int64), 0, []
+    for part in _PART.finditer(text):
+        words += part[0].lower().split()
+        n_new = max(0, len(words) - shingle_words + 1)
+        votes += _bit_counts(words, shingle_words)
+        n_shingles += n_new
+        del words[:n_new]
+    if not n_shingles:
+        votes = _bit_counts(words, len(words))
+    return np.packbits(votes > n_shingles // 2).view(np.int64).item()
 
 
 def add_fingerprints(docs: DataFrame, text_col: str = "text", shingle_words: int = 3) -> DataFrame:
@@ -108,3 +116,10 @@ def drop_near_duplicates(
     candidates = keep_first(printed, ["key"], ["text"]).join(leaders.distinct(), "key")
     chosen = keep_first(candidates, ["component"], ["text"])
     return clear.select("doc.*").union(chosen.select("doc.*"))
+
+
+def _bit_counts(words: list[bytes], shingle_words: int) -> np.ndarray:
+    """In how many of the shingles' hashes each bit is set."""
+    shingles = map(b" ".join, zip(*(words[place:] for place in range(shingle_words))))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
+    return np.unpackbits(hashes.view(np.uint8)).reshape(-1, N_BITS).sum(axis=0, dtype=np.int32)
