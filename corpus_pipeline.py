@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racklens.llm import bpe, decontamination, language, quality, simhash
-from racklens.llm.tables import LANGUAGE_PIECES, TOKENIZER, read_documents, with_quality_labels
+from racklens.llm.stages import resume_stages, run_stages
+from racklens.llm.tables import LANGUAGE_PIECES, TOKENIZER, with_quality_labels
 from racklens.llm.tasks import with_plain_names
 from racklens.llm.vocabularies import read_pieces, vocabulary_file
-from racklens.scratch import materialize
 from racklens.sources.inputs import read_as_stored
 
 MIN_QUALITY = 0.5
@@ -69,12 +69,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written as Parquet and read again."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Apply the stages to the documents. Each result is written as Parquet and read again.
+
+    With a `folder` the results and their row counts are kept there, and a run that was stopped goes
+    on after its last finished stage.
+    """
+    if folder:
+        return resume_stages(spark, STAGES, sf_dir, folder)
+    return run_stages(spark, STAGES, sf_dir)
 
 
 def _keep(docs: DataFrame, judge: Callable[..., DataFrame], model, passes: Column) -> DataFrame:
