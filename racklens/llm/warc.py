@@ -23,7 +23,7 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,6 +31,7 @@ from racklens import files
 from racklens.llm.tasks import BLOCK_BYTES, Batches, map_batches
 from racklens.operators.bounded import broadcast_if_small
 from racklens.operators.joins import salted_join
+from racklens.operators.rows import keep_first
 from racklens.scratch import materialize
 
 RECORDS = pa.schema(
@@ -210,7 +211,8 @@ def read_warc(
     listing = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc.gz")
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
     splits = listing.where("length > 0").select("path", F.explode(starts).alias("start"))
-    splits = splits.repartition(max(1, splits.count()), "path", "start")
+    # By hash, a third of the tasks would get no range and others several.
+    splits = splits.repartitionByRange(max(1, splits.count()), "path", "start")
     read = partial(_read_splits, split_bytes, skip_damaged)
     return map_batches(splits, read, from_arrow_schema(RECORDS))
 
@@ -221,16 +223,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     A revisit takes its size and digest from the response that it names, whose page it `refers_to`.
     If that response is not among the records, all three are null.
     """
-    header = F.col("headers")
-    entries = materialize(
-        records.select(
-            header["warc-page-id"].try_cast("long").alias("page_id"),
-            F.length("payload").cast("long").alias("payload_bytes"),
-            "payload_digest",
-            header["warc-type"].alias("record_type"),
-            F.coalesce(header["warc-refers-to"], header["warc-record-id"]).alias("response"),
-        )
-    )
+    size = F.length("payload").cast("long").alias("payload_bytes")
+    entries = materialize(_entries(records, size, F.col("payload_digest")))
     responses = entries.where("record_type = 'response'")
     revisits = entries.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
     targets = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
@@ -238,6 +232,37 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True).drop("response")
 
 
+def restore_pages(records: DataFrame) -> DataFrame:
+    """The `page_id`, `url` and `html` of each response and revisit; the reverse of `write_warc`.
+
+    A revisit has the HTML of the response that it names, or null if that is not among the records.
+    Bytes that are no UTF-8 become U+FFFD, addresses stay escaped as they were written, and a record
+    without a page id has a null one. Other kinds of record are passed over. The archives are read
+    once, and only the HTML that is revisited is shuffled, as long as its ids can be broadcast.
+    """
+    url = F.col("headers")["warc-target-uri"].alias("url")
+    html = F.make_valid_utf8(F.col("payload").cast("string")).alias("html")
+    entries = materialize(_entries(records, url, html))
+    responses = entries.where("record_type = 'response'")
+    revisits = entries.where("record_type = 'revisit'").select("page_id", "url", "response")
+    wanted = broadcast_if_small(revisits.select("response").distinct())
+    revisited = responses.select("response", "html").join(wanted, "response", "semi")
+    targets = keep_first(revisited, ["response"], ["html"])
+    restored = salted_join(revisits, targets, ["response"], "left").drop("response")
+    return responses.select("page_id", "url", "html").unionByName(restored)
+
+
+def _entries(records: DataFrame, *columns: Column) -> DataFrame:
+    """Per record: `page_id`, the columns, `record_type` and the `response` with its payload."""
+    header = F.col("headers")
+    return records.select(
+        header["warc-page-id"].try_cast("long").alias("page_id"),
+        *columns,
+        header["warc-type"].alias("record_type"),
+        F.coalesce(header["warc-refers-to"], header["warc-record-id"]).alias("response"),
+    )
+
+
 def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system of a path as Hadoop writes it, with a scheme and unescaped, and its place."""
     if path.startswith("file:"):

@@ -1,12 +1,13 @@
 import gzip
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from racklens.llm import jobs, sql
-from racklens.llm.warc import Archive, read_warc, resolve_revisits, write_warc
+from racklens.llm.warc import Archive, read_warc, resolve_revisits, restore_pages, write_warc
 from tests.llm.support import assert_matches_statement, prose, table
 
 COLUMNS = "page_id long, url string, html string"
@@ -77,6 +78,26 @@ def test_pages_come_back_and_equal_ones_are_revisits(spark, tmp_path):
         write_warc(pages, folder)
 
 
+def test_restored_pages_are_the_written_ones(spark, tmp_path):
+    rows = [(1, "a", "é"), (2, "b", "é"), (2, "b", "é"), (None, "c", "é")]
+    rows += [(3, "d", ""), (4, "e", ""), (5, "f", prose(1, 200_000))]
+    write_warc(table(spark, COLUMNS, rows), str(tmp_path))
+    (tmp_path / "other.warc.gz").write_bytes(member(b"no page"))
+    records = read_warc(spark, str(tmp_path))
+    assert Counter(restore_pages(records).collect()) == Counter(rows)
+    orphans = records.where("headers['warc-page-id'] = '1'")
+    assert restore_pages(orphans).collect() == [(1, "a", None)]
+
+
+def test_every_range_has_a_task_of_its_own(spark, tmp_path):
+    for name in "abc":
+        (tmp_path / f"{name}.warc.gz").write_bytes(member(b"x") * 5)
+    records = read_warc(spark, str(tmp_path), split_bytes=len(member(b"x")))
+    tasks = records.select(F.spark_partition_id()).collect()
+    assert len(set(tasks)) == len(tasks) == 15
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert write_warc(table(spark, COLUMNS, []), str(tmp_path)) == 0
     assert resolve_revisits(read_warc(spark, str(tmp_path))).count() == 0
+    assert restore_pages(read_warc(spark, str(tmp_path))).count() == 0
