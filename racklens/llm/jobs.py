@@ -82,10 +82,16 @@ def archive_pages(spark: SparkSession, data_dir: str, *, folder: str | None = No
     return warc.resolve_revisits(warc.read_warc(spark, folder))
 
 
-def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences that each document declares, and the most restrictive of them."""
+def scan_licenses(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """The licences that each document declares, and the most restrictive of them.
+
+    The model is kept if a `folder` is named.
+    """
     docs = read_as_stored(spark, data_dir, "documents")
-    return licenses.scan_licenses(docs, licenses.train_license_model(docs))
+    model = licenses.train_license_model(docs)
+    if folder:
+        licenses.save_model(spark, model, folder)
+    return licenses.scan_licenses(docs, model)
 
 
 def tokenize(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:

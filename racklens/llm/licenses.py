@@ -11,7 +11,7 @@ unknown.
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from racklens import files
 from racklens.llm.license_notices import CATEGORIES, FAMILIES, LOOK_ALIKES, UNKNOWN, Family
 from racklens.llm.sampling import bounded_sample
 from racklens.scratch import materialize
@@ -189,6 +190,29 @@ def scan_licenses(
     )
 
 
+def save_model(spark: SparkSession, model: LicenseModel, folder: str) -> None:
+    """Keep a model with its families. A folder that holds a model raises an error."""
+    if "model.json" in files.list_names(spark, folder):
+        raise FileExistsError(f"{folder} holds a model")
+    model.weights.write.parquet(f"{folder}/weights")
+    model.templates.write.parquet(f"{folder}/templates")
+    stored = {
+        "families": {name: asdict(family) for name, family in model.families.items()},
+        "intercepts": model.intercepts,
+        "temperature": model.temperature,
+        "unknown_shift": model.unknown_shift,
+    }
+    files.publish_text(spark, folder, "model.json", json.dumps(stored))
+
+
+def load_model(spark: SparkSession, folder: str) -> LicenseModel:
+    """The model that `save_model` has put into a folder."""
+    stored = json.loads(files.read_text(spark, f"{folder}/model.json"))
+    families = {name: Family(**family) for name, family in stored.pop("families").items()}
+    tables = {name: spark.read.parquet(f"{folder}/{name}") for name in ("weights", "templates")}
+    return LicenseModel(families, **tables, **stored)
+
+
 def _local_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
     """A small table from a literal, which unlike `createDataFrame` starts no Python worker."""
     schema = StructType.fromDDL(columns)

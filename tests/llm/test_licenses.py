@@ -1,9 +1,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from racklens.llm.licenses import classify_paragraphs, scan_licenses, train_license_model
+from racklens.llm.licenses import (
+    classify_paragraphs,
+    load_model,
+    save_model,
+    scan_licenses,
+    train_license_model,
+)
 from racklens.sources.inputs import read_as_stored
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored_rows, table
+from tests.support.compare import assert_same_rows
 
 # Made-up notices in other words than any template, with the family that each declares.
 NOTICES = {
@@ -55,6 +62,14 @@ def test_notices_in_new_words_are_recognised_and_mere_talk_is_not(spark, model):
     assert {text: found[n].license for n, text in enumerate(NOTICES)} == NOTICES
 
 
+def test_a_saved_model_finds_the_same_and_stays(spark, model, tmp_path):
+    docs, folder = documents(spark, NOTICES), str(tmp_path)
+    save_model(spark, model, folder)
+    assert_same_rows(scan_licenses(docs, load_model(spark, folder)), scan_licenses(docs, model))
+    with pytest.raises(FileExistsError):
+        save_model(spark, model, folder)
+
+
 def test_a_prediction_needs_its_template(spark, model):
     docs = documents(spark, ["redistribution in binary forms"])
     (row,) = classify_paragraphs(docs, model).collect()
