@@ -11,6 +11,8 @@ from racklens.schemas import CATALOG, CATALOG_KEY, SNAPSHOT, TIME
 
 ID_COLUMNS = ("product_id", "style_id", "color_id")
 
+REJECT_REASONS = tuple(f"bad_{name}" for name in (*ID_COLUMNS, SNAPSHOT))
+
 NORMALIZED_COLUMNS = (
     "row_no",
     *ID_COLUMNS,
@@ -90,10 +92,18 @@ def cleaner(shares_by_name: bool) -> Callable[..., DataFrame]:
     return clean_catalog_by_name if shares_by_name else clean_catalog
 
 
-def count_dropped(details: DataFrame, weight: str) -> dict[str, int]:
-    """Those of `count_fates` that need no shuffle: all rows, the rejected and the marked."""
-    rows = details.select(_fate().alias("fate"), F.col(weight).alias("n"))
-    return rows.agg(*_totals(_ROW_COUNTS)).first().asDict()
+def drop_metrics(weight: str) -> list[Column]:
+    """Aggregates to observe on detail rows: all, the rejected (also by reason) and the marked.
+
+    A row counts `weight` times.
+    """
+    conditions = {"n_details": F.lit(True)}
+    conditions |= {f"n_{fate}": _fate() == fate for fate in ("rejected", "marked")}
+    conditions |= {f"n_{reason}": _reject_reason() == reason for reason in REJECT_REASONS}
+    return [
+        F.coalesce(F.sum(F.when(holds, F.col(weight))), F.lit(0)).alias(name)
+        for name, holds in conditions.items()
+    ]
 
 
 def count_fates(

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racklens.catalog import cleaning
@@ -15,7 +15,7 @@ from racklens.functions.parsing import format_timestamp
 from racklens.operators.bounded import among, broadcast_if_small
 from racklens.operators.joins import salted_join
 from racklens.schemas import CATALOG_KEY, CRAWL_RUNS, RAW_DETAILS, SNAPSHOT, TIME
-from racklens.scratch import materialize
+from racklens.scratch import materialize_observed
 from racklens.shop import DEFAULT_SHOP, Shop
 from racklens.sources.tables import Ledger, ParquetTable
 
@@ -44,21 +44,29 @@ class Crawls:
         self.fetches = among(fetches, runs, "run_id")
         self._stamps = runs.groupBy("run_id").agg(format_timestamp(F.max("run_ts")).alias(SNAPSHOT))
         self._selectors = shop.selectors(*elements)
+        self._observed: dict[str, int | None] = {}
 
     @cached_property
     def pages(self) -> DataFrame:
         """The parsed pages."""
-        return materialize(parse_pages(self.fetches, self._selectors))
+        return self._store(
+            parse_pages(self.fetches, self._selectors),
+            F.count("*").alias("n_pages"),
+            F.min("run_id").alias("first_run_id"),
+            F.max("run_id").alias("last_run_id"),
+        )
 
     @cached_property
     def listing(self) -> DataFrame:
         """The tiles of every start address."""
-        return materialize(collect_listing(self.start_urls, self.pages, self.shop))
+        tiles = collect_listing(self.start_urls, self.pages, self.shop)
+        return self._store(tiles, F.count("*").alias("n_listed"))
 
     @cached_property
     def variants(self) -> DataFrame:
         """The swatches on the page of each listed article."""
-        return materialize(expand_variants(listed_articles(self.listing), self.pages, self.shop))
+        swatches = expand_variants(listed_articles(self.listing), self.pages, self.shop)
+        return self._store(swatches, F.count("*").alias("n_variants"))
 
     def start_addresses(self) -> DataFrame:
         """Each different start address for each crawl whose requests are still stored."""
@@ -100,21 +108,29 @@ class Crawls:
 
         Crawls that ended in the same second form one snapshot. Rows that a broken-off load has
         stored already are not added again, and crawls that have pages go into `loaded_crawls`.
+
+        The counts are observed while the stages are written: nothing is read to be counted, and of
+        the table only these snapshots are read at all. They describe the crawls, so they are the
+        same for a resumed load. The table's report adds `n_added`, the rows of this attempt.
         """
-        details, n_before = materialize(self.article_details()), table.read().count()
+        details = self._store(self.article_details(), *cleaning.drop_metrics("n_visits"))
         snapshots = self._stamps.select(F.col(SNAPSHOT).cast(TIME))
         catalog = cleaning.cleaner(shares_by_name)(details, CRAWL_ORDER)
-        table.append_new(catalog, CATALOG_KEY, snapshots)
+        n_catalog, n_added = table.append_new(catalog, CATALOG_KEY, snapshots)
+        counts = dict(self._observed)
+        run_range = [counts.pop("first_run_id"), counts.pop("last_run_id")]
+        n_candidates = counts["n_details"] - counts["n_rejected"] - counts["n_marked"]
+        counts |= {"n_superseded": n_candidates - n_catalog, "n_catalog": n_catalog}
+        # The ledger comes last, as a crawl that it names is never loaded or reported again.
+        table.report({"run_range": run_range, **counts, "n_added": n_added})
         loaded_crawls(table).record_all(self.pages)
-        fates = cleaning.count_dropped(details, "n_visits")
-        n_added = table.read().count() - n_before
-        n_candidates = fates["n_details"] - fates["n_rejected"] - fates["n_marked"]
-        counts = {"n_listed": self.listing.count(), **fates}
-        counts |= {"n_superseded": n_candidates - n_added, "n_catalog": n_added}
-        run_range = self._stamps.agg(F.min("run_id"), F.max("run_id")).first()
-        table.report({"run_range": run_range, **counts})
         return counts
 
+    def _store(self, stage: DataFrame, *metrics: Column) -> DataFrame:
+        stored, observed = materialize_observed(stage, *metrics)
+        self._observed |= observed
+        return stored
+
 
 def loaded_crawls(table: ParquetTable) -> Ledger:
     """The ledger of the crawls whose snapshots are complete in a table."""

@@ -8,7 +8,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from racklens import files
 from racklens.session import is_local
@@ -78,3 +79,22 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or f"{temporary_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_observed(
+    rows: DataFrame, *metrics: Column, path: str | None = None
+) -> tuple[DataFrame, dict]:
+    """As `materialize`, with named aggregates that the writing tasks take of the rows on the way.
+
+    That costs no further read. And as no shuffle lies between the observation and the write, Spark
+    counts each partition once, however often lost executors make it compute one.
+    """
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *metrics), path)
+    return stored, observation.get
+
+
+def materialize_counted(rows: DataFrame, path: str | None = None) -> tuple[DataFrame, int]:
+    """As `materialize`, with the number of rows written."""
+    stored, counts = materialize_observed(rows, F.count("*").alias("n_rows"), path=path)
+    return stored, counts["n_rows"]

@@ -6,8 +6,9 @@ import time
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -15,6 +16,7 @@ from racklens import files
 from racklens.operators.bounded import among
 from racklens.operators.rows import without
 from racklens.schemas import CATALOG, SNAPSHOT
+from racklens.scratch import materialize_counted
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +29,13 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.to(schema)
 
 
+class Appended(NamedTuple):
+    """How many rows a table was offered, and how many of them it lacked."""
+
+    n_offered: int
+    n_added: int
+
+
 @dataclass(frozen=True)
 class Ledger:
     """A lasting list of values, such as the crawls that are loaded, as lines of text files."""
@@ -68,28 +77,35 @@ class ParquetTable:
         """All rows. A filter on the partition column reads only the folders that it needs."""
         return self.spark.read.schema(self.schema).parquet(self.path).to(self.schema)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without a key check: rows that are appended twice are stored twice."""
-        self._writer(rows).parquet(self.path, mode="append")
+    def append(self, rows: DataFrame) -> int:
+        """Add rows without a key check, and count them. Rows appended twice are stored twice."""
+        written = Observation()
+        counted = self._balanced(rows).observe(written, F.count("*").alias("n_rows"))
+        counted.write.partitionBy(self.partition_by).parquet(self.path, mode="append")
+        return written.get["n_rows"]
 
     def append_new(
         self, rows: DataFrame, key: Sequence[str], partitions: DataFrame | None = None
-    ) -> None:
+    ) -> Appended:
         """Add the rows whose `key` the table lacks, so that a repeated call adds nothing.
 
-        Only the partitions that occur in `rows` are searched. Where `rows` is costly to compute
-        twice, name them by `partitions`.
+        Only the partitions that occur in `rows` are read. Where `rows` is costly to compute twice,
+        name them by `partitions`. Both counts are taken while rows are written.
         """
-        rows, stored = conform(rows, self.schema), self.read()
-        if not stored.isEmpty():
-            stored = among(stored, rows if partitions is None else partitions, self.partition_by)
-            rows = without(rows, stored, key)
-        self.append(rows)
+        rows = conform(rows, self.schema)
+        if files.list_names(self.spark, self.path):
+            wanted = rows if partitions is None else partitions
+            stored = among(self.read(), wanted, self.partition_by)
+            if not stored.isEmpty():
+                rows, n_offered = materialize_counted(rows)
+                return Appended(n_offered, self.append(without(rows, stored, key)))
+        n_added = self.append(rows)
+        return Appended(n_added, n_added)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and keep all others. Safe to repeat."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        writer = self._balanced(rows).write.partitionBy(self.partition_by)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def ledger(self, name: str, column: StructField | None = None) -> Ledger:
         """A ledger that is kept with the table; by default one of its partitions."""
@@ -113,10 +129,9 @@ class ParquetTable:
         )
         self.spark.catalog.recoverPartitions(name)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _balanced(self, rows: DataFrame) -> DataFrame:
         """Each partition gets few files; adaptive execution splits a large one over many tasks."""
-        balanced = conform(rows, self.schema).hint("rebalance", self.partition_by)
-        return balanced.write.partitionBy(self.partition_by)
+        return conform(rows, self.schema).hint("rebalance", self.partition_by)
 
 
 def open_table(
