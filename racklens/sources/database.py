@@ -5,23 +5,27 @@ import os
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import closing
 from dataclasses import dataclass, field
 from math import ceil
 from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from racklens.operators.bounded import broadcast_if_small
 from racklens.schemas import CATALOG, LONG, SNAPSHOT, TIME, extended
-from racklens.scratch import materialize, output_folder, workspace
+from racklens.scratch import materialize, materialize_counted, output_folder, workspace
 from racklens.session import is_local
 from racklens.sources.tables import conform
+from racklens.sources.transactions import ClaimedWork, Database
 
 ROWS_PER_REQUEST = 5000
 
+# What the ledger says of each published slice; the first two are its key.
+_LEDGER_COLUMNS = ("load_no", "slice_no", "n_slices", "n_rows", "checksum")
+
 # How a database turns text into a timestamp and back. Derby's plain casts use the JVM's time zone.
 _STANDARD_CASTS = {"to_time": "CAST({0} AS TIMESTAMP)", "to_text": "CAST({0} AS CHAR(32))"}
 _DERBY_CASTS = {
@@ -51,34 +55,33 @@ class DatabaseTable:
 
         A task whose executor is lost after its commit is run again and inserts its rows twice. So
         tasks fill a staging table and mark their rows with their attempt. Then one whole attempt of
-        each slice is published, in a transaction that also records the slice in `<name>_loads`. A
-        load that broke off goes on from there if it is given the same rows and `load_id`.
+        each slice is published, up to `max_connections` at a time, each in a transaction that also
+        claims the slice in the ledger `<name>_slices`.
+
+        Loads with the same `load_id` share their claims: a later one finishes what an earlier one
+        left undone, even while that is still running. If its rows differ from those in the slices
+        that are published, it raises an error and adds nothing.
         """
         load = int(hashlib.sha256((load_id or uuid.uuid4().hex).encode()).hexdigest()[:15], 16)
         suffix = uuid.uuid4().hex[:12]
-        staging, ledger = f"{self.name}_{suffix}", f"{self.name}_loads"
+        staging = f"{self.name}_{suffix}"
         with workspace(self.spark):
-            rows = materialize(conform(catalog, CATALOG))
-            self._insert(rows.limit(0), self.name)
-            self._insert(rows.limit(0).selectExpr("0L AS load_no", "0L AS slice_no"), ledger)
-            n_slices = max(1, ceil(rows.count() / self.rows_per_slice))
-            published = self._load(dbtable=ledger).where(F.col("load_no") == load)
-            pending = (
-                rows.withColumn("slice_no", F.pmod(F.xxhash64(*CATALOG.names), n_slices))
-                .join(published, "slice_no", "anti")
-                .withColumn(SNAPSHOT, F.col(SNAPSHOT).cast("string"))
-            )
-            marked = _with_attempt(pending.repartition(self.max_connections, "slice_no"))
-            as_text = f"{SNAPSHOT} VARCHAR(32)"
-            self._insert(marked.limit(0), staging, mode="error", createTableColumnTypes=as_text)
+            rows, n_rows = materialize_counted(conform(catalog, CATALOG))
+            self._create(rows)
+            pending, slices = self._unpublished(rows, n_rows, load)
+            as_text = pending.withColumn(SNAPSHOT, F.col(SNAPSHOT).cast("string"))
+            lane = F.pmod("slice_no", self.max_connections).cast("int")
+            marked = _with_attempt(as_text.repartitionById(self.max_connections, lane))
+            text_type = f"{SNAPSHOT} VARCHAR(32)"
+            self._insert(marked.limit(0), staging, mode="error", createTableColumnTypes=text_type)
             try:
                 self._insert(marked, staging)
-                self._execute(f"CREATE INDEX i{suffix} ON {staging} ({self._quoted('slice_no')})")
-                for slice_no, attempt in self._whole_attempts(pending, staging):
-                    record = f"INSERT INTO {ledger} VALUES ({load}, {slice_no})"
-                    self._execute(self._copy_statement(staging, slice_no, attempt), record)
+                slice_no = self._quoted("slice_no")
+                self._database.execute(f"CREATE INDEX i{suffix} ON {staging} ({slice_no})")
+                work = self._publications(self._whole_attempts(slices, staging), staging)
+                self._database.run_all(work, self.max_connections)
             finally:
-                self._execute(f"DROP TABLE {staging}")
+                self._database.execute(f"DROP TABLE {staging}")
 
     def read(self) -> DataFrame:
         """All rows, read in parallel by ranges of `product_id`."""
@@ -95,17 +98,65 @@ class DatabaseTable:
         )
         return conform(rows.withColumn(SNAPSHOT, F.col(SNAPSHOT).cast(TIME)), CATALOG)
 
-    def _whole_attempts(self, pending: DataFrame, staging: str) -> list[tuple[int, int]]:
-        """Each slice with an attempt that has staged all its rows."""
+    @property
+    def _database(self) -> Database:
+        return Database(self.spark, self.url, self.options)
+
+    @property
+    def _ledger(self) -> str:
+        return f"{self.name}_slices"
+
+    def _create(self, rows: DataFrame) -> None:
+        self._insert(rows.limit(0), self.name)
+        if not self._database.has_table(self._ledger):
+            names = list(map(self._quoted, _LEDGER_COLUMNS))
+            columns = ", ".join(f"{name} NUMERIC(19) NOT NULL" for name in names)
+            key = f"PRIMARY KEY ({', '.join(names[:2])})"
+            self._database.execute(f"CREATE TABLE {self._ledger} ({columns}, {key})")
+
+    def _unpublished(self, rows: DataFrame, n_rows: int, load: int) -> tuple[DataFrame, DataFrame]:
+        """The rows still to publish with their `slice_no`, and the ledger rows of these slices."""
+        ledger = self._load(dbtable=self._ledger).where(F.col("load_no") == load)
+        published = materialize(ledger.select(*(F.col(c).cast(LONG) for c in _LEDGER_COLUMNS)))
+        earlier = published.first()
+        n_slices = earlier["n_slices"] if earlier else max(1, ceil(n_rows / self.rows_per_slice))
+        row_hash = F.xxhash64(*CATALOG.names)
+        sliced = rows.withColumn("slice_no", F.pmod(row_hash, n_slices))
+        checksum = F.sum(F.shiftright(row_hash, 32)).alias("checksum")
+        slices = materialize(
+            sliced.groupBy("slice_no")
+            .agg(F.count("*").alias("n_rows"), checksum)
+            .withColumns({"load_no": F.lit(load), "n_slices": F.lit(n_slices)})
+            .to(published.schema)
+        )
+        if not earlier:
+            return sliced, slices
+        if not published.subtract(slices).isEmpty():
+            raise ValueError(f"{self.name} holds other rows under this load id; take a new one")
+        done = broadcast_if_small(published.select("slice_no"))
+        return sliced.join(done, "slice_no", "anti"), slices.join(done, "slice_no", "anti")
+
+    def _whole_attempts(self, slices: DataFrame, staging: str) -> DataFrame:
+        """Each slice with an `attempt` that has staged all its rows."""
         keys = f"{self._quoted('slice_no')}, {self._quoted('attempt')}"
         staged = self._load(query=f"SELECT {keys}, COUNT(*) AS n FROM {staging} GROUP BY {keys}")
-        sizes = pending.groupBy("slice_no").count()
-        whole = sizes.join(staged.toDF("slice_no", "attempt", "count"), sizes.columns, "left")
-        chosen = sorted(whole.groupBy("slice_no").agg(F.max("attempt")).collect())
-        if any(attempt is None for _, attempt in chosen):
+        staged = staged.toDF("slice_no", "attempt", "n_rows")
+        whole = slices.join(staged, ["slice_no", "n_rows"], "left")
+        chosen = materialize(whole.groupBy(*_LEDGER_COLUMNS).agg(F.max("attempt").alias("attempt")))
+        if not chosen.where("attempt IS NULL").isEmpty():
             raise RuntimeError(f"{staging} lacks rows; nothing more was added to {self.name}")
         return chosen
 
+    def _publications(self, chosen: DataFrame, staging: str) -> Iterator[ClaimedWork]:
+        """A transaction per slice. Their list reaches this process one partition at a time."""
+
+        def publication(row: Row) -> ClaimedWork:
+            values = ", ".join(str(row[name]) for name in _LEDGER_COLUMNS)
+            copy = self._copy_statement(staging, row["slice_no"], row["attempt"])
+            return ClaimedWork(f"INSERT INTO {self._ledger} VALUES ({values})", copy)
+
+        return map(publication, chosen.orderBy("slice_no").toLocalIterator())
+
     def _copy_statement(self, staging: str, slice_no: int, attempt: int) -> str:
         return (
             f"INSERT INTO {self.name} ({', '.join(map(self._quoted, CATALOG.names))}) "
@@ -129,23 +180,8 @@ class DatabaseTable:
         reader = self.spark.read.format("jdbc").options(url=self.url, **options)
         return reader.options(**self.options).load()
 
-    def _execute(self, *statements: str) -> None:
-        """Run the statements as one transaction."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        properties.update(self.options)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            connection.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    connection.createStatement().execute(statement)
-                connection.commit()
-            finally:
-                connection.rollback()
-
     def _quoted(self, column: str) -> str:
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        return dialect.quoteIdentifier(column)
+        return self._database.quoted(column)
 
 
 def embedded_database(spark: SparkSession) -> str:
