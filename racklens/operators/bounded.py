@@ -1,15 +1,19 @@
 """Joins with a side that is usually small, such as the crawls, but may have any size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 32 << 20
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow rows for a broadcast join if a count allows it, else leave them to a shuffle."""
-    return F.broadcast(rows) if rows.count() <= limit else rows
+    """Mark rows for a broadcast join if their number and bytes allow it; else they are shuffled."""
+    numbered = rows.toDF(*map(str, range(len(rows.columns))))
+    n_bytes = F.coalesce(F.sum(sum(map(_byte_size, numbered.schema))), F.lit(0))
+    is_small = (F.count("*") <= limit) & (n_bytes <= MAX_BROADCAST_BYTES)
+    return F.broadcast(rows) if numbered.agg(is_small).first()[0] else rows
 
 
 def among(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
@@ -33,3 +37,9 @@ def among(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     if n_values <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES:
         values = F.broadcast(values)
     return rows.where(in_range).join(values, column, "semi").select(*rows.columns)
+
+
+def _byte_size(column: StructField) -> Column:
+    if isinstance(column.dataType, NumericType):
+        return F.lit(8)
+    return F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0)).cast("long")

@@ -6,6 +6,7 @@ written to the shared checkpoint folder, which keeps plans short and lets a lost
 of one pass at most.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from heapq import heappop, heappush
 from itertools import batched, count
@@ -18,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from racklens import files
 from racklens.functions import union_find
 from racklens.functions.union_find import lowest_connected
-from racklens.operators.bounded import among
+from racklens.operators.blocks import append_blocks, block_selector
 from racklens.operators.joins import salted_join
-from racklens.scratch import materialize, temporary_folder
+from racklens.schemas import LONG, extended
+from racklens.scratch import materialize, materialize_observed, temporary_folder, workspace
 
 cloudpickle.register_pickle_by_value(union_find)
 
@@ -30,8 +33,8 @@ cloudpickle.register_pickle_by_value(union_find)
 MIN_BLOCK_ROWS = 5000
 MAX_BLOCK_BATCHES = 100
 
-# Links are followed without a further pass while they stay within so many neighbouring codes.
-NEIGHBOURHOOD_NODES = 1024
+# The nodes in a block of a search, within which links are followed without a further pass.
+NEIGHBOURHOOD_NODES = 32_768
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -68,31 +71,61 @@ def hop_counts(nodes: DataFrame, sources: DataFrame) -> DataFrame:
     `nodes` has one row per `node`, with the array `links` of the nodes that it leads to. Sources
     and link targets that have no row there are reached, but lead nowhere.
 
-    The links are stored once, sorted by node and cut into neighbourhoods. A pass takes only those
-    that the frontier has entered, and writes only the nodes that it has brought nearer.
+    Linked nodes are put into the same block, and both the links and the reached nodes are stored by
+    block. In a pass, each block that is offered a distance follows its links as far as they stay
+    inside, and makes offers to the blocks beyond. A pass reads only the blocks with offers, and
+    writes only the nodes that it has brought nearer. There is no limit on the depth.
     """
     spark, folder = nodes.sparkSession, temporary_folder(nodes.sparkSession)
-    block = F.expr(f"monotonically_increasing_id() DIV {NEIGHBOURHOOD_NODES}").alias("block")
-    adjacency = materialize(nodes.orderBy("node").select("node", "links", block))
-    news = offers = sources.selectExpr("node", "0 AS hops", "true AS is_frontier").distinct()
-    for number in count():
-        frontier = materialize(news, f"{folder}/{number}").where("is_frontier")
-        offers.unpersist()
-        reached = spark.read.schema(frontier.schema).parquet(folder, recursiveFileLookup=True)
-        if frontier.isEmpty():
-            return reached.groupBy("node").agg(F.min("hops").alias("hops"))
-        entered = among(adjacency, among(adjacency, frontier, "node"), "block")
-        offers = (
-            entered.join(frontier, "node", "left")
-            .groupBy("block")
-            .applyInArrow(_link_follower(), frontier.schema)
-            .groupBy("node")
-            .agg(F.min(F.struct("hops", "is_frontier")).alias("best"))
-            .select("node", "best.*")
-            .persist()
-        )
-        known = among(reached, offers, "node").selectExpr("node AS known", "hops AS known_hops")
-        news = offers.join(known, F.expr("node = known AND hops >= known_hops"), "anti")
+    sources = sources.select("node").distinct()
+    with workspace(spark):
+        links = nodes.select("node", F.explode(F.array_distinct("links")).alias("target"))
+        links = materialize(links.where("node != target"))
+        places = _neighbourhoods(links, sources)
+        beyond = places.toDF("target", "target_block")
+        placed = salted_join(links, beyond, ["target"]).join(places, "node")
+        adjacency_path = temporary_folder(spark)
+        append_blocks(placed, adjacency_path, NEIGHBOURHOOD_NODES)
+        adjacency = spark.read.schema(extended(placed.schema, shelf=LONG)).parquet(adjacency_path)
+
+        # A row is an offer that is `due` in a pass, from 1, or with 0 a node that has been reached.
+        news = places.join(sources, "node").selectExpr("node", "block", "0 AS hops", "1 AS due")
+        reader = spark.read.schema(extended(news.drop("due").schema, shelf=LONG))
+        files.make_folder(spark, f"{folder}/due=0")
+        for number in count(1):
+            append_blocks(news, folder, NEIGHBOURHOOD_NODES, ["due"])
+            reached = reader.parquet(f"{folder}/due=0")
+            if not files.list_names(spark, f"{folder}/due={number}"):
+                return reached.groupBy("node").agg(F.min("hops").alias("hops"))
+            offers = reader.parquet(f"{folder}/due={number}")
+            entered = block_selector(offers)
+            best = offers.groupBy("node", "block").agg(F.min("hops").alias("offer"))
+            distances = entered(reached).drop("shelf").unionByName(best, allowMissingColumns=True)
+            by_block = entered(adjacency).groupBy("block").cogroup(distances.groupBy("block"))
+            news = by_block.applyInArrow(_link_follower(number + 1), news.schema)
+
+
+def _neighbourhoods(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """The `block` of each `node` that is connected with a source, in whichever direction.
+
+    Components that fit into a block are never cut, and are dealt by hash into blocks with negative
+    numbers. Larger ones are cut in the order of their nodes.
+    """
+    labels = connected_components(links.toDF("a", "b").union(sources.select("node", "node")))
+    sizes, totals = materialize_observed(
+        labels.join(sources.withColumn("is_source", F.lit(True)), "node", "left")
+        .groupBy("component")
+        .agg(F.count("*").alias("size"), F.max("is_source").alias("has_source"))
+        .where("has_source"),
+        F.sum("size").alias("n_nodes"),
+    )
+    n_blocks = (totals["n_nodes"] or 0) // NEIGHBOURHOOD_NODES + 1
+    sized = materialize(salted_join(labels, sizes, ["component"]))
+    fits = F.col("size") <= NEIGHBOURHOOD_NODES
+    dealt = sized.where(fits).select("node", -1 - F.pmod(F.xxhash64("component"), n_blocks))
+    block = f"monotonically_increasing_id() DIV {NEIGHBOURHOOD_NODES} AS block"
+    cut = sized.where(~fits).orderBy("component", "node").selectExpr("node", block)
+    return materialize(cut.union(dealt))
 
 
 def _map_blocks(
@@ -137,26 +170,27 @@ def _block_roots(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
     return _map_blocks(hashed, n_edges, ["a", "b"], unite, result)
 
 
-def _link_follower() -> Callable[[pa.Table], pa.Table]:
-    """Follows links from a block's nodes that have `hops`, nearest first, up to its edge."""
+def _link_follower(next_pass: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Follows a block's links from the nodes that are offered a shorter way, nearest first."""
+
+    def rows(table: pa.Table, *names: str) -> Iterator[tuple]:
+        return zip(*(column.to_pylist() for column in table.select(names).drop_null().columns))
 
-    def follow(block: pa.Table) -> pa.Table:
-        nodes = block["node"].to_pylist()
-        links = dict(zip(nodes, block["links"].to_pylist()))
-        hops = {node: n for node, n in zip(nodes, block["hops"].to_pylist()) if n is not None}
-        queue = sorted((distance, node) for node, distance in hops.items())
+    def follow(adjacency: pa.Table, distances: pa.Table) -> pa.Table:
+        own_block, links = distances["block"][0].as_py(), defaultdict(list)
+        for node, *target in rows(adjacency, "node", "target", "target_block"):
+            links[node].append(target)
+        known, found = dict(rows(distances, "node", "hops")), []
+        queue = sorted(rows(distances, "offer", "node", "block"))
         while queue:
-            distance, node = heappop(queue)
-            for target in links.get(node) or []:
-                if distance + 1 < hops.get(target, inf):
-                    hops[target] = distance + 1
-                    heappush(queue, (distance + 1, target))
-        return pa.table(
-            {
-                "node": pa.array(list(hops), block["node"].type),
-                "hops": pa.array(list(hops.values()), pa.int32()),
-                "is_frontier": [node not in links for node in hops],
-            }
-        )
+            hops, node, block = heappop(queue)
+            if hops < known.get(node, inf):
+                known[node], due = hops, 0 if block == own_block else next_pass
+                found.append({"node": node, "block": block, "hops": hops, "due": due})
+                for target, target_block in links.get(node, ()):
+                    if hops + 1 < known.get(target, inf):
+                        heappush(queue, (hops + 1, target, target_block))
+        fields = [*distances.select(["node", "block", "hops"]).schema, pa.field("due", pa.int32())]
+        return pa.Table.from_pylist(found, pa.schema(fields))
 
     return follow

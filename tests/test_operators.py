@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from racklens.operators import graphs
+from racklens.operators import blocks, graphs
 from racklens.operators.bounded import among, broadcast_if_small
 from racklens.operators.joins import ROWS_PER_SLICE, salted_join
 from racklens.operators.numbering import number_rows
@@ -16,7 +16,7 @@ from racklens.operators.quantiles import exact_quantiles
 from racklens.operators.rows import keep_first, top_rows, zip_lists
 from racklens.operators.similarity import candidate_pairs, similar_sets
 from tests.support.builders import table
-from tests.support.compare import assert_same_rows, final_plan, tuples
+from tests.support.compare import assert_same_rows, final_plan, rows_scanned, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -62,6 +62,13 @@ def test_rows_are_broadcast_only_within_the_limit(spark, limit, is_broadcast):
     assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
 
 
+def test_few_rows_are_not_broadcast_if_they_are_wide(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    wide = spark.range(10).selectExpr("id", "struct(repeat('x', 4000000 + int(id))) AS `a.b`")
+    joined = spark.range(100).join(broadcast_if_small(wide), "id").select("id")
+    assert "BroadcastHashJoin" not in final_plan(joined)
+
+
 @pytest.fixture
 def skewed_rows(spark, configure):
     configure(ROWS_PER_SLICE, 50)
@@ -140,6 +147,7 @@ def block_size(request, configure, monkeypatch):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", request.param)
     monkeypatch.setattr(graphs, "MIN_BLOCK_ROWS", request.param)
     monkeypatch.setattr(graphs, "MAX_BLOCK_BATCHES", 1)
+    monkeypatch.setattr(graphs, "NEIGHBOURHOOD_NODES", 5 * request.param)
 
 
 def test_components_of_chains_hubs_and_random_edges(spark, block_size):
@@ -181,7 +189,8 @@ def test_hop_counts_take_the_shortest_way_through_cycles_and_dead_ends(spark, bl
     assert_same_rows(spark_hops(spark, links, sources), hops_of(links, sources))
 
 
-def test_a_long_chain_does_not_take_a_pass_per_hop(spark):
+def test_a_long_chain_does_not_take_a_pass_per_hop(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "NEIGHBOURHOOD_NODES", 1024)
     links = {node: [node + 1, 0] for node in range(5000)}
     hops = spark_hops(spark, links, [0])
     assert_same_rows(hops, hops_of(links, [0]))
@@ -196,6 +205,58 @@ def test_a_pass_writes_only_the_nodes_that_it_has_newly_reached(spark):
     assert_same_rows(written, hops_of(links, chain[:1]))
 
 
+def scattered_chain(n_nodes: int, n_hops: int, feeds_chain: bool) -> tuple[dict, list[int]]:
+    """Links with a chain through far-apart nodes, to which the unreached nodes may lead."""
+    chain = [hop * 7 % (n_hops + 1) * (n_nodes // (n_hops + 1)) for hop in range(n_hops + 1)]
+    others = dict.fromkeys(range(n_nodes), chain[:1] if feeds_chain else [])
+    return others | {a: [b] for a, b in pairwise(chain)}, chain[:1]
+
+
+@pytest.fixture
+def block_reads(monkeypatch) -> list:
+    """How many rows each pass of a search reads: first of the reached nodes, then of the links."""
+    reads = []
+
+    def recording_selector(wanted):
+        select = blocks.block_selector(wanted)
+
+        def record(stored):
+            reads.append(rows_scanned(select(stored)))
+            return select(stored)
+
+        return record
+
+    monkeypatch.setattr(graphs, "block_selector", recording_selector)
+    return reads
+
+
+def test_linked_nodes_share_a_block_however_far_apart_their_codes_are(spark, block_reads):
+    links, sources = scattered_chain(100_000, 30, feeds_chain=False)
+    assert_same_rows(spark_hops(spark, links, sources), hops_of(links, sources))
+    assert len(block_reads) == 2
+
+
+def test_the_rows_that_a_pass_reads_do_not_grow_with_the_unreached_nodes(
+    spark, block_reads, monkeypatch
+):
+    monkeypatch.setattr(graphs, "NEIGHBOURHOOD_NODES", 500)
+    for n_nodes in (5000, 100_000):
+        links, sources = scattered_chain(n_nodes, 4, feeds_chain=True)
+        assert_same_rows(spark_hops(spark, links, sources), hops_of(links, sources))
+    assert len(block_reads) >= 20 and 0 < max(block_reads) <= 1000
+
+
+@pytest.mark.parametrize("n_wanted", [0, 3, 100, 1000])
+def test_any_number_of_stored_blocks_can_be_selected(spark, tmp_path, monkeypatch, n_wanted):
+    monkeypatch.setattr(blocks, "MAX_RANGES", 4)
+    rows = spark.range(6000).selectExpr("id", "id DIV 2 - 1000 AS block")
+    blocks.append_blocks(rows, str(tmp_path), page_rows=100)
+    select = blocks.block_selector(spark.range(n_wanted).selectExpr("id * 3 - 1000 AS block"))
+    found = select(spark.read.parquet(str(tmp_path))).select("id")
+    assert_same_rows(found, [(6 * n + half,) for n in range(n_wanted) for half in (0, 1)])
+    assert n_wanted == 1000 or rows_scanned(found) < 1000
+
+
 def test_few_pairs_of_long_unrelated_sets_become_candidates(spark):
     chance, words = random.Random(5), [f"w{number}" for number in range(200)]
     sides = ([(sorted(chance.sample(words, 14)),) for _ in range(1000)] for _ in range(2))
