@@ -14,25 +14,24 @@ from racklens.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Traits are hashed into this many buckets each, so a shop may have any number of them. Beyond the
-# largest model, more of them share a weight; none is left out.
+# Traits are hashed into this many buckets each, so a shop may have any number of them.
 BUCKETS_PER_TRAIT = 8
-MAX_BUCKETS = 2**22
 
 # The ridge penalty holds each trait back as would this many articles on which it has no effect.
 PRIOR_ARTICLES = 5
 
-# Misread prices are off by a factor of 100, so log prices are held within this many deviations.
-MAX_DEVIATIONS = 2.5
-
 _SHARES = [f"{name}_feature" for name in MATERIALS]
 
 
-def train_price_model(articles: DataFrame) -> PipelineModel:
+def train_price_model(
+    articles: DataFrame, max_buckets: int = 2**22, max_deviations: float = 2.5
+) -> PipelineModel:
     """Learn from catalog rows that have a `product_category` and a price above zero.
 
-    Every row and every trait counts. Without any rows the model answers one dollar for everything,
-    and a warning is logged.
+    Every row and every trait counts. `max_buckets` bounds the model's weights; beyond it more
+    traits share one. Misread prices are off by a factor of 100, so log prices are held within
+    `max_deviations` standard deviations of their mean, or with infinity not at all. Without any
+    rows the model answers one dollar for everything, and a warning is logged.
     """
     label = F.log("product_price").alias("label")
     examples = _with_features(articles).select("traits", *_SHARES, label)
@@ -43,9 +42,10 @@ def train_price_model(articles: DataFrame) -> PipelineModel:
         log.warning("there are no priced articles to learn from")
         blank = articles.sparkSession.range(1).select(F.lit(1.0).alias("product_price"))
         return train_price_model(articles.unionByName(blank, allowMissingColumns=True))
-    low, high = (F.lit(mean + side * MAX_DEVIATIONS * deviation) for side in (-1, 1))
+    reach = max_deviations * deviation if deviation else 0.0
+    low, high = F.lit(mean - reach), F.lit(mean + reach)
     n_traits = examples.select(F.explode("traits")).distinct().count()
-    n_buckets = min(1 << (BUCKETS_PER_TRAIT * n_traits).bit_length(), MAX_BUCKETS)
+    n_buckets = min(1 << (BUCKETS_PER_TRAIT * n_traits).bit_length(), max_buckets)
     penalty = PRIOR_ARTICLES / n_rows
     stages = [
         HashingTF(numFeatures=n_buckets, binary=True, inputCol="traits", outputCol="trait_flags"),
@@ -57,7 +57,11 @@ def train_price_model(articles: DataFrame) -> PipelineModel:
 
 
 def predict_prices(model: PipelineModel, articles: DataFrame) -> DataFrame:
-    """Add `predicted_price`. A trait that the model has not seen has no effect."""
+    """Add `predicted_price`.
+
+    A trait that the model has not seen has no effect, unless it is hashed to a learned one. That
+    befalls fewer than one in `BUCKETS_PER_TRAIT`, as long as `max_buckets` was not reached.
+    """
     return model.transform(_with_features(articles)).select(
         *articles.columns, F.exp("prediction").alias("predicted_price")
     )

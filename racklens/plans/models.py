@@ -13,14 +13,26 @@ from racklens.scratch import materialize, output_folder
 from racklens.sources.inputs import read_history, read_table
 
 
-def price_model(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Learn what an article's traits are worth, save the model and price every article with it."""
+def price_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    max_buckets: int = 2**22,
+    max_deviations: float = 2.5,
+) -> DataFrame:
+    """Learn what an article's traits are worth, save the model and price every article with it.
+
+    The model has at most `max_buckets` weights for traits, and learns from log prices that are held
+    within `max_deviations` standard deviations.
+    """
     priced = current_rows(read_history(spark, data_dir)).where("product_price > 0")
     listings = read_table(spark, data_dir, "raw_listings")
     articles = materialize(attach_category(materialize(priced), listings))
     articles = articles.withColumn("is_held_out", is_held_out())
     path = target or output_folder(spark, "price-model")
-    price.train_price_model(articles.where("NOT is_held_out")).save(path)
+    seen = articles.where("NOT is_held_out")
+    price.train_price_model(seen, max_buckets, max_deviations).save(path)
     return price.predict_prices(PipelineModel.load(path), articles).select(
         "product_id", "is_held_out", "product_price", "predicted_price"
     )
