@@ -16,6 +16,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder, hidden or not."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents; an existing one is left as it is."""
     file_system, location = _resolve(spark, path)

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream batch needs more than the 100 generated classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Python gets pages and texts in batches of this size, however long the rows are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Recording a Python call site for every Column multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
