@@ -3,6 +3,8 @@
 Where an operator's output is as large as the corpus, the job reports counts and digests of it.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from racklens.llm import (
     simhash,
     warc,
 )
-from racklens.llm.embeddings import find_near_duplicate_vectors
+from racklens.llm.embeddings import find_near_duplicate_vectors, measure_recall
 from racklens.llm.tables import (
     LANGUAGE_PIECES,
     TOKENIZER,
@@ -26,9 +28,13 @@ from racklens.llm.tables import (
     with_quality_labels,
 )
 from racklens.llm.vocabularies import read_pieces, vocabulary_file
-from racklens.scratch import temporary_folder
+from racklens.scratch import materialize, temporary_folder
 from racklens.sources.inputs import read_as_stored
 
+log = logging.getLogger(__name__)
+
+MIN_RECALL = 0.9
+
 
 def identify_languages(
     spark: SparkSession,
@@ -85,13 +91,15 @@ def archive_pages(spark: SparkSession, data_dir: str, *, folder: str | None = No
 def scan_licenses(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """The licences that each document declares, and the most restrictive of them.
 
-    The model is kept if a `folder` is named.
+    If a `folder` is named, the model is taken from there, or else trained and kept there.
     """
-    docs = read_as_stored(spark, data_dir, "documents")
-    model = licenses.train_license_model(docs)
-    if folder:
-        licenses.save_model(spark, model, folder)
-    return licenses.scan_licenses(docs, model)
+    if folder and licenses.has_model(spark, folder):
+        model = licenses.load_model(spark, folder)
+    else:
+        model = licenses.train_license_model(spark)
+        if folder:
+            licenses.save_model(spark, model, folder)
+    return licenses.scan_licenses(read_documents(spark, data_dir), model)
 
 
 def tokenize(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:

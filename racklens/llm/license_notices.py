@@ -1,4 +1,4 @@
-"""The licence families that a scan knows, and the notices by which texts declare them."""
+"""The licence families that a scan knows: their names, standard sentences and spellings."""
 
 from dataclasses import dataclass
 
@@ -10,116 +10,112 @@ CATEGORIES = ("public-domain", "permissive", "share-alike", "restricted", "propr
 
 @dataclass(frozen=True)
 class Family:
-    """A family's category, the names and SPDX ids of its members, and their standard wording."""
+    """A family's category and its templates.
+
+    `names` mean a licence wherever they stand, `homonyms` also name other things, and `wordings`
+    declare the family without naming it. Every notice has one of the `keywords`.
+    """
 
     category: str
+    keywords: tuple[str, ...]
     names: tuple[str, ...] = ()
-    spdx_ids: tuple[str, ...] = ()
+    homonyms: tuple[str, ...] = ()
     wordings: tuple[str, ...] = ()
 
     def templates(self) -> list[str]:
-        """Every name in every usual sentence, every id as a tag, and the wordings."""
-        sentences = [sentence.format(name) for name in self.names for sentence in SENTENCES]
-        tags = [f"SPDX-License-Identifier: {spdx_id}" for spdx_id in self.spdx_ids]
-        return [*sentences, *tags, *self.wordings]
-
-
-# The usual ways to say that a work is under a licence.
-SENTENCES = (
-    "Licensed under {}.",
-    "This work is licensed under {}.",
-    "Released under {}.",
-    "Distributed under the terms of {}.",
-    "The content is available under {}.",
-    "License: {}",
+        """The texts of which a notice must contain one, for the most part."""
+        return [*self.names, *self.homonyms, *self.wordings]
+
+
+# Lower-case text is rewritten by these patterns, in turn, so that each term has one spelling.
+SPELLINGS = (
+    (r"licence", "license"),
+    (r"creative[^a-z]?commons(?:\.org/licenses)?", "cc"),
+    (r"\bcc[^a-z0-9]?(?:0|zero)\b", "cczero"),
+    (r"commercial (?:or|and) non-?commercial|non-?commercial (?:or|and) commercial", "any"),
+    (r"\b(?:non|no|not for)[^a-z]{0,3}commercial(?:ly)?", " noncommercial "),
+    (r"\bnon?[^a-z]{0,3}deriv[a-z]*(?: works?\b)?", " noderivatives "),
+    (r"share[^a-z]{0,3}alike", " sharealike "),
+    (r"\battribution\b", "by"),
+    (r"\b(by|cc|sa|nd)[^a-z]{1,8}nc\b", "$1 noncommercial"),
+    (r"\b(by|cc|noncommercial)[^a-z]{1,8}nd\b", "$1 noderivatives"),
+    (r"\b(by|cc|noncommercial)[^a-z]{1,8}sa\b", "$1 sharealike"),
+    (r"n['’]t\b|\b(?:cannot|neither|never|no longer|none|nothing)\b", " not "),
+    (r"v(?=[0-9])|\b(?:an?|the|v|version|clause|international|unported)\b", " "),
 )
 
+# A text that has one of these terms, once respelled, is never reported as freer than restricted.
+RESTRICTIONS = ("noncommercial", "noderivatives")
 
-def _creative_commons(category: str, **terms: str) -> Family:
-    """A family of Creative Commons licences, given as short code and full name."""
-    codes = [code.replace("_", "-") for code in terms]
-    short = [f"CC {code} {version}" for code in codes for version in ("3.0", "4.0")]
-    full = [f"a Creative Commons {name} 4.0 International License" for name in terms.values()]
-    return Family(category, (*short, *full), tuple(f"CC-{code}-4.0" for code in codes))
 
+def _creative_commons(category: str, *terms: str) -> Family:
+    names = [f"Creative Commons Attribution-{term}" for term in terms]
+    names += [f"Attribution-{term}" for term in terms if term]
+    return Family(category, ("cc", "commons", "creativecommons", "attribution"), tuple(names))
 
-def _gnu(name: str, short: str, *versions: str) -> Family:
-    """A family of GNU licences."""
-    return Family(
-        "share-alike",
-        (
-            f"the GNU {name}",
-            *(f"the GNU {name}, version {version.removesuffix('.0')}" for version in versions),
-            *(f"the {short}v{version.removesuffix('.0')}" for version in versions),
-            f"the GNU {short}",
-        ),
-        tuple(f"{short}-{version}-{end}" for version in versions for end in ("only", "or-later")),
-        (
-            "This program is free software: you can redistribute it and/or modify it under the "
-            f"terms of the GNU {name} as published by the Free Software Foundation.",
-        ),
-    )
+
+def _gnu(name: str, short: str) -> Family:
+    return Family("share-alike", ("general public", short), (f"GNU {name}", f"GNU {short}", short))
 
 
 # The public names and the standard sentences of common licences.
 FAMILIES = {
-    "AGPL": _gnu("Affero General Public License", "AGPL", "3.0"),
-    "Apache": Family(
-        "permissive",
-        ("the Apache License, Version 2.0", "the Apache 2.0 license", "the Apache License"),
-        ("Apache-2.0",),
-        (
-            'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
-            "file except in compliance with the License.",
-        ),
-    ),
+    "AGPL": _gnu("Affero General Public License", "AGPL"),
+    "Apache": Family("permissive", ("apache",), ("Apache Software License",), ("Apache",)),
     "BSD": Family(
         "permissive",
-        ("the BSD 2-Clause License", "the BSD 3-Clause License", "the BSD License"),
-        ("BSD-2-Clause", "BSD-3-Clause"),
+        ("bsd", "redistribution"),
+        ("New BSD", "Simplified BSD"),
+        ("BSD",),
         (
             "Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met:",
         ),
     ),
-    "CC-BY": _creative_commons("permissive", BY="Attribution"),
+    "CC-BY": _creative_commons("permissive", ""),
     "CC-BY-NC": _creative_commons(
-        "restricted",
-        BY_NC="Attribution-NonCommercial",
-        BY_NC_ND="Attribution-NonCommercial-NoDerivatives",
-        BY_NC_SA="Attribution-NonCommercial-ShareAlike",
+        "restricted", "NonCommercial", "NonCommercial-NoDerivatives", "NonCommercial-ShareAlike"
     ),
-    "CC-BY-ND": _creative_commons("restricted", BY_ND="Attribution-NoDerivatives"),
-    "CC-BY-SA": _creative_commons("share-alike", BY_SA="Attribution-ShareAlike"),
-    "GPL": _gnu("General Public License", "GPL", "2.0", "3.0"),
+    "CC-BY-ND": _creative_commons("restricted", "NoDerivatives"),
+    "CC-BY-SA": _creative_commons("share-alike", "ShareAlike"),
+    "GPL": _gnu("General Public License", "GPL"),
     "ISC": Family(
         "permissive",
-        ("the ISC License",),
-        ("ISC",),
-        (
+        ("isc", "hereby"),
+        homonyms=("ISC",),
+        wordings=(
             "Permission to use, copy, modify, and/or distribute this software for any purpose with "
             "or without fee is hereby granted.",
         ),
     ),
-    "LGPL": _gnu("Lesser General Public License", "LGPL", "2.1", "3.0"),
+    "LGPL": _gnu("Lesser General Public License", "LGPL"),
     "MIT": Family(
         "permissive",
-        ("the MIT License", "MIT"),
+        ("mit", "expat", "hereby"),
+        ("Expat License",),
         ("MIT",),
         (
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             'software and associated documentation files (the "Software"), to deal in the Software '
             "without restriction.",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy.",
         ),
     ),
-    "MPL": Family(
-        "share-alike",
-        ("the Mozilla Public License 2.0", "the MPL 2.0"),
-        ("MPL-2.0",),
-        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "MPL": Family("share-alike", ("mozilla", "mpl"), ("Mozilla Public License",), ("MPL",)),
+    "Non-Commercial": Family(
+        "restricted",
+        ("commercial", "commercially", "noncommercial", "noderivs", "noderivatives", "derivatives"),
+        wordings=(
+            "For non-commercial use only.",
+            "For non-commercial purposes only.",
+            "Free for personal and non-commercial use.",
+            "Commercial use is prohibited.",
+            "It may not be used for commercial purposes.",
+        ),
     ),
     "Proprietary": Family(
         "proprietary",
+        ("reserved", "proprietary", "unauthorized", "reproduced"),
         wordings=(
             "All rights reserved.",
             "Proprietary and confidential.",
@@ -129,38 +125,13 @@ FAMILIES = {
     ),
     "Public-Domain": Family(
         "public-domain",
-        ("CC0 1.0 Universal", "CC0", "the Unlicense"),
-        ("CC0-1.0", "Unlicense"),
-        (
+        ("cc", "commons", "unlicense", "public domain"),
+        ("CC0", "CC0 Universal", "Unlicense"),
+        wordings=(
             "This is free and unencumbered software released into the public domain.",
-            "This work has been dedicated to the public domain.",
+            "This work is dedicated to the public domain.",
+            "This work is in the public domain.",
+            "Released into the public domain.",
         ),
     ),
 }
-
-# What looks like a notice but declares none of the families: other licences, and plain talk.
-LOOK_ALIKES = Family(
-    UNKNOWN,
-    (
-        "a commercial license",
-        "a separate agreement",
-        "the Artistic License 2.0",
-        "the Boost Software License, Version 1.0",
-        "the Eclipse Public License, version 2.0",
-        "the Open Government License 3.0",
-        "the same license",
-    ),
-    ("BSL-1.0", "EPL-2.0", "Zlib"),
-    (
-        "All seats are reserved.",
-        "Apache Spark version 2.0 was released in July.",
-        "Creative Commons is a nonprofit organization.",
-        "Human rights belong to all.",
-        "Permission to land was granted.",
-        "The general public may visit free of charge.",
-        "The gnu is a large antelope.",
-        "The prisoner was released under supervision.",
-        "They studied at MIT.",
-        "You may not drive without a license.",
-    ),
-)

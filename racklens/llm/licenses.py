@@ -1,114 +1,111 @@
 """Finding the licences that texts declare, paragraph by paragraph.
 
-A logistic regression on word unigrams and bigrams gives each paragraph a licence family or
-`unknown`, and a comparison with that family's templates confirms it or not.
-
-The scan is DataFrame code alone: n-grams are joined with the broadcast weights and summed per
-paragraph. The features are the n-grams of the templates, less those common in ordinary text, so the
-join leaves little to shuffle. A paragraph without any feature has only the intercepts, and is
-unknown.
+Logistic regressions on sparse word n-grams answer two questions about each sentence of a paragraph:
+which families it names, each by itself, and whether it declares anything or only denies or mentions
+it. For the second the names are masked, so that a wording learned with one licence holds for all.
+What does not declare is the class `unknown`, whose probability is calibrated on wordings that were
+kept out of the fit. A comparison with the family's templates then confirms each prediction or not.
+
+The scan is DataFrame code alone. Sentences without any family's keyword are unknown where they are
+read; the n-grams of the others are joined with the broadcast weights and summed.
 """
 
 import json
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, replace
+import re
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from racklens import files
-from racklens.llm.license_notices import CATEGORIES, FAMILIES, LOOK_ALIKES, UNKNOWN, Family
-from racklens.llm.sampling import bounded_sample
+from racklens.llm.columns import let
+from racklens.llm.license_examples import UNKNOWN_WORD, examples
+from racklens.llm.license_notices import (
+    CATEGORIES,
+    FAMILIES,
+    RESTRICTIONS,
+    SPELLINGS,
+    UNKNOWN,
+    Family,
+)
 from racklens.scratch import materialize
 
-# A blank line, or a line end after a sentence; other line ends only wrap a paragraph.
-PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
-
-# A sampled paragraph that contains this much of a template is not taken for an ordinary one.
-_SUSPECT_SIMILARITY = 0.4
+# A blank line, or a line end after a closing sign; other line ends only wrap a paragraph.
+PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?|*#%&$>]\r?\n))"
+SENTENCE_BREAK = r"\s(?<=[.!?;]\s)"
 
-# An n-gram in more than this share, and this number, of the ordinary paragraphs is no feature.
-_COMMON_SHARE, _COMMON_COUNT = 0.01, 20
+# Every so many frames, one is held out for the calibration.
+_HELD_OUT_EVERY = 4
 
-# Each template is learned in so many variants, which lose up to this share of their words.
-_N_VARIANTS, _MAX_DROPPED = 12, 0.2
+_TEMPERATURES = (0.5, 0.65, 0.8, 1.0, 1.25, 1.6, 2.0, 2.5, 3.2, 4.0)
+_UNKNOWN_SHIFTS = (-2.0, -1.5, -1.0, -0.5, 0.0, 0.5, 1.0, 1.5, 2.0, 3.0)
 
-_TEMPERATURES = (0.4, 0.5, 0.65, 0.8, 1.0, 1.25, 1.6, 2.0)
-_UNKNOWN_SHIFTS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
+# The feature that every sentence has, and what the n-grams of its masked words begin with.
+_BIAS, _MASKED = "", "~"
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """A trained classifier with its templates. Both tables are bounded by the list of templates.
+    """Trained classifiers with their templates. Both tables are bounded by the built-in lists.
 
-    `weights` has an array of `weights` for each `ngram`, one per class, `unknown` first.
+    `weights` has an array of `weights` for each `ngram`: for declaring, and then for each family.
     `templates` gives each `ngram` of a `template` of a `family` its `share`, in which rare n-grams
-    count most.
+    count most. `masks` are the patterns and replacements that hide the names.
     """
 
     families: Mapping[str, Family]
+    masks: list[tuple[str, str]]
     weights: DataFrame
-    intercepts: list[float]
     templates: DataFrame
-    temperature: float = 1.0
-    unknown_shift: float = 0.0
+    temperature: float
+    unknown_shift: float
 
     @property
-    def classes(self) -> list[str]:
-        return [UNKNOWN, *self.families]
-
-    def logits(self, features: DataFrame) -> DataFrame:
-        """The array of `logits` of each `key`, from its different features `ngram`."""
-        sums = [F.sum(F.col("weights")[k]) + value for k, value in enumerate(self.intercepts)]
-        weighted = features.join(F.broadcast(self.weights), "ngram")
-        return weighted.groupBy("key").agg(F.array(*sums).alias("logits"))
+    def keywords(self) -> str:
+        """A pattern for any family's keyword, perhaps with a version."""
+        words = {word.lower() for family in self.families.values() for word in family.keywords}
+        options = "|".join(r"\W{1,9}".join(map(re.escape, word.split())) for word in sorted(words))
+        return rf"(?i)(?<![a-z])(?:{options})(?:v?[0-9]|(?![a-z]))"
 
 
 def train_license_model(
-    docs: DataFrame,
-    text_col: str = "text",
-    families: Mapping[str, Family] = FAMILIES,
-    background_docs: int = 500,
+    spark: SparkSession, families: Mapping[str, Family] = FAMILIES
 ) -> LicenseModel:
-    """Learn the families from damaged copies of their templates.
+    """Learn from the families' names in the frames of `license_examples`; no corpus is read.
 
-    `unknown` is learned from look-alikes and from the paragraphs of at most `background_docs` of
-    the documents, apart from those that resemble a template; the documents may be none. A fifth of
-    the examples is held out, to calibrate a temperature and the prior of `unknown` by their log
-    loss.
+    A first fit without some whole frames shows, by its log loss on them, which temperature and
+    prior of `unknown` suit wordings that it has never seen. The weights are then fitted on all.
     """
-    spark, classes = docs.sparkSession, {UNKNOWN: LOOK_ALIKES, **families}
-    notices = [(name, text) for name, family in classes.items() for text in family.templates()]
-    notices = _local_table(spark, notices, "family string, text string")
-    notice_ngrams = materialize(_ngrams(notices, F.struct("family", "text")).distinct())
-
-    texts = docs.select(F.col(text_col).cast("string").alias("text"))
-    sample = bounded_sample(texts, "text", background_docs)
-    paragraphs = sample.select(F.explode(F.split("text", PARAGRAPH_BREAK)).alias("text"))
-    sampled = materialize(_ngrams(paragraphs, F.xxhash64("text")).distinct())
-    likeness = _similarities(sampled, _template_shares(notice_ngrams), ["ngram"])
-    suspects = likeness.where(F.col("similarity") >= _SUSPECT_SIMILARITY)
-    ordinary = materialize(sampled.join(suspects, "key", "anti"))
-    limit = max(_COMMON_COUNT, _COMMON_SHARE * ordinary.select("key").distinct().count())
-    common = ordinary.groupBy("ngram").count().where(F.col("count") > limit)
-    notice_ngrams = materialize(notice_ngrams.join(common, "ngram", "anti"))
-    vocabulary = sorted({row.ngram for row in notice_ngrams.select("ngram").collect()})
-
-    variants = _ngrams(_variants(notices), F.struct("family", "draw"))
-    unknown = F.struct(F.lit(UNKNOWN).alias("family"), F.col("key").alias("draw"))
-    examples = variants.union(ordinary.select(unknown, "ngram"))
-    examples = materialize(examples.join(F.broadcast(notice_ngrams), "ngram", "semi").distinct())
-    label = F.array_position(F.lit(list(classes)), F.col("key.family")).cast("int") - 1
-    is_held_out = F.pmod("key.draw", 5) == 0
-
-    weights, intercepts = _fit(examples.where(~is_held_out), label, vocabulary)
-    weights = _local_table(spark, weights, "ngram long, weights array<double>")
-    templates = _template_shares(notice_ngrams)
-    model = LicenseModel(families, materialize(weights), intercepts, materialize(templates))
-    return _calibrate(model, examples.where(is_held_out), label)
+    rows = [
+        (key, text, text in family.names, text in family.homonyms)
+        for key, family in families.items()
+        for text in family.templates()
+    ]
+    columns = "family string, template string, is_name boolean, is_homonym boolean"
+    templates = _local_table(spark, rows, columns).withColumn("words", _words(F.col("template")))
+    masks, shares = _masks(templates), materialize(_template_shares(templates))
+
+    columns = "text string, frame int, declares boolean, families array<string>"
+    labelled = _local_table(spark, examples(families), columns)
+    labelled = materialize(labelled.withColumn("words", _words(F.col("text"))))
+    masked = F.filter(_masked_ngrams(F.col("words"), masks), lambda n: ~n.contains(UNKNOWN_WORD))
+    declaring = labelled.select(F.lit(0), masked, "declares", "frame")
+    declaring = materialize(declaring.toDF("head", "ngrams", "label", "frame"))
+    is_held_out = F.col("frame") % _HELD_OUT_EVERY == 1
+    trial = _fit(declaring.where(~is_held_out), n_heads=1)
+    calibration = _calibrate(trial, declaring.where(is_held_out))
+
+    vocabulary = sorted({row.ngram for row in shares.select("ngram").collect()})
+    known = F.array_intersect(_ngrams(F.col("words"), 2), F.split(F.lit(",".join(vocabulary)), ","))
+    heads = F.posexplode(F.lit(list(families))).alias("place", "family")
+    naming = labelled.select(known.alias("ngrams"), "families").distinct().select("*", heads)
+    naming = naming.selectExpr("place + 1", "ngrams", "array_contains(families, family)")
+    weights = _fit(declaring.drop("frame").union(naming), 1 + len(families))
+    return LicenseModel(families, masks, materialize(weights), shares, *calibration)
 
 
 def classify_paragraphs(
@@ -117,41 +114,48 @@ def classify_paragraphs(
     id_col: str = "doc_id",
     text_col: str = "text",
     min_probability: float = 0.5,
-    min_similarity: float = 0.6,
+    min_similarity: float = 0.7,
 ) -> DataFrame:
-    """A row per paragraph that has any feature, with its document's id and its number from 0.
+    """A row per document's id, `paragraph` (from 0) with a keyword, and `family` predicted in it.
+
+    A family is predicted if the calibrated `probability` that a sentence names and declares it is
+    `min_probability` at least. A sentence without such a family is `unknown`. `template` is the
+    family's template of which the sentence contains most, in a tie the last in sorted order, and
+    `similarity` says how much; from `min_similarity` the prediction is `confirmed`. Of several
+    sentences the most similar counts. `restricts` says if any of them has one of `RESTRICTIONS`.
 
-    `family` is the likeliest class if its calibrated `probability` is `min_probability` at least,
-    and else `unknown`. `template` is that family's template of which the paragraph contains most,
-    and `similarity` says how much; from `min_similarity` the prediction is `confirmed`. Ties go to
-    the greatest name. Null and empty texts have no paragraphs, and repeated rows count once.
+    Null and empty texts have no paragraphs, and repeated rows count once.
     """
     rows = docs.select(id_col, F.col(text_col).cast("string")).toDF("id", "text")
-    parts = F.posexplode(F.split("text", PARAGRAPH_BREAK)).alias("at", "text")
-    paragraphs = rows.select("id", parts)
-    ngrams = _ngrams(paragraphs, F.struct("id", "at", F.xxhash64("text").alias("hash")))
-    features = materialize(ngrams.join(F.broadcast(model.weights), "ngram", "semi").distinct())
-
-    scored = _softmax(model.logits(features), F.lit(model.temperature), F.lit(model.unknown_shift))
-    options = F.arrays_zip("probability", F.lit(model.classes).alias("family"))
-    best = F.array_max(options)
-    choice = F.when(best["probability"] >= min_probability, best).otherwise(options[0])
-    predictions = materialize(scored.select("key", F.inline(F.array(choice))))
-    claims = predictions.where(F.col("family") != UNKNOWN).select("key", "family")
+    paragraphs = F.posexplode(F.split("text", PARAGRAPH_BREAK)).alias("at", "text")
+    sentences = F.explode(F.split("text", SENTENCE_BREAK)).alias("text")
+    suspects = rows.select("id", paragraphs).select("id", "at", sentences)
+    suspects = suspects.where(F.col("text").rlike(model.keywords))
+    suspects = materialize(suspects.select("id", "at", _words(F.col("text")).alias("words")))
+
+    restricts = F.col("words").rlike("|".join(RESTRICTIONS)).alias("restricts")
+    key = F.struct("id", "at", F.xxhash64("words").alias("hash"), restricts).alias("key")
+    keyed = suspects.select(key, "words").dropDuplicates(["key"])
+    plain = _ngrams(F.col("words"), 2)
+    both = F.concat(plain, _masked_ngrams(F.col("words"), model.masks))
+    logits = _logits(keyed.withColumn("ngrams", both), model.weights, 1 + len(model.families))
+    predictions = materialize(logits.select("key", F.inline(_predictions(model, min_probability))))
+
+    claims = predictions.where(F.col("family") != UNKNOWN).join(keyed, "key")
     nearest = (
-        _similarities(features.join(claims, "key"), model.templates, ["ngram", "family"])
-        .groupBy("key", "family")
-        .agg(F.max(F.struct("similarity", "template")).alias("nearest"))
+        claims.select("key", "family", F.explode(plain).alias("ngram"))
+        .join(F.broadcast(model.templates), ["ngram", "family"])
+        .groupBy("key", "family", "template")
+        .agg(F.round(F.sum("share"), 6).alias("similarity"))
     )
-    similarity = F.coalesce("nearest.similarity", F.lit(0.0))
-    return predictions.join(nearest, ["key", "family"], "left").select(
-        F.col("key.id").alias(id_col),
-        F.col("key.at").alias("paragraph"),
-        "family",
-        "probability",
-        "nearest.template",
-        similarity.alias("similarity"),
-        (similarity >= min_similarity).alias("confirmed"),
+    best = F.max(F.struct("similarity", "probability", "template")).alias("best")
+    return (
+        predictions.join(nearest, ["key", "family"], "left")
+        .fillna(0.0, ["similarity"])
+        .groupBy(F.col("key.id").alias(id_col), F.col("key.at").alias("paragraph"), "family")
+        .agg(best, F.max("key.restricts").alias("restricts"))
+        .select(id_col, "paragraph", "family", "best.*", "restricts")
+        .withColumn("confirmed", F.col("similarity") >= min_similarity)
     )
 
 
@@ -161,25 +165,31 @@ def scan_licenses(
     """Each row's id with the sorted families that its paragraphs are confirmed to declare.
 
     Beside these `licenses` stand `n_notices`, the most restrictive family as `license`, its
-    `category` and its `probability`. A text without a confirmed notice, null and empty ones
-    included, has no licences, is `unknown` in both, and has a null probability. Every input row
-    gives a row; rows that share an id, null or not, share their findings. Other columns are
-    ignored.
+    `category` and its `probability`. Of equally restrictive families the likeliest is taken, and
+    then the last by name. A text that speaks of non-commercial or no-derivatives terms anywhere is
+    never reported as freer than `restricted`: without a notice to that effect it is `unknown`.
+
+    So is a text without a confirmed notice, null and empty ones included, and the probability of
+    both is null. Texts of any length are read whole. Every input row gives a row; rows that share
+    an id, null or not, share their findings. Other columns are ignored.
     """
     severities = [CATEGORIES.index(family.category) for family in model.families.values()]
     severity = F.map_from_arrays(F.lit(list(model.families)), F.lit(severities))[F.col("family")]
-    category = F.get(F.lit(list(CATEGORIES)), "strictest.severity")
+    probability = F.round("probability", 9).alias("probability")
+    notice = F.when(F.col("confirmed"), F.struct(severity.alias("severity"), probability, "family"))
+    is_safe = ~F.max("restricts") | (F.max(notice)["severity"] >= CATEGORIES.index("restricted"))
     rows = docs.select(id_col, text_col).toDF("id", "text")
     findings = (
         classify_paragraphs(rows, model, "id", **options)
-        .where("confirmed")
+        .where("confirmed OR restricts")
         .groupBy(F.col("id").alias("found_id"))
         .agg(
-            F.sort_array(F.collect_set("family")).alias("licenses"),
-            F.count("*").alias("n_notices"),
-            F.max(F.struct(severity.alias("severity"), "probability", "family")).alias("strictest"),
+            F.sort_array(F.collect_set(notice["family"])).alias("licenses"),
+            F.count(notice).alias("n_notices"),
+            F.when(is_safe, F.max(notice)).alias("strictest"),
         )
     )
+    category = F.get(F.lit(list(CATEGORIES)), "strictest.severity")
     return rows.join(findings, F.col("id").eqNullSafe(F.col("found_id")), "left").select(
         F.col("id").alias(id_col),
         F.coalesce("strictest.family", F.lit(UNKNOWN)).alias("license"),
@@ -190,15 +200,20 @@ def scan_licenses(
     )
 
 
+def has_model(spark: SparkSession, folder: str) -> bool:
+    """Whether `save_model` has put a model into the folder."""
+    return files.exists(spark, f"{folder}/model.json")
+
+
 def save_model(spark: SparkSession, model: LicenseModel, folder: str) -> None:
     """Keep a model with its families. A folder that holds a model raises an error."""
-    if "model.json" in files.list_names(spark, folder):
+    if has_model(spark, folder):
         raise FileExistsError(f"{folder} holds a model")
     model.weights.write.parquet(f"{folder}/weights")
     model.templates.write.parquet(f"{folder}/templates")
     stored = {
         "families": {name: asdict(family) for name, family in model.families.items()},
-        "intercepts": model.intercepts,
+        "masks": model.masks,
         "temperature": model.temperature,
         "unknown_shift": model.unknown_shift,
     }
@@ -213,95 +228,121 @@ def load_model(spark: SparkSession, folder: str) -> LicenseModel:
     return LicenseModel(families, **tables, **stored)
 
 
-def _local_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+def _local_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
     """A small table from a literal, which unlike `createDataFrame` starts no Python worker."""
     schema = StructType.fromDDL(columns)
     text = json.dumps([dict(zip(schema.names, row)) for row in rows])
     return spark.sql("SELECT 1").select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
 
 
+def _rewrite(text: Column, rules: Iterable[tuple[str, str]]) -> Column:
+    for pattern, replacement in rules:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
+
+
 def _words(text: Column) -> Column:
-    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    return F.regexp_extract_all(spelled, F.lit(r"[a-z0-9\xdf-ɏ]+"), 0)
+    """A text's words and question marks in their one spelling, joined by spaces."""
+    spelled = _rewrite(F.lower(text), SPELLINGS)
+    return F.array_join(F.regexp_extract_all(spelled, F.lit(r"[a-z\xdf-ɏ]+|\?"), 0), " ")
 
 
-def _ngrams(paragraphs: DataFrame, key: Column) -> DataFrame:
-    """The `key` of each `text` with the hash `ngram` of each of its words and pairs of words."""
-    words = paragraphs.select(key.alias("key"), _words(F.col("text")).alias("word"))
-    following = F.slice("word", 2, F.size("word")).alias("next")
-    pairs = words.select("key", F.inline(F.arrays_zip("word", following)))
-    both = F.array(F.xxhash64("word"), F.xxhash64("word", "next"))
-    return pairs.select("key", F.explode(both).alias("ngram"))
+def _ngrams(words: Column, max_n: int) -> Column:
+    """The different n-grams of up to `max_n` of the joined words."""
 
+    def from_list(listed: Column) -> Column:
+        def starting(_: Column, at: Column) -> Column:
+            following = [F.get(listed, at + shift) for shift in range(max_n)]
+            return F.array(*(F.concat_ws(" ", *following[: n + 1]) for n in range(max_n)))
 
-def _variants(notices: DataFrame) -> DataFrame:
-    """Copies of each notice that lack some words, each with its own random number `draw`."""
-    copies = notices.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(_N_VARIANTS - 1))))
-    dropped = F.col("number") / _N_VARIANTS * _MAX_DROPPED
-    kept = F.filter(
-        _words(F.col("text")), lambda _, at: F.pmod(F.xxhash64("draw", at), 1000) / 1000 >= dropped
-    )
-    drawn = copies.withColumn("draw", F.xxhash64("family", "text", "number"))
-    return drawn.select("family", "draw", F.array_join(kept, " ").alias("text"))
+        return F.array_distinct(F.flatten(F.transform(listed, starting)))
 
+    return let(F.split(words, " "), from_list)
 
-def _template_shares(notice_ngrams: DataFrame) -> DataFrame:
-    """Weigh an n-gram by the inverse of the number of families that use it: names count most."""
-    n_families = F.size(F.collect_set("key.family").over(Window.partitionBy("ngram")))
-    share = F.col("rarity") / F.sum("rarity").over(Window.partitionBy("key"))
-    return (
-        notice_ngrams.withColumn("rarity", 1 / n_families)
-        .select("ngram", "key.family", F.col("key.text").alias("template"), share.alias("share"))
-        .where(F.col("family") != UNKNOWN)
-    )
+
+def _masked_ngrams(words: Column, masks: Iterable[tuple[str, str]]) -> Column:
+    """Up to three words, with the names hidden and the sentence's ends marked."""
+    framed = F.concat(F.lit("^ "), _rewrite(words, masks), F.lit(" $"))
+    return F.transform(_ngrams(framed, 3), lambda ngram: F.concat(F.lit(_MASKED), ngram))
 
 
-def _similarities(features: DataFrame, templates: DataFrame, on: list[str]) -> DataFrame:
-    """How much of each template the different n-grams of each `key` contain."""
-    shared = features.repartition("key").join(F.broadcast(templates), on)
-    similarity = F.round(F.sum("share"), 6).alias("similarity")
-    return shared.groupBy("key", "family", "template").agg(similarity)
+def _masks(templates: DataFrame) -> list[tuple[str, str]]:
+    """Rules that turn a name into `NAME license`, and a homonym into `NAME`."""
+    rows = sorted(templates.collect(), key=lambda row: (-len(row.words), row.words))
+    names, homonyms = ([r.words for r in rows if r[flag]] for flag in ("is_name", "is_homonym"))
+    rules = [(names, "(?: style)?(?: license)?", "NAME license"), (homonyms, "(?: style)?", "NAME")]
+    return [(rf"\b(?:{'|'.join(found)}){tail}\b", mask) for found, tail, mask in rules if found]
 
 
-def _fit(examples: DataFrame, label: Column, vocabulary: list[int]) -> tuple[list, list[float]]:
-    """Each n-gram with its weights, and the intercepts."""
-    bags = examples.groupBy("key").agg(F.collect_list(F.col("ngram").cast("string")).alias("bag"))
-    bags = materialize(bags.select("key.draw", "bag", label.alias("label")))
-    counter = CountVectorizerModel.from_vocabulary(list(map(str, vocabulary)), "bag", "features")
-    learner = LogisticRegression(
-        family="multinomial", regParam=1e-4, standardization=False, maxIter=40
+def _template_shares(templates: DataFrame) -> DataFrame:
+    """Weigh an n-gram by the inverse of the number of families that use it."""
+    ngram = F.explode(_ngrams(F.col("words"), 2)).alias("ngram")
+    n_families = F.size(F.collect_set("family").over(Window.partitionBy("ngram")))
+    share = F.col("rarity") / F.sum("rarity").over(Window.partitionBy("family", "template"))
+    return (
+        templates.select("family", "template", ngram)
+        .withColumn("rarity", 1 / n_families)
+        .select("ngram", "family", "template", share.alias("share"))
     )
+
+
+def _fit(labelled: DataFrame, n_heads: int) -> DataFrame:
+    """The weights of every `head`, from `ngrams` and a `label`. They share a fit but no feature."""
+    ngrams = F.array_append("ngrams", _BIAS)
+    terms = F.transform(ngrams, lambda ngram: F.concat_ws(":", "head", ngram)).alias("terms")
     # The examples are few, and in a fixed order they give the same weights in every run.
-    fitted = learner.fit(counter.transform(bags.coalesce(1).sortWithinPartitions("draw")))
-    weights = fitted.coefficientMatrix.toArray().T.tolist()
-    return list(zip(vocabulary, weights)), fitted.interceptVector.toArray().tolist()
+    bags = labelled.select(terms, F.col("label").cast("int")).coalesce(1)
+    bags = materialize(bags.sortWithinPartitions("terms", "label"))
+    counter = CountVectorizer(inputCol="terms", outputCol="features").fit(bags)
+    learner = LogisticRegression(regParam=2e-5, fitIntercept=False, standardization=False)
+    fitted = learner.setMaxIter(40).fit(counter.transform(bags))
+    weights = {}
+    for term, weight in zip(counter.vocabulary, fitted.coefficients.toArray().tolist()):
+        head, ngram = term.split(":")
+        weights.setdefault(ngram, [0.0] * n_heads)[int(head)] = weight
+    columns = "ngram string, weights array<double>"
+    return _local_table(labelled.sparkSession, weights.items(), columns)
 
 
-def _softmax(rows: DataFrame, temperature: Column, shift: Column) -> DataFrame:
-    """Add the array `probability` from `logits`, at a temperature and with `unknown` shifted."""
+def _logits(sentences: DataFrame, weights: DataFrame, n_heads: int) -> DataFrame:
+    """The array of `logits` of each `key`: the sparse dot products of its `ngrams`."""
+    features = sentences.select("key", F.explode(F.array_append("ngrams", _BIAS)).alias("ngram"))
+    sums = F.array(*(F.sum(F.col("weights")[head]) for head in range(n_heads)))
+    return features.join(F.broadcast(weights), "ngram").groupBy("key").agg(sums.alias("logits"))
 
-    def odds(logit: Column, at: Column) -> Column:
-        shifted = logit + F.when(at == 0, shift).otherwise(0)
-        return F.exp((shifted - F.array_max("logits")) / temperature)
 
-    probability = F.aggregate(
-        "odds",
-        F.lit(0.0),
-        lambda total, each: total + each,
-        lambda total: F.transform("odds", lambda each: each / total),
-    )
-    with_odds = rows.withColumn("odds", F.transform("logits", odds))
-    return with_odds.withColumn("probability", probability)
+def _sigmoid(logit: Column) -> Column:
+    return 1 / (1 + F.exp(-logit))
+
+
+def _predictions(model: LicenseModel, min_probability: float) -> Column:
+    """From `logits`, each likely `family` with its `probability`, or else just `unknown`."""
+    declares = _sigmoid((F.col("logits")[0] - model.unknown_shift) / model.temperature)
+
+    def option(family: Column, place: Column) -> Column:
+        probability = declares * _sigmoid(F.col("logits")[place + 1])
+        return F.struct(family.alias("family"), probability.alias("probability"))
 
+    def choose(options: Column) -> Column:
+        likely = F.filter(options, lambda each: each["probability"] >= min_probability)
+        doubt = 1 - F.array_max(options["probability"])
+        unknown = F.struct(F.lit(UNKNOWN).alias("family"), doubt.alias("probability"))
+        return F.when(F.size(likely) > 0, likely).otherwise(F.array(unknown))
 
-def _calibrate(model: LicenseModel, held_out: DataFrame, label: Column) -> LicenseModel:
-    trials = (
-        model.logits(held_out)
+    return let(F.transform(F.lit(list(model.families)), option), choose)
+
+
+def _calibrate(weights: DataFrame, held_out: DataFrame) -> tuple[float, float]:
+    """The temperature and the shift towards `unknown` with the least log loss."""
+    sentences = held_out.select(F.struct("ngrams", "label").alias("key"), "ngrams").distinct()
+    logit = (F.col("logits")[0] - F.col("shift")) / F.col("temperature")
+    loss = F.log1p(F.exp(F.when(F.col("key.label"), -logit).otherwise(logit)))
+    return (
+        _logits(sentences, weights, 1)
         .withColumn("temperature", F.explode(F.lit(list(_TEMPERATURES))))
         .withColumn("shift", F.explode(F.lit(list(_UNKNOWN_SHIFTS))))
+        .groupBy("temperature", "shift")
+        .agg(F.avg(loss).alias("loss"))
+        .orderBy("loss", "temperature", "shift")
+        .first()[:2]
     )
-    scored = _softmax(trials, F.col("temperature"), F.col("shift"))
-    loss = F.avg(-F.log(F.col("probability")[label] + 1e-12))
-    losses = scored.groupBy("temperature", "shift").agg(loss.alias("loss"))
-    best = losses.orderBy("loss", "temperature", "shift").first()
-    return replace(model, temperature=best["temperature"], unknown_shift=best["shift"])

@@ -1,6 +1,13 @@
+import math
+import re
+from collections import Counter
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from racklens.llm import jobs, licenses
+from racklens.llm.license_notices import FAMILIES, SPELLINGS
 from racklens.llm.licenses import (
     classify_paragraphs,
     load_model,
@@ -9,8 +16,9 @@ from racklens.llm.licenses import (
     train_license_model,
 )
 from racklens.sources.inputs import read_as_stored
+from tests.llm import license_wordings
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored_rows, table
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, final_plan
 
 # Made-up notices in other words than any template, with the family that each declares.
 NOTICES = {
@@ -45,8 +53,97 @@ def sample(spark, data_root):
 
 
 @pytest.fixture(scope="module")
-def model(sample):
-    return train_license_model(sample)
+def model(spark):
+    return train_license_model(spark)
+
+
+def plain_ngrams(text: str, masks=None) -> set[str]:
+    """The n-grams of a sentence as it is or, given the masks, with its names hidden."""
+    text = text.lower()
+    for pattern, replacement in SPELLINGS:
+        text = re.sub(pattern, replacement.replace("$", "\\"), text)
+    words, sizes, mark = re.findall(r"[a-z\xdf-ɏ]+|\?", text), (1, 2), ""
+    if masks:
+        text = " ".join(words)
+        for pattern, replacement in masks:
+            text = re.sub(pattern, replacement, text)
+        words, sizes, mark = ["^", *text.split(), "$"], (1, 2, 3), "~"
+    return {mark + " ".join(words[at : at + n]) for n in sizes for at in range(len(words))}
+
+
+def plain_scanner(model):
+    """A function that gives a text's confirmed paragraphs, families, similarities and chances."""
+    weights = dict(model.weights.collect())
+    templates = {key: list(map(plain_ngrams, each.templates())) for key, each in FAMILIES.items()}
+    n_users = Counter(ngram for own in templates.values() for ngram in set().union(*own))
+
+    def logit(ngrams: set[str], head: int) -> float:
+        return sum(weights[ngram][head] for ngram in (ngrams | {""}) & weights.keys())
+
+    def mass(ngrams: set[str]) -> float:
+        return sum(1 / n_users[ngram] for ngram in ngrams)
+
+    def judge(sentence: str):
+        ngrams, masked = plain_ngrams(sentence), plain_ngrams(sentence, model.masks)
+        declares = 1 / (1 + math.exp((model.unknown_shift - logit(masked, 0)) / model.temperature))
+        for head, (family, own) in enumerate(templates.items(), 1):
+            probability = declares / (1 + math.exp(-logit(ngrams, head)))
+            similarity = max(round(mass(ngrams & each) / mass(each), 6) for each in own)
+            if probability >= 0.5 and similarity >= 0.7 and re.search(model.keywords, sentence):
+                yield family, similarity, probability
+
+    def scan(text: str) -> list[tuple]:
+        best = {}
+        for number, paragraph in enumerate(re.split(r"\n\s*\n|(?<=[.!?|*#%&$>])\n", text)):
+            for sentence in re.split(r"(?<=[.!?;])\s", paragraph):
+                for family, *scores in judge(sentence):
+                    best[number, family] = max(scores, best.get((number, family), scores))
+        return [(*key, *scores) for key, scores in best.items()]
+
+    return scan
+
+
+def test_the_scan_equals_plain_python_and_uses_none(spark, model):
+    texts = [*NOTICES, *license_wordings.NOTICES, *license_wordings.NO_NOTICES]
+    texts += license_wordings.RESTRICTING
+    found, scan = classify_paragraphs(documents(spark, texts), model), plain_scanner(model)
+    found = found.where("confirmed").drop("template", "restricts", "confirmed")
+    assert_same_rows(found, [(n, *row) for n, text in enumerate(texts) for row in scan(text)])
+    assert not re.search("Python|Arrow|Pandas", final_plan(found))
+
+
+@pytest.mark.parametrize(
+    "truth, min_precision",
+    [
+        (license_wordings.NOTICES | dict.fromkeys(license_wordings.NO_NOTICES, []), 0.95),
+        (license_wordings.LATER_TEXTS, 0.85),
+    ],
+)
+def test_precision_and_recall_on_wordings_kept_out_of_training(spark, model, truth, min_precision):
+    rows = by_id(scan_licenses(documents(spark, truth), model))
+    found = {(text, family) for n, text in enumerate(truth) for family in rows[n].licenses}
+    true = {(text, family) for text, families in truth.items() for family in families}
+    print(f"{len(found & true)} right; false: {found - true}; missed: {true - found}")
+    assert len(found & true) >= max(min_precision * len(found), 0.85 * len(true))
+    assert (model.temperature, model.unknown_shift) != (1, 0)
+
+
+def test_a_restricting_notice_is_never_reported_as_free(spark, model):
+    found = scan_licenses(documents(spark, license_wordings.RESTRICTING), model)
+    categories = Counter(row.category for row in found.collect())
+    assert categories.keys() == {"restricted", "unknown"} and categories["restricted"] >= 24
+
+
+def test_of_equally_restrictive_families_the_likeliest_is_named_and_then_the_last(spark, model):
+    text = "License: ISC, Apache.\n\nThis work is licensed under the terms of the BSD License."
+    scanned = plain_scanner(model)(text)
+    assert scan_licenses(documents(spark, [text]), model).first().license == max(
+        (round(probability, 9), family) for _, family, _, probability in scanned
+    )[1]
+    sure = F.transform("weights", lambda weight: 1000 * weight)
+    certain = replace(model, weights=model.weights.withColumn("weights", sure))
+    tied = scan_licenses(documents(spark, [text]), certain).first()
+    assert (tied.license, tied.licenses) == ("ISC", ["Apache", "BSD", "ISC"])
 
 
 def test_the_sample_has_just_the_licences_that_it_names(sample, model, data_root):
@@ -62,12 +159,14 @@ def test_notices_in_new_words_are_recognised_and_mere_talk_is_not(spark, model):
     assert {text: found[n].license for n, text in enumerate(NOTICES)} == NOTICES
 
 
-def test_a_saved_model_finds_the_same_and_stays(spark, model, tmp_path):
+def test_a_saved_model_finds_the_same_and_stays(spark, model, tmp_path, data_root, monkeypatch):
     docs, folder = documents(spark, NOTICES), str(tmp_path)
     save_model(spark, model, folder)
     assert_same_rows(scan_licenses(docs, load_model(spark, folder)), scan_licenses(docs, model))
     with pytest.raises(FileExistsError):
         save_model(spark, model, folder)
+    monkeypatch.delattr(licenses, "train_license_model")
+    assert jobs.scan_licenses(spark, str(data_root / "sf0.001"), folder=folder).count() > 0
 
 
 def test_a_prediction_needs_its_template(spark, model):
@@ -87,6 +186,5 @@ def test_odd_rows_and_the_strictest_of_several_licences(spark, model):
     assert sum(row[1:] == ("unknown", "unknown", [], 0) for row in found) == len(ODD_TEXTS)
 
 
-def test_no_documents_give_no_rows(spark):
-    nothing = documents(spark, [])
-    assert scan_licenses(nothing, train_license_model(nothing)).count() == 0
+def test_no_documents_give_no_rows(spark, model):
+    assert scan_licenses(documents(spark, []), model).count() == 0
