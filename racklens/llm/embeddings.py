@@ -9,6 +9,7 @@ Most visits find nobody near. So a sketch of four bits a component makes them fi
 vector follows only to the cells in which the sketches cannot rule out a link.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -29,8 +30,11 @@ from racklens.llm.sampling import bounded_sample
 from racklens.llm.tasks import Batches, annotate, broadcast, map_batches, sum_vectors
 from racklens.operators.bounded import MAX_BROADCAST_ROWS, broadcast_if_small
 from racklens.operators.joins import salted_join
-from racklens.scratch import materialize
+from racklens.scratch import materialize, materialize_counted
 
+log = logging.getLogger(__name__)
+
+_MIN_SAMPLE_ROWS = 20_000
 _KMEANS_ITERATIONS = 10
 _CALIBRATION_PAIRS = 4096
 _ROWS_AT_ONCE = 1024
@@ -85,14 +89,32 @@ class MultiIndex:
         aside = other + random.normal(scale=1e-6, size=other.shape)
         aside = _normalize(aside - own * (aside * own).sum(axis=1, keepdims=True))
         partners = threshold * own + sqrt(1 - threshold**2) * aside
-        homes = next(self.traverse(own)), next(self.traverse(partners))
-        found, n_visits = np.zeros(len(own), bool), 0
-        for cells in zip(self.traverse(own), self.traverse(partners)):
-            found |= (cells[0] == homes[1]) | (cells[1] == homes[0])
-            n_visits += 1
-            if found.mean() >= target_recall:
-                break
-        return n_visits
+        needed = np.minimum(self._visits_until(own, partners), self._visits_until(partners, own))
+        return int(np.quantile(needed, target_recall, method="higher"))
+
+    def _visits_until(self, visitors: np.ndarray, hosts: np.ndarray) -> list[int]:
+        """For each visitor, the number of cells that are no further from it than its host's."""
+        counts = []
+        for some, others in zip(_in_parts(visitors), _in_parts(hosts)):
+            homes = np.divmod(next(self.traverse(others)), len(self.second))
+            distances = map(_distances, np.array_split(some, 2, axis=1), (self.first, self.second))
+            for down, across, row, column in zip(*distances, *homes):
+                within = across[column] + (down[row] - down)
+                counts.append(np.sort(across).searchsorted(within, "right").sum())
+        return counts
+
+
+def calibrated_index(
+    units: np.ndarray, n_codewords: int, threshold: float, target_recall: float
+) -> tuple[MultiIndex, int]:
+    """An index fitted on a sample in random order, and the visits that the target recall takes.
+
+    The visits are measured on vectors that are kept out of the fit. A fine grid has codewords right
+    next to those that it has seen, whose partners would therefore seem easy to find.
+    """
+    held_out, seen = np.split(units, [min(len(units) // 2, _CALIBRATION_PAIRS)])
+    index = MultiIndex.fit(seen, n_codewords)
+    return index, index.visits_for(held_out if len(held_out) else seen, threshold, target_recall)
 
 
 def find_near_duplicate_vectors(
@@ -101,7 +123,8 @@ def find_near_duplicate_vectors(
     vector_col: str = "embedding",
     threshold: float = 0.95,
     target_recall: float = 0.99,
-    sample_rows: int = 20_000,
+    max_sample_rows: int = 250_000,
+    rows_per_codeword: int = 40,
     cell_rows: int = 256,
     tile_rows: int = 1024,
 ) -> DataFrame:
@@ -109,9 +132,12 @@ def find_near_duplicate_vectors(
 
     Two rows are linked if the index finds them and their cosine, in double precision, is at least
     `threshold`. `component_id` is the smallest id that links reach, and a row is kept if that is
-    its own. The codebooks are fitted on at most `sample_rows` vectors and have as many codewords as
-    give a cell about `cell_rows` vectors; every row is indexed. Equal vectors are merged first and
-    always linked, and a crowded cell is split into tiles of `tile_rows` a side.
+    its own. Equal vectors are merged first and always linked.
+
+    Every row is indexed. The codebooks have as many codewords as give a cell about `cell_rows`
+    vectors, and are fitted on a sample of `rows_per_codeword` vectors for each. That sample is at
+    most `max_sample_rows`; where this does not suffice, the grid stays coarser and its cells hold
+    more. A crowded cell is split into tiles of `tile_rows` a side.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     nor do vectors of different lengths. Every input row gives a row, and a repeated one is linked
@@ -121,11 +147,15 @@ def find_near_duplicate_vectors(
     merged = rows.where("node IS NOT NULL").groupBy("node", "vector")
     nodes = merged.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     # Once stored, the numbers stay the same however often a task is repeated.
-    nodes = materialize(nodes.withColumn("number", F.monotonically_increasing_id()))
-    sample = bounded_sample(nodes.select("node", "vector"), "node", sample_rows).toArrow()
-    units = _usual_units(sample.sort_by("node")["vector"].combine_chunks())
-    index = MultiIndex.fit(units, max(1, ceil(sqrt(nodes.count() / cell_rows))))
-    n_visits = index.visits_for(units, threshold, target_recall)
+    numbered = nodes.withColumn("number", F.monotonically_increasing_id())
+    nodes, n_nodes = materialize_counted(numbered)
+    n_affordable = (max_sample_rows - _CALIBRATION_PAIRS) // rows_per_codeword
+    n_codewords = max(1, min(ceil(sqrt(n_nodes / cell_rows)), n_affordable))
+    n_wanted = max(_MIN_SAMPLE_ROWS, n_codewords * rows_per_codeword + _CALIBRATION_PAIRS)
+    sample = bounded_sample(nodes.select("node", "vector"), min(n_wanted, max_sample_rows))
+    units = _usual_units(sample.toArrow().sort_by("node")["vector"].combine_chunks())
+    index, n_visits = calibrated_index(units, n_codewords, threshold, target_recall)
+    log.info("%d vectors visit %d of %d cells each", n_nodes, n_visits, len(index.first) ** 2)
 
     route = partial(_route, broadcast(vectors.sparkSession, index), n_visits)
     routes = annotate(nodes.select("number", "vector"), ["vector"], _ROUTE, route)
@@ -161,8 +191,8 @@ def measure_recall(
     The rows drawn are those of the usual length. Without any true link the recall is 1.
     """
     rows = _keyed(vectors, id_col, vector_col).where("node IS NOT NULL")
-    counts = found.select(F.col(id_col).alias("id"), "n_links").distinct()
-    queries = bounded_sample(rows, "id", n_queries).join(counts, "id").toArrow()
+    counts = found.groupBy(F.col(id_col).alias("id")).agg(F.min("n_links").alias("n_links"))
+    queries = bounded_sample(rows, n_queries).join(counts, "id").toArrow()
     dimension = _usual_units(queries["vector"].combine_chunks()).shape[1]
     queries = queries.filter(pc.equal(pc.list_value_length(queries["vector"]), dimension))
     shared = broadcast(vectors.sparkSession, _units(queries["vector"].combine_chunks(), dimension))

@@ -59,9 +59,15 @@ def identify_languages(
 def deduplicate_embeddings(
     spark: SparkSession, data_dir: str, *, threshold: float = 0.95
 ) -> DataFrame:
-    """Each vector's number of near-duplicates by cosine, its group, and whether it is kept."""
+    """Each vector's number of near-duplicates by cosine, its group, and whether it is kept.
+
+    `recall` is the share of true links found, for a sample of rows that is compared with all rows.
+    """
     vectors = read_as_stored(spark, data_dir, "embeddings")
-    return find_near_duplicate_vectors(vectors, threshold=threshold)
+    found = materialize(find_near_duplicate_vectors(vectors, threshold=threshold))
+    recall = measure_recall(vectors, found, threshold=threshold)
+    log.log(logging.INFO if recall >= MIN_RECALL else logging.WARNING, "the recall is %.3f", recall)
+    return found.withColumn("recall", F.lit(recall))
 
 
 def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

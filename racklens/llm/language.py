@@ -27,7 +27,15 @@ from pyspark.sql import functions as F
 from racklens import files
 from racklens.llm.arrays import Words, byte_kinds, flat_bytes, portions, run_bounds, split_words
 from racklens.llm.sampling import bounded_sample
-from racklens.llm.tasks import Batches, annotate, broadcast, map_batches, sum_vectors, text_blocks
+from racklens.llm.tasks import (
+    Batches,
+    annotate,
+    broadcast,
+    lent,
+    map_batches,
+    sum_vectors,
+    text_blocks,
+)
 from racklens.scratch import materialize, workspace
 
 UNDETERMINED = "und"
@@ -80,24 +88,31 @@ class Lattice:
         self.final = bounds[1:] + np.arange(len(words))
         self._bytes_read, self._bytes_left = end - bounds[self.word], bounds[1:][self.word] - start
 
-    def forward(self, weights: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
+    def forward(self, weights: np.ndarray, known: np.ndarray = np.zeros((1, 1))) -> np.ndarray:
         """Per state, the log of the sum over the paths to it; `weights` has a row per edge.
 
         Where a single word goes on from another lattice, the first states' sums are `known`.
         """
-        if known is None:
-            return self._sweep(self.source, self.target, self._bytes_read, weights)
+        totals = np.zeros((self.final[-1] + 1, weights.shape[1]))
+        totals[: len(known)] = known
         edges = (self.source, self.target, self._bytes_read, weights)
-        return self._sweep(*(column[self.target >= len(known)] for column in edges), known)
+        is_open = self.target >= len(known) if len(known) > 1 else slice(None)
+        return self._sweep(totals, *(column[is_open] for column in edges))
 
-    def backward(self, weights: np.ndarray) -> np.ndarray:
-        """Per state, the log of the sum over the paths from it to the end of its word."""
-        return self._sweep(self.target, self.source, self._bytes_left, weights)
+    def backward(self, weights: np.ndarray, known: np.ndarray = np.zeros((1, 1))) -> np.ndarray:
+        """Per state, the log of the sum over the paths from it to the end of its word.
 
-    def _sweep(self, source, target, step, weights, known=np.zeros((0, 1))) -> np.ndarray:
-        """Advance through all words together, one byte per step."""
+        Where a single word goes on into another lattice, the last states' sums are `known`.
+        """
         totals = np.zeros((self.final[-1] + 1, weights.shape[1]))
-        totals[: len(known)] = known
+        totals[-len(known) :] = known
+        edges = (self.target, self.source, self._bytes_left, weights)
+        is_open = self.source < len(totals) - len(known) if len(known) > 1 else slice(None)
+        return self._sweep(totals, *(column[is_open] for column in edges))
+
+    @staticmethod
+    def _sweep(totals, source, target, step, weights) -> np.ndarray:
+        """Advance through all words together, one byte per step."""
         order = np.argsort(step * len(totals) + target, kind="stable")
         source, target, weights = source[order], target[order], weights.take(order, axis=0)
         firsts = run_bounds(target)
@@ -108,6 +123,41 @@ class Lattice:
         return totals
 
 
+class LongWord:
+    """A word too long for one lattice, such as a passage in a script without spaces.
+
+    It is cut into stretches, each of which starts as far back as a piece reaches, and takes over
+    the sums of those states. `log_probs` has a row per piece.
+    """
+
+    def __init__(self, trie: PieceTrie, word: bytes, log_probs: np.ndarray):
+        self._trie, self._word, self._log_probs = trie, b" " + word, log_probs
+        self._starts = range(0, len(self._word), _lattice_bytes(log_probs.shape[1]))
+        self._handed_on = [np.zeros((1, log_probs.shape[1]))]
+        for start in self._starts:
+            lattice, weights = self._stretch(start)
+            totals = lattice.forward(weights, self._handed_on[-1])
+            self._handed_on.append(totals[-trie.longest :].copy())
+        self.log_likelihoods = self._handed_on.pop()[-1]
+
+    def expected_counts(self) -> np.ndarray:
+        """How often each piece is used, over all segmentations, under a single language."""
+        counts, ahead = np.zeros(self._trie.n_pieces), np.zeros((1, 1))
+        for start, known in zip(reversed(self._starts), reversed(self._handed_on)):
+            lattice, weights = self._stretch(start)
+            before, after = lattice.forward(weights, known), lattice.backward(weights, ahead)
+            through = before[lattice.source] + weights + after[lattice.target]
+            own = lattice.target >= len(known)
+            np.add.at(counts, lattice.piece[own], np.exp(through[own, 0] - self.log_likelihoods))
+            ahead = after[: len(known)]
+        return counts
+
+    def _stretch(self, start: int) -> tuple[Lattice, np.ndarray]:
+        stretch = self._word[max(0, start - self._trie.longest + 1) : start + self._starts.step]
+        lattice = Lattice(self._trie, pa.array([stretch]), lead="")
+        return lattice, self._log_probs.take(lattice.piece, axis=0)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Natural logs of each language's prior and of its piece probabilities (a row per piece)."""
@@ -117,16 +167,6 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probs: np.ndarray
 
-    @property
-    def lattice_bytes(self) -> int:
-        """The bytes of words that one lattice covers."""
-        return _LATTICE_CELLS // len(self.languages)
-
-    def lattices(self, words: pa.Array) -> Iterator[tuple[slice, Lattice]]:
-        """Lattices for words of at most `lattice_bytes`, each with the words that it covers."""
-        parts = portions(pc.binary_length(words).to_numpy() + 1, self.lattice_bytes)
-        return ((part, Lattice(self.trie, words[part])) for part in parts)
-
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """A row per text and a column per language."""
         totals = np.zeros((len(self.languages), len(texts)))
@@ -149,25 +189,13 @@ class LanguageModel:
     def _by_word(self, words: pa.Array) -> np.ndarray:
         """Log likelihoods, with a row per language and a column per word."""
         result = np.empty((len(self.languages), len(words)))
-        is_long = pc.binary_length(words).to_numpy() > self.lattice_bytes
-        short = np.flatnonzero(~is_long)
-        for part, lattice in self.lattices(words.take(short)):
+        for places, lattice in _lattices(self.trie, words, len(self.languages)):
             weights = self.log_probs.take(lattice.piece, axis=0)
-            result[:, short[part]] = lattice.forward(weights)[lattice.final].T
-        for place in np.flatnonzero(is_long):
-            result[:, place] = self._in_stretches(b" " + words[place].as_py())
+            result[:, places] = lattice.forward(weights)[lattice.final].T
+        for place, word in _long_words(words, len(self.languages)):
+            result[:, place] = LongWord(self.trie, word, self.log_probs).log_likelihoods
         return result
 
-    def _in_stretches(self, word: bytes) -> np.ndarray:
-        """The forward sums of a long word. A lattice hands on as many states as a piece spans."""
-        known = np.zeros((1, len(self.languages)))
-        for start in range(0, len(word), self.lattice_bytes):
-            stretch = word[start - len(known) + 1 : start + self.lattice_bytes]
-            lattice = Lattice(self.trie, pa.array([stretch]), lead="")
-            weights = self.log_probs.take(lattice.piece, axis=0)
-            known = lattice.forward(weights, known)[-self.trie.longest :]
-        return known[-1]
-
     @cached_property
     def _with_foreign(self) -> "LanguageModel":
         uniform = np.full((self.trie.n_pieces, 1), -np.log(self.trie.n_pieces))
@@ -184,18 +212,21 @@ def train_language_model(
     rows_per_language: int = 2500,
     n_iterations: int = 3,
     smoothing: float = 0.01,
+    max_languages: int = 500,
 ) -> LanguageModel:
     """Learn from a sample of at most `rows_per_language` different texts for each language.
 
+    Copies of a text count once, however many there are, and words of any length are learned from.
     Rows with a null text or label are passed over; without any others the model knows no language.
+    As the model takes 8 bytes per piece and language, more than `max_languages` raise an error.
+
     The share `smoothing` of each language's probability goes to a background common to all, so that
     a language with few texts is neither ruled out nor favoured by pieces that it has never seen.
-    A word too long for one lattice is not learned from, but is scored like any other.
     """
     spark, trie = labelled.sparkSession, PieceTrie(pieces)
     rows = labelled.select(F.col(text_col).cast("string"), F.col(label_col).cast("string"))
     with workspace(spark):
-        sample = bounded_sample(rows.toDF("text", "lang"), "text", rows_per_language, "lang")
+        sample = bounded_sample(rows.toDF("text", "lang"), rows_per_language, "lang", max_languages)
         sample = sample.dropna()
         sizes = dict(sorted(sample.groupBy("lang").count().collect()))
         log_priors = np.log([size / sum(sizes.values()) for size in sizes.values()])
@@ -204,11 +235,11 @@ def train_language_model(
         if not sizes:
             return model
         counted = map_batches(sample, _count_words, "lang string, word binary, times long")
-        counted = counted.where(F.length("word") <= model.lattice_bytes)
         words = materialize(counted.groupBy("lang", "word").agg(F.sum("times").alias("times")))
         for _ in range(n_iterations):
-            expect = partial(_expected_counts, broadcast(spark, model))
-            counts = sum_vectors(words, model.log_probs.size, expect).reshape(shape) + 1e-9
+            with lent(spark, model) as shared:
+                expect = partial(_expected_counts, shared)
+                counts = sum_vectors(words, model.log_probs.size, expect).reshape(shape) + 1e-9
             own = counts / counts.sum(axis=0)
             background = (own.mean(axis=1, keepdims=True) + 1 / trie.n_pieces) / 2
             model = replace(model, log_probs=np.log((1 - smoothing) * own + smoothing * background))
@@ -251,6 +282,25 @@ def _words(texts: pa.Array) -> Iterator[Words]:
     return split_words(pc.utf8_lower(texts), _WORD_BYTES)
 
 
+def _lattice_bytes(n_languages: int) -> int:
+    return max(1, _LATTICE_CELLS // n_languages)
+
+
+def _lattices(
+    trie: PieceTrie, words: pa.Array, n_languages: int
+) -> Iterator[tuple[np.ndarray, Lattice]]:
+    """Lattices for all but the `_long_words`, each with the places of the words that it covers."""
+    sizes = pc.binary_length(words).to_numpy()
+    short = np.flatnonzero(sizes <= _lattice_bytes(n_languages))
+    for part in portions(sizes[short] + 1, _lattice_bytes(n_languages)):
+        yield short[part], Lattice(trie, words.take(short[part]))
+
+
+def _long_words(words: pa.Array, n_languages: int) -> Iterator[tuple[int, bytes]]:
+    places = np.flatnonzero(pc.binary_length(words).to_numpy() > _lattice_bytes(n_languages))
+    return ((place, words[place].as_py()) for place in places.tolist())
+
+
 def _count_words(batches: Batches) -> Batches:
     for block in text_blocks(batches):
         languages = block["lang"].dictionary_encode()
@@ -267,10 +317,15 @@ def _expected_counts(shared: Broadcast, batches: Batches) -> Iterator[np.ndarray
     for batch in batches:
         language = pc.index_in(batch["lang"], pa.array(model.languages)).to_numpy()
         times = batch["times"].to_numpy()
-        for part, lattice in model.lattices(batch["word"]):
-            cell = lattice.piece * len(model.languages) + language[part][lattice.word]
+        for places, lattice in _lattices(model.trie, batch["word"], n_languages=1):
+            cell = lattice.piece * len(model.languages) + language[places][lattice.word]
             weights = model.log_probs.reshape(-1, 1)[cell]
             before, after = lattice.forward(weights), lattice.backward(weights)
             through = before[lattice.source] + weights + after[lattice.target]
             share = np.exp(through - before[lattice.final][lattice.word]).ravel()
-            yield np.bincount(cell, share * times[part][lattice.word], model.log_probs.size)
+            yield np.bincount(cell, share * times[places][lattice.word], model.log_probs.size)
+        for place, word in _long_words(batch["word"], n_languages=1):
+            long_word = LongWord(model.trie, word, model.log_probs[:, [language[place]]])
+            counts = np.zeros(model.log_probs.shape)
+            counts[:, language[place]] = times[place] * long_word.expected_counts()
+            yield counts

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from racklens import files
 from racklens.llm.arrays import Words, byte_kinds, mix, split_words
 from racklens.llm.sampling import bounded_sample
-from racklens.llm.tasks import Batches, annotate, broadcast, sum_vectors, text_blocks
+from racklens.llm.tasks import Batches, annotate, broadcast, lent, sum_vectors, text_blocks
 from racklens.scratch import workspace
 
 _WORD_BYTES = byte_kinds(rb"[\w\x80-\xff]", rb"\S")
@@ -50,7 +50,8 @@ class HashedNgrams:
         parts = split_words(texts, _WORD_BYTES, overlap=self.max_n)
         distinct, counts = reduce(_add_counts, map(self._count, parts))
         row, feature = np.divmod(distinct, self.size)
-        values = np.sqrt(counts / np.bincount(row, counts)[row])
+        n_ngrams = np.bincount(row, counts) - 1
+        values = np.sqrt(counts / np.maximum(n_ngrams, 1)[row])
         return row, feature, np.where(feature == self.size - 1, 1.0, values)
 
     def _count(self, words: Words) -> _Counts:
@@ -82,11 +83,18 @@ class Ftrl:
         shrunk = np.sign(z) * np.maximum(np.abs(z) - self.l1, 0)
         return -shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def update(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int):
+    def update(
+        self,
+        state: np.ndarray,
+        features: np.ndarray,
+        values: np.ndarray,
+        label: int,
+        importance: float = 1.0,
+    ) -> None:
         """Learn from one example. The rows of `state` are `z` and `n`."""
         z, n = state.take(features, axis=1)
         weights = self.weights(z, n)
-        gradient = (_sigmoid(weights @ values) - label) * values
+        gradient = importance * (_sigmoid(weights @ values) - label) * values
         slowdown = (np.sqrt(n + gradient**2) - np.sqrt(n)) / self.alpha
         state[:, features] = z + gradient - slowdown * weights, n + gradient**2
 
@@ -114,7 +122,10 @@ def train_quality_model(
     features: HashedNgrams = HashedNgrams(),
     learner: Ftrl = Ftrl(),
 ) -> QualityModel:
-    """Learn from a sample of at most `max_rows` different labelled texts.
+    """Learn from a sample of at most `max_rows` different labelled texts, half for each label.
+
+    Each label keeps the share that it has of all labelled rows, copies included. So a few junk
+    texts that fill half of a corpus are all drawn, and are shown as often as the others together.
 
     In each epoch the sample is dealt anew into shards. Every shard goes on from the common state,
     one example at a time, and their changes are averaged. Shards and their order come from hashes
@@ -128,13 +139,14 @@ def train_quality_model(
     rows = rows.toDF("text", "label").where("label IN (0, 1)")
     state = np.zeros((2, features.size))
     with workspace(spark):
-        sample = bounded_sample(rows, "text", max_rows)
-        n_shards = max(1, ceil(sample.count() / rows_per_shard))
+        examples, n_examples = _in_proportion(bounded_sample(rows, max_rows // 2, "label"), rows)
+        n_shards = max(1, ceil(n_examples / rows_per_shard))
         for epoch in range(n_epochs):
-            draw = F.xxhash64("text", "label", F.lit(epoch))
-            shards = sample.repartitionById(n_shards, F.pmod(draw, n_shards).cast("int"))
-            learn = partial(_learn, features, learner, broadcast(spark, state))
-            changes = sum_vectors(shards.sortWithinPartitions(draw), state.size, learn)
+            draw = F.xxhash64("text", "label", "showing", F.lit(epoch))
+            shards = examples.repartitionById(n_shards, F.pmod(draw, n_shards).cast("int"))
+            with lent(spark, state) as start:
+                learn = partial(_learn, features, learner, start)
+                changes = sum_vectors(shards.sortWithinPartitions(draw), state.size, learn)
             state = state + changes.reshape(state.shape) / n_shards
     return QualityModel(features, learner.weights(*state))
 
@@ -162,6 +174,22 @@ def load_model(spark: SparkSession, folder: str) -> QualityModel:
     return QualityModel(HashedNgrams(**stored["features"]), np.array(stored["weights"]))
 
 
+def _in_proportion(sample: DataFrame, rows: DataFrame) -> tuple[DataFrame, int]:
+    """The sample with a row per `showing` of a text, and their number: at most twice the texts.
+
+    The `importance` of a showing, about 1 or less, gives each label exactly its share of `rows`.
+    """
+    n_all, n_drawn = (dict(each.groupBy("label").count().collect()) for each in (rows, sample))
+    scale = sum(n_drawn.values()) / max(1, sum(n_all.values()))
+    weights = [scale * n_all.get(label, 0) / n_drawn.get(label, 1) for label in (0, 1)]
+    showings = [max(1, round(weight)) for weight in weights]
+    weight, n_showings = (F.lit(values)[F.col("label")] for values in (weights, showings))
+    examples = sample.withColumns(
+        {"importance": weight / n_showings, "showing": F.explode(F.sequence(F.lit(1), n_showings))}
+    )
+    return examples, sum(showings[label] * count for label, count in n_drawn.items())
+
+
 def _add_counts(left: _Counts, right: _Counts) -> _Counts:
     cells, counts = map(np.concatenate, zip(left, right))
     distinct, places = np.unique(cells, return_inverse=True)
@@ -180,6 +208,7 @@ def _learn(
     for block in text_blocks(batches):
         row, feature, value = features.of(block["text"])
         cuts = row.searchsorted(np.arange(1, len(block)))
-        for example in zip(np.split(feature, cuts), np.split(value, cuts), block["label"].tolist()):
+        targets = block["label"].tolist(), block["importance"].tolist()
+        for example in zip(np.split(feature, cuts), np.split(value, cuts), *targets):
             learner.update(state, *example)
     yield state - start.value

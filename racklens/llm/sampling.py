@@ -1,32 +1,48 @@
 """Bounded, repeatable samples to fit classifiers and indexes on."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from racklens.scratch import materialize
 
-MAX_STRATA = 500
-
 
 def bounded_sample(
-    rows: DataFrame, by: str, max_rows: int, stratum: str | None = None
+    rows: DataFrame, max_rows: int, stratum: str | None = None, max_strata: int = 500
 ) -> DataFrame:
-    """At most `max_rows` different rows, drawn by a hash of the column `by` and stored.
+    """The `max_rows` different rows with the smallest hashes, or all if there are fewer; stored.
+
+    With a `stratum` column that holds for each of its values but null, and more than `max_strata`
+    values raise an error. How often a row repeats, and where it lies, makes no difference.
 
-    With a `stratum` column, each of its non-null values gives about `max_rows` rows, or all it has,
-    and the bound is `max_rows` times their number. More than `MAX_STRATA` values raise an error.
-    The column `by` is read once, and only the rows drawn are shuffled.
+    Only rows whose hash is under a rate are shuffled. The first rate assumes few copies. Where it
+    draws too few different rows, their number tells the right rate, and the rows are read again.
     """
-    if stratum:
-        sizes = rows.groupBy(stratum).count().dropna().take(MAX_STRATA + 1)
-        if len(sizes) > MAX_STRATA:
-            raise ValueError(f"{stratum} has more than {MAX_STRATA} values; is it a class label?")
-        size_of = F.create_map(*(F.lit(value) for entry in sizes for value in entry))
-        size, limit = size_of[F.col(stratum)] if sizes else F.lit(None), max_rows * len(sizes)
-    else:
-        size, limit = F.lit(rows.count()), max_rows
-    # Where the row would stand, were its stratum sorted by the hash.
-    place = F.shiftrightunsigned(F.xxhash64(by), 11) / 2.0**53 * size
-    drawn = materialize(rows.where(place < max_rows).distinct().withColumn("_place", place))
-    excess = drawn.select("_place").orderBy("_place").offset(limit).first()
-    return (drawn.where(F.col("_place") < excess[0]) if excess else drawn).drop("_place")
+    labelled = rows.withColumns(
+        {
+            "_stratum": F.col(stratum) if stratum else F.lit("all"),
+            "_place": F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / 2.0**53,
+        }
+    )
+    sizes = dict(labelled.groupBy("_stratum").count().dropna().take(max_strata + 1))
+    if len(sizes) > max_strata:
+        raise ValueError(f"{stratum} has more than {max_strata} values; is it a class label?")
+    n_wanted = 1.25 * max_rows + 32
+    rates = {value: n_wanted / size for value, size in sizes.items()}
+    while True:
+        drawn = materialize(labelled.where(F.col("_place") < _by_stratum(rates)).distinct())
+        rank = F.row_number().over(Window.partitionBy("_stratum").orderBy("_place"))
+        first = drawn.withColumn("_rank", rank).where(F.col("_rank") <= max_rows)
+        reached = first.groupBy("_stratum").agg(F.max("_rank"), F.max("_place")).collect()
+        n_drawn = dict.fromkeys(rates, 0) | {value: count for value, count, _ in reached}
+        short = [value for value, rate in rates.items() if rate < 1 and n_drawn[value] < max_rows]
+        if not short:
+            last_places = _by_stratum({value: place for value, _, place in reached})
+            return drawn.where(F.col("_place") <= last_places).select(*rows.columns)
+        rates |= {value: rates[value] * n_wanted / (n_drawn[value] + 1) for value in short}
+
+
+def _by_stratum(numbers: Mapping[object, float]) -> Column:
+    entries = [F.lit(part) for entry in numbers.items() for part in entry]
+    return F.create_map(*entries)[F.col("_stratum")] if entries else F.lit(None)

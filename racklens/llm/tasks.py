@@ -2,6 +2,8 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,8 @@ from racklens.llm.arrays import portions
 # The text that a task works on at once. Its arrays take some twenty times as much.
 BLOCK_BYTES = 4 << 20
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# The entries of a vector that are shuffled as one row.
+_ENTRIES_PER_ROW = 32
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -37,14 +40,27 @@ def broadcast(spark: SparkSession, value) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(value))
 
 
+@contextmanager
+def lent(spark: SparkSession, value) -> Iterator[Broadcast]:
+    """A `broadcast` for the jobs within the block, after which all copies are freed."""
+    shared = broadcast(spark, value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """`mapInArrow`. Unless the session sets their size itself, batches are cut to `BLOCK_BYTES`."""
-    settings = rows.sparkSession.conf
-    if settings.get(_BATCH_BYTES, None) is None:
-        settings.set(_BATCH_BYTES, str(BLOCK_BYTES))
-    return rows.mapInArrow(function, schema)
+    """`mapInArrow`, with batches of about `BLOCK_BYTES` at most, whatever the session allows."""
+
+    def in_slices(batches: Batches) -> Batches:
+        for batch in batches:
+            n_rows = max(1, ceil(len(batch) / max(1, round(batch.nbytes / BLOCK_BYTES))))
+            yield from (batch.slice(start, n_rows) for start in range(0, len(batch), n_rows))
+
+    return rows.mapInArrow(lambda batches: function(in_slices(batches)), schema)
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str | int = "text") -> Batches:
@@ -93,18 +109,20 @@ def sum_vectors(
 ) -> np.ndarray:
     """The sum of the vectors of a fixed `size` that the tasks make of their rows.
 
-    Spark adds them up entry by entry, so one vector is collected however many tasks there are.
+    Spark adds them up block by block, so one vector is collected however many tasks there are.
     """
+    shape = (ceil(size / _ENTRIES_PER_ROW), _ENTRIES_PER_ROW)
+    names = [f"entry_{place}" for place in range(_ENTRIES_PER_ROW)]
 
     def task_sum(batches: Batches) -> Batches:
-        total = np.zeros(size)
+        total = np.zeros(shape)
         for vector in vectors(batches):
-            total += vector.ravel()
-        places = np.flatnonzero(total)
-        yield pa.record_batch([places, total[places]], names=["place", "value"])
-
-    entries = map_batches(rows, task_sum, "place long, value double")
-    sums = entries.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
-    result = np.zeros(size)
-    result[sums["place"].to_numpy()] = sums["value"].to_numpy()
-    return result
+            total.ravel()[:size] += vector.ravel()
+        used = np.flatnonzero(total.any(axis=1))
+        yield pa.record_batch([used, *total[used].T], names=["block", *names])
+
+    blocks = map_batches(rows, task_sum, "block long, " + ", ".join(f"{n} double" for n in names))
+    used, *sums = blocks.groupBy("block").sum(*names).toArrow().columns
+    result = np.zeros(shape)
+    result[used.to_numpy()] = np.column_stack([column.to_numpy() for column in sums])
+    return result.ravel()[:size]

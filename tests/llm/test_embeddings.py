@@ -1,12 +1,18 @@
 import math
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from racklens.llm import vector_sketches
-from racklens.llm.embeddings import MultiIndex, find_near_duplicate_vectors, measure_recall
+from racklens.llm import jobs, vector_sketches
+from racklens.llm.embeddings import (
+    MultiIndex,
+    calibrated_index,
+    find_near_duplicate_vectors,
+    measure_recall,
+)
 from tests.llm.support import by_id, smallest_reachable, table
 
 COLUMNS = "vec_id long, embedding array<double>"
@@ -81,6 +87,31 @@ def test_with_one_cell_the_tiles_give_the_brute_force_result(spark, planted, tru
     assert [found[n].n_links for n in range(len(planted))] == true_links.sum(axis=1).tolist()
 
 
+@pytest.mark.parametrize("n_codewords", [14, 442, 1398, 4420])
+def test_fresh_pairs_on_the_threshold_are_found_however_fine_the_grid_is(n_codewords):
+    draw = np.random.default_rng(3)
+    # So small a sample is learned by heart by the finer grids, which must not lower the recall.
+    sample = unit(draw.normal(size=(12_000, 64)))
+    index, n_visits = calibrated_index(sample, n_codewords, 0.95, 0.99)
+    own, aside = unit(draw.normal(size=(2, 1000, 64)))
+    aside = unit(aside - own * (aside * own).sum(axis=1, keepdims=True))
+    sides = own, 0.95 * own + math.sqrt(1 - 0.95**2) * aside
+    first, second = (np.array(list(islice(index.traverse(side), n_visits))) for side in sides)
+    assert ((first == second[0]) | (second == first[0])).any(axis=0).mean() >= 0.97
+
+
+def test_the_job_finds_planted_pairs_and_measures_its_recall(spark, tmp_path, planted, true_links):
+    chosen = [*range(2, 900), *range(1502, 2400)]
+    rows = zip(chosen, planted[chosen].tolist())
+    table(spark, COLUMNS, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = by_id(jobs.deduplicate_embeddings(spark, str(tmp_path)))
+    for n, row in found.items():
+        possible = [(n, 0, n, True)] + [(n, 1, n % 1500, n < 1500)] * true_links[n].sum()
+        assert row[:4] in possible
+    recall = sum(row.n_links for row in found.values()) / true_links[chosen].sum()
+    assert len(found) == len(chosen) and found[2].recall == pytest.approx(recall) and recall >= 0.97
+
+
 def test_odd_vectors(spark):
     useless = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     rows = [(20, [1.0, 1.0]), (21, [1e300, 1e300]), (22, [1.0, 1.0, 0.0]), (23, [2.0, 2.0, 0.1])]

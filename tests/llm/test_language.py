@@ -1,13 +1,17 @@
 import math
 import re
+import zlib
+from collections import Counter
 from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from racklens.llm import jobs
+from racklens.llm import jobs, language
 from racklens.llm.language import (
     LanguageModel,
     Lattice,
@@ -15,10 +19,10 @@ from racklens.llm.language import (
     identify_languages,
     train_language_model,
 )
-from racklens.llm.sampling import bounded_sample
 from racklens.llm.tables import LANGUAGE_PIECES, read_documents
 from racklens.llm.vocabularies import read_pieces, vocabulary_file
 from tests.llm.support import ODD_TEXTS, by_id, documents, stored_rows, table
+from tests.support.compare import assert_same_rows
 
 PIECES = [bytes([byte]) for byte in range(256)] + [b" a", b"ab", b"ba", b" aba", b"bb", b"xy"]
 
@@ -87,9 +91,85 @@ def test_without_labels_every_text_is_undetermined(spark):
     assert identify_languages(documents(spark, []), model).count() == 0
 
 
-def test_a_sample_is_bounded_repeatable_and_keeps_rare_classes(spark):
-    rows = spark.range(5000).withColumn("label", F.when(F.col("id") < 3, "rare").otherwise("usual"))
-    sample = bounded_sample(rows, "id", 100, "label").collect()
-    assert 60 <= len(sample) <= 200 and sum(row.label == "rare" for row in sample) == 3
-    assert set(bounded_sample(rows.repartition(5), "id", 100, "label").collect()) == set(sample)
-    assert all(bounded_sample(rows, "id", size).count() <= size for size in (10, 20, 30))
+def plain_words(text: str) -> Counter:
+    return Counter(b" " + word for word in re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()))
+
+
+def plain_sums(word: bytes, probabilities: dict) -> tuple[list[float], list[float], list[tuple]]:
+    """The forward and the backward sum at each byte, and the places of the pieces."""
+    spans = combinations(range(len(word) + 1), 2)
+    places = [(a, b) for a, b in spans if word[a:b] in probabilities]
+    before, after = [1.0] + [0.0] * len(word), [0.0] * len(word) + [1.0]
+    for a, b in places:
+        before[b] += before[a] * probabilities[word[a:b]]
+    for a, b in reversed(places):
+        after[a] += probabilities[word[a:b]] * after[b]
+    return before, after, places
+
+
+def plain_em(labelled: list[tuple[str, str]], pieces: list[bytes]) -> dict[str, dict]:
+    """Each language's piece probabilities after three rounds of expectation-maximisation."""
+    words = {lang: Counter() for lang in sorted({lang for _, lang in labelled})}
+    for text, lang in set(labelled):
+        words[lang].update(plain_words(text))
+    models = dict.fromkeys(words, dict.fromkeys(pieces, 1 / len(pieces)))
+    for _ in range(3):
+        counts = {lang: dict.fromkeys(pieces, 1e-9) for lang in words}
+        for lang, model in models.items():
+            for word, times in words[lang].items():
+                before, after, places = plain_sums(word, model)
+                for a, b in places:
+                    through = before[a] * model[word[a:b]] * after[b]
+                    counts[lang][word[a:b]] += times * through / after[0]
+        own = np.array([list(each.values()) for each in counts.values()])
+        own /= own.sum(axis=1, keepdims=True)
+        mixed = 0.99 * own + 0.01 * (own.mean(axis=0) + 1 / len(pieces)) / 2
+        models = {lang: dict(zip(pieces, row)) for lang, row in zip(words, mixed.tolist())}
+    return models
+
+
+@pytest.mark.parametrize("n_cells", [2, 7, 1 << 18])
+def test_training_equals_plain_em_however_small_a_lattice_is(spark, monkeypatch, n_cells):
+    monkeypatch.setattr(language, "_LATTICE_CELLS", n_cells)
+    labelled = [("ababbaabbb" * 5 + " aba b", "p"), ("abxy" * 9 + " xy xy " + "abxy" * 9, "q")] * 2
+    model = train_language_model(table(spark, "text string, lang string", labelled), PIECES)
+    expected = [list(each.values()) for each in plain_em(labelled, PIECES).values()]
+    assert np.exp(model.log_probs.T) == pytest.approx(np.array(expected))
+
+
+def test_the_job_equals_plain_python(spark, data_root, tmp_path):
+    # Beginnings of the sample texts, so short that their languages are in some doubt.
+    stored = stored_rows(data_root / "sf0.001", "documents")
+    docs = [row | {"text": row["text"][:16]} for row in stored]
+    pq.write_table(pa.Table.from_pylist(docs), tmp_path / "documents.parquet")
+    held_out = [zlib.crc32(str(doc["doc_id"]).encode()) % 4 == 2 for doc in docs]
+    seen = {(doc["text"], doc["lang"]) for doc, is_held in zip(docs, held_out) if not is_held}
+    models = plain_em(list(seen), read_pieces(vocabulary_file(LANGUAGE_PIECES)))
+    priors, expected = Counter(lang for _, lang in seen), []
+    for doc, is_held in zip(docs, held_out):
+        words = list(plain_words(doc["text"]).elements())
+        joint = {
+            lang: priors[lang] / len(seen) * math.prod(plain_sums(w, model)[1][0] for w in words)
+            for lang, model in models.items()
+        }
+        uniform = dict.fromkeys(models[doc["lang"]], 1 / len(models[doc["lang"]]))
+        foreign = language.FOREIGN_ODDS * math.prod(plain_sums(w, uniform)[1][0] for w in words)
+        best = max(joint, key=joint.get)
+        judged = (best, joint[best] / (sum(joint.values()) + foreign)) if words else ("und", 0.0)
+        expected.append((doc["doc_id"], is_held, *judged))
+    assert_same_rows(jobs.identify_languages(spark, str(tmp_path)), expected)
+
+
+def test_long_passages_without_spaces_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "_LATTICE_CELLS", 1000)
+    # Made-up sentences in Chinese and Thai, repeated until each is many lattices long.
+    labelled = [("今天天气很好我们去公园散步" * 200, "zh"), ("วันนี้อากาศดีเราไปเดินเล่น" * 200, "th")]
+    model = train_language_model(table(spark, "text string, lang string", labelled), PIECES)
+    found = identify_languages(documents(spark, ["我们今天去散步"]), model).first()
+    assert found.lang_pred == "zh" and found.score > 0.99
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    labelled = table(spark, "text string, lang string", [("abab", "q"), ("abab", "p")])
+    found = identify_languages(documents(spark, ["abab"]), train_language_model(labelled, PIECES))
+    assert found.first()[-2:] == ("p", pytest.approx(0.5, abs=1e-3))

@@ -5,6 +5,7 @@ from racklens.llm import jobs
 from racklens.scratch import materialize
 from racklens.sources.inputs import read_as_stored
 from tests.llm.support import by_id, stored_rows, table
+from tests.support.compare import assert_same_rows
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = ("score", "lang_pred", "quality", "fingerprint", "contaminated", "token_ids")
@@ -51,3 +52,41 @@ def test_the_whole_run_keeps_most_documents(spark, data_root):
 def test_every_stage_takes_an_empty_table(spark, data_root):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, table(spark, COLUMNS, []), str(data_root / "sf0.001")).count() == 0
+
+
+def test_every_stage_gives_null_empty_long_tied_and_repeated_rows_their_stated_result(
+    spark, data_root
+):
+    folder = data_root / "sf0.001"
+    labelled_good = {row["doc_id"] for row in stored_rows(folder, "labels") if row["quality"]}
+    clean = by_id(jobs.find_contamination(spark, str(folder)).where("n_hit = 0 AND n_words > 200"))
+    stored = stored_rows(folder, "documents")
+    usable = labelled_good & clean.keys()
+    first, second, *_ = dict.fromkeys(row["text"] for row in stored if row["doc_id"] in usable)
+    long = "\n".join([second] * (2_000_000 // len(second)))
+    texts = [(-6, None), (-5, ""), (-4, long), (-3, first), (-3, first), (-2, first)]
+    added = table(spark, COLUMNS, [(n, text, None, None, None) for n, text in texts])
+    docs = read_as_stored(spark, str(folder), "documents").union(added)
+    results = {}
+    for name, stage in corpus_pipeline.STAGES:
+        rows = stage(spark, docs, str(folder)).where("doc_id < 0")
+        results[name] = rows.drop("text", "token_ids").collect()
+    kept = {name: sorted(row.doc_id for row in rows) for name, rows in results.items()}
+    assert kept["quality_classifier"] in ([-4, -3, -3, -2], [-6, -5, -4, -3, -3, -2])
+    assert kept["language_id"] == [-4, -3, -3, -2]
+    assert kept["simhash_near_dedup"] == [-6, -4, -3]
+    assert kept["decontamination"] == kept["bpe_encoding"] == [-6, -5, -4, -3, -3, -2]
+    n_tokens = dict(results["bpe_encoding"])
+    assert n_tokens[-6] == n_tokens[-5] == 0 < n_tokens[-3] == n_tokens[-2] < n_tokens[-4]
+
+
+def test_a_language_that_has_only_copies_of_a_few_texts_is_kept(spark, data_root):
+    # Made-up sentences in a language that the sample documents lack.
+    days = ["сегодня", "завтра", "утром", "вечером", "ночью"]
+    texts = F.lit([f"Мы {day} пойдём вместе гулять по городу." for day in days])
+    text = texts[(F.col("id") % 5).cast("int")]
+    copies = spark.range(10**6, 10**6 + 100_000).select("id", text, F.lit("ru"))
+    docs = read_as_stored(spark, str(data_root / "sf0.001"), "documents")
+    docs = docs.select("doc_id", "text", "lang").union(copies)
+    kept = corpus_pipeline.filter_language(spark, docs, str(data_root / "sf0.001"))
+    assert_same_rows(kept.groupBy("lang").count(), docs.groupBy("lang").count())

@@ -1,11 +1,19 @@
+import math
+import re
+import zlib
+from collections import Counter, defaultdict
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from racklens.llm import jobs
 from racklens.llm.quality import Ftrl, HashedNgrams, score_quality, train_quality_model
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored_rows, table
+from tests.support.compare import assert_same_rows
 
 
 def test_without_penalties_the_updates_are_adaptive_gradient_descent():
@@ -57,3 +65,83 @@ def test_a_model_that_learned_nothing_is_undecided(spark):
     model = train_quality_model(table(spark, "text string, quality int", []))
     assert score_quality(documents(spark, ["word"]), model).first().score == 0.5
     assert score_quality(documents(spark, []), model).count() == 0
+
+
+def plain_features(text: str | None) -> dict:
+    words = re.findall(rb"[\w\x80-\xff]+|[^\w\s\x80-\xff]+", (text or "").encode())
+    hashes = [1 if a == b else xxhash.xxh3_64_intdigest(b) for a, b in pairwise([None, *words])]
+    odd = 0x9E3779B97F4A7C15
+    scrambled = [each * odd % 2**64 for each in hashes]
+    pairs = [((a ^ a >> 32) + b) * odd % 2**64 for a, b in zip(scrambled, hashes[1:])]
+    counts = Counter(each >> 46 for each in hashes + pairs)
+    total = counts.total()
+    return {bucket: math.sqrt(count / total) for bucket, count in counts.items()} | {"bias": 1.0}
+
+
+def plain_weight(z: float, n: float) -> float:
+    return 0.0 if abs(z) <= 0.01 else (math.copysign(0.01, z) - z) / (0.1 + math.sqrt(n) + 0.01)
+
+
+def plain_score(state: dict, features: dict) -> float:
+    logit = sum(plain_weight(*state[key]) * x for key, x in features.items() if key in state)
+    return 1 / (1 + math.exp(-logit))
+
+
+def plain_training(rows: list[tuple[str, int]], rows_per_shard: int) -> dict:
+    """The sums `z` and `n` of each feature, from dictionaries and the published update."""
+    sample, examples, state = set(rows), [], {}
+    n_all, n_drawn = (Counter(label for _, label in each) for each in (rows, sample))
+    for text, label in sample:
+        weight = n_all[label] / len(rows) / (n_drawn[label] / len(sample))
+        n_showings = max(1, round(weight))
+        examples += [(text, label, n + 1, weight / n_showings) for n in range(n_showings)]
+    n_shards = math.ceil(len(examples) / rows_per_shard)
+    for epoch in range(3):
+        shards, mean = defaultdict(list), defaultdict(lambda: np.zeros(2))
+        for text, label, showing, importance in examples:
+            draw = xxhash.xxh64_intdigest(text.encode(), 42)
+            for number in (label, showing, epoch):
+                draw = xxhash.xxh64_intdigest(number.to_bytes(4, "little"), draw)
+            draw -= 2**64 * (draw >= 2**63)
+            shards[draw % n_shards].append((draw, text, label, importance))
+        for shard in range(n_shards):
+            own = dict(state)
+            for _, text, label, importance in sorted(shards[shard]):
+                features = plain_features(text)
+                error = importance * (plain_score(own, features) - label)
+                for key, value in features.items():
+                    (z, n), gradient = own.get(key, (0, 0)), error * value
+                    step = math.sqrt(n + gradient**2) - math.sqrt(n)
+                    own[key] = z + gradient - step * plain_weight(z, n), n + gradient**2
+            for key, sums in own.items():
+                mean[key] += np.array(sums) / n_shards
+        state = {key: sums.tolist() for key, sums in mean.items()}
+    return state
+
+
+def test_the_job_equals_plain_python(spark, data_root):
+    folder = data_root / "sf0.001"
+    texts = {row["doc_id"]: row["text"] for row in stored_rows(folder, "documents")}
+    held_out = {n for n in texts if zlib.crc32(str(n).encode()) % 3 == 1}
+    labels = [row for row in stored_rows(folder, "labels") if row["doc_id"] not in held_out]
+    state = plain_training([(texts[row["doc_id"]], row["quality"]) for row in labels], 2500)
+    scores = {n: plain_score(state, plain_features(text)) for n, text in texts.items()}
+    expected = [(n, n in held_out, score, int(score >= 0.5)) for n, score in scores.items()]
+    assert_same_rows(jobs.score_quality(spark, str(folder)), expected)
+
+
+def test_averaged_shards_and_repeated_texts_equal_plain_python(spark):
+    rows = [(prose(n, 20), 1) for n in range(60)] + [("$$ buy buy buy", 0), ("", 0)] * 25
+    model = train_quality_model(table(spark, "text string, quality int", rows), rows_per_shard=30)
+    state, texts = plain_training(rows, 30), [prose(99, 40), "buy buy now", *ODD_TEXTS]
+    expected = [plain_score(state, plain_features(text)) for text in texts]
+    assert model.scores(pa.array(texts)).tolist() == pytest.approx(expected)
+
+
+def test_ten_junk_texts_that_fill_half_of_the_rows_are_learned(spark):
+    junk = [f"CLICK HERE {prose(n, 8)} !!!" for n in range(10)]
+    good = table(spark, "text string, quality int", [(prose(n, 20), 1) for n in range(20_000)])
+    copies = spark.range(20_000).select(F.lit(junk)[(F.col("id") % 10).cast("int")], F.lit(0))
+    model = train_quality_model(good.union(copies), max_rows=1000)
+    assert model.scores(pa.array(junk)).max() < 0.1
+    assert model.scores(pa.array([prose(-n, 20) for n in range(30_000, 30_050)])).min() > 0.5
