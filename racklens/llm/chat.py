@@ -13,18 +13,25 @@ before another or before the second character of a control string.
 Everything here is a column expression; no Python runs in the tasks.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from racklens.llm.columns import let
 from racklens.operators.bounded import broadcast_if_small
-from racklens.scratch import materialize
+from racklens.operators.numbering import number_rows
+from racklens.scratch import materialize, materialize_counted
 
 # How far a turn is escaped: not at all, its control strings, or its backslashes as well.
 _AS_IT_IS, _CONTROLS, _BACKSLASHES = _LEVELS = range(3)
 
+# The columns of an audit, those that add up over parts, and the text behind each digest.
+_AUDIT = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars")
+_DIGESTS = {"turns_sha256": "lines", "loss_sha256": "trained"}
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -50,7 +57,7 @@ class ChatTemplate:
             content = F.substring_index(piece, self.turn_end, 1)
             role = F.substring_index(content, self.role_end, 1)
             text = F.substr(content, F.length(role) + len(self.role_end) + 1)
-            return _let(_turn(role, text), recover)
+            return let(_turn(role, text), recover)
 
         pieces = F.split(formatted, _quote(self.turn_start))
         return F.transform(F.filter(pieces, lambda piece, at: (at > 0) | (piece != "")), parse_turn)
@@ -69,7 +76,7 @@ class ChatTemplate:
         def attempt(level: int) -> Column:
             role = _escape(turn["role"], astuple(self), level)
             text = _escape(turn["text"], (self.turn_start, self.turn_end), level)
-            return _let(
+            return let(
                 _turn(role, text),
                 lambda escaped: F.when(self.parse(self.render(escaped)) == F.array(turn), escaped),
             )
@@ -86,54 +93,48 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int | None = 1024,
 ) -> DataFrame:
-    """Each `conv_id` as `formatted` text with a `loss_mask`, from rows of `turn`, `role`, `text`.
+    """One row per `conv_id`, `formatted` with a `loss_mask`, from rows of `turn`, `role`, `text`.
 
     The mask has a span (`start` from 0 and `length`, in UTF-8 bytes) over the text of each turn of
     the `trained_roles`, in order. The whole text is parsed once more and compared with its source;
-    a template under which they cannot be made identical raises an error.
-
-    There is a row for each `part`, a range of `turns_per_part` turn numbers. An ordinary
-    conversation is part 0 alone; an endless one is spread over many tasks, and its parts put end to
-    end are its text. With None every conversation is one part. Turns are shuffled once.
+    a template under which they cannot be made identical raises an error. Turns are shuffled once.
+    For conversations that may be too long for one row, there is `format_in_parts`.
 
-    Null roles and texts are empty. Rows are ordered by turn, null last and in a null part, then by
-    role and text, and a repeated row is a turn each time. Rows without an id form one conversation.
-    Other columns are ignored.
+    Null roles and texts are empty. Rows are ordered by turn, null last, then by role and text, and
+    a repeated row is a turn each time. Rows without an id form one conversation. Other columns are
+    ignored, and no rows give no rows.
     """
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "source")
-    size = F.octet_length(template.render(F.col("escaped")))
-    offset = F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, 0)) - size
-    rows = (
-        turns.select("conv_id", part.alias("part"), "turn", _turn(role, text).alias("source"))
-        .repartition("conv_id", "part")
-        .withColumn("escaped", template.escape(F.col("source")))
-        .withColumn("offset", offset)
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "source", "escaped"))).alias("turns"))
-    )
+    rows = _sources(turns).withColumn("chunk", F.lit(None).cast("long"))
+    return _format(rows, template, trained_roles, 2**62).drop("part", "is_whole")
 
-    def span(turn: Column) -> Column:
-        start = turn["offset"] + F.octet_length(template.opening(turn["escaped"]))
-        length = F.octet_length(turn["escaped"]["text"])
-        return F.struct(start.cast("int").alias("start"), length.alias("length"))
 
-    def verified(formatted: Column) -> Column:
-        complaint = F.format_string("conversation %s does not parse back into its turns", "conv_id")
-        is_identical = template.parse(formatted) == F.col("turns.source")
-        return F.when(is_identical, formatted).otherwise(F.raise_error(complaint))
+def format_in_parts(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    trained_roles: Sequence[str] = ("assistant",),
+    part_turns: int = 1024,
+    part_bytes: int = 4 << 20,
+) -> DataFrame:
+    """As `format_conversations`, with long conversations cut into rows that many tasks format.
 
-    rendered = F.transform("turns.escaped", lambda turn: template.render(turn))
-    trained = F.filter("turns", lambda turn: turn["source"]["role"].isin(*trained_roles))
-    return rows.select(
-        "conv_id",
-        "part",
-        _let(F.array_join(rendered, ""), verified).alias("formatted"),
-        F.transform(trained, span).alias("loss_mask"),
-    )
+    A row has at most `part_turns` turns, whatever their numbers, and at most `part_bytes` before
+    its last one. `part` is the position of its first turn, from 0, and `is_whole` says that it is
+    the only one. The parts, put end to end, are the conversation's text; each has its own mask.
+    """
+    rows = _sources(turns)
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids, n_long = materialize_counted(sizes.where(F.col("count") > part_turns))
+    chunks = rows.withColumn("chunk", F.lit(None).cast("long"))
+    if n_long:
+        long_ids, is_long = broadcast_if_small(long_ids), F.expr("conv_id <=> long_id")
+        # A stored number tells equal rows apart, so that these too are spread over many tasks.
+        long = rows.join(long_ids, is_long, "semi")
+        long = materialize(long.withColumn("copy", F.monotonically_increasing_id()))
+        placed = number_rows(long, ["conv_id"], [*_turn_order(), "copy"], "position")
+        cut = placed.select(*rows.columns, F.col("position") - F.col("position") % part_turns)
+        chunks = chunks.join(long_ids, is_long, "anti").union(cut)
+    return _format(chunks, template, trained_roles, part_bytes)
 
 
 def masked_texts(
@@ -145,7 +146,7 @@ def masked_texts(
         parts = F.transform(loss_mask, lambda span: data.substr(span["start"] + 1, span["length"]))
         return F.transform(parts, lambda part: template.unescape(part.cast("string")))
 
-    return _let(formatted.cast("binary"), cut)
+    return let(formatted.cast("binary"), cut)
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -153,50 +154,104 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
 
     `turns_sha256` covers each turn's role and text, both with a line end, and `loss_sha256` all the
     unescaped text under the mask. Compare them with the source to check a stored training set.
+    """
+    digests = {name: F.sha2(text, 256) for name, text in _DIGESTS.items()}
+    return _read_back(formatted, template).withColumns(digests).select(*_AUDIT)
+
 
-    Each part is parsed where it lies. SHA-256 cannot be computed in pieces, so what the parts of a
-    long conversation give is then put together in one task; nothing else is shuffled.
+def audit_parts(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """As `audit_conversations`, with one row per conversation, for the rows of `format_in_parts`.
+
+    The parts are read once, and parsed where they lie. SHA-256 cannot be computed in pieces, so
+    each of the two texts that a cut conversation gives back is then put together in a task.
     """
-    later_parts = formatted.where("NOT (part <=> 0)")
-    long_ids = materialize(later_parts.select(F.col("conv_id").alias("long_id")).distinct())
-    if long_ids.isEmpty():
-        return _digests(_read_back(formatted, template))
+    is_whole = F.col("is_whole")
+    digests = {name: F.when(is_whole, F.sha2(text, 256)) for name, text in _DIGESTS.items()}
+    pending = F.create_map(*(c for name, text in _DIGESTS.items() for c in (F.lit(name), text)))
+    read_back = materialize(
+        _read_back(parts, template)
+        .withColumns(digests)
+        .select(*_AUDIT, "part", "is_whole", F.when(~is_whole, pending).alias("texts"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("part", "text")))["text"]
+    cut = (
+        read_back.select("conv_id", "part", *_COUNTS, F.explode("texts").alias("name", "text"))
+        .groupBy("conv_id", "name")
+        .agg(
+            F.sha2(F.array_join(in_order, ""), 256).alias("digest"),
+            *(F.sum(name).alias(name) for name in _COUNTS),
+        )
+        .groupBy("conv_id", *_COUNTS)
+        .pivot("name", list(_DIGESTS))
+        .agg(F.max("digest"))
+    )
+    return read_back.where(is_whole).select(*_AUDIT).unionByName(cut)
 
-    def end_to_end(name: str) -> Column:
-        pieces = F.collect_list(F.struct(F.isnull("part").alias("is_last"), "part", name))
-        return F.array_join(F.sort_array(pieces)[name], "").alias(name)
 
-    long_ids, is_long = broadcast_if_small(long_ids), F.expr("conv_id <=> long_id")
-    short = _read_back(formatted.join(long_ids, is_long, "anti"), template)
-    parts = _read_back(formatted.join(long_ids, is_long, "semi"), template)
-    totals = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
-    long = parts.groupBy("conv_id").agg(end_to_end("lines"), end_to_end("trained"), *totals)
-    return _digests(short).union(_digests(long))
+def _sources(turns: DataFrame) -> DataFrame:
+    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
+    return turns.select("conv_id", "turn", _turn(role, text).alias("source"))
 
 
-def _read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Each part's turns as `lines`, the text under its mask as `trained`, and its sizes."""
-    text = F.col("formatted")
-    parsed = formatted.select(
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("source")]
+
+
+def _format(
+    chunks: DataFrame, template: ChatTemplate, trained_roles: Sequence[str], part_bytes: int
+) -> DataFrame:
+    """Format turns by `chunk`: its first position, or null for a whole conversation."""
+    chunk = Window.partitionBy("conv_id", "chunk").orderBy(*_turn_order())
+    size = F.octet_length(template.render(F.col("escaped")))
+    offset = F.sum(size).over(chunk.rowsBetween(Window.unboundedPreceding, 0)) - size
+    position = F.coalesce("chunk", F.lit(0)) + F.row_number().over(chunk) - 1
+    is_last = F.col("chunk").isNull() & F.lead(F.lit(False), default=True).over(chunk)
+    rows = (
+        chunks.repartition("conv_id", "chunk")
+        .withColumn("escaped", template.escape(F.col("source")))
+        .withColumns({"offset": offset, "position": position, "is_last": is_last})
+        .groupBy("conv_id", "chunk", F.expr(f"offset DIV {part_bytes}"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("offset", "source", "escaped"))).alias("turns"),
+            F.min("position").alias("part"),
+            F.max("is_last").alias("is_last"),
+        )
+    )
+
+    def span(turn: Column) -> Column:
+        opening = F.octet_length(template.opening(turn["escaped"]))
+        start = turn["offset"] - F.col("turns")[0]["offset"] + opening
+        length = F.octet_length(turn["escaped"]["text"])
+        return F.struct(start.cast("int").alias("start"), length.alias("length"))
+
+    def verified(formatted: Column) -> Column:
+        complaint = F.format_string("conversation %s does not parse back into its turns", "conv_id")
+        is_identical = template.parse(formatted) == F.col("turns.source")
+        return F.when(is_identical, formatted).otherwise(F.raise_error(complaint))
+
+    rendered = F.transform("turns.escaped", lambda turn: template.render(turn))
+    trained = F.filter("turns", lambda turn: turn["source"]["role"].isin(*trained_roles))
+    return rows.select(
         "conv_id",
         "part",
-        template.parse(text).alias("turns"),
-        F.array_join(masked_texts(text, F.col("loss_mask"), template), "").alias("trained"),
-        F.length(text).cast("long").alias("formatted_chars"),
+        F.expr("part = 0 AND is_last").alias("is_whole"),
+        let(F.array_join(rendered, ""), verified).alias("formatted"),
+        F.transform(trained, span).alias("loss_mask"),
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    added = {"lines": F.array_join(lines, ""), "n_turns": F.size("turns").cast("long")}
-    return parsed.withColumns(added).drop("turns")
 
 
-def _digests(read_back: DataFrame) -> DataFrame:
-    return read_back.select(
-        "conv_id",
-        "n_turns",
-        F.sha2("lines", 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
+def _read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Add each row's turns as `lines`, the text under its mask as `trained`, and their sizes."""
+    text = F.col("formatted")
+    trained = F.array_join(masked_texts(text, F.col("loss_mask"), template), "")
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return formatted.withColumns({"turns": template.parse(text), "trained": trained}).withColumns(
+        {
+            "lines": F.array_join(lines, ""),
+            "n_turns": F.size("turns").cast("long"),
+            "loss_chars": F.length("trained").cast("long"),
+            "formatted_chars": F.length(text).cast("long"),
+        }
     )
 
 
@@ -204,11 +259,6 @@ def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed once however often it is mentioned."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _quote(literal: str) -> str:
     return "".join(f"\\x{{{ord(character):x}}}" for character in literal)
 

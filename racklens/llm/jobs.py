@@ -138,6 +138,17 @@ def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.format_conversations(read_as_stored(spark, data_dir, "conversations"))
 
 
+def audit_chats(
+    spark: SparkSession, data_dir: str, extra_turns: DataFrame | None = None
+) -> DataFrame:
+    """Format every conversation, a long one in parts, and report what reads back from that."""
+    turns = read_as_stored(spark, data_dir, "conversations")
+    turns = turns.select("conv_id", "turn", "role", "text")
+    if extra_turns is not None:
+        turns = turns.unionByName(extra_turns)
+    return chat.audit_parts(chat.format_in_parts(turns))
+
+
 def find_near_duplicates(spark: SparkSession, data_dir: str, *, max_distance: int = 3) -> DataFrame:
     """Each document's SimHash, and the smallest id in its group of near-duplicates."""
     found = simhash.find_near_duplicates(read_documents(spark, data_dir), max_distance=max_distance)

@@ -50,3 +50,23 @@ SELECT page_id, strlen(payload) AS payload_bytes,
     nullif(original, page_id) AS refers_to
 FROM payloads
 """
+
+# A turn takes 14 characters of control strings, one backslash per control string in its text, and
+# one per backslash if any of those could be taken for an escape.
+CHAT_DIGESTS = r"""
+SELECT conv_id, n_turns, sha256(lines) AS turns_sha256, length(trained) AS loss_chars,
+    sha256(trained) AS loss_sha256, formatted_chars
+FROM (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS lines,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS trained,
+        sum(14 + length(role) + length(text) + len(regexp_extract_all(text, '### |</turn>'))
+            + if(regexp_matches(text, '\\[\\#/ ]'), len(regexp_extract_all(text, '\\')), 0)
+        )::BIGINT AS formatted_chars
+    FROM (
+        SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+        FROM conversations
+    )
+    GROUP BY conv_id
+)
+"""

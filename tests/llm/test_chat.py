@@ -1,13 +1,21 @@
 import hashlib
 import random
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from racklens.llm import jobs
-from racklens.llm.chat import ChatTemplate, audit_conversations, format_conversations, masked_texts
-from tests.llm.support import by_id, table
-from tests.support.compare import final_plan
+from racklens.llm import jobs, sql
+from racklens.llm.chat import (
+    ChatTemplate,
+    audit_conversations,
+    audit_parts,
+    format_conversations,
+    format_in_parts,
+    masked_texts,
+)
+from tests.llm.support import assert_matches_statement, by_id, stored_rows, table
+from tests.support.compare import assert_same_rows, final_plan
 
 COLUMNS = "conv_id long, turn long, role string, text string"
 
@@ -72,12 +80,45 @@ def test_a_hot_conversation_is_formatted_in_parts_that_make_up_its_text(spark):
     conversation = "if(id < 1000, 0, id DIV 4) AS conv_id", "if(id < 1000, id, id % 4) AS turn"
     said = "if(id % 2 = 0, 'user', 'assistant') AS role", "concat('### é ', id) AS text"
     turns = spark.range(3000).selectExpr(*conversation, *said)
-    in_parts, whole = (format_conversations(turns, turns_per_part=n) for n in (50, None))
+    in_parts, whole = format_in_parts(turns, part_turns=50), format_conversations(turns)
     parts = [row.formatted for row in in_parts.where("conv_id = 0").orderBy("part").collect()]
     assert [part.count("</turn>") for part in parts] == [50] * 20
     assert "".join(parts) == whole.where("conv_id = 0").first().formatted
-    audits = (sorted(audit_conversations(each).collect()) for each in (in_parts, whole))
-    assert next(audits) == next(audits)
+    assert_same_rows(audit_parts(in_parts), audit_conversations(whole))
+
+
+def test_sparse_and_null_turn_numbers_leave_a_conversation_whole(spark):
+    rows = [(1, 1023, "user", "a"), (1, 1024, "assistant", "b"), (1, None, "user", "c")]
+    turns = table(spark, COLUMNS, [*rows, (1, -(10**12), "system", "s")])
+    (whole,), (part,) = format_conversations(turns).collect(), format_in_parts(turns).collect()
+    assert whole.formatted == part.formatted and whole.formatted.count("</turn>") == 4
+    assert (part.part, part.is_whole, part.loss_mask) == (0, True, whole.loss_mask)
+
+
+def test_parts_are_cut_by_bytes_and_between_rows_that_are_equal(spark):
+    rows = [(None, None, "assistant", "same")] * 25
+    rows += [(1, at, "assistant", "é" * 300) for at in range(5)]
+    turns = table(spark, COLUMNS, rows)
+    parts = format_in_parts(turns, part_turns=10, part_bytes=1000)
+    expected = [(None, at, False) for at in (0, 10, 20)] + [(1, at, False) for at in (0, 2, 4)]
+    assert_same_rows(parts.select("conv_id", "part", "is_whole"), expected)
+    assert_same_rows(audit_parts(parts), audit_conversations(format_conversations(turns)))
+    assert audit_parts(format_in_parts(turns.limit(0))).collect() == []
+
+
+def test_the_job_equals_its_statement_and_plain_python(spark, data_root):
+    folder, expected = data_root / "sf0.01", []
+    result = jobs.audit_chats(spark, str(folder))
+    assert_matches_statement(result, sql.CHAT_DIGESTS, folder)
+    stored = stored_rows(folder, "conversations")
+    rows = sorted((row["conv_id"], row["turn"], row["role"], row["text"] or "") for row in stored)
+    for conv_id, turns in groupby(rows, lambda row: row[0]):
+        said = [row[2:] for row in turns]
+        lines = "".join(f"{role}\n{text}\n" for role, text in said)
+        trained = "".join(text for role, text in said if role == "assistant")
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (lines, trained)]
+        expected.append((conv_id, len(said), digests[0], len(trained), digests[1]))
+    assert_same_rows(result.drop("formatted_chars"), expected)
 
 
 def test_one_shuffle_and_no_python(spark, data_root):
