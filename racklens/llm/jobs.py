@@ -165,9 +165,7 @@ def score_likelihood(
     """
     docs, held_out = read_documents(spark, data_dir), in_fold(7, 2)
     model = katz.train_katz_model(docs.where(~held_out), order=order, folder=folder)
-    baseline = model.score_add_one(docs).withColumnRenamed("doc_id", "same_id")
-    both = model.score(docs).join(baseline, F.col("doc_id").eqNullSafe(F.col("same_id")))
-    return both.select(
+    return model.score(docs, baseline=True).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -23,15 +23,21 @@ from pyspark.sql import functions as F
 
 from racklens import files
 from racklens.llm import ngrams
-from racklens.llm.ngrams import Codebook, word_columns
+from racklens.llm.ngrams import Codebook, Lookup, word_columns
 from racklens.llm.tasks import broadcast
-from racklens.scratch import release_shuffles, temporary_folder, workspace
+from racklens.operators.bounded import broadcast_if_small
+from racklens.operators.joins import salted_join
+from racklens.scratch import (
+    materialize,
+    materialize_counted,
+    release_shuffles,
+    temporary_folder,
+    workspace,
+)
 
 # Of each table, at most this many rows with the greatest counts are broadcast.
 HEAD_ROWS = 500_000
 
-_NULL_ID = -(2**63)
-
 
 class KatzModel:
     """A model that `train_katz_model` has stored in a folder.
@@ -57,42 +63,62 @@ class KatzModel:
         """The contexts of the n-grams of `order` words."""
         return self.spark.read.parquet(f"{self.folder}/contexts/order={order}")
 
-    def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """One row per integer id, with `n_tokens` and `score`, the log probability of its text.
+    def score(
+        self,
+        docs: DataFrame,
+        id_col: str = "doc_id",
+        text_col: str = "text",
+        baseline: bool = False,
+    ) -> DataFrame:
+        """Each row's integer id, its `n_tokens` and its `score`, the log probability of its text.
 
-        A null text is empty, and has the end as its only token. Rows that share an id, null or not,
-        are each scored from their own start and added up. Other columns are ignored.
-        """
-        found = self._look_up(docs, id_col, text_col, self.ngrams(self.order), self.order)
-        unseen = found.where("log_prob IS NULL").drop("log_prob")
-        terms = found.unionByName(self._back_off(unseen, self.order), allowMissingColumns=True)
-        return terms.groupBy(_id(id_col)).agg(
-            F.sum("times").alias("n_tokens"), F.sum("log_prob").alias("score")
-        )
+        With `baseline`, the same pass over the texts also gives the number of tokens that the model
+        knows, `n_known`, and the `base_score` under add-one unigrams.
 
-    def score_add_one(
-        self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
-    ) -> DataFrame:
-        """As `score`, a baseline: the `base_score` under add-one unigrams, and `n_known` tokens."""
-        total = self.n_tokens + self.n_types + 1
-        unigrams = self.ngrams(1).withColumn("log_prob", F.log10((F.col("count") + 1) / total))
-        found = self._look_up(docs, id_col, text_col, unigrams, 1)
-        return found.groupBy(_id(id_col)).agg(
-            F.sum(F.nvl2("log_prob", "times", F.lit(0))).alias("n_known"),
-            F.sum(F.coalesce("log_prob", F.col("times") * -log10(total))).alias("base_score"),
-        )
+        A null text is empty, and has the end as its only token; a very long one is read in parts.
+        Every row gives a row with the score of its own text, also if its id is null or shared.
+        Copies are scored once. Other columns are ignored.
+        """
+        rows = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
+        rows = rows.toDF("id", "text").withColumn("doc", F.col("id"))
+        ids = rows.groupBy(F.col("id").alias("shared_id")).count()
+        shared, n_shared = materialize_counted(ids.where("count > 1 OR shared_id IS NULL"))
+        if not n_shared:
+            return self._score(rows.drop("id"), baseline).withColumnRenamed("doc", id_col)
+        shared, is_shared = broadcast_if_small(shared), F.expr("id <=> shared_id")
+        alone = rows.join(shared, is_shared, "anti")
+        others = rows.join(shared, is_shared, "semi").withColumn("doc", F.xxhash64("id", "text"))
+        scores = self._score(alone.union(others.distinct()).drop("id"), baseline)
+        # The stored number lets the join spread the copies of one row.
+        owners = alone.union(others).select("doc", "id", F.monotonically_increasing_id().alias("n"))
+        scored = salted_join(materialize(owners), scores, ["doc"])
+        return scored.drop("doc", "n").withColumnRenamed("id", id_col)
 
     @cached_property
     def _codebook(self) -> Broadcast:
         return _read_codebook(self.spark, self.folder)
 
-    def _look_up(
-        self, docs: DataFrame, id_col: str, text_col: str, table: DataFrame, order: int
-    ) -> DataFrame:
-        doc = F.coalesce(F.col(id_col).cast("long"), F.lit(_NULL_ID))
-        texts = docs.select(doc, F.col(text_col).cast("string")).toDF("doc", "text")
-        head = table.where(F.col("count") >= self._head_counts[order - 1])
-        return _store(ngrams.sum_log_probs(texts, self._codebook, table, head, order))
+    def _score(self, texts: DataFrame, baseline: bool) -> DataFrame:
+        """The scores of texts whose `doc` is unique."""
+        tables = [(self.order, self.ngrams(self.order))]
+        sums = ["sum(times) FILTER (WHERE table = 0) AS n_tokens"]
+        sums += ["sum(log_prob) FILTER (WHERE table = 0) AS score"]
+        if baseline:
+            total = self.n_tokens + self.n_types + 1
+            add_one = F.log10((F.col("count") + 1) / total)
+            tables += [(1, self.ngrams(1).withColumn("log_prob", add_one))]
+            term = f"nvl(log_prob, times * {-log10(total)!r}D)"
+            sums += ["sum(nvl2(log_prob, times, 0)) FILTER (WHERE table = 1) AS n_known"]
+            sums += [f"sum({term}) FILTER (WHERE table = 1) AS base_score"]
+        lookups = [
+            Lookup(order, table, table.where(F.col("count") >= self._head_counts[order - 1]))
+            for order, table in tables
+        ]
+        found = _store(ngrams.sum_log_probs(texts, self._codebook, lookups))
+        unseen = found.where("table = 0 AND log_prob IS NULL").drop("table", "log_prob")
+        backed_off = self._back_off(unseen, self.order).withColumn("table", F.lit(0))
+        terms = found.unionByName(backed_off, allowMissingColumns=True)
+        return terms.groupBy("doc").agg(*map(F.expr, sums))
 
     def _back_off(self, unseen: DataFrame, order: int) -> DataFrame:
         """The terms `log_prob` of each `doc` for tokens whose n-gram of this order is unseen."""
@@ -262,10 +288,6 @@ def _read_codebook(spark: SparkSession, folder: str) -> Broadcast:
     return broadcast(spark, Codebook(ranked["hash"].to_numpy()))
 
 
-def _id(name: str) -> Column:
-    return F.nullif("doc", F.lit(_NULL_ID)).alias(name)
-
-
 def _store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write a table and free the shuffle behind it, which may be as large as the corpus."""
     spark, path = rows.sparkSession, path or f"{temporary_folder(rows.sparkSession)}/rows"

@@ -1,41 +1,49 @@
 """Counting the n-grams of a corpus and looking them up: the two steps that shuffle every token.
 
-As Spark rows, n-grams would take several times the size of the corpus. So a task deals those of a
-block of texts into shards by their hash, and sends each shard one compressed packet. Copies of an
-n-gram are merged before that, so no n-gram or context is a hot key.
+As Spark rows, n-grams would take several times the size of the corpus, so they travel as `packets`.
+Copies of an n-gram in a block of texts are merged first, so no n-gram or context is a hot key.
 
 A word is a 64-bit code: its rank if it is among the most frequent, which compresses well, and else
 its hash. An n-gram has the columns `w0` for its last word, `w1` for the one before, and so on.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
-from itertools import pairwise
-from math import ceil
+from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racklens.llm.arrays import Words, byte_kinds, mix, run_bounds, split_words
+from racklens.llm.arrays import Words, byte_kinds, split_words
+from racklens.llm.packets import (
+    ENTRIES,
+    PACKETS,
+    QUERIES,
+    SHARD_ROWS,
+    SUMS,
+    Exchange,
+    column_keys,
+    shards,
+)
 from racklens.llm.tasks import Batches, broadcast, map_batches, text_blocks
 
 # The codes of what stands before a text, and of its end.
 START, END = 0, 1
 
-# A task holds at most about this many n-grams.
-SHARD_ROWS = 1_000_000
-
 _WORD_BYTES = byte_kinds(rb"[^\x20\x09-\x0d]")
 
-# What a packet holds, in the order in which its shard reads it.
-_ENTRIES, _QUERIES, _SUMS = range(3)
-_PACKETS = "shard int, kind int, packet binary"
+
+class Lookup(NamedTuple):
+    """A table of n-grams of one `order` with their `log_prob`, and its bounded, frequent `head`."""
+
+    order: int
+    table: DataFrame
+    head: DataFrame
 
 
 def word_columns(order: int) -> list[str]:
@@ -97,61 +105,57 @@ def code_words(words: DataFrame, codebook: Broadcast) -> DataFrame:
 
 def count_ngrams(texts: DataFrame, codebook: Broadcast, order: int, n_tokens: int) -> DataFrame:
     """Every n-gram in the column `text`, which has `n_tokens` tokens, with its `count`."""
-    names, n_shards = [*word_columns(order), "count"], _count_shards(texts, n_tokens)
+    names = [*word_columns(order), "count"]
+    exchange = Exchange.holding(texts.sparkSession, n_tokens)
 
     def send(batches: Batches) -> Batches:
         for block in text_blocks(batches):
             for _, ngrams in codebook.value.ngrams(block["text"], order):
-                counted = _merge(ngrams)
-                yield _pack(_ENTRIES, counted, _keys(counted[:-1]), n_shards)
+                yield exchange.pack(ENTRIES, _merge(ngrams))
 
     def add_up(batches: Batches) -> Batches:
-        total = np.empty((order + 1, 0), np.int64)
-        for batch in batches:
-            total = np.hstack([total, _unpack(batch, _ENTRIES, order + 1)])
-            total = _merge(total[:-1], total[-1])
-        # Sorted by context, the table compresses better and is cheaper to sum by context.
-        yield pa.record_batch(list(total.take(np.lexsort(total[:-1]), axis=1)), names=names)
+        for _, parcels in shards(batches):
+            total = np.empty((order + 1, 0), np.int64)
+            for parcel in parcels:
+                total = np.hstack([total, parcel.matrix])
+                total = _merge(total[:-1], total[-1])
+            # Sorted by context, the table compresses better and is cheaper to sum by context.
+            yield pa.record_batch(list(total.take(np.lexsort(total[:-1]), axis=1)), names=names)
 
-    shards = map_batches(texts, send, _PACKETS).repartitionById(n_shards, "shard")
-    return map_batches(shards, add_up, ", ".join(f"{name} long" for name in names))
+    delivered = exchange.deliver(map_batches(texts, send, PACKETS))
+    return map_batches(delivered, add_up, ", ".join(f"{name} long" for name in names))
 
 
-def sum_log_probs(
-    docs: DataFrame, codebook: Broadcast, table: DataFrame, head: DataFrame, order: int
-) -> DataFrame:
-    """Look up the n-gram of every token of each `doc` and `text` in a table of `log_prob`.
+def sum_log_probs(docs: DataFrame, codebook: Broadcast, lookups: Sequence[Lookup]) -> DataFrame:
+    """Look up the n-gram of every token of each `doc` and `text` in several tables, in one pass.
 
-    The result has rows of a `doc` and a number of tokens `times`. Those with a `log_prob` are
-    partial sums over tokens that were found; the others name an n-gram that the table lacks. `head`
-    is a bounded part of the table with its most frequent n-grams, which are looked up where the
-    texts are read.
+    The result has rows of a `table` (its number), a `doc` and a number of tokens `times`. Those
+    with a `log_prob` are partial sums over tokens that were found; the others name an n-gram that
+    the table lacks. The heads are looked up where the texts are read.
     """
-    names, n_shards = word_columns(order), _count_shards(docs, table.count())
-    frequent = _Entries(_matrix(head.select(*names, "log_prob").toArrow()))
-    ask = partial(_ask, codebook, broadcast(docs.sparkSession, frequent), order, n_shards)
-
-    def send_entries(batches: Batches) -> Batches:
-        for rows in _gather(batches):
-            entries = _matrix(rows)
-            yield _pack(_ENTRIES, entries, _keys(entries[:-1]), n_shards)
-
-    entries = map_batches(table.select(*names, "log_prob"), send_entries, _PACKETS)
-    packets = entries.union(map_batches(docs, ask, _PACKETS))
-    shards = packets.repartitionById(n_shards, "shard").sortWithinPartitions("kind")
-    columns = ", ".join(f"{name} long" for name in ("doc", *names, "times"))
-    return map_batches(shards, partial(_answer, order), f"{columns}, log_prob double")
+    spark, orders = docs.sparkSession, [lookup.order for lookup in lookups]
+    exchange = Exchange.holding(spark, max(lookup.table.count() for lookup in lookups))
+    heads = (head.select(*word_columns(order), "log_prob").toArrow() for order, _, head in lookups)
+    frequent = broadcast(spark, [_Entries(_matrix(head)) for head in heads])
+    packets = map_batches(docs, partial(_ask, codebook, frequent, orders, exchange), PACKETS)
+    for number, (order, table, _) in enumerate(lookups):
+        entries = table.select(*word_columns(order), "log_prob")
+        packets = packets.union(map_batches(entries, partial(_offer, exchange, number), PACKETS))
+    columns = ", ".join(f"{name} long" for name in _answer_columns(orders)[:-1])
+    delivered = exchange.deliver(packets)
+    return map_batches(delivered, partial(_answer, orders), f"{columns}, log_prob double")
 
 
 class _Entries:
     """N-grams with their log probabilities, from a matrix whose last row has the bits of those."""
 
     def __init__(self, matrix: np.ndarray):
-        self._keys, self._log_probs = pd.Index(_keys(matrix[:-1])), matrix[-1].view(float).copy()
+        self._keys = pd.Index(column_keys(matrix[:-1]))
+        self._log_probs = matrix[-1].view(float).copy()
 
     def settle(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of queries (doc, words, times): sums (doc, times, bits) of those found, and the rest."""
-        places = self._keys.get_indexer(_keys(queries[1:-1]))
+        places = self._keys.get_indexer(column_keys(queries[1:-1]))
         found = places >= 0
         owner, docs = pd.factorize(queries[0][found])
         times = queries[-1][found]
@@ -161,47 +165,55 @@ class _Entries:
         return sums, queries.compress(~found, axis=1)
 
 
-def _ask(codebook: Broadcast, head: Broadcast, order: int, n_shards: int, batches: Batches):
+def _offer(exchange: Exchange, table: int, batches: Batches) -> Batches:
+    return (exchange.pack(ENTRIES, _matrix(rows), table) for rows in _gather(batches))
+
+
+def _ask(
+    codebook: Broadcast, heads: Broadcast, orders: list[int], exchange: Exchange, batches: Batches
+) -> Batches:
     for block in text_blocks(batches):
-        for rows, ngrams in codebook.value.ngrams(block["text"], order):
-            queries = _merge(np.vstack([block["doc"].to_numpy()[rows], ngrams]))
-            sums, rest = head.value.settle(queries)
-            yield _pack(_QUERIES, rest, _keys(rest[1:-1]), n_shards)
-            yield _pack(_SUMS, sums, _keys(sums[:1]), n_shards)
+        for rows, ngrams in codebook.value.ngrams(block["text"], max(orders)):
+            tokens = np.vstack([block["doc"].to_numpy()[rows], ngrams])
+            for table, (order, head) in enumerate(zip(orders, heads.value)):
+                sums, rest = head.settle(_merge(tokens[: order + 1]))
+                yield exchange.pack(QUERIES, rest, table)
+                yield exchange.pack(SUMS, sums, table)
 
 
-def _answer(order: int, batches: Batches) -> Batches:
-    """Hold one shard of the table, and let its queries stream by."""
-    names, received, entries = ["doc", *word_columns(order), "times", "log_prob"], [], None
-    for batch in batches:
-        received.append(_unpack(batch, _ENTRIES, order + 1))
-        if batch["kind"][-1].as_py() == _ENTRIES:
-            continue
-        entries, received = entries or _Entries(np.hstack(received)), []
-        sums, unseen = entries.settle(_unpack(batch, _QUERIES, order + 2))
-        docs, times, bits = np.hstack([sums, _unpack(batch, _SUMS, 3)])
-        no_words = [pa.nulls(len(docs), pa.int64())] * order
-        yield pa.record_batch([docs, *no_words, times, bits.view(float)], names=names)
-        yield pa.record_batch([*unseen, pa.nulls(unseen.shape[1], pa.float64())], names=names)
+def _answer_columns(orders: list[int]) -> list[str]:
+    return ["table", "doc", *word_columns(max(orders)), "times", "log_prob"]
 
 
-def _words(texts: pa.Array, overlap: int = 0) -> Iterator[Words]:
-    return split_words(pc.ascii_lower(texts), _WORD_BYTES, overlap)
+def _answer(orders: list[int], batches: Batches) -> Batches:
+    """Hold one shard of a table at a time, and let its queries stream by."""
 
+    def rows(table: int, docs, words, times, log_probs) -> pa.RecordBatch:
+        padding = [pa.nulls(len(docs), pa.int64())] * (max(orders) - len(words))
+        columns = [np.full(len(docs), table), docs, *words, *padding, times, log_probs]
+        return pa.record_batch(columns, names=_answer_columns(orders))
 
-def _count_shards(rows: DataFrame, n_ngrams: int) -> int:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, ceil(n_ngrams / SHARD_ROWS))
+    for table, parcels in shards(batches):
+        received, entries = [np.empty((orders[table] + 1, 0), np.int64)], None
+        for _, _, kind, matrix in parcels:
+            if kind == ENTRIES:
+                received.append(matrix)
+                continue
+            if kind == QUERIES:
+                entries, received = entries or _Entries(np.hstack(received)), []
+                matrix, (docs, *words, times) = entries.settle(matrix)
+                yield rows(table, docs, words, times, pa.nulls(len(docs), pa.float64()))
+            docs, times, bits = matrix
+            yield rows(table, docs, [], times, bits.view(float))
 
 
-def _keys(matrix: np.ndarray) -> np.ndarray:
-    """A hash of each column."""
-    return reduce(mix, matrix, np.ones(matrix.shape[1], np.uint64))
+def _words(texts: pa.Array, overlap: int = 0) -> Iterator[Words]:
+    return split_words(pc.ascii_lower(texts), _WORD_BYTES, overlap)
 
 
 def _merge(matrix: np.ndarray, times: np.ndarray | None = None) -> np.ndarray:
     """The different columns in order of appearance, with how often each occurs as a further row."""
-    numbers, distinct = pd.factorize(_keys(matrix))
+    numbers, distinct = pd.factorize(column_keys(matrix))
     examples = np.empty(len(distinct), np.int64)
     examples[numbers] = np.arange(len(numbers))
     return np.vstack([matrix.take(examples, axis=1), np.bincount(numbers, times).astype(np.int64)])
@@ -222,28 +234,3 @@ def _gather(batches: Batches) -> Iterator[pa.Table]:
             waiting, n_rows = [], 0
     if waiting:
         yield pa.Table.from_batches(waiting)
-
-
-def _pack(kind: int, matrix: np.ndarray, keys: np.ndarray, n_shards: int) -> pa.RecordBatch:
-    """One packet per shard. Bytes of equal weight are put together, as most high ones are zero."""
-    shard = ((keys >> 32) % n_shards).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shard, kind="stable")
-    planes = matrix.take(order, axis=1)[..., None].view(np.uint8).transpose(0, 2, 1)
-    bounds, compressor = run_bounds(shard[order]), zstandard.ZstdCompressor(level=1)
-    packets = [compressor.compress(planes[..., a:b].copy()) for a, b in pairwise(bounds)]
-    return pa.record_batch(
-        {
-            "shard": shard[order[bounds[:-1]]].astype(np.int32),
-            "kind": np.full(len(packets), kind, np.int32),
-            "packet": pa.array(packets, pa.binary()),
-        }
-    )
-
-
-def _unpack(batch: pa.RecordBatch, kind: int, n_fields: int) -> np.ndarray:
-    """The matrix of all packets of one kind in a batch."""
-    expand, planes = zstandard.ZstdDecompressor().decompress, [np.empty((n_fields, 8, 0), np.uint8)]
-    for packet in batch["packet"].filter(pc.equal(batch["kind"], kind)).to_pylist():
-        planes.append(np.frombuffer(expand(packet), np.uint8).reshape(n_fields, 8, -1))
-    joined = np.concatenate(planes, axis=2)
-    return np.stack(np.unstack(joined, axis=1), axis=-1).view(np.int64)[..., 0]

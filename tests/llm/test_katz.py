@@ -6,9 +6,10 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from racklens.llm import jobs
+from racklens.llm import jobs, packets
 from racklens.llm.katz import KatzModel, good_turing_discounts, train_katz_model
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored_rows, table
+from tests.support.compare import assert_same_rows
 
 
 def tokens(text: str | None) -> list:
@@ -102,8 +103,30 @@ def test_the_probabilities_after_every_context_sum_to_one(spark):
         assert weight > 0 and total == pytest.approx(1, abs=1e-12)
 
 
-def test_empty_tables_and_shared_ids(spark):
+def test_empty_tables(spark):
     model = train_katz_model(documents(spark, []))
-    docs = table(spark, "doc_id long, text string", [(None, "a b"), (1, "a"), (1, "a")])
-    assert by_id(model.score(docs)) == {None: (None, 3, 0.0), 1: (1, 4, 0.0)}
-    assert model.score_add_one(docs.limit(0)).count() == 0
+    assert model.score(documents(spark, ["a b"])).collect() == [(0, 3, 0.0)]
+    assert model.score(documents(spark, []), baseline=True).count() == 0
+
+
+def test_rows_with_shared_or_null_ids_get_their_own_scores_also_from_many_shards(
+    spark, monkeypatch
+):
+    monkeypatch.setattr(packets, "SHARD_ROWS", 100)
+    monkeypatch.setattr(packets, "MAX_PARTITIONS", 8)
+    training = [prose(seed, 200) for seed in range(20)]
+    assert packets.Exchange.holding(spark, 4000) == packets.Exchange(n_partitions=8, n_shards=5)
+    rows = [(None, "w1 w2"), (None, "w3"), (1, "w1 w1"), (1, "w1 w1"), (1, None), (2, training[0])]
+    model = train_katz_model(documents(spark, training), head_rows=9)
+    score = plain_katz(training, 2)
+    known = {token for text in training for token in tokens(text)}
+    expected = [
+        (key, len(tokens(text)), score(text), sum(token in known for token in tokens(text)))
+        for key, text in [*rows, (3, prose(77, 300))]
+    ]
+    docs = table(spark, "doc_id long, text string", [*rows, (3, prose(77, 300))])
+    assert_same_rows(model.score(docs, baseline=True).drop("base_score"), expected)
+
+
+def test_the_partitions_are_bounded_at_any_size(spark):
+    assert packets.Exchange.holding(spark, 23 * 10**12).n_partitions == packets.MAX_PARTITIONS
