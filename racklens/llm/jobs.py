@@ -84,14 +84,17 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def archive_pages(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+def archive_pages(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, split_bytes: int | None = None
+) -> DataFrame:
     """Write the pages as WARC archives, equal ones only once, and report what reads back.
 
-    Without a `folder` the archives last as long as the application.
+    They are read in ranges of `split_bytes`, by default a few for each core. Without a `folder` the
+    archives last as long as the application.
     """
     folder = folder or temporary_folder(spark)
     warc.write_warc(read_as_stored(spark, data_dir, "pages"), folder)
-    return warc.resolve_revisits(warc.read_warc(spark, folder))
+    return warc.resolve_revisits(warc.read_warc(spark, folder, split_bytes))
 
 
 def scan_licenses(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ Tasks open the files through `pyarrow.fs`, so they may lie in a mounted folder,
 import base64
 import gzip
 import hashlib
+import json
 import re
 import uuid
 import zlib
@@ -32,7 +33,7 @@ from racklens.llm.tasks import BLOCK_BYTES, Batches, map_batches
 from racklens.operators.bounded import broadcast_if_small
 from racklens.operators.joins import salted_join
 from racklens.operators.rows import keep_first
-from racklens.scratch import materialize
+from racklens.scratch import materialize, materialize_observed
 
 RECORDS = pa.schema(
     {
@@ -42,6 +43,7 @@ RECORDS = pa.schema(
         "headers": pa.map_(pa.string(), pa.string()),
         "payload": pa.binary(),
         "payload_digest": pa.string(),
+        "range_start": pa.int64(),
     }
 )
 
@@ -56,6 +58,14 @@ _BUFFER_BYTES = 1 << 20
 # Deflate copies at most this many bytes in a row unchanged.
 _STORED_BLOCK_BYTES = 65_535
 
+# A range is worth a task from the first size on. Inflating is slow, so it is not larger than the
+# second, and smaller where that gives every core a few ranges.
+_SPLIT_BYTES = (128 << 10, 32 << 20)
+_SPLITS_PER_CORE = 4
+
+# What the writer adds to its folder: first a mark, then the list of its files, and last the totals.
+_STARTED, _FILE_LIST, _COMPLETE = "_started", "_files", "_complete.json"
+
 
 @dataclass(frozen=True)
 class Record:
@@ -164,7 +174,8 @@ def write_warc(
     enough to broadcast.
 
     Each task writes one file, under a hidden name until it is whole, so a repeated task replaces
-    its file and adds none. A folder that holds files already raises an error.
+    its file and adds none. The list of the files is published last, and until then `read_warc`
+    refuses the folder. A folder that holds files already raises an error.
 
     Null HTML is empty, a null address is `about:blank`, and a null id is the smallest and is left
     out of the record. Rows with the same id and payload have the same record type. Other columns
@@ -173,7 +184,7 @@ def write_warc(
     spark = pages.sparkSession
     if files.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
-    files.make_folder(spark, folder)
+    files.publish_text(spark, folder, _STARTED, "")
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumns(
         {"n_bytes": F.length("payload"), "content": F.unhex(F.sha2("payload", 256))}
@@ -194,7 +205,12 @@ def write_warc(
     records = responses.unionByName(revisits, allowMissingColumns=True)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_file, files.qualified(spark, folder), stamp)
-    return map_batches(records, write, "n long").agg(F.sum("n")).first()[0] or 0
+    written = map_batches(records, write, "name string, length long, n_records long")
+    n_records = F.coalesce(F.sum("n_records"), F.lit(0)).alias("n_records")
+    metrics, path = (F.count("*").alias("n_files"), n_records), f"{folder}/{_FILE_LIST}"
+    _, totals = materialize_observed(written.hint("rebalance"), *metrics, path=f"{path}/rows")
+    files.publish_text(spark, folder, _COMPLETE, json.dumps(totals))
+    return totals["n_records"]
 
 
 def read_warc(
@@ -202,13 +218,20 @@ def read_warc(
 ) -> DataFrame:
     """One row per record of the `.warc.gz` files at `path`, in the columns of `RECORDS`.
 
-    Each task reads `split_bytes` of one file, by default `spark.sql.files.maxPartitionBytes`; the
-    result does not depend on it. `payload_digest` is the base32 SHA-1 of the payload as read. Bytes
-    that are no record raise an error, or are passed over with `skip_damaged`. An empty folder or
-    file gives no rows.
+    Each task reads `split_bytes` of one file, by default a size that keeps all cores busy; the
+    result does not depend on it. `range_start` is where the owner's range began, and
+    `payload_digest` the base32 SHA-1 of the payload as read. An empty folder or file gives no rows.
+
+    Bytes that are no record raise an error, and so does a folder that `write_warc` has not finished
+    or whose files are not as it listed them. With `skip_damaged`, whatever is whole is read.
     """
-    split_bytes = split_bytes or spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     listing = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc.gz")
+    if not skip_damaged and files.exists(spark, f"{path}/{_STARTED}"):
+        _require_complete(listing, path)
+    if not split_bytes:
+        n_bytes = listing.agg(F.sum("length")).first()[0] or 0
+        share = n_bytes // (_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)
+        split_bytes = min(max(share, _SPLIT_BYTES[0]), _SPLIT_BYTES[1])
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
     splits = listing.where("length > 0").select("path", F.explode(starts).alias("start"))
     # By hash, a third of the tasks would get no range and others several.
@@ -252,6 +275,16 @@ def restore_pages(records: DataFrame) -> DataFrame:
     return responses.select("page_id", "url", "html").unionByName(restored)
 
 
+def _require_complete(listing: DataFrame, folder: str) -> None:
+    spark = listing.sparkSession
+    if not files.exists(spark, f"{folder}/{_COMPLETE}"):
+        raise ValueError(f"the writer of {folder} has not finished")
+    present = listing.select(F.substring_index("path", "/", -1).alias("name"), "length")
+    listed = spark.read.parquet(f"{folder}/{_FILE_LIST}/rows")
+    if lost := listed.join(present, present.columns, "anti").first():
+        raise ValueError(f"{lost['name']} in {folder} is missing, or not of its written size")
+
+
 def _entries(records: DataFrame, *columns: Column) -> DataFrame:
     """Per record: `page_id`, the columns, `record_type` and the `response` with its payload."""
     header = F.col("headers")
@@ -313,8 +346,9 @@ def _write_file(folder: str, date: str, batches: Batches) -> Batches:
         for row in chain([first], rows):
             stream.write(gzip.compress(_format_record(row, date), compresslevel=6, mtime=0))
             n_records += 1
-    file_system.move(draft, f"{path}/part-{task.partitionId():05}.warc.gz")
-    yield pa.record_batch({"n": [n_records]})
+        name, length = f"part-{task.partitionId():05}.warc.gz", stream.tell()
+    file_system.move(draft, f"{path}/{name}")
+    yield pa.record_batch({"name": [name], "length": [length], "n_records": [n_records]})
 
 
 def _read_splits(split_bytes: int, skip_damaged: bool, batches: Batches) -> Batches:
@@ -325,7 +359,7 @@ def _read_splits(split_bytes: int, skip_damaged: bool, batches: Batches) -> Batc
             start = split["start"]
             try:
                 for record in Archive(file).owned_records(start, start + split_bytes, skip_damaged):
-                    rows.append(_as_row(split["path"], record))
+                    rows.append(_as_row(split["path"], record) | {"range_start": start})
                     n_bytes += len(record.block) + record.end - record.offset
                     if n_bytes >= BLOCK_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, RECORDS)

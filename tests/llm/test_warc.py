@@ -1,4 +1,6 @@
+import base64
 import gzip
+import hashlib
 import random
 from collections import Counter
 
@@ -8,7 +10,8 @@ from pyspark.sql import functions as F
 
 from racklens.llm import jobs, sql
 from racklens.llm.warc import Archive, read_warc, resolve_revisits, restore_pages, write_warc
-from tests.llm.support import assert_matches_statement, prose, table
+from tests.llm.support import assert_matches_statement, prose, stored_rows, table
+from tests.support.compare import assert_same_rows
 
 COLUMNS = "page_id long, url string, html string"
 
@@ -53,6 +56,34 @@ def test_the_job_matches_its_statement(spark, data_root):
     assert_matches_statement(result, sql.ARCHIVED_PAGES, data_root / "sf0.01")
 
 
+def test_the_job_reads_ranges_that_start_inside_files_and_equals_plain_python(
+    spark, data_root, tmp_path
+):
+    pages = stored_rows(data_root / "sf0.1", "pages")
+    payloads = sorted((page["page_id"], (page["html"] or "").encode()) for page in pages)
+    originals, expected = {payload: page_id for page_id, payload in payloads}, []
+    for page_id, payload in payloads:
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        is_original = originals[payload] == page_id
+        kind = ("response", None) if is_original else ("revisit", originals[payload])
+        expected.append((page_id, len(payload), digest, *kind))
+    result = jobs.archive_pages(spark, str(data_root / "sf0.1"), folder=str(tmp_path))
+    assert_same_rows(result, expected)
+    assert read_warc(spark, str(tmp_path)).where("range_start > 0").count() > len(pages) / 2
+
+
+def test_a_folder_that_is_unfinished_or_has_lost_a_file_is_refused(spark, tmp_path):
+    pages = spark.range(0, 4, 1, 2).selectExpr("id page_id", "'u' url", "string(id) html")
+    write_warc(pages, str(tmp_path))
+    min(tmp_path.glob("*.warc.gz")).unlink()
+    with pytest.raises(ValueError, match="is missing"):
+        read_warc(spark, str(tmp_path))
+    (tmp_path / "_complete.json").unlink()
+    with pytest.raises(ValueError, match="has not finished"):
+        read_warc(spark, str(tmp_path))
+    assert read_warc(spark, str(tmp_path), skip_damaged=True).count() == 2
+
+
 def test_pages_come_back_and_equal_ones_are_revisits(spark, tmp_path):
     # Made-up pages; one poses as a record, and one address as a header.
     posing, long = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", prose(1, 200_000)
