@@ -3,6 +3,7 @@
 Where an operator's output is as large as the corpus, the job reports counts and digests of it.
 """
 
+import hashlib
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from racklens.llm import (
     simhash,
     warc,
 )
+from racklens.llm.centroids import cluster_vectors
 from racklens.llm.embeddings import find_near_duplicate_vectors, measure_recall
 from racklens.llm.tables import (
     LANGUAGE_PIECES,
@@ -70,6 +72,23 @@ def deduplicate_embeddings(
     return found.withColumn("recall", F.lit(recall))
 
 
+def cluster_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    dimension: int = 64,
+    n_clusters: int = 8,
+    n_rounds: int = 10,
+) -> DataFrame:
+    """Each vector's k-means cluster, its squared distance, inertias and a centroid digest."""
+    vectors = read_as_stored(spark, data_dir, "embeddings")
+    found = cluster_vectors(vectors, dimension, n_clusters, n_rounds)
+    spelled = (",".join(map(str, centroid)) for centroid in found.centroids.tolist())
+    digests = F.lit([hashlib.sha256(text.encode()).hexdigest() for text in spelled])
+    digest = F.get(digests.cast("array<string>"), "cluster")
+    return found.with_inertia().withColumn("centroid_sha256", digest)
+
+
 def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words come from the benchmark, and from which of its items."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
