@@ -16,6 +16,7 @@ from racklens.llm import (
     katz,
     language,
     licenses,
+    periodic,
     quality,
     simhash,
     warc,
@@ -130,6 +131,12 @@ def scan_licenses(spark: SparkSession, data_dir: str, *, folder: str | None = No
     return licenses.scan_licenses(read_documents(spark, data_dir), model)
 
 
+def find_periodic_runs(spark: SparkSession, data_dir: str, *, min_length: int = 12) -> DataFrame:
+    """How many periodic runs each document has, its longest, and digests of all and of the rest."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return periodic.summarize_runs(periodic.find_runs(docs, min_length=min_length))
+
+
 def tokenize(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its number of tokens and digests of both."""
     encoding = bpe.BytePairEncoding.from_file(vocabulary_file(TOKENIZER, tokenizer_dir))
