@@ -17,6 +17,7 @@ from racklens.llm import (
     language,
     licenses,
     periodic,
+    personal_data,
     quality,
     simhash,
     warc,
@@ -131,6 +132,12 @@ def scan_licenses(spark: SparkSession, data_dir: str, *, folder: str | None = No
     return licenses.scan_licenses(read_documents(spark, data_dir), model)
 
 
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses, cards and phone numbers in each document, and what their contexts reveal."""
+    found = personal_data.find_personal_data(read_documents(spark, data_dir))
+    return personal_data.summarize_spans(found.rows)
+
+
 def find_periodic_runs(spark: SparkSession, data_dir: str, *, min_length: int = 12) -> DataFrame:
     """How many periodic runs each document has, its longest, and digests of all and of the rest."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
