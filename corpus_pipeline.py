@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return rows of their input unchanged, with all its columns, whatever
-they are called. No documents give no rows.
+they are called. Every stage reads whole texts, a very long one in parts of bounded size, and no
+documents give no rows.
 """
 
 from collections.abc import Callable
@@ -24,7 +25,9 @@ MIN_LANGUAGE_PROBABILITY = 0.5
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the labelled documents, takes for junk.
 
-    A null text is judged as an empty one. Without any label everything stays.
+    A null text is judged as an empty one, by the classifier's bias alone. A score that ties with
+    the threshold passes, so without any label everything stays. Repeated rows stay or go together,
+    and however many there are, they crowd no label out of the training sample.
     """
     model = quality.train_quality_model(with_quality_labels(docs, data_dir))
     return _keep(docs, quality.score_quality, model, F.col("score") >= MIN_QUALITY)
@@ -34,7 +37,9 @@ def filter_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     """Drop texts that are null, have no letter, or are not clearly in a language of the corpus.
 
     The languages are learned from the column `lang`. If it is null throughout, nothing can be
-    judged and everything stays.
+    judged and everything stays. An empty text goes. One that ties between two languages has a
+    probability of a half at most, and passes only with exactly that. Repeated rows stay or go
+    together, and a language is learned even if it has only copies of a few texts.
     """
     model = language.train_language_model(docs, read_pieces(vocabulary_file(LANGUAGE_PIECES)))
     if not model.languages:
@@ -44,17 +49,29 @@ def filter_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group whose SimHashes are linked."""
+    """Keep one document, that with the smallest id, of each group whose SimHashes are linked.
+
+    Null, empty and blank texts share the fingerprint zero, so one of them stays. Of repeated rows
+    one stays, and of rows that tie on the smallest id, that with the smallest text.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents of which one word in twenty, or more, lies in a passage of the benchmark."""
+    """Drop documents of which one word in twenty, or more, lies in a passage of the benchmark.
+
+    Exactly one in twenty is enough. Null and empty texts have no such word and stay, and repeated
+    rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_as_stored(spark, data_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's `doc_id`, `n_tokens` and `token_ids`. A null text has no tokens."""
+    """Each document's `doc_id`, `n_tokens` and `token_ids`.
+
+    A null or empty text has no tokens, and a repeated row is encoded each time. Of equal pairs in a
+    word the leftmost is merged first.
+    """
     encoding = bpe.BytePairEncoding.from_file(vocabulary_file(TOKENIZER))
     encoded = bpe.encode(docs.select("doc_id", "text"), encoding)
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
