@@ -1,6 +1,6 @@
 """Which materials are needed: shares, raw materials and common blends."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from racklens.analytics.pricing import median_prices
@@ -8,7 +8,7 @@ from racklens.catalog.cleaning import outer_fabric_rows
 from racklens.catalog.snapshots import current_rows, distinct_rows
 from racklens.functions import materials
 from racklens.functions.parsing import first_number
-from racklens.operators.rows import top_rows
+from racklens.operators.rows import keep_first, top_rows
 from racklens.schemas import MATERIALS, SNAPSHOT
 
 
@@ -77,3 +77,22 @@ def common_blends(history: DataFrame, n_blends: int = 5) -> DataFrame:
     return top_rows(blends, ["fit"], order, n_blends, "blend_rank").select(
         "fit", "blend_rank", *MATERIALS, "n_articles", "median_price"
     )
+
+
+def fabric_changes(fabrics: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Each article and snapshot in which a share differs from the article's fabric before.
+
+    Rows without any share are passed over. Of an article's others in a snapshot, that with the
+    greatest `row_no` is its fabric.
+    """
+    known = fabrics.where(F.greatest(*MATERIALS) > 0)
+    latest = keep_first(known, ["product_id", SNAPSHOT], [F.desc("row_no")])
+    in_time = Window.partitionBy("product_id").orderBy(SNAPSHOT)
+    differences = (F.abs(F.col(f"new_{name}") - F.col(f"old_{name}")) for name in MATERIALS)
+    return latest.select(
+        "product_id",
+        SNAPSHOT,
+        F.lag(SNAPSHOT).over(in_time).alias("previous_datetime"),
+        *(F.lag(name).over(in_time).alias(f"old_{name}") for name in MATERIALS),
+        *(F.col(name).alias(f"new_{name}") for name in MATERIALS),
+    ).where(F.greatest(*differences) > tolerance)

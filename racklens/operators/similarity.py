@@ -1,9 +1,9 @@
-"""A Jaccard similarity join between two collections of word sets, by MinHash bands."""
+"""Jaccard similarity joins between two collections of word sets: by MinHash bands, and exact."""
 
 from fractions import Fraction
 from math import ceil, log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from racklens.operators.joins import salted_join
@@ -15,6 +15,9 @@ _BAND_CHANCE = 0.1
 # For a higher threshold, longer bands would cost more hashing than they save in candidates.
 _HIGHEST_PLANNED_THRESHOLD = 0.9
 
+# The subsets of so many words are few enough to be listed.
+_SHORT_SET = 9
+
 
 def similar_sets(
     left: DataFrame, right: DataFrame, threshold: float, miss_chance: float = 1e-4
@@ -25,15 +28,48 @@ def similar_sets(
     A pair right on the threshold is missed with the probability `miss_chance`, a more similar one
     far more rarely, and equal sets never.
     """
-    least = Fraction(threshold).limit_denominator(10_000)
-    n_shared = F.size(F.array_intersect("left_words", "right_words")).cast("bigint")
-    n_either = F.size("left_words") + F.size("right_words") - n_shared
-    return (
-        candidate_pairs(left, right, threshold, miss_chance)
-        .where(n_shared * least.denominator >= n_either * least.numerator)
-        .withColumn("similarity", n_shared / n_either)
-        .distinct()
-    )
+    return _verified(candidate_pairs(left, right, threshold, miss_chance), threshold)
+
+
+def all_similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """As `similar_sets`, but no pair is missed.
+
+    What two similar sets share is at least the share `threshold` of each. So short sets meet on
+    their subsets of such a size, however common their words are. A long set meets others on its
+    rarest words, of which it offers one more than a similar set can lack.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    sides = [side.select("words").where("size(words) > 0").distinct() for side in (left, right)]
+    left, right = map(materialize, sides)
+    least, size = _fraction(threshold), F.size("words")
+    n_spare = F.floor(size.cast("long") * (least.denominator - least.numerator) / least.denominator)
+    words = left.union(right).select(F.explode("words").alias("word"))
+    frequencies = materialize(words.groupBy("word").count())
+
+    def subsets(sets: DataFrame, name: str) -> DataFrame:
+        masks = F.sequence(F.lit(0), F.pow(2, size).cast("int") - 1)
+        gaps = F.explode(F.filter(masks, lambda mask: F.bit_count(mask) <= n_spare)).alias("gaps")
+        subset = F.filter("words", lambda _, at: F.getbit("gaps", at) == 0)
+        listed = sets.where(size <= _SHORT_SET).select("words", gaps)
+        return listed.select(F.col("words").alias(name), F.xxhash64(subset).alias("subset"))
+
+    def rarest(sets: DataFrame, name: str) -> DataFrame:
+        may_match_long = size >= ceil(least * (_SHORT_SET + 1))
+        sets = sets.where(may_match_long).withColumn("set", F.xxhash64("words"))
+        members = sets.select("set", n_spare.alias("n_spare"), F.explode("words").alias("word"))
+        rank = F.row_number().over(Window.partitionBy("set").orderBy("count", "word"))
+        ranked = salted_join(members, frequencies, ["word"]).withColumn("rank", rank)
+        offered = ranked.where("rank <= n_spare + 1")
+        return materialize(offered.select(F.col("set").alias(name), "word"))
+
+    short = salted_join(subsets(left, "left_words"), subsets(right, "right_words"), ["subset"])
+    long = salted_join(rarest(left, "left_set"), rarest(right, "right_set"), ["word"])
+    long = materialize(long.drop("word").distinct())
+    for side, sets in ("left", left), ("right", right):
+        named = sets.select(F.xxhash64("words"), "words").toDF(f"{side}_set", f"{side}_words")
+        long = salted_join(long, named, [f"{side}_set"]).drop(f"{side}_set")
+    return _verified(short.drop("subset").unionByName(long), threshold)
 
 
 def candidate_pairs(
@@ -61,3 +97,18 @@ def candidate_pairs(
 
     pairs = salted_join(banded(left, "left_words"), banded(right, "right_words"), ["band"])
     return pairs.drop("band")
+
+
+def _fraction(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _verified(candidates: DataFrame, threshold: float) -> DataFrame:
+    least = _fraction(threshold)
+    n_shared = F.size(F.array_intersect("left_words", "right_words")).cast("bigint")
+    n_either = F.size("left_words") + F.size("right_words") - n_shared
+    return (
+        candidates.where(n_shared * least.denominator >= n_either * least.numerator)
+        .withColumn("similarity", n_shared / n_either)
+        .distinct()
+    )

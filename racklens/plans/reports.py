@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from racklens.analytics import assortment as ranges
-from racklens.analytics import competitors, materials, pricing, sketches
+from racklens.analytics import comparables, competitors, materials, pricing, sketches
 from racklens.catalog import categories, rival
 from racklens.catalog.snapshots import distinct_rows
 from racklens.crawl.fabrics import attach_fabrics
@@ -123,3 +123,11 @@ def match_rival_names(spark: SparkSession, data_dir: str, *, threshold: float =
     return competitors.match_names(
         read_history(spark, data_dir), read_table(spark, data_dir, "rival_listings"), threshold
     )
+
+
+def compare_rival_prices(
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.7
+) -> DataFrame:
+    """Each product of the second competitor against the median price of the first one's nearest."""
+    catalog = rival.clean_rival_listings(read_table(spark, data_dir, "rival_listings"))
+    return comparables.compare_prices(read_history(spark, data_dir), catalog, threshold)

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from racklens.schemas import CRAWL_PAGES, CRAWL_RUNS
+from racklens.schemas import CATALOG, CRAWL_PAGES, CRAWL_RUNS
 from racklens.scratch import output_folder
 from racklens.shop import DEFAULT_SHOP, Shop
 from racklens.sources import inputs
 from racklens.streaming import ingest, monitoring
+from racklens.streaming.fabrics import FabricWatch
 from racklens.streaming.prices import SEEN_ROWS, PriceBoard, PriceWatch
 from racklens.streaming.replay import BATCH_BYTES, run_with_restart, stream_table
 
@@ -23,10 +24,11 @@ BATCH_BYTES_SETTING = "spark.racklens.stream.batchBytes"
 
 
 def _stream(
-    spark: SparkSession, data_dir: str, name: str, schema: StructType, target: str
+    spark: SparkSession, data_dir: str, name: str, schema: StructType, target: str, **options
 ) -> DataFrame:
     batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
-    return stream_table(spark, inputs.table_path(data_dir, name), schema, target, batch_bytes)
+    path = inputs.table_path(data_dir, name)
+    return stream_table(spark, path, schema, target, batch_bytes, **options)
 
 
 def _run(job: DataStreamWriter, target: str) -> None:
@@ -52,15 +54,26 @@ def stream_ingest_crawls(
 
 
 def stream_clean_details(
-    spark: SparkSession, data_dir: str, *, target: str | None = None
+    spark: SparkSession, data_dir: str, *, target: str | None = None, shares_by_name: bool = False
 ) -> DataFrame:
     """Keep a clean catalog table up to date while detail rows arrive in any order."""
     target = target or output_folder(spark, "live-catalog")
-    catalog = ingest.open_live_catalog(spark, f"{target}/catalog")
+    catalog = ingest.open_live_catalog(spark, f"{target}/catalog", shares_by_name)
     quarantine = ingest.open_detail_quarantine(spark, f"{target}/quarantine")
     details = _stream(spark, data_dir, "raw_details", inputs.DETAILS_OF_ANY_AGE, target)
     _run(ingest.clean_details(inputs.merge_older_names(details), catalog, quarantine), target)
-    return catalog.read().drop("row_no")
+    return catalog.read().select(*CATALOG.names)
+
+
+def stream_fabric_changes(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
+    """Report every article whose outer fabric has changed between crawls, while details arrive."""
+    target = target or output_folder(spark, "fabric-changes")
+    watch = FabricWatch(spark, target)
+    details = _stream(spark, data_dir, "raw_details", inputs.DETAILS_OF_ANY_AGE, target)
+    _run(watch.follow(inputs.merge_older_names(details)), target)
+    return watch.read()
 
 
 def stream_price_board(
@@ -89,7 +102,8 @@ def stream_fetch_health(
     """Count a running crawl's requests, throttling and failures per quarter of an hour."""
     target = target or output_folder(spark, "fetch-health")
     health = monitoring.FetchHealth(spark, target)
-    _run(health.follow(_stream(spark, data_dir, "crawl_pages", CRAWL_PAGES, target)), target)
+    requests = _stream(spark, data_dir, "crawl_pages", CRAWL_PAGES, target, emptied=["html"])
+    _run(health.follow(requests), target)
     return health.windows.read()
 
 

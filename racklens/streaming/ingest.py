@@ -1,15 +1,16 @@
 """Keeping the catalog current from a stream of finished crawls or of detail rows."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from racklens.catalog import cleaning
 from racklens.crawl.runs import Crawls, loaded_crawls
-from racklens.functions.materials import shares_by_position
+from racklens.functions import materials
 from racklens.schemas import CATALOG, CRAWL_RUNS, LONG, RAW_DETAILS, TEXT, extended
 from racklens.scratch import materialize, workspace
 from racklens.shop import DEFAULT_SHOP, Shop
@@ -21,6 +22,9 @@ RUN_HISTORY = StructType([CRAWL_RUNS["run_id"], *CATALOG])
 # A stored row keeps its `row_no`, against which later arrivals are compared.
 LIVE_CATALOG = extended(CATALOG, row_no=LONG)
 
+# With shares by name, a line on the outer fabric wins over any line on a lining.
+LIVE_CATALOG_BY_NAME = extended(LIVE_CATALOG, is_outer=BooleanType())
+
 DETAIL_QUARANTINE = extended(RAW_DETAILS, reason=TEXT, batch_id=LONG)
 
 
@@ -29,8 +33,11 @@ def open_run_history(spark: SparkSession, path: str) -> ParquetTable:
     return open_table(spark, path, RUN_HISTORY, "run_id")
 
 
-def open_live_catalog(spark: SparkSession, path: str) -> MergeTable:
-    """The table that `clean_details` maintains."""
+def open_live_catalog(spark: SparkSession, path: str, shares_by_name: bool = False) -> MergeTable:
+    """The table that `clean_details` maintains, with one of the two readings of the shares."""
+    if shares_by_name:
+        combine = partial(cleaning.last_rows, order=["is_outer", "row_no"])
+        return MergeTable(spark, path, LIVE_CATALOG_BY_NAME, combine)
     return MergeTable(spark, path, LIVE_CATALOG, cleaning.last_rows)
 
 
@@ -71,11 +78,19 @@ def clean_details(
     details: DataFrame, catalog: MergeTable, quarantine: ParquetTable
 ) -> DataStreamWriter:
     """Clean detail rows as they arrive; the greatest `row_no` wins, whenever the others come."""
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rejected = cleaning.rejected_details(batch).withColumn("batch_id", F.lit(batch_id))
-        quarantine.replace_partitions(rejected)
+    return details.writeStream.foreachBatch(partial(upsert_details, catalog, quarantine))
+
+
+def upsert_details(
+    catalog: MergeTable, quarantine: ParquetTable, batch: DataFrame, batch_id: int
+) -> DataFrame:
+    """Merge a batch of detail rows into a live catalog, and return the clean rows that it had."""
+    rejected = cleaning.rejected_details(batch).withColumn("batch_id", F.lit(batch_id))
+    quarantine.replace_partitions(rejected)
+    if catalog.schema == LIVE_CATALOG_BY_NAME:
+        kept, shares = cleaning.outer_fabric_rows(batch), materials.shares_by_name
+    else:
         kept = cleaning.last_rows(cleaning.candidate_rows(batch))
-        catalog.merge(kept.withColumns(shares_by_position(F.col("composition"))))
-
-    return details.writeStream.foreachBatch(upsert)
+        shares = materials.shares_by_position
+    catalog.merge(kept.withColumns(shares(F.col("composition"))))
+    return kept

@@ -1,6 +1,7 @@
 """Feeding a stored table through a streaming job, to backfill its tables or rehearse a restart."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,19 +17,26 @@ _NEVER_AGAIN = "36500 days"
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema: StructType, folder: str, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    folder: str,
+    batch_bytes: int = BATCH_BYTES,
+    emptied: Sequence[str] = (),
 ) -> DataFrame:
     """The columns `schema` of a Parquet table as a stream, in batches of at most `batch_bytes`.
 
     Files that no earlier call has delivered are first relayed, exactly once, to an inbox under
     `folder`. That cuts them into pieces, so that no batch depends on how large the table's own
-    files are, and even a table in one small file takes `MIN_BATCHES`.
+    files are, and even a table in one small file takes `MIN_BATCHES`. Of the text columns
+    `emptied`, the inbox keeps only whether they are null.
     """
     n_rows, n_bytes = spark.read.schema(schema).parquet(path).count(), _size(spark, path)
     rows_per_piece = math.ceil(n_rows / max(MIN_BATCHES, n_bytes / batch_bytes))
     # A stream takes a single file only if a pattern names it.
     parent, _, name = path.rpartition("/")
     source = spark.readStream.schema(schema).parquet(f"{parent}/{{{name}}}")
+    source = source.withColumns({name: F.left(name, F.lit(0)) for name in emptied})
     relay, inbox = source.writeStream.format("parquet"), f"{folder}/inbox"
     run_to_end(relay.options(path=inbox, maxRecordsPerFile=rows_per_piece), f"{folder}/relayed")
     limit = min(batch_bytes, _size(spark, inbox) // MIN_BATCHES + 1)
