@@ -1,12 +1,16 @@
 """Bounded, repeatable samples to fit classifiers and indexes on."""
 
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from racklens.operators.rows import keep_first
 from racklens.scratch import materialize
 
+_N_BANDS = 128
+
 
 def bounded_sample(
     rows: DataFrame, max_rows: int, stratum: str | None = None, max_strata: int = 500
@@ -32,17 +36,36 @@ def bounded_sample(
     rates = {value: n_wanted / size for value, size in sizes.items()}
     while True:
         drawn = materialize(labelled.where(F.col("_place") < _by_stratum(rates)).distinct())
-        rank = F.row_number().over(Window.partitionBy("_stratum").orderBy("_place"))
-        first = drawn.withColumn("_rank", rank).where(F.col("_rank") <= max_rows)
-        reached = first.groupBy("_stratum").agg(F.max("_rank"), F.max("_place")).collect()
-        n_drawn = dict.fromkeys(rates, 0) | {value: count for value, count, _ in reached}
+        n_drawn, last_places = _take_first(drawn, rates, max_rows)
         short = [value for value, rate in rates.items() if rate < 1 and n_drawn[value] < max_rows]
         if not short:
-            last_places = _by_stratum({value: place for value, _, place in reached})
-            return drawn.where(F.col("_place") <= last_places).select(*rows.columns)
+            return drawn.where(F.col("_place") <= _by_stratum(last_places)).select(*rows.columns)
         rates |= {value: rates[value] * n_wanted / (n_drawn[value] + 1) for value in short}
 
 
+def _take_first(drawn: DataFrame, rates: Mapping, max_rows: int) -> tuple[Counter, dict]:
+    """How many of its first `max_rows` rows each stratum has, and the place of the last of them.
+
+    The rows are counted in bands of their places, and only the band that holds the last is sorted.
+    """
+    width = F.least(_by_stratum(rates), F.lit(1.0)) / _N_BANDS
+    banded = drawn.select("_stratum", "_place", F.floor(F.col("_place") / width).alias("band"))
+    n_before = F.sum("size").over(Window.partitionBy("_stratum").orderBy("band")) - F.col("size")
+    sizes = banded.groupBy("_stratum", "band").agg(F.count("*").alias("size"))
+    begun = sizes.withColumn("n_before", n_before).where(F.col("n_before") < max_rows)
+    last_bands = keep_first(begun, ["_stratum"], [F.desc("band")])
+    rank = F.col("n_before") + F.row_number().over(Window.partitionBy("_stratum").orderBy("_place"))
+    reached = (
+        banded.join(F.broadcast(last_bands), ["_stratum", "band"])
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= max_rows)
+        .groupBy("_stratum")
+        .agg(F.max("rank"), F.max("_place"))
+        .collect()
+    )
+    return Counter({row[0]: row[1] for row in reached}), {row[0]: row[2] for row in reached}
+
+
 def _by_stratum(numbers: Mapping[object, float]) -> Column:
     entries = [F.lit(part) for entry in numbers.items() for part in entry]
     return F.create_map(*entries)[F.col("_stratum")] if entries else F.lit(None)
