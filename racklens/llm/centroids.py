@@ -100,6 +100,7 @@ def cluster_vectors(
         heaps, drift = ClusterHeaps(spark, len(centroids)), np.zeros(len(centroids))
         totals, n_scanned = np.zeros((len(centroids), dimension + 1), object), []
         due = rows.select("id", F.col("vector").alias("point"), F.lit(_NO_CLUSTER).alias("cluster"))
+        n_tasks = due.rdd.getNumPartitions()
         while True:
             with lent(spark, _Scanner(centroids, drift, scale)) as scanner:
                 scanned, n_vectors = heaps.push(_scan(due, scanner))
@@ -112,7 +113,8 @@ def cluster_vectors(
             if np.array_equal(moved, centroids):
                 break
             centroids, drift = moved, drift + _narrowing(centroids, moved)
-            due = heaps.pop(drift)
+            # Every run brings partitions of its own, which would multiply the files of the next.
+            due = heaps.pop(drift).coalesce(n_tasks)
         with lent(spark, _Scanner(centroids, drift, scale)) as scanner:
             members = _measure(heaps.remaining(), scanner).withColumnRenamed("id", id_col)
             members = materialize(members, f"{result_folder}/members")
