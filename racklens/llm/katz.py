@@ -43,7 +43,9 @@ class KatzModel:
     """A model that `train_katz_model` has stored in a folder.
 
     For each order it has a table of `ngrams` with their `count` and `log_prob`, and one of
-    `contexts` with their `count` and `log_backoff`. Logarithms are to base 10.
+    `contexts` with their `count` and `log_backoff`. Logarithms are to base 10. The longest n-grams,
+    by far the largest table, are written only once, with their counts alone. A score takes their
+    discounted counts and the totals of their contexts from two lookups.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -54,10 +56,14 @@ class KatzModel:
         self.n_types: int = facts["n_types"]
         self.log_unknown: float = facts["log_unknown"]
         self._head_counts: list[int] = facts["head_counts"]
+        self._discounts: list[float] = facts["discounts"]
 
     def ngrams(self, order: int) -> DataFrame:
         """The n-grams of `order` words."""
-        return self.spark.read.parquet(f"{self.folder}/ngrams/order={order}")
+        if order == 1 or order < self.order:
+            return self._stored(order)
+        kept, head_count = _discounted(self._discounts), self._head_counts[order - 2]
+        return _with_log_probs(self._stored(order), self.contexts(order), order, kept, head_count)
 
     def contexts(self, order: int) -> DataFrame:
         """The contexts of the n-grams of `order` words."""
@@ -98,28 +104,37 @@ class KatzModel:
     def _codebook(self) -> Broadcast:
         return _read_codebook(self.spark, self.folder)
 
+    def _stored(self, order: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/ngrams/order={order}")
+
     def _score(self, texts: DataFrame, baseline: bool) -> DataFrame:
         """The scores of texts whose `doc` is unique."""
-        tables = [(self.order, self.ngrams(self.order))]
+        words, longest = word_columns(self.order), self._stored(self.order)
+        tables = [(words, longest, F.col("log_prob"))]
+        if self.order > 1:
+            tables = [(words, longest, F.log10(_discounted(self._discounts)))]
+            tables += [(words[1:], self.contexts(self.order), -F.log10("total"))]
+        is_baseline = f"table = {len(tables)}"
         sums = ["sum(times) FILTER (WHERE table = 0) AS n_tokens"]
-        sums += ["sum(log_prob) FILTER (WHERE table = 0) AS score"]
+        sums += [f"sum(log_prob) FILTER (WHERE NOT {is_baseline}) AS score"]
         if baseline:
             total = self.n_tokens + self.n_types + 1
-            add_one = F.log10((F.col("count") + 1) / total)
-            tables += [(1, self.ngrams(1).withColumn("log_prob", add_one))]
+            tables += [(words[:1], self.ngrams(1), F.log10((F.col("count") + 1) / total))]
             term = f"nvl(log_prob, times * {-log10(total)!r}D)"
-            sums += ["sum(nvl2(log_prob, times, 0)) FILTER (WHERE table = 1) AS n_known"]
-            sums += [f"sum({term}) FILTER (WHERE table = 1) AS base_score"]
-        lookups = [
-            Lookup(order, table, table.where(F.col("count") >= self._head_counts[order - 1]))
-            for order, table in tables
-        ]
-        found = _store(ngrams.sum_log_probs(texts, self._codebook, lookups))
+            sums += [f"sum(nvl2(log_prob, times, 0)) FILTER (WHERE {is_baseline}) AS n_known"]
+            sums += [f"sum({term}) FILTER (WHERE {is_baseline}) AS base_score"]
+        lookups = [self._lookup(*table) for table in tables]
+        found = _store(ngrams.sum_log_probs(texts, self._codebook, self.order, lookups))
         unseen = found.where("table = 0 AND log_prob IS NULL").drop("table", "log_prob")
         backed_off = self._back_off(unseen, self.order).withColumn("table", F.lit(0))
         terms = found.unionByName(backed_off, allowMissingColumns=True)
         return terms.groupBy("doc").agg(*map(F.expr, sums))
 
+    def _lookup(self, words: list[str], table: DataFrame, log_prob: Column) -> Lookup:
+        table = table.withColumn("log_prob", log_prob)
+        is_frequent = F.col("count") >= self._head_counts[len(words) - 1]
+        return Lookup(words, table, table.where(is_frequent))
+
     def _back_off(self, unseen: DataFrame, order: int) -> DataFrame:
         """The terms `log_prob` of each `doc` for tokens whose n-gram of this order is unseen."""
 
@@ -129,7 +144,11 @@ class KatzModel:
         if order == 1:
             return terms(unseen, F.lit(self.log_unknown))
         words, head_count = word_columns(order), self._head_counts[order - 2]
-        weights = _attach(unseen, self.contexts(order), words[1:], "log_backoff", head_count)
+        contexts = self.contexts(order)
+        if order == self.order:
+            # Every token has been divided by its context's total, which these must not be.
+            contexts = contexts.withColumn("log_backoff", F.col("log_backoff") + F.log10("total"))
+        weights = _attach(unseen, contexts, words[1:], "log_backoff", head_count)
         shorter = _attach(unseen, self.ngrams(order - 1), words[:-1], "log_prob", head_count)
         shorter = _store(shorter.drop(words[-1]))
         return (
@@ -170,25 +189,32 @@ def train_katz_model(
         for n in range(order, 1, -1):
             if n == order:
                 counted = ngrams.count_ngrams(texts, codebook, n, n_tokens)
+                counts[n] = _store(counted, f"{folder}/ngrams/order={n}")
             else:
                 counted = counts[n + 1].groupBy(word_columns(n)).agg(F.sum("count").alias("count"))
-            counts[n] = _store(counted)
+                counts[n] = _store(counted)
             spectra[n] = _spectrum(counts[n], max_discounted)
+        discounts = {n: good_turing_discounts(spectra[n], max_discounted) for n in spectra}
         head_counts = [_head_count(spectra[n], head_rows) for n in range(1, order + 1)]
 
-        kept = _discounted(spectra[1], max_discounted)
+        kept = _discounted(discounts[1])
         totals = counts[1].agg(*_context_sums(kept)).select(*_with_room()).first()
         log_prob = F.log10(kept / totals["total"])
         shorter = _store(counts[1].withColumn("log_prob", log_prob), f"{folder}/ngrams/order=1")
         for n in range(2, order + 1):
-            kept = _discounted(spectra[n], max_discounted)
-            shorter = _estimate(counts[n], shorter, n, kept, head_counts[n - 2], folder)
+            estimate = n, _discounted(discounts[n]), head_counts[n - 2]
+            contexts = _contexts(counts[n], shorter, *estimate)
+            contexts = _store(contexts, f"{folder}/contexts/order={n}")
+            if n < order:
+                shorter = _with_log_probs(counts[n], contexts, *estimate)
+                shorter = _store(shorter, f"{folder}/ngrams/order={n}")
     facts = {
         "order": order,
         "n_tokens": n_tokens,
         "n_types": n_types,
         "log_unknown": log10(totals["freed"] / totals["total"]),
         "head_counts": head_counts,
+        "discounts": discounts[order],
     }
     files.publish_text(spark, folder, "model.json", json.dumps(facts))
     return KatzModel(spark, folder)
@@ -212,14 +238,14 @@ def good_turing_discounts(spectrum: Mapping[int, int], max_discounted: int) -> l
     return []
 
 
-def _estimate(
-    counts: DataFrame, shorter: DataFrame, order: int, kept: Column, head_count: int, folder: str
+def _contexts(
+    counts: DataFrame, shorter: DataFrame, order: int, kept: Column, head_count: int
 ) -> DataFrame:
-    """Store the contexts and the n-grams of one order, given the n-grams of the one below."""
-    words = word_columns(order)
-    covered = F.sum(F.pow(10, "log_prob")).alias("covered")
+    """The contexts of the n-grams of one order, given the n-grams of the one below."""
+    words, covered = word_columns(order), F.sum("prob").alias("covered")
+    shorter = shorter.withColumn("prob", F.pow(10, "log_prob"))
     sums = (
-        _attach(counts, shorter, words[:-1], "log_prob", head_count)
+        _attach(counts, shorter, words[:-1], "prob", head_count)
         .groupBy(words[1:])
         .agg(*_context_sums(kept), covered)
         .select(*words[1:], "count", "covered", *_with_room())
@@ -227,10 +253,15 @@ def _estimate(
     # The unknown word is never covered, so only rounding can bring the sum up to 1.
     uncovered = F.greatest(1 - F.col("covered"), F.lit(2.0**-53))
     contexts = sums.withColumn("log_backoff", F.log10(F.col("freed") / F.col("total") / uncovered))
-    contexts = _store(contexts.drop("covered", "freed"), f"{folder}/contexts/order={order}")
+    return contexts.drop("covered", "freed")
+
+
+def _with_log_probs(
+    counts: DataFrame, contexts: DataFrame, order: int, kept: Column, head_count: int
+) -> DataFrame:
+    words = word_columns(order)
     table = _attach(counts, contexts, words[1:], "total", head_count)
-    table = table.select(*words, "count", F.log10(kept / F.col("total")).alias("log_prob"))
-    return _store(table, f"{folder}/ngrams/order={order}")
+    return table.select(*words, "count", F.log10(kept / F.col("total")).alias("log_prob"))
 
 
 def _attach(
@@ -265,8 +296,8 @@ def _head_count(spectrum: Mapping[int, int], head_rows: int) -> int:
     return lowest
 
 
-def _discounted(spectrum: Mapping[int, int], max_discounted: int) -> Column:
-    factors = [*good_turing_discounts(spectrum, max_discounted), 1.0]
+def _discounted(discounts: Sequence[float]) -> Column:
+    factors = [*discounts, 1.0]
     place = F.least("count", F.lit(len(factors))).cast("int")
     return F.col("count") * F.element_at(F.lit(factors), place)
 
@@ -292,6 +323,7 @@ def _store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write a table and free the shuffle behind it, which may be as large as the corpus."""
     spark, path = rows.sparkSession, path or f"{temporary_folder(rows.sparkSession)}/rows"
     # Most values are too rare for a dictionary to pay for the time that building it takes.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="zstd")
+    options = {"parquet.enable.dictionary": False, "parquet.compression.codec.zstd.level": 1}
+    rows.write.options(**options).parquet(path, compression="zstd")
     release_shuffles(spark)
     return spark.read.schema(rows.schema).parquet(path)

@@ -7,7 +7,7 @@ A word is a 64-bit code: its rank if it is among the most frequent, which compre
 its hash. An n-gram has the columns `w0` for its last word, `w1` for the one before, and so on.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from racklens.llm.arrays import Words, byte_kinds, split_words
+from racklens.llm.arrays import Words, byte_kinds, run_bounds, split_words
 from racklens.llm.packets import (
     ENTRIES,
     PACKETS,
@@ -34,14 +34,18 @@ from racklens.llm.tasks import Batches, broadcast, map_batches, text_blocks
 
 # The codes of what stands before a text, and of its end.
 START, END = 0, 1
+_END_HASH = 0
+
+# A generous guess at how much a partition of the texts adds to the vocabulary.
+_NEW_WORDS_PER_PARTITION = 500_000
 
 _WORD_BYTES = byte_kinds(rb"[^\x20\x09-\x0d]")
 
 
 class Lookup(NamedTuple):
-    """A table of n-grams of one `order` with their `log_prob`, and its bounded, frequent `head`."""
+    """A table with a `log_prob` for some `words` of an n-gram, and its bounded, frequent `head`."""
 
-    order: int
+    words: list[str]
     table: DataFrame
     head: DataFrame
 
@@ -80,15 +84,15 @@ class Codebook:
 def count_words(texts: DataFrame) -> DataFrame:
     """The `count` of each word's `hash` in the column `text`; a null hash counts the ends."""
 
-    def count_blocks(batches: Batches) -> Batches:
+    def count_blocks(batches: Batches) -> Iterator[np.ndarray]:
         for block in text_blocks(batches):
             for words in _words(block["text"]):
-                hashes = words.distinct_hashes().view(np.int64)
-                yield pa.record_batch({"hash": hashes, "count": np.bincount(words.index)})
-            yield pa.record_batch({"hash": pa.nulls(1, pa.int64()), "count": [len(block)]})
+                yield np.array([words.distinct_hashes().view(np.int64), np.bincount(words.index)])
+            yield np.array([[_END_HASH], [len(block)]])
 
-    counted = map_batches(texts, count_blocks, "hash long, count long")
-    return counted.groupBy("hash").agg(F.sum("count").alias("count"))
+    n_words = texts.rdd.getNumPartitions() * _NEW_WORDS_PER_PARTITION
+    counted = _add_up(texts, count_blocks, ["hash", "count"], n_words)
+    return counted.withColumn("hash", F.nullif("hash", F.lit(_END_HASH)))
 
 
 def code_words(words: DataFrame, codebook: Broadcast) -> DataFrame:
@@ -105,64 +109,88 @@ def code_words(words: DataFrame, codebook: Broadcast) -> DataFrame:
 
 def count_ngrams(texts: DataFrame, codebook: Broadcast, order: int, n_tokens: int) -> DataFrame:
     """Every n-gram in the column `text`, which has `n_tokens` tokens, with its `count`."""
-    names = [*word_columns(order), "count"]
-    exchange = Exchange.holding(texts.sparkSession, n_tokens)
 
-    def send(batches: Batches) -> Batches:
+    def count_blocks(batches: Batches) -> Iterator[np.ndarray]:
         for block in text_blocks(batches):
-            for _, ngrams in codebook.value.ngrams(block["text"], order):
-                yield exchange.pack(ENTRIES, _merge(ngrams))
-
-    def add_up(batches: Batches) -> Batches:
-        for _, parcels in shards(batches):
-            total = np.empty((order + 1, 0), np.int64)
-            for parcel in parcels:
-                total = np.hstack([total, parcel.matrix])
-                total = _merge(total[:-1], total[-1])
-            # Sorted by context, the table compresses better and is cheaper to sum by context.
-            yield pa.record_batch(list(total.take(np.lexsort(total[:-1]), axis=1)), names=names)
+            yield from (_merge(ngrams) for _, ngrams in codebook.value.ngrams(block["text"], order))
 
-    delivered = exchange.deliver(map_batches(texts, send, PACKETS))
-    return map_batches(delivered, add_up, ", ".join(f"{name} long" for name in names))
+    return _add_up(texts, count_blocks, [*word_columns(order), "count"], n_tokens)
 
 
-def sum_log_probs(docs: DataFrame, codebook: Broadcast, lookups: Sequence[Lookup]) -> DataFrame:
+def sum_log_probs(
+    docs: DataFrame, codebook: Broadcast, order: int, lookups: Sequence[Lookup]
+) -> DataFrame:
     """Look up the n-gram of every token of each `doc` and `text` in several tables, in one pass.
 
     The result has rows of a `table` (its number), a `doc` and a number of tokens `times`. Those
-    with a `log_prob` are partial sums over tokens that were found; the others name an n-gram that
+    with a `log_prob` are partial sums over tokens that were found; the others name the words that
     the table lacks. The heads are looked up where the texts are read.
     """
-    spark, orders = docs.sparkSession, [lookup.order for lookup in lookups]
+    spark, names = docs.sparkSession, word_columns(order)
+    places = [list(map(names.index, lookup.words)) for lookup in lookups]
     exchange = Exchange.holding(spark, max(lookup.table.count() for lookup in lookups))
-    heads = (head.select(*word_columns(order), "log_prob").toArrow() for order, _, head in lookups)
-    frequent = broadcast(spark, [_Entries(_matrix(head)) for head in heads])
-    packets = map_batches(docs, partial(_ask, codebook, frequent, orders, exchange), PACKETS)
-    for number, (order, table, _) in enumerate(lookups):
-        entries = table.select(*word_columns(order), "log_prob")
+    heads = [_Entries(_matrix(head.select(*own, "log_prob").toArrow())) for own, _, head in lookups]
+    ask = partial(_ask, codebook, broadcast(spark, heads), order, places, exchange)
+    packets = map_batches(docs, ask, PACKETS)
+    for number, (words, table, _) in enumerate(lookups):
+        entries = table.select(*words, "log_prob")
         packets = packets.union(map_batches(entries, partial(_offer, exchange, number), PACKETS))
-    columns = ", ".join(f"{name} long" for name in _answer_columns(orders)[:-1])
-    delivered = exchange.deliver(packets)
-    return map_batches(delivered, partial(_answer, orders), f"{columns}, log_prob double")
+    columns = ", ".join(f"{name} long" for name in ("table", "doc", *names, "times"))
+    answer = partial(_answer, order, places)
+    return map_batches(exchange.deliver(packets), answer, f"{columns}, log_prob double")
+
+
+def _add_up(
+    texts: DataFrame,
+    count_blocks: Callable[[Batches], Iterator[np.ndarray]],
+    names: list[str],
+    n_keys: int,
+) -> DataFrame:
+    """Sum the last row of the tasks' matrices by their other rows, of which there are `n_keys`."""
+    exchange = Exchange.holding(texts.sparkSession, n_keys)
+
+    def send(batches: Batches) -> Batches:
+        return (exchange.pack(ENTRIES, counts) for counts in count_blocks(batches))
+
+    def receive(batches: Batches) -> Batches:
+        for _, parcels in shards(batches):
+            total = np.empty((len(names), 0), np.int64)
+            for parcel in parcels:
+                total = np.hstack([total, parcel.matrix])
+                if total.shape[1] > SHARD_ROWS:
+                    total = _merge(total[:-1], total[-1])
+            total = _merge(total[:-1], total[-1])
+            # Sorted by context, the table compresses better and is cheaper to sum by context.
+            yield pa.record_batch(list(total.take(np.lexsort(total[:-1]), axis=1)), names=names)
+
+    delivered = exchange.deliver(map_batches(texts, send, PACKETS))
+    return map_batches(delivered, receive, ", ".join(f"{name} long" for name in names))
 
 
 class _Entries:
     """N-grams with their log probabilities, from a matrix whose last row has the bits of those."""
 
     def __init__(self, matrix: np.ndarray):
-        self._keys = pd.Index(column_keys(matrix[:-1]))
-        self._log_probs = matrix[-1].view(float).copy()
+        self._log_probs = np.append(matrix[-1].view(float), 0.0)
+        self._keys, self._place_of_rank = pd.Index(column_keys(matrix[:-1])), None
+        if len(matrix) == 2 and matrix[0].min(initial=0) >= 0:
+            # Single words that all have ranks need no hashing. The last place is for all others.
+            self._place_of_rank = np.full(matrix[0].max(initial=0) + 2, -1, np.int32)
+            self._place_of_rank[matrix[0]] = np.arange(matrix.shape[1])
+
+    def _places(self, words: np.ndarray) -> np.ndarray:
+        if self._place_of_rank is None:
+            return self._keys.get_indexer(column_keys(words))
+        return self._place_of_rank[words[0].clip(-1, len(self._place_of_rank) - 1)]
 
     def settle(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of queries (doc, words, times): sums (doc, times, bits) of those found, and the rest."""
-        places = self._keys.get_indexer(column_keys(queries[1:-1]))
-        found = places >= 0
-        owner, docs = pd.factorize(queries[0][found])
-        times = queries[-1][found]
-        log_probs = np.bincount(owner, times * self._log_probs[places[found]]).astype(float)
-        n_found = np.bincount(owner, times).astype(np.int64)
-        sums = np.array([docs, n_found, log_probs.view(np.int64)])
-        return sums, queries.compress(~found, axis=1)
+        places = self._places(queries[1:-1])
+        times, starts = queries[-1] * (places >= 0), run_bounds(queries[0])[:-1]
+        n_found = np.add.reduceat(times, starts)
+        log_probs = np.add.reduceat(times * self._log_probs[places], starts)
+        sums = np.array([queries[0][starts], n_found, log_probs.view(np.int64)])
+        return sums.compress(n_found > 0, axis=1), queries.compress(places < 0, axis=1)
 
 
 def _offer(exchange: Exchange, table: int, batches: Batches) -> Batches:
@@ -170,31 +198,33 @@ def _offer(exchange: Exchange, table: int, batches: Batches) -> Batches:
 
 
 def _ask(
-    codebook: Broadcast, heads: Broadcast, orders: list[int], exchange: Exchange, batches: Batches
+    codebook: Broadcast,
+    heads: Broadcast,
+    order: int,
+    places: list[list[int]],
+    exchange: Exchange,
+    batches: Batches,
 ) -> Batches:
     for block in text_blocks(batches):
-        for rows, ngrams in codebook.value.ngrams(block["text"], max(orders)):
-            tokens = np.vstack([block["doc"].to_numpy()[rows], ngrams])
-            for table, (order, head) in enumerate(zip(orders, heads.value)):
-                sums, rest = head.settle(_merge(tokens[: order + 1]))
-                yield exchange.pack(QUERIES, rest, table)
+        for rows, ngrams in codebook.value.ngrams(block["text"], order):
+            docs, once = block["doc"].to_numpy()[rows], np.ones(len(rows), np.int64)
+            for table, (own, head) in enumerate(zip(places, heads.value)):
+                sums, rest = head.settle(np.array([docs, *(ngrams[at] for at in own), once]))
+                yield exchange.pack(QUERIES, _merge(rest[:-1]), table)
                 yield exchange.pack(SUMS, sums, table)
 
 
-def _answer_columns(orders: list[int]) -> list[str]:
-    return ["table", "doc", *word_columns(max(orders)), "times", "log_prob"]
-
-
-def _answer(orders: list[int], batches: Batches) -> Batches:
+def _answer(order: int, places: list[list[int]], batches: Batches) -> Batches:
     """Hold one shard of a table at a time, and let its queries stream by."""
+    names = ["table", "doc", *word_columns(order), "times", "log_prob"]
 
     def rows(table: int, docs, words, times, log_probs) -> pa.RecordBatch:
-        padding = [pa.nulls(len(docs), pa.int64())] * (max(orders) - len(words))
-        columns = [np.full(len(docs), table), docs, *words, *padding, times, log_probs]
-        return pa.record_batch(columns, names=_answer_columns(orders))
+        named, absent = dict(zip(places[table], words)), pa.nulls(len(docs), pa.int64())
+        ngram = [named.get(place, absent) for place in range(order)]
+        return pa.record_batch([np.full(len(docs), table), docs, *ngram, times, log_probs], names)
 
     for table, parcels in shards(batches):
-        received, entries = [np.empty((orders[table] + 1, 0), np.int64)], None
+        received, entries = [np.empty((len(places[table]) + 1, 0), np.int64)], None
         for _, _, kind, matrix in parcels:
             if kind == ENTRIES:
                 received.append(matrix)

@@ -85,7 +85,7 @@ def shards(batches: Batches) -> Iterator[tuple[int, Iterator[Parcel]]]:
 
 def column_keys(matrix: np.ndarray) -> np.ndarray:
     """A hash of each column."""
-    return reduce(mix, matrix, np.ones(matrix.shape[1], np.uint64))
+    return reduce(mix, matrix, np.ones(1, np.uint64))
 
 
 def _deal(
