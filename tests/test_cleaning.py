@@ -93,8 +93,10 @@ def test_one_crawl_is_appended_to_an_existing_table_and_accounted_for(spark, tmp
     table = crawls.crawl_to_catalog(spark, shop_dir, target=target, run_id=3)
     assert_same_rows(table, [row for run, *row in plain.stream_ingest_crawls() if run in (1, 3)])
     assert {row[-1] for row in tuples(table)} == {week(0), week(1)}
-    runs, *counts = json.loads(max(tmp_path.glob("catalog/_loads/*.json")).read_text()).values()
-    assert runs == [3, 3] and (3, *counts) in plain.crawl_stage_counts()
+    report = json.loads(max(tmp_path.glob("catalog/_loads/*.json")).read_text())
+    stages = "listed", "details", "rejected", "marked", "superseded", "catalog"
+    counts = [report[f"n_{stage}"] for stage in stages]
+    assert report["run_range"] == [3, 3] and (3, *counts) in plain.crawl_stage_counts()
 
 
 def test_a_price_report_replaces_the_rows_of_its_own_crawls_only(spark, tmp_path, shop_dir):
