@@ -201,21 +201,24 @@ def _format(
     chunks: DataFrame, template: ChatTemplate, trained_roles: Sequence[str], part_bytes: int
 ) -> DataFrame:
     """Format turns by `chunk`: its first position, or null for a whole conversation."""
-    chunk = Window.partitionBy("conv_id", "chunk").orderBy(*_turn_order())
+    # As one key, both columns keep their partitioning even where the optimizer folds the second.
+    keyed = chunks.select(F.struct("conv_id", "chunk").alias("key"), "turn", "source")
+    chunk = Window.partitionBy("key").orderBy(*_turn_order())
     size = F.octet_length(template.render(F.col("escaped")))
     offset = F.sum(size).over(chunk.rowsBetween(Window.unboundedPreceding, 0)) - size
-    position = F.coalesce("chunk", F.lit(0)) + F.row_number().over(chunk) - 1
-    is_last = F.col("chunk").isNull() & F.lead(F.lit(False), default=True).over(chunk)
+    position = F.coalesce("key.chunk", F.lit(0)) + F.row_number().over(chunk) - 1
+    is_last = F.col("key.chunk").isNull() & F.lead(F.lit(False), default=True).over(chunk)
     rows = (
-        chunks.repartition("conv_id", "chunk")
+        keyed.repartition("key")
         .withColumn("escaped", template.escape(F.col("source")))
         .withColumns({"offset": offset, "position": position, "is_last": is_last})
-        .groupBy("conv_id", "chunk", F.expr(f"offset DIV {part_bytes}"))
+        .groupBy("key", F.expr(f"offset DIV {part_bytes}"))
         .agg(
             F.sort_array(F.collect_list(F.struct("offset", "source", "escaped"))).alias("turns"),
             F.min("position").alias("part"),
             F.max("is_last").alias("is_last"),
         )
+        .withColumn("conv_id", F.col("key.conv_id"))
     )
 
     def span(turn: Column) -> Column:
