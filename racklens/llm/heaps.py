@@ -11,7 +11,7 @@ from functools import reduce
 from operator import or_
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from racklens import files
@@ -34,15 +34,17 @@ class _Run:
     popped: np.ndarray
 
     def up_to(self, limits: np.ndarray) -> DataFrame:
-        key, cluster = F.col("key"), F.col("cluster")
-
-        def in_range(band: np.ndarray) -> Column:
-            low, high = float(self.popped[band].min()), float(limits[band].max())
-            return cluster.between(int(band[0]), int(band[-1])) & (key > low) & (key <= high)
+        def in_range(band: np.ndarray) -> str:
+            low, high = self.popped[band].min(), limits[band].max()
+            keys = f"key > double('{low}') AND key <= double('{high}')"
+            return f"cluster >= {band[0]} AND cluster <= {band[-1]} AND {keys}"
 
         bands = np.array_split(np.arange(len(limits)), min(len(limits), _MAX_RANGES))
-        near = self.entries.where(reduce(or_, map(in_range, bands)))
-        return near.where((key > F.lit(self.popped)[cluster]) & (key <= F.lit(limits)[cluster]))
+        near = self.entries.where(" OR ".join(map(in_range, bands)))
+        if len(bands) == len(limits):
+            return near
+        low, high = (F.lit(values)[F.col("cluster")] for values in (self.popped, limits))
+        return near.where((F.col("key") > low) & (F.col("key") <= high))
 
 
 class ClusterHeaps:
