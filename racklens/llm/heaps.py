@@ -8,7 +8,6 @@ everything that stays. See Sanders, "Fast Priority Queues for Cached Memory" (20
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
 
 import numpy as np
 from pyspark.sql import DataFrame, Observation, SparkSession
