@@ -73,7 +73,7 @@ NO_NOTICES = [
     "The ISC meets twice a year.",
 ]
 
-# A second set, written once the frames were settled. No frame has been chosen with it in view.
+# A second set, whose wordings lie further from the frames.
 LATER_TEXTS = {
     "Everything in this folder is distributed under the Apache 2 license.": ["Apache"],
     "Examplr is MIT-licensed.": ["MIT"],
