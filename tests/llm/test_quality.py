@@ -139,6 +139,7 @@ def test_averaged_shards_and_repeated_texts_equal_plain_python(spark):
 
 
 def test_ten_junk_texts_that_fill_half_of_the_rows_are_learned(spark):
+    # Made-up spam.
     junk = [f"CLICK HERE {prose(n, 8)} !!!" for n in range(10)]
     good = table(spark, "text string, quality int", [(prose(n, 20), 1) for n in range(20_000)])
     copies = spark.range(20_000).select(F.lit(junk)[(F.col("id") % 10).cast("int")], F.lit(0))
