@@ -31,6 +31,7 @@ from racklens.llm.tables import (
     read_documents,
     with_quality_labels,
 )
+from racklens.llm.tasks import small_batches
 from racklens.llm.vocabularies import read_pieces, vocabulary_file
 from racklens.scratch import materialize, temporary_folder
 from racklens.sources.inputs import read_as_stored
@@ -148,12 +149,15 @@ def tokenize(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None =
     """Encode and decode every document, and report its number of tokens and digests of both."""
     encoding = bpe.BytePairEncoding.from_file(vocabulary_file(TOKENIZER, tokenizer_dir))
     encoded = bpe.encode(read_documents(spark, data_dir).select("doc_id", "text"), encoding)
-    return bpe.decode(encoded.drop("text"), encoding).select(
+    report = bpe.decode(encoded.drop("text"), encoding).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _digest(F.col("token_ids")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    # A task holds batches for two Python workers at once, one of them full of token ids.
+    with small_batches(spark):
+        return materialize(report)
 
 
 def score_quality(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:

@@ -87,3 +87,10 @@ def test_no_documents_give_no_rows(spark, encoding):
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="not a plain byte-level"):
         BytePairEncoding.from_file(vocabulary_file("word_bpe_49k.json"))
+
+
+def test_the_job_leaves_a_session_without_a_batch_size_as_it_was(spark, data_root):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.unset(setting)
+    assert jobs.tokenize(session, str(data_root / "sf0.001")).count() > 0
+    assert session.conf.get(setting, None) is None
