@@ -4,8 +4,9 @@ import hashlib
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 from math import ceil
 from urllib.parse import urlparse
 
@@ -23,8 +24,11 @@ from racklens.sources.transactions import ClaimedWork, Database
 
 ROWS_PER_REQUEST = 5000
 
-# What the ledger says of each published slice; the first two are its key.
-_LEDGER_COLUMNS = ("load_no", "slice_no", "n_slices", "n_rows", "checksum")
+# A slice is the rows that one transaction publishes.
+SLICE_KEY = ("load_no", "slice_no")
+
+# Session settings with this prefix name the database: `url`, and JDBC options such as `user`.
+JDBC_SETTINGS = "spark.racklens.jdbc."
 
 # How a database turns text into a timestamp and back. Derby's plain casts use the JVM's time zone.
 _STANDARD_CASTS = {"to_time": "CAST({0} AS TIMESTAMP)", "to_text": "CAST({0} AS CHAR(32))"}
@@ -34,6 +38,22 @@ _DERBY_CASTS = {
 }
 
 
+@dataclass(frozen=True)
+class SliceLedger:
+    """The table `<name>_<suffix>` beside a catalog table, with a row for each published slice."""
+
+    suffix: str
+    facts: tuple[str, ...]
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The key, the slice's number of rows, and the further `facts`. All are integers."""
+        return *SLICE_KEY, "n_rows", *self.facts
+
+
+_LOAD_LEDGER = SliceLedger("slices", ("n_slices", "checksum"))
+
+
 @dataclass(frozen=True)
 class DatabaseTable:
     """A catalog table without index or key, written and read over `max_connections` connections.
@@ -53,35 +73,52 @@ class DatabaseTable:
     def append(self, catalog: DataFrame, load_id: str | None = None) -> None:
         """Create the table if it is absent and add the rows, each of them once.
 
+        Loads with the same `load_id` share their claims in the ledger `<name>_slices`: a later one
+        finishes what an earlier one left undone, even while that is still running. If its rows
+        differ from those in the slices that are published, it raises an error and adds nothing.
+        """
+        load = int(hashlib.sha256((load_id or uuid.uuid4().hex).encode()).hexdigest()[:15], 16)
+        with workspace(self.spark):
+            rows, n_rows = materialize_counted(conform(catalog, CATALOG))
+            self.publish(*self._unpublished(rows, n_rows, load), _LOAD_LEDGER)
+
+    def open_ledger(self, ledger: SliceLedger) -> DataFrame:
+        """A ledger's rows. It and the table are created if absent, also by two loads at once."""
+        name, no_rows = self._name_of(ledger), self.spark.createDataFrame([], CATALOG).limit(0)
+        with self._database.creating(self.name):
+            self._insert(no_rows, self.name)
+        if not self._database.has_table(name):
+            columns = ", ".join(f"{self._quoted(c)} NUMERIC(19) NOT NULL" for c in ledger.columns)
+            key = f"PRIMARY KEY ({self._listed(SLICE_KEY)})"
+            with self._database.creating(name):
+                self._database.execute(f"CREATE TABLE {name} ({columns}, {key})")
+        return self._load(dbtable=name).select(*(F.col(c).cast(LONG) for c in ledger.columns))
+
+    def publish(self, rows: DataFrame, slices: DataFrame, ledger: SliceLedger) -> None:
+        """Add catalog rows that carry their `SLICE_KEY`; `slices` are their rows for the ledger.
+
         A task whose executor is lost after its commit is run again and inserts its rows twice. So
         tasks fill a staging table and mark their rows with their attempt. Then one whole attempt of
         each slice is published, up to `max_connections` at a time, each in a transaction that also
-        claims the slice in the ledger `<name>_slices`.
-
-        Loads with the same `load_id` share their claims: a later one finishes what an earlier one
-        left undone, even while that is still running. If its rows differ from those in the slices
-        that are published, it raises an error and adds nothing.
+        claims the slice in the ledger. A slice that is claimed already is passed over.
         """
-        load = int(hashlib.sha256((load_id or uuid.uuid4().hex).encode()).hexdigest()[:15], 16)
         suffix = uuid.uuid4().hex[:12]
         staging = f"{self.name}_{suffix}"
-        with workspace(self.spark):
-            rows, n_rows = materialize_counted(conform(catalog, CATALOG))
-            self._create(rows)
-            pending, slices = self._unpublished(rows, n_rows, load)
-            as_text = pending.withColumn(SNAPSHOT, F.col(SNAPSHOT).cast("string"))
-            lane = F.pmod("slice_no", self.max_connections).cast("int")
-            marked = _with_attempt(as_text.repartitionById(self.max_connections, lane))
-            text_type = f"{SNAPSHOT} VARCHAR(32)"
-            self._insert(marked.limit(0), staging, mode="error", createTableColumnTypes=text_type)
-            try:
-                self._insert(marked, staging)
-                slice_no = self._quoted("slice_no")
-                self._database.execute(f"CREATE INDEX i{suffix} ON {staging} ({slice_no})")
-                work = self._publications(self._whole_attempts(slices, staging), staging)
-                self._database.run_all(work, self.max_connections)
-            finally:
-                self._database.execute(f"DROP TABLE {staging}")
+        rows = rows.select(*CATALOG.names, *SLICE_KEY)
+        as_text = rows.withColumn(SNAPSHOT, F.col(SNAPSHOT).cast("string"))
+        lane = F.pmod(F.hash("load_no") + F.col("slice_no"), self.max_connections).cast("int")
+        marked = _with_attempt(as_text.repartitionById(self.max_connections, lane))
+        text_type = f"{SNAPSHOT} VARCHAR(32)"
+        self._insert(marked.limit(0), staging, mode="error", createTableColumnTypes=text_type)
+        try:
+            self._insert(marked, staging)
+            key = self._listed(SLICE_KEY)
+            self._database.execute(f"CREATE INDEX i{suffix} ON {staging} ({key})")
+            chosen = self._whole_attempts(slices.select(*ledger.columns), staging)
+            work = self._publications(chosen, staging, ledger)
+            self._database.run_all(work, self.max_connections)
+        finally:
+            self._database.execute(f"DROP TABLE {staging}")
 
     def read(self) -> DataFrame:
         """All rows, read in parallel by ranges of `product_id`."""
@@ -98,35 +135,25 @@ class DatabaseTable:
         )
         return conform(rows.withColumn(SNAPSHOT, F.col(SNAPSHOT).cast(TIME)), CATALOG)
 
-    @property
+    @cached_property
     def _database(self) -> Database:
         return Database(self.spark, self.url, self.options)
 
-    @property
-    def _ledger(self) -> str:
-        return f"{self.name}_slices"
-
-    def _create(self, rows: DataFrame) -> None:
-        self._insert(rows.limit(0), self.name)
-        if not self._database.has_table(self._ledger):
-            names = list(map(self._quoted, _LEDGER_COLUMNS))
-            columns = ", ".join(f"{name} NUMERIC(19) NOT NULL" for name in names)
-            key = f"PRIMARY KEY ({', '.join(names[:2])})"
-            self._database.execute(f"CREATE TABLE {self._ledger} ({columns}, {key})")
+    def _name_of(self, ledger: SliceLedger) -> str:
+        return f"{self.name}_{ledger.suffix}"
 
     def _unpublished(self, rows: DataFrame, n_rows: int, load: int) -> tuple[DataFrame, DataFrame]:
-        """The rows still to publish with their `slice_no`, and the ledger rows of these slices."""
-        ledger = self._load(dbtable=self._ledger).where(F.col("load_no") == load)
-        published = materialize(ledger.select(*(F.col(c).cast(LONG) for c in _LEDGER_COLUMNS)))
+        """The rows still to publish with their `SLICE_KEY`, and the ledger rows of these slices."""
+        published = materialize(self.open_ledger(_LOAD_LEDGER).where(F.col("load_no") == load))
         earlier = published.first()
         n_slices = earlier["n_slices"] if earlier else max(1, ceil(n_rows / self.rows_per_slice))
         row_hash = F.xxhash64(*CATALOG.names)
-        sliced = rows.withColumn("slice_no", F.pmod(row_hash, n_slices))
+        sliced = rows.withColumns({"load_no": F.lit(load), "slice_no": F.pmod(row_hash, n_slices)})
         checksum = F.sum(F.shiftright(row_hash, 32)).alias("checksum")
         slices = materialize(
-            sliced.groupBy("slice_no")
+            sliced.groupBy(*SLICE_KEY)
             .agg(F.count("*").alias("n_rows"), checksum)
-            .withColumns({"load_no": F.lit(load), "n_slices": F.lit(n_slices)})
+            .withColumn("n_slices", F.lit(n_slices))
             .to(published.schema)
         )
         if not earlier:
@@ -138,31 +165,32 @@ class DatabaseTable:
 
     def _whole_attempts(self, slices: DataFrame, staging: str) -> DataFrame:
         """Each slice with an `attempt` that has staged all its rows."""
-        keys = f"{self._quoted('slice_no')}, {self._quoted('attempt')}"
+        keys = self._listed([*SLICE_KEY, "attempt"])
         staged = self._load(query=f"SELECT {keys}, COUNT(*) AS n FROM {staging} GROUP BY {keys}")
-        staged = staged.toDF("slice_no", "attempt", "n_rows")
-        whole = slices.join(staged, ["slice_no", "n_rows"], "left")
-        chosen = materialize(whole.groupBy(*_LEDGER_COLUMNS).agg(F.max("attempt").alias("attempt")))
+        staged = staged.toDF(*SLICE_KEY, "attempt", "n_rows")
+        whole = slices.join(staged, [*SLICE_KEY, "n_rows"], "left")
+        chosen = materialize(whole.groupBy(*slices.columns).agg(F.max("attempt").alias("attempt")))
         if not chosen.where("attempt IS NULL").isEmpty():
             raise RuntimeError(f"{staging} lacks rows; nothing more was added to {self.name}")
         return chosen
 
-    def _publications(self, chosen: DataFrame, staging: str) -> Iterator[ClaimedWork]:
+    def _publications(
+        self, chosen: DataFrame, staging: str, ledger: SliceLedger
+    ) -> Iterator[ClaimedWork]:
         """A transaction per slice. Their list reaches this process one partition at a time."""
+        claim = f"INSERT INTO {self._name_of(ledger)} ({self._listed(ledger.columns)})"
 
-        def publication(row: Row) -> ClaimedWork:
-            values = ", ".join(str(row[name]) for name in _LEDGER_COLUMNS)
-            copy = self._copy_statement(staging, row["slice_no"], row["attempt"])
-            return ClaimedWork(f"INSERT INTO {self._ledger} VALUES ({values})", copy)
+        def publication(piece: Row) -> ClaimedWork:
+            values = ", ".join(str(piece[name]) for name in ledger.columns)
+            return ClaimedWork(f"{claim} VALUES ({values})", self._copy_statement(staging, piece))
 
-        return map(publication, chosen.orderBy("slice_no").toLocalIterator())
+        return map(publication, chosen.orderBy(*SLICE_KEY).toLocalIterator())
 
-    def _copy_statement(self, staging: str, slice_no: int, attempt: int) -> str:
+    def _copy_statement(self, staging: str, piece: Row) -> str:
+        marks = (f"{self._quoted(name)} = {piece[name]}" for name in (*SLICE_KEY, "attempt"))
         return (
-            f"INSERT INTO {self.name} ({', '.join(map(self._quoted, CATALOG.names))}) "
-            f"SELECT {self._columns('to_time')} FROM {staging} "
-            f"WHERE {self._quoted('slice_no')} = {slice_no} "
-            f"AND {self._quoted('attempt')} = {attempt}"
+            f"INSERT INTO {self.name} ({self._listed(CATALOG.names)}) "
+            f"SELECT {self._columns('to_time')} FROM {staging} WHERE {' AND '.join(marks)}"
         )
 
     def _columns(self, cast: str) -> str:
@@ -183,6 +211,23 @@ class DatabaseTable:
     def _quoted(self, column: str) -> str:
         return self._database.quoted(column)
 
+    def _listed(self, columns: Iterable[str]) -> str:
+        return ", ".join(map(self._quoted, columns))
+
+
+def configured_table(
+    spark: SparkSession, name: str, url: str | None = None, options: Mapping[str, str] | None = None
+) -> DatabaseTable:
+    """A table in the database at `url`, else in that of the settings, else in an embedded one."""
+    settings = {
+        key.removeprefix(JDBC_SETTINGS): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(JDBC_SETTINGS)
+    }
+    configured_url = settings.pop("url", None)
+    url = url or configured_url or embedded_database(spark)
+    return DatabaseTable(spark, url, name, {**settings, **(options or {})})
+
 
 def embedded_database(spark: SparkSession) -> str:
     """The URL of a new embedded Derby database, for trying the sink without a server.

@@ -159,8 +159,8 @@ def test_rows_that_retried_tasks_insert_again_never_reach_the_table(spark):
 
 def test_a_load_is_published_in_slices_and_goes_on_where_it_broke_off(spark):
     class Breaking(database.DatabaseTable):
-        def _copy_statement(self, staging, slice_no, attempt):
-            return super()._copy_statement(staging if slice_no < 2 else "lost", slice_no, attempt)
+        def _copy_statement(self, staging, piece):
+            return super()._copy_statement(staging if piece.slice_no < 2 else "lost", piece)
 
     catalog = frame(spark, CATALOG, [article(n) for n in range(40)])
     place = (spark, database.embedded_database(spark), "articles")
