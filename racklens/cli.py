@@ -35,6 +35,9 @@ OPTION_HELP = {
     "name": "the name under which SQL finds the table",
     "shop": "a JSON file with the addresses, selectors and labels of another site",
     "shares_by_name": "store the outer fabric's shares by material name, and not by position",
+    "min_coverage": "hold back crawls that captured a smaller share of the shop",
+    "database_table": "a table in a relational database to keep equal to the catalog table",
+    "url": "the database's JDBC URL",
     "options": "JDBC options as a JSON object",
 }
 

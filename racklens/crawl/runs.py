@@ -1,5 +1,6 @@
 """A set of finished crawls and the stages of collecting them."""
 
+import logging
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -15,13 +16,18 @@ from racklens.functions.parsing import format_timestamp
 from racklens.operators.bounded import among, broadcast_if_small
 from racklens.operators.joins import salted_join
 from racklens.schemas import CATALOG_KEY, CRAWL_RUNS, RAW_DETAILS, SNAPSHOT, TIME
-from racklens.scratch import materialize_observed
+from racklens.scratch import materialize, materialize_counted, materialize_observed
 from racklens.shop import DEFAULT_SHOP, Shop
-from racklens.sources.tables import Ledger, ParquetTable
+from racklens.sources.tables import Ledger, ParquetTable, add_to_quarantine
+
+log = logging.getLogger(__name__)
 
 # The order in which a crawler meets detail rows. Of rows that describe one article the last wins.
 CRAWL_ORDER = ("run_id", "last_visit", "swatch_pos", "line_pos")
 
+# The folder, within a table's own, with the coverage of the crawls that were held back from it.
+HELD_CRAWLS = "_held/crawls"
+
 
 class Crawls:
     """The crawls that `runs` announces, however often, over the request log `fetches`.
@@ -42,6 +48,7 @@ class Crawls:
         self.shop = shop
         self.start_urls = start_urls
         self.fetches = among(fetches, runs, "run_id")
+        self._runs = runs
         self._stamps = runs.groupBy("run_id").agg(format_timestamp(F.max("run_ts")).alias(SNAPSHOT))
         self._selectors = shop.selectors(*elements)
         self._observed: dict[str, int | None] = {}
@@ -49,12 +56,7 @@ class Crawls:
     @cached_property
     def pages(self) -> DataFrame:
         """The parsed pages."""
-        return self._store(
-            parse_pages(self.fetches, self._selectors),
-            F.count("*").alias("n_pages"),
-            F.min("run_id").alias("first_run_id"),
-            F.max("run_id").alias("last_run_id"),
-        )
+        return self._store_pages(parse_pages(self.fetches, self._selectors))
 
     @cached_property
     def listing(self) -> DataFrame:
@@ -68,6 +70,10 @@ class Crawls:
         swatches = expand_variants(listed_articles(self.listing), self.pages, self.shop)
         return self._store(swatches, F.count("*").alias("n_variants"))
 
+    @cached_property
+    def _collected(self) -> DataFrame:
+        return self._store(self.article_details(), *cleaning.drop_metrics("n_visits"))
+
     def start_addresses(self) -> DataFrame:
         """Each different start address for each crawl whose requests are still stored."""
         # The grid is made in blocks of addresses, so that every task makes a share of it.
@@ -103,6 +109,46 @@ class Crawls:
         runs = self._stamps.select("run_id")
         return runs.join(listed, "run_id", "left").join(fates, "run_id", "left").fillna(0)
 
+    def coverage(self) -> DataFrame:
+        """How much of the shop each crawl with stored requests has captured.
+
+        Of the `n_starts` start addresses, `n_listings` list an article. Of the `n_articles` that
+        they list, `n_covered` lead to a catalog row. `coverage` is the product of the two shares,
+        and 0 if nothing is listed.
+        """
+
+        def different(**columns: str) -> list[Column]:
+            return [F.count_distinct(column).alias(name) for name, column in columns.items()]
+
+        tiles = self.listing.where("product_id IS NOT NULL").groupBy("run_id")
+        listed = tiles.agg(*different(n_listings="start_id", n_articles="product_id"))
+        candidates = cleaning.candidate_rows(self._collected).groupBy("run_id")
+        covered = candidates.agg(*different(n_covered="parent_id"))
+        n_starts = F.lit(self.start_urls.count()).cast("long")
+        runs = self.fetches.select("run_id").distinct().withColumn("n_starts", n_starts)
+        counts = runs.join(listed, "run_id", "left").join(covered, "run_id", "left")
+        share = F.try_divide("n_listings", "n_starts") * F.try_divide("n_covered", "n_articles")
+        return counts.withColumn("coverage", share).fillna(0)
+
+    def admitted_to(self, table: ParquetTable, min_coverage: float) -> "Crawls":
+        """These crawls without the ones whose `coverage` is too low; no page is parsed again.
+
+        The snapshot of a crawl that was blocked, or met new markup, would make most of the range
+        look discontinued. Such a crawl is noted in the table's folder `HELD_CRAWLS` and does not
+        count as loaded, so a later load judges it anew, after a refetch or with mended selectors.
+        """
+        if min_coverage <= 0:
+            return self
+        held, n_held = materialize_counted(self.coverage().where(F.col("coverage") < min_coverage))
+        if not n_held:
+            return self
+        add_to_quarantine(held, f"{table.path}/{HELD_CRAWLS}")
+        log.warning("%d crawls are held back; see %s/%s", n_held, table.path, HELD_CRAWLS)
+        runs = materialize(self._runs.join(held, "run_id", "anti"))
+        admitted = Crawls(self.start_urls, runs, self.fetches, self.shop)
+        admitted.pages = admitted._store_pages(among(self.pages, runs, "run_id"))
+        return admitted
+
     def load(self, table: ParquetTable, shares_by_name: bool = False) -> dict[str, int]:
         """Append the clean snapshots to a catalog table, and report each stage's row count.
 
@@ -113,9 +159,8 @@ class Crawls:
         the table only these snapshots are read at all. They describe the crawls, so they are the
         same for a resumed load. The table's report adds `n_added`, the rows of this attempt.
         """
-        details = self._store(self.article_details(), *cleaning.drop_metrics("n_visits"))
         snapshots = self._stamps.select(F.col(SNAPSHOT).cast(TIME))
-        catalog = cleaning.cleaner(shares_by_name)(details, CRAWL_ORDER)
+        catalog = cleaning.cleaner(shares_by_name)(self._collected, CRAWL_ORDER)
         n_catalog, n_added = table.append_new(catalog, CATALOG_KEY, snapshots)
         counts = dict(self._observed)
         run_range = [counts.pop("first_run_id"), counts.pop("last_run_id")]
@@ -126,6 +171,14 @@ class Crawls:
         loaded_crawls(table).record_all(self.pages)
         return counts
 
+    def _store_pages(self, pages: DataFrame) -> DataFrame:
+        return self._store(
+            pages,
+            F.count("*").alias("n_pages"),
+            F.min("run_id").alias("first_run_id"),
+            F.max("run_id").alias("last_run_id"),
+        )
+
     def _store(self, stage: DataFrame, *metrics: Column) -> DataFrame:
         stored, observed = materialize_observed(stage, *metrics)
         self._observed |= observed

@@ -19,7 +19,9 @@ from racklens.crawl.runs import CRAWL_ORDER, Crawls, loaded_crawls
 from racklens.schemas import CATALOG_KEY, DOUBLE, LONG, SNAPSHOT, TEXT, TIME, schema
 from racklens.scratch import materialize, output_folder, workspace
 from racklens.shop import DEFAULT_SHOP, Shop
+from racklens.sources.database import configured_table
 from racklens.sources.inputs import read_details, read_fetches, read_table
+from racklens.sources.mirror import mirror_table
 from racklens.sources.tables import Ledger, open_catalog, open_table
 
 PRICE_REPORT = schema(
@@ -65,18 +67,33 @@ def crawl_to_catalog(
     run_id: int | None = None,
     shop: Shop = DEFAULT_SHOP,
     shares_by_name: bool = False,
+    min_coverage: float = 0.0,
+    database_table: str | None = None,
+    url: str | None = None,
+    options: dict | None = None,
 ) -> DataFrame:
     """The whole job: append a clean snapshot of each finished crawl to the catalog table.
 
-    Crawls that the table has already are not read again. Reports the row count of every stage, in
-    the log and under `_loads`, and returns the table.
+    Crawls that the table has already are not read again, and those that captured less of the shop
+    than `min_coverage` wait for a later load. Reports the row count of every stage, in the log and
+    under `_loads`, and returns the table.
+
+    If a `database_table` is named, it is then given the rows that it lacks, each of them once. Its
+    JDBC URL and options may also be the settings `spark.racklens.jdbc.*`.
     """
+    if database_table and not target:
+        raise ValueError("a database table follows one lasting catalog table; name its target")
+    if (url or options) and not database_table:
+        raise ValueError("name the database table that is to receive the rows")
+    database = configured_table(spark, database_table, url, options) if database_table else None
     table = open_catalog(spark, target or output_folder(spark, "catalog"))
     with workspace(spark):
         crawls = _finished(spark, data_dir, run_id, shop, PRODUCT_ELEMENTS, loaded_crawls(table))
-        crawls.load(table, shares_by_name)
+        crawls.admitted_to(table, min_coverage).load(table, shares_by_name)
     if name:
         table.register(name)
+    if database:
+        mirror_table(table, database)
     return table.read()
 
 
@@ -165,6 +182,13 @@ def crawl_stage_counts(
     return _finished(spark, data_dir, run_id, shop, PRODUCT_ELEMENTS).stage_counts()
 
 
+def crawl_coverage(
+    spark: SparkSession, data_dir: str, *, run_id: int | None = None, shop: Shop = DEFAULT_SHOP
+) -> DataFrame:
+    """How much of the shop each crawl has captured, to choose a load's `min_coverage` by."""
+    return _finished(spark, data_dir, run_id, shop, PRODUCT_ELEMENTS).coverage()
+
+
 def missing_pages(
     spark: SparkSession, data_dir: str, *, run_id: int | None = None, shop: Shop = DEFAULT_SHOP
 ) -> DataFrame:

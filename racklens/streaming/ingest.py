@@ -53,6 +53,7 @@ def ingest_crawls(
     history: ParquetTable,
     shop: Shop = DEFAULT_SHOP,
     shares_by_name: bool = False,
+    min_coverage: float = 0.0,
 ) -> DataStreamWriter:
     """Add the snapshot of each announced crawl to the history, exactly once.
 
@@ -60,6 +61,8 @@ def ingest_crawls(
     are there. The two readers are called for each batch and so see the pages stored since the job
     started. A crawl that is recorded as complete is passed over, and any other replaces whatever an
     earlier attempt left of it. A batch removes its intermediate tables when it is done.
+
+    A crawl that captured less of the shop than `min_coverage` waits for its next notice.
     """
     loaded = loaded_crawls(history)
 
@@ -68,6 +71,7 @@ def ingest_crawls(
             pending = materialize(runs.join(loaded.read(), "run_id", "anti"))
             crawls = Crawls(read_start_urls(), pending, read_fetches(), shop)
             if not crawls.fetches.isEmpty():
+                crawls = crawls.admitted_to(history, min_coverage)
                 history.replace_partitions(crawls.catalog_per_run(shares_by_name))
                 loaded.record_all(crawls.pages)
 

@@ -214,6 +214,14 @@ class PlainCrawl:
             runs[label].append(run)
         return [(label, len(seen), min(seen), label in KNOWN) for label, seen in runs.items()]
 
+    def crawl_coverage(self):
+        for run in self._stored_runs:
+            tiles = {tile[1:3]: tile[3] for tile in self._listing(run) if tile[3] is not None}
+            covered = {tiles[row[1:3]] for row in self._details(run) if clean([row])[0]}
+            listings, articles = {start_id for start_id, _ in tiles}, set(tiles.values())
+            counts = [len(each) for each in (self._starts, listings, articles, covered)]
+            yield run, *counts, counts[1] / counts[0] * counts[3] / counts[2] if tiles else 0.0
+
     def page_defects(self):
         for (run, url), page in self._pages.items():
             header, swatches, labels = header_on(page), swatches_on(page), attributes_on(page)
