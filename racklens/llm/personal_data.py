@@ -17,7 +17,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from racklens.llm.bootstrapping import Thresholds, bootstrap
+from racklens.llm.bootstrapping import Harvest, Thresholds, bootstrap
 from racklens.llm.columns import let, matches
 from racklens.llm.identifiers import CANDIDATE, CANDIDATE_LENGTHS, FORMATS, HARMLESS, Format
 from racklens.operators.joins import salted_join
@@ -48,6 +48,7 @@ def find_personal_data(
     text_col: str = "text",
     formats: Sequence[Format] = FORMATS,
     thresholds: Thresholds = Thresholds(),
+    seeds: DataFrame | None = None,
 ) -> PersonalData:
     """Each row's columns `keep`, and the array `spans` of the personal data in its whole text.
 
@@ -56,10 +57,15 @@ def find_personal_data(
     `formats`, with discovered ones last; spans of different kinds may overlap. An identifier that
     is discovered is marked wherever it stands, in either case of letters.
 
+    `seeds` adds identifiers that are known to be personal, such as customer numbers, as a column
+    `value` of any length. They are marked with confidence 1, and vouch for their contexts as the
+    formats do. A seed that is null, no `CANDIDATE` or `HARMLESS` has no effect.
+
     A null or empty text has no spans, and a very long one takes linear time. Every row gives a row;
-    repeated rows and null ids are kept, and copies add no evidence. Other columns are ignored, and
-    no rows give no rows.
+    repeated rows and null ids are kept, and copies add no evidence. Other columns are ignored, a kept
+    one called `spans` is replaced, and no rows give no rows.
     """
+    keep = [name for name in keep if name.lower() != "spans"]
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     # Once stored, the numbers stay the same however often a task is repeated.
     scanned = materialize(
@@ -71,7 +77,7 @@ def find_personal_data(
         )
     )
     mentions = scanned.select("row", F.inline("candidates"))
-    harvest = bootstrap(mentions, thresholds)
+    harvest = _harvest(mentions, thresholds, seeds)
     open_cases = mentions.where("is_seed IS NULL").select("row", "start", "end", "instance")
     span = _span(DISCOVERED, *map(F.col, ("start", "end", "confidence", "pattern")))
     discovered = (
@@ -133,6 +139,23 @@ def summarize_spans(found: DataFrame, formats: Sequence[Format] = FORMATS) -> Da
     )
 
 
+def _harvest(mentions: DataFrame, thresholds: Thresholds, seeds: DataFrame | None) -> Harvest:
+    """Bootstrap, with the given seeds among the instances as generation 0."""
+    if seeds is None:
+        return bootstrap(mentions, thresholds)
+    given = seeds.select(_instance(F.col("value").cast("string")).alias("instance")).distinct()
+    given = materialize(given.withColumns({"confidence": F.lit(1.0), "generation": F.lit(0)}))
+    contexts = mentions.select("instance", "patterns", "is_seed").distinct()
+    is_seed = F.coalesce("is_seed", F.col("generation") == 0)
+    seeded = salted_join(contexts, given, ["instance"], "left").withColumn("is_seed", is_seed)
+    found = bootstrap(seeded, thresholds)
+    return Harvest(found.patterns, found.instances.unionByName(given, allowMissingColumns=True))
+
+
+def _instance(value: Column) -> Column:
+    return F.unhex(F.md5(F.lower(value)))
+
+
 def _span(kind: str, start: Column, end: Column, confidence: Column, pattern: Column) -> Column:
     names = "kind", "start", "end", "confidence", "pattern"
     values = F.lit(kind), start, end, confidence, pattern.cast("string")
@@ -163,7 +186,7 @@ def _candidates(text: Column, formats: Sequence[Format]) -> Column:
         return F.struct(
             match["start"].alias("start"),
             match["end"].alias("end"),
-            F.unhex(F.md5(F.lower(value))).alias("instance"),
+            _instance(value).alias("instance"),
             F.when(is_seed, True).when(value.rlike(HARMLESS), False).alias("is_seed"),
             _patterns(match["before"], match["after"]).alias("patterns"),
         )
