@@ -5,10 +5,12 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from racklens import files
 from racklens.llm.tables import read_documents
 from racklens.scratch import materialize, shared_folder, workspace
+from racklens.sources.inputs import table_path
 
 log = logging.getLogger(__name__)
 
@@ -37,25 +39,37 @@ def resume_stages(spark: SparkSession, stages: Stages, data_dir: str, folder: st
 
     A stage is finished once its receipt `<name>.json` stands there, with its `input`, its `output`
     and the numbers of rows `n_in` and `n_out`. What a broken-off stage has written is never read. A
-    receipt for another input folder, or another order of the stages, raises an error. After a
-    change to the tables or to a stage's settings, take a new folder.
+    receipt for another input folder or another order of the stages raises an error, and so does one
+    from before a file of the input tables was added, removed or written anew. After a change to a
+    stage's settings, take a new folder.
     """
     docs, source = read_documents(spark, data_dir), files.qualified(spark, data_dir)
+    tables = _fingerprint(spark, data_dir)
     for name, stage in stages:
         if f"{name}.json" not in files.list_names(spark, folder):
             output = files.OwnFolder(spark, folder, name)
             n_out = _apply(stage, docs, data_dir, output).count()
-            done = {"input": source, "output": output.name, "n_in": docs.count(), "n_out": n_out}
+            done = {"input": source, "tables": tables, "output": output.name}
+            done |= {"n_in": docs.count(), "n_out": n_out}
             files.publish_text(spark, folder, f"{name}.json", json.dumps(done, indent=1))
         receipt = json.loads(files.read_text(spark, f"{folder}/{name}.json"))
         if receipt["input"] != source:
             raise ValueError(f"{name} in {folder} was made from {receipt['input']}, not {source}")
+        if receipt.get("tables", tables) != tables:
+            raise ValueError(f"{data_dir} has changed since {name} was written to {folder}")
         log.info("%s kept %d of %d documents", name, receipt["n_out"], receipt["n_in"])
         source = receipt["output"]
         docs = spark.read.parquet(f"{folder}/{source}/rows")
     return docs
 
 
+def _fingerprint(spark: SparkSession, data_dir: str) -> int:
+    """A hash of the names, sizes and times of the tables' files, none of which is opened for it."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    hashes = F.xxhash64("path", "length", "modificationTime")
+    return reader.load(table_path(data_dir, "*")).agg(F.bit_xor(hashes)).first()[0]
+
+
 def _apply(stage: Stage, docs: DataFrame, data_dir: str, output: files.OwnFolder) -> DataFrame:
     """Store a stage's result, and remove the intermediate tables that it made on the way."""
     with workspace(docs.sparkSession):

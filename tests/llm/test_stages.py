@@ -48,3 +48,12 @@ def test_results_of_another_input_or_order_are_refused(spark, data_dir, data_roo
     for arguments in [(stages[::-1], data_dir), (stages, str(data_root / "sf0.001"))]:
         with pytest.raises(ValueError, match="was made from"):
             resume_stages(spark, *arguments, folder)
+
+
+@pytest.mark.parametrize("changed", ["documents", "benchmark"])
+def test_results_from_before_a_change_to_a_table_are_refused(spark, data_dir, tmp_path, changed):
+    arguments = spark, [("all", lambda spark, docs, data_dir: docs)], data_dir, f"{tmp_path}/run"
+    resume_stages(*arguments)
+    documents(spark, ["late"]).write.parquet(f"{data_dir}/{changed}.parquet", mode="append")
+    with pytest.raises(ValueError, match="has changed since"):
+        resume_stages(*arguments)
