@@ -5,8 +5,8 @@ also the seeds of a bootstrapping: the words around each candidate identifier ma
 such as `reach me _`, and the patterns that mostly hold seeds give away identifiers in formats that
 nobody has listed.
 
-Everything is DataFrame code; no Python runs in the tasks. The texts are read once and stay where
-they are, and only the candidates are shuffled.
+Everything is DataFrame code; no Python runs in the tasks. The texts are read once. Only the
+candidates are shuffled, and the kept columns of the rows in which one is still in doubt.
 """
 
 from collections.abc import Sequence
@@ -67,15 +67,15 @@ def find_personal_data(
     """
     keep = [name for name in keep if name.lower() != "spans"]
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    # Once stored, the numbers stay the same however often a task is repeated.
-    scanned = materialize(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"),
-            F.struct(*keep).alias("kept"),
-            F.concat(*(_format_spans(text, form) for form in formats)).alias("certain"),
-            _candidates(text, formats).alias("candidates"),
-        )
+    found = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.struct(*keep).alias("kept"),
+        F.concat(*(_format_spans(text, form) for form in formats)).alias("certain"),
+        _candidates(text, formats).alias("candidates"),
     )
+    in_doubt = F.exists("candidates.is_seed", F.isnull)
+    # Once stored, the numbers stay the same however often a task is repeated.
+    scanned = materialize(found.withColumn("in_doubt", in_doubt))
     mentions = scanned.select("row", F.inline("candidates"))
     harvest = _harvest(mentions, thresholds, seeds)
     open_cases = mentions.where("is_seed IS NULL").select("row", "start", "end", "instance")
@@ -87,8 +87,9 @@ def find_personal_data(
     )
     spans = F.concat("certain", F.coalesce("discovered", F.array()))
     in_order = _sorted(spans, [*(form.kind for form in formats), DISCOVERED])
-    rows = scanned.join(discovered, "row", "left").select("kept.*", in_order.alias("spans"))
-    return PersonalData(rows, harvest.patterns)
+    decided = scanned.where("in_doubt").join(discovered, "row", "left")
+    rows = scanned.where("NOT in_doubt").unionByName(decided, allowMissingColumns=True)
+    return PersonalData(rows.select("kept.*", in_order.alias("spans")), harvest.patterns)
 
 
 def redact(text: Column, spans: Column) -> Column:
