@@ -62,8 +62,8 @@ def find_personal_data(
     formats do. A seed that is null, no `CANDIDATE` or `HARMLESS` has no effect.
 
     A null or empty text has no spans, and a very long one takes linear time. Every row gives a row;
-    repeated rows and null ids are kept, and copies add no evidence. Other columns are ignored, a kept
-    one called `spans` is replaced, and no rows give no rows.
+    repeated rows and null ids are kept, and copies add no evidence. Other columns are ignored, a
+    kept one called `spans` is replaced, and no rows give no rows.
     """
     keep = [name for name in keep if name.lower() != "spans"]
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
