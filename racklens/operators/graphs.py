@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from racklens import files
-from racklens.functions import union_find
+from racklens.functions import union_find, walks
 from racklens.functions.union_find import lowest_connected
+from racklens.functions.walks import breadth_first
 from racklens.operators.blocks import append_blocks, block_selector
 from racklens.operators.joins import salted_join
 from racklens.schemas import LONG, extended
 from racklens.scratch import materialize, materialize_observed, temporary_folder, workspace
 
 cloudpickle.register_pickle_by_value(union_find)
+cloudpickle.register_pickle_by_value(walks)
 
 # Fewer rows are not worth a task, and more Arrow batches (a million rows) might not fit into one.
 MIN_BLOCK_ROWS = 5000
@@ -36,6 +38,9 @@ MAX_BLOCK_BATCHES = 100
 # The nodes in a block of a search, within which links are followed without a further pass.
 NEIGHBOURHOOD_NODES = 32_768
 
+# A node with so many links is a hub. It is close to everything, so it has no say in forming blocks.
+HUB_LINKS = 1024
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label both ends of the undirected edges `(a, b)`: one row `(node, component)` per node.
@@ -109,7 +114,7 @@ def _neighbourhoods(links: DataFrame, sources: DataFrame) -> DataFrame:
     """The `block` of each `node` that is connected with a source, in whichever direction.
 
     Components that fit into a block are never cut, and are dealt by hash into blocks with negative
-    numbers. Larger ones are cut in the order of their nodes.
+    numbers. Larger ones are cut in the order of a walk along their links.
     """
     labels = connected_components(links.toDF("a", "b").union(sources.select("node", "node")))
     sizes, totals = materialize_observed(
@@ -118,16 +123,55 @@ def _neighbourhoods(links: DataFrame, sources: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("size"), F.max("is_source").alias("has_source"))
         .where("has_source"),
         F.sum("size").alias("n_nodes"),
+        F.count_if(F.col("size") > NEIGHBOURHOOD_NODES).alias("n_large"),
     )
     n_blocks = (totals["n_nodes"] or 0) // NEIGHBOURHOOD_NODES + 1
     sized = materialize(salted_join(labels, sizes, ["component"]))
     fits = F.col("size") <= NEIGHBOURHOOD_NODES
     dealt = sized.where(fits).select("node", -1 - F.pmod(F.xxhash64("component"), n_blocks))
+    if not totals["n_large"]:
+        return materialize(dealt.toDF("node", "block"))
+    large = sized.where(~fits).select("node", "component")
+    walked = large.join(_walk_order(_edges_without_hubs(links, large)), "node", "left")
     block = f"monotonically_increasing_id() DIV {NEIGHBOURHOOD_NODES} AS block"
-    cut = sized.where(~fits).orderBy("component", "node").selectExpr("node", block)
+    cut = walked.orderBy("component", "root", "steps", "node").selectExpr("node", block)
     return materialize(cut.union(dealt))
 
 
+def _edges_without_hubs(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links between those of the `nodes` that are no hubs, as edges `(a, b)`."""
+    ends = links.select(F.explode(F.array("node", "target")).alias("node"))
+    quiet = ends.groupBy("node").count().where(F.col("count") < HUB_LINKS)
+    quiet = materialize(quiet.join(nodes, "node", "semi").select("node"))
+    edges = salted_join(links, quiet.toDF("target"), ["target"]).join(quiet, "node", "semi")
+    return materialize(edges.toDF("a", "b"))
+
+
+def _walk_order(edges: DataFrame) -> DataFrame:
+    """A `root` and an array of `steps` for each `node`, by which linked nodes sort close together.
+
+    The passes are those of `connected_components`, but each walks its parts breadth first. A node's
+    steps are those of its part's root in the later passes, and then its own. So the last pass
+    orders whole regions of the graph, and every earlier one the pieces within them.
+    """
+    levels = []
+    while (n_edges := edges.count()) or not levels:
+        level = materialize(
+            _block_walks(edges, n_edges, seed=len(levels))
+            .groupBy("node")
+            .agg(F.collect_set("root").alias("roots"), F.min(F.struct("root", "step")).alias("own"))
+            .select("node", "roots", "own.*")
+        )
+        levels.append(level.selectExpr("node", "root", "array(step) AS steps"))
+        edges = level.selectExpr("root AS a", "explode(roots) AS b").where("a != b")
+    order = levels.pop()
+    for level in reversed(levels):
+        joined = salted_join(level, order.toDF("root", "final", "before"), ["root"], "left")
+        steps = "concat(coalesce(before, array()), steps) AS steps"
+        order = materialize(joined.selectExpr("node", "coalesce(final, root) AS root", steps))
+    return order
+
+
 def _map_blocks(
     rows: DataFrame,
     n_rows: int,
@@ -161,13 +205,34 @@ def _block_roots(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
         nodes = ends.dictionary.take(by_hash)
         return pa.table({"node": nodes, "root": nodes.take(roots)})
 
-    hashed = (
+    result = edges.selectExpr("a AS node", "a AS root").schema
+    return _map_blocks(_hashed(edges, seed), n_edges, ["a", "b"], unite, result)
+
+
+def _block_walks(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
+    """For each `node` and block that has it, the `root` of its part's walk and its `step` in it.
+
+    A root is drawn by hash, so parts that share a node often start from the same one.
+    """
+
+    def walk(block: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays(block["a"].chunks + block["b"].chunks)
+        hashes = np.concatenate([block["hash_a"], block["hash_b"]])
+        # Nodes with equal hashes walk as one, which can only leave one of them out of the order.
+        _, firsts, places = np.unique(hashes, return_index=True, return_inverse=True)
+        nodes, (roots, steps) = ends.take(firsts), breadth_first(len(firsts), places.reshape(2, -1))
+        return pa.table({"node": nodes, "root": nodes.take(roots), "step": steps})
+
+    result = extended(edges.selectExpr("a AS node", "a AS root").schema, step=LONG)
+    return _map_blocks(_hashed(edges, seed), n_edges, ["a", "b"], walk, result)
+
+
+def _hashed(edges: DataFrame, seed: int) -> DataFrame:
+    return (
         edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         .distinct()
         .selectExpr("a", "b", f"xxhash64(a, {seed}) AS hash_a", f"xxhash64(b, {seed}) AS hash_b")
     )
-    result = edges.selectExpr("a AS node", "a AS root").schema
-    return _map_blocks(hashed, n_edges, ["a", "b"], unite, result)
 
 
 def _link_follower(next_pass: int) -> Callable[[pa.Table, pa.Table], pa.Table]:

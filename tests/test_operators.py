@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import pairwise, product
+from itertools import count, pairwise, product
 
 import numpy as np
 import pytest
@@ -240,12 +240,37 @@ def test_the_rows_that_a_pass_reads_do_not_grow_with_the_unreached_nodes(
     spark, block_reads, monkeypatch
 ):
     monkeypatch.setattr(graphs, "NEIGHBOURHOOD_NODES", 500)
+    # Among hubs alone the blocks follow the codes, so every hop enters another block.
+    monkeypatch.setattr(graphs, "HUB_LINKS", 1)
     for n_nodes in (5000, 100_000):
         links, sources = scattered_chain(n_nodes, 4, feeds_chain=True)
         assert_same_rows(spark_hops(spark, links, sources), hops_of(links, sources))
     assert len(block_reads) >= 20 and 0 < max(block_reads) <= 1000
 
 
+@pytest.mark.parametrize("hubs", [[], [-1]])
+def test_a_scrambled_chain_of_many_blocks_takes_few_passes(spark, monkeypatch, hubs):
+    monkeypatch.setattr(graphs, "NEIGHBOURHOOD_NODES", 5000)
+    passes = count(1)
+
+    def selector_with_limit(wanted):
+        assert next(passes) <= 30
+        return blocks.block_selector(wanted)
+
+    monkeypatch.setattr(graphs, "block_selector", selector_with_limit)
+    chain = random.Random(8).sample(range(10**6), 12_000)
+    links = {node: [target, *hubs] for node, target in pairwise(chain)}
+    assert_same_rows(spark_hops(spark, links, chain[:1]), hops_of(links, chain[:1]))
+
+
+def test_hops_stay_exact_in_a_random_graph_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "NEIGHBOURHOOD_NODES", 100)
+    monkeypatch.setattr(graphs, "HUB_LINKS", 9)
+    chance = random.Random(9)
+    links = {node: chance.choices(range(500), k=chance.randrange(1, 7)) for node in range(450)}
+    assert_same_rows(spark_hops(spark, links, [0, 1]), hops_of(links, [0, 1]))
+
+
 @pytest.mark.parametrize("n_wanted", [0, 3, 100, 1000])
 def test_any_number_of_stored_blocks_can_be_selected(spark, tmp_path, monkeypatch, n_wanted):
     monkeypatch.setattr(blocks, "MAX_RANGES", 4)
