@@ -161,7 +161,15 @@ class Crawls:
         """
         snapshots = self._stamps.select(F.col(SNAPSHOT).cast(TIME))
         catalog = cleaning.cleaner(shares_by_name)(self._collected, CRAWL_ORDER)
-        n_catalog, n_added = table.append_new(catalog, CATALOG_KEY, snapshots)
+        return self._record(table, *table.append_new(catalog, CATALOG_KEY, snapshots))
+
+    def load_per_run(self, table: ParquetTable, shares_by_name: bool = False) -> dict[str, int]:
+        """As `load`, into a table with a partition per crawl, which replaces an earlier attempt."""
+        catalog = cleaning.cleaner(shares_by_name)(self._collected, CRAWL_ORDER, ["run_id"])
+        n_catalog = table.replace_partitions(catalog)
+        return self._record(table, n_catalog, n_catalog)
+
+    def _record(self, table: ParquetTable, n_catalog: int, n_added: int) -> dict[str, int]:
         counts = dict(self._observed)
         run_range = [counts.pop("first_run_id"), counts.pop("last_run_id")]
         n_candidates = counts["n_details"] - counts["n_rejected"] - counts["n_marked"]

@@ -42,6 +42,7 @@ def stream_ingest_crawls(
     target: str | None = None,
     shop: Shop = DEFAULT_SHOP,
     shares_by_name: bool = False,
+    min_coverage: float = 0.0,
 ) -> DataFrame:
     """The whole job as a stream: each notice of a finished crawl adds its snapshot once."""
     target = target or output_folder(spark, "ingest")
@@ -49,7 +50,8 @@ def stream_ingest_crawls(
     notices = _stream(spark, data_dir, "crawl_runs", CRAWL_RUNS, target)
     start_urls = partial(inputs.read_table, spark, data_dir, "start_urls")
     fetches = partial(inputs.read_fetches, spark, data_dir)
-    _run(ingest.ingest_crawls(notices, start_urls, fetches, history, shop, shares_by_name), target)
+    settings = shop, shares_by_name, min_coverage
+    _run(ingest.ingest_crawls(notices, start_urls, fetches, history, *settings), target)
     return history.read()
 
 

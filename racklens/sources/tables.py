@@ -79,10 +79,7 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without a key check, and count them. Rows appended twice are stored twice."""
-        written = Observation()
-        counted = self._balanced(rows).observe(written, F.count("*").alias("n_rows"))
-        counted.write.partitionBy(self.partition_by).parquet(self.path, mode="append")
-        return written.get["n_rows"]
+        return self._write(rows, "append")
 
     def append_new(
         self, rows: DataFrame, key: Sequence[str], partitions: DataFrame | None = None
@@ -102,10 +99,9 @@ class ParquetTable:
         n_added = self.append(rows)
         return Appended(n_added, n_added)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows` and keep all others. Safe to repeat."""
-        writer = self._balanced(rows).write.partitionBy(self.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+    def replace_partitions(self, rows: DataFrame) -> int:
+        """Replace just the partitions that occur in `rows`, and count the rows. Safe to repeat."""
+        return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def ledger(self, name: str, column: StructField | None = None) -> Ledger:
         """A ledger that is kept with the table; by default one of its partitions."""
@@ -129,6 +125,12 @@ class ParquetTable:
         )
         self.spark.catalog.recoverPartitions(name)
 
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
+        written = Observation()
+        counted = self._balanced(rows).observe(written, F.count("*").alias("n_rows"))
+        counted.write.options(**options).parquet(self.path, mode, self.partition_by)
+        return written.get["n_rows"]
+
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Each partition gets few files; adaptive execution splits a large one over many tasks."""
         return conform(rows, self.schema).hint("rebalance", self.partition_by)

@@ -62,7 +62,8 @@ def ingest_crawls(
     started. A crawl that is recorded as complete is passed over, and any other replaces whatever an
     earlier attempt left of it. A batch removes its intermediate tables when it is done.
 
-    A crawl that captured less of the shop than `min_coverage` waits for its next notice.
+    A crawl that captured less of the shop than `min_coverage` waits for its next notice. Every
+    batch that has pages reports its stage counts in the history's folder `_loads`.
     """
     loaded = loaded_crawls(history)
 
@@ -71,9 +72,7 @@ def ingest_crawls(
             pending = materialize(runs.join(loaded.read(), "run_id", "anti"))
             crawls = Crawls(read_start_urls(), pending, read_fetches(), shop)
             if not crawls.fetches.isEmpty():
-                crawls = crawls.admitted_to(history, min_coverage)
-                history.replace_partitions(crawls.catalog_per_run(shares_by_name))
-                loaded.record_all(crawls.pages)
+                crawls.admitted_to(history, min_coverage).load_per_run(history, shares_by_name)
 
     return notices.writeStream.foreachBatch(ingest)
 

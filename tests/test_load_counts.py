@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from racklens.catalog.cleaning import REJECT_REASONS
 from racklens.plans.crawls import crawl_stage_counts, crawl_to_catalog
+from racklens.plans.streams import stream_ingest_crawls
 from racklens.schemas import CATALOG
 from racklens.scratch import materialize_observed
 from racklens.sources.tables import Ledger, open_catalog
@@ -78,6 +79,15 @@ def test_a_load_counts_no_table_and_opens_no_older_snapshot(
     assert reports(tmp_path) == [unbroken[1]]
 
 
+def test_the_batches_of_the_stream_add_up_to_the_same_counts(spark, data_dir, unbroken, tmp_path):
+    for _ in range(2):
+        stream_ingest_crawls(spark, data_dir, target=str(tmp_path))
+    told, expected = reports(tmp_path / "history"), dict(unbroken[1])
+    run_ids = [run_id for report in told for run_id in report["run_range"]]
+    assert [min(run_ids), max(run_ids)] == expected.pop("run_range")
+    assert {name: sum(report[name] for report in told) for name in expected} == expected
+
+
 def test_nothing_to_load_reports_zeros(spark, tmp_path):
     crawl_to_catalog(spark, write_tables(tmp_path), target=str(tmp_path / "table"))
     (report,) = reports(tmp_path / "table")
