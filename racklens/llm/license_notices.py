@@ -27,11 +27,19 @@ class Family:
         return [*self.names, *self.homonyms, *self.wordings]
 
 
+_PURPOSE = r"(?:academic|educational|evaluation|internal|personal|private|research)"
+_ONLY_FOR_PURPOSE = (
+    rf"\b(?:only|solely)\s+for(?:\s+{_PURPOSE}){{1,3}}(?:\s+(?:use|purposes?))?\b"
+    rf"|\b(?:for\s+)?{_PURPOSE}\s+(?:use|purposes)\s+only\b"
+)
+
 # Lower-case text is rewritten by these patterns, in turn, so that each term has one spelling.
 SPELLINGS = (
     (r"licence", "license"),
     (r"creative[^a-z]?commons(?:\.org/licenses)?", "cc"),
     (r"\bcc[^a-z0-9]?(?:0|zero)\b", "cczero"),
+    (r"\bcommons[^a-z]{1,3}clause\b", "commonsclause"),
+    (_ONLY_FOR_PURPOSE, "limiteduse"),
     (r"commercial (?:or|and) non-?commercial|non-?commercial (?:or|and) commercial", "any"),
     (r"\b(?:non|no|not for)[^a-z]{0,3}commercial(?:ly)?", " noncommercial "),
     (r"\bnon?[^a-z]{0,3}deriv[a-z]*(?: works?\b)?", " noderivatives "),
@@ -45,7 +53,17 @@ SPELLINGS = (
 )
 
 # A text that has one of these terms, once respelled, is never reported as freer than restricted.
-RESTRICTIONS = ("noncommercial", "noderivatives")
+RESTRICTIONS = ("noncommercial", "noderivatives", "commonsclause", "limiteduse")
+
+# Where a text states a licence of any name, as group 1: in capitals after a phrase such as "under
+# the", and as an operand of an SPDX expression. Every match needs the `STATING_MARK` in its text.
+_GAP = r"[\s/*#]{1,9}"
+STATED_NAMES = (
+    rf"\b(?:under|subject to|governed by){_GAP}(?:(?:the|terms|of|an?){_GAP}){{0,4}}"
+    rf"((?:[A-Z0-9][\w.+-]{{0,30}}{_GAP}){{1,6}}[Ll]icen[cs]e)\b",
+    r"(?:SPDX-License-Identifier:|\G(?!\A)(?: WITH [\w.+-]+)?\)* (?:AND|OR))[ (]+([\w.+-]+)",
+)
+STATING_MARK = "icen"
 
 
 def _creative_commons(category: str, *terms: str) -> Family:
@@ -78,6 +96,10 @@ FAMILIES = {
     ),
     "CC-BY-ND": _creative_commons("restricted", "NoDerivatives"),
     "CC-BY-SA": _creative_commons("share-alike", "ShareAlike"),
+    "EPL": Family("share-alike", ("eclipse public", "epl"), ("Eclipse Public License",), ("EPL",)),
+    "GFDL": Family(
+        "share-alike", ("free documentation", "gfdl"), ("GNU Free Documentation License", "GFDL")
+    ),
     "GPL": _gnu("General Public License", "GPL"),
     "ISC": Family(
         "permissive",
@@ -89,6 +111,16 @@ FAMILIES = {
         ),
     ),
     "LGPL": _gnu("Lesser General Public License", "LGPL"),
+    "Limited-Use": Family(
+        "restricted",
+        ("use only", "purposes only", "only for", "solely for"),
+        wordings=(
+            "Research use only.",
+            "It may be used only for academic purposes.",
+            "This material is provided for evaluation purposes only.",
+            "Free for private use only.",
+        ),
+    ),
     "MIT": Family(
         "permissive",
         ("mit", "expat", "hereby"),
@@ -113,6 +145,7 @@ FAMILIES = {
             "It may not be used for commercial purposes.",
         ),
     ),
+    "ODbL": Family("share-alike", ("open database", "odbl"), ("Open Database License", "ODbL")),
     "Proprietary": Family(
         "proprietary",
         ("reserved", "proprietary", "unauthorized", "reproduced"),
@@ -134,4 +167,10 @@ FAMILIES = {
             "Released into the public domain.",
         ),
     ),
+    "Source-Available": Family(
+        "restricted",
+        ("business source", "busl", "commons", "elastic", "side public", "sspl"),
+        ("Business Source License", "BUSL", "Commons Clause", "Server Side Public License", "SSPL"),
+        ("Elastic",),
+    ),
 }

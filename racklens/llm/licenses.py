@@ -29,6 +29,8 @@ from racklens.llm.license_notices import (
     FAMILIES,
     RESTRICTIONS,
     SPELLINGS,
+    STATED_NAMES,
+    STATING_MARK,
     UNKNOWN,
     Family,
 )
@@ -47,6 +49,8 @@ _UNKNOWN_SHIFTS = (-2.0, -1.5, -1.0, -0.5, 0.0, 0.5, 1.0, 1.5, 2.0, 3.0)
 # The feature that every sentence has, and what the n-grams of its masked words begin with.
 _BIAS, _MASKED = "", "~"
 
+_RESTRICTED = CATEGORIES.index("restricted")
+
 
 @dataclass(frozen=True)
 class LicenseModel:
@@ -67,9 +71,7 @@ class LicenseModel:
     @property
     def keywords(self) -> str:
         """A pattern for any family's keyword, perhaps with a version."""
-        words = {word.lower() for family in self.families.values() for word in family.keywords}
-        options = "|".join(r"\W{1,9}".join(map(re.escape, word.split())) for word in sorted(words))
-        return rf"(?i)(?<![a-z])(?:{options})(?:v?[0-9]|(?![a-z]))"
+        return _any_keyword(self.families.values())
 
 
 def train_license_model(
@@ -122,7 +124,8 @@ def classify_paragraphs(
     `min_probability` at least. A sentence without such a family is `unknown`. `template` is the
     family's template of which the sentence contains most, in a tie the last in sorted order, and
     `similarity` says how much; from `min_similarity` the prediction is `confirmed`. Of several
-    sentences the most similar counts. `restricts` says if any of them has one of `RESTRICTIONS`.
+    sentences the most similar counts. `restricts` says if any of them has one of `RESTRICTIONS`, or
+    states a licence of no free family. A sentence that does the latter needs no keyword.
 
     Null and empty texts have no paragraphs, and repeated rows count once.
     """
@@ -130,12 +133,15 @@ def classify_paragraphs(
     paragraphs = F.posexplode(F.split("text", PARAGRAPH_BREAK)).alias("at", "text")
     sentences = F.explode(F.split("text", SENTENCE_BREAK)).alias("text")
     suspects = rows.select("id", paragraphs).select("id", "at", sentences)
-    suspects = suspects.where(F.col("text").rlike(model.keywords))
-    suspects = materialize(suspects.select("id", "at", _words(F.col("text")).alias("words")))
-
-    restricts = F.col("words").rlike("|".join(RESTRICTIONS)).alias("restricts")
-    key = F.struct("id", "at", F.xxhash64("words").alias("hash"), restricts).alias("key")
-    keyed = suspects.select(key, "words").dropDuplicates(["key"])
+    text = F.col("text")
+    states_name = text.contains(STATING_MARK) & text.rlike("|".join(STATED_NAMES))
+    suspects = suspects.where(text.rlike(model.keywords) | states_name)
+    is_unfree = _states_unfree_name(text, model.families.values()).alias("is_unfree")
+    suspects = materialize(suspects.select("id", "at", _words(text).alias("words"), is_unfree))
+
+    restricts = F.col("is_unfree") | F.col("words").rlike("|".join(RESTRICTIONS))
+    key = F.struct("id", "at", F.xxhash64("words").alias("hash"), restricts.alias("restricts"))
+    keyed = suspects.select(key.alias("key"), "words").dropDuplicates(["key"])
     plain = _ngrams(F.col("words"), 2)
     both = F.concat(plain, _masked_ngrams(F.col("words"), model.masks))
     logits = _logits(keyed.withColumn("ngrams", both), model.weights, 1 + len(model.families))
@@ -166,8 +172,9 @@ def scan_licenses(
 
     Beside these `licenses` stand `n_notices`, the most restrictive family as `license`, its
     `category` and its `probability`. Of equally restrictive families the likeliest is taken, and
-    then the last by name. A text that speaks of non-commercial or no-derivatives terms anywhere is
-    never reported as freer than `restricted`: without a notice to that effect it is `unknown`.
+    then the last by name. A text that anywhere speaks of restricting terms, such as non-commercial
+    or research use, or states a licence that is not known to be free, is never reported as freer
+    than `restricted`: without a confirmed notice to that effect it is `unknown`.
 
     So is a text without a confirmed notice, null and empty ones included, and the probability of
     both is null. Texts of any length are read whole. Every input row gives a row; rows that share
@@ -177,7 +184,7 @@ def scan_licenses(
     severity = F.map_from_arrays(F.lit(list(model.families)), F.lit(severities))[F.col("family")]
     probability = F.round("probability", 9).alias("probability")
     notice = F.when(F.col("confirmed"), F.struct(severity.alias("severity"), probability, "family"))
-    is_safe = ~F.max("restricts") | (F.max(notice)["severity"] >= CATEGORIES.index("restricted"))
+    is_safe = ~F.max("restricts") | (F.max(notice)["severity"] >= _RESTRICTED)
     rows = docs.select(id_col, text_col).toDF("id", "text")
     findings = (
         classify_paragraphs(rows, model, "id", **options)
@@ -235,6 +242,19 @@ def _local_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> Da
     return spark.sql("SELECT 1").select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
 
 
+def _any_keyword(families: Iterable[Family]) -> str:
+    words = {word.lower() for family in families for word in family.keywords}
+    options = "|".join(r"\W{1,9}".join(map(re.escape, word.split())) for word in sorted(words))
+    return rf"(?i)(?<![a-z])(?:{options})(?:v?[0-9]|(?![a-z]))"
+
+
+def _states_unfree_name(text: Column, families: Iterable[Family]) -> Column:
+    """Whether a licence that the text states lacks the keyword of every family that is free."""
+    free = _any_keyword(each for each in families if CATEGORIES.index(each.category) < _RESTRICTED)
+    names = F.concat(*(F.regexp_extract_all(text, F.lit(pattern)) for pattern in STATED_NAMES))
+    return text.contains(STATING_MARK) & F.exists(names, lambda name: ~name.rlike(free))
+
+
 def _rewrite(text: Column, rules: Iterable[tuple[str, str]]) -> Column:
     for pattern, replacement in rules:
         text = F.regexp_replace(text, pattern, replacement)

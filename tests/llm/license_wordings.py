@@ -117,3 +117,56 @@ RESTRICTING = [
     for joint in ("-", " ", " – ", ", ")
     for term in ("Non Commercial", "non-commercial", "NC", "NoDerivs", "No Derivatives", "ND")
 ] + ["Released under the MIT License, strictly noncommercial.", "Licensed under CC BY 4.0 (NC)."]
+
+# A free licence beside terms that take its freedom back, of a known family or of none.
+QUALIFIED = [
+    "Licensed under the Apache License 2.0 with the Commons Clause.",
+    "Licensed under the MIT License for research purposes only.",
+    "The code is released under the BSD License. The weights are solely for academic research.",
+    "Distributed under the MIT License.\n\nFOR INTERNAL USE ONLY",
+    "Licensed under the Business Source License 1.1. Old versions are under the Apache License.",
+    "The server is under the Server Side Public License. Drivers are licensed under MIT.",
+    "The client is released under the MIT License. The rest is under the Examplr Shared Licence.",
+    "The tools are licensed under the GPL.\n\n# Data is subject to the Example\n# Corpus License.",
+    "SPDX-License-Identifier: (MIT AND SSPL-1.0)",
+    "SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception AND (BSD-3-Clause OR LicenseRef-Ex)",
+    "// SPDX-License-Identifier: MIT\n// SPDX-License-Identifier: Examplr-1.0",
+]
+
+# Free licences beside words that only look like such terms.
+UNQUALIFIED = {
+    "Licensed under the Apache License, Version 2.0. See the License for the limitations under the "
+    "License.": "Apache",
+    "Licensed to Example under one or more contributor license agreements. The authors license "
+    "this file to you under the Apache License.": "Apache",
+    "Released under the MIT License. Patches are accepted under the same license.": "MIT",
+    "Released under the MIT License. The flag is only for tests.": "MIT",
+    "This work is licensed under a Creative Commons Attribution 4.0 License.": "CC-BY",
+    "SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note": "GPL",
+}
+
+# Notices of the rarer families, and look-alikes.
+RARER_TEXTS = {
+    "This program is made available under the terms of the Eclipse Public License 2.0.": ["EPL"],
+    "The runtime is distributed under EPL-1.0.": ["EPL"],
+    "The manual may be copied under the GNU Free Documentation License, Version 1.3.": ["GFDL"],
+    "Older articles are licensed under the GFDL.": ["GFDL"],
+    "Map data is available under the Open Database License.": ["ODbL"],
+    "License: ODbL 1.0": ["ODbL"],
+    "Use of this software is governed by the Business Source License.": ["Source-Available"],
+    "The engine is licensed under the Elastic License 2.0.": ["Source-Available"],
+    "SPDX-License-Identifier: BUSL-1.1": ["Source-Available"],
+    "Versions since 2018 are published under the Server Side Public License.": ["Source-Available"],
+    "For research use only.": ["Limited-Use"],
+    "The recordings are provided for educational purposes only.": ["Limited-Use"],
+    "This font is free for personal use only.": ["Limited-Use"],
+    "The corpus may be used solely for academic research.": ["Limited-Use"],
+    "The eclipse drew a large public.": [],
+    "The club has played in the EPL since 2004.": [],
+    "The waistband is elastic.": [],
+    "Several vendors have criticised the Server Side Public License.": [],
+    "The fork is not licensed under the SSPL.": [],
+    "The lane is only for buses.": [],
+    "They built an open database of birds.": [],
+    "Use only fresh eggs.": [],
+}

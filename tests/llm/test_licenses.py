@@ -117,6 +117,7 @@ def test_the_scan_equals_plain_python_and_uses_none(spark, model):
     [
         (license_wordings.NOTICES | dict.fromkeys(license_wordings.NO_NOTICES, []), 0.95),
         (license_wordings.LATER_TEXTS, 0.85),
+        (license_wordings.RARER_TEXTS, 0.85),
     ],
 )
 def test_precision_and_recall_on_wordings_kept_out_of_training(spark, model, truth, min_precision):
@@ -134,6 +135,17 @@ def test_a_restricting_notice_is_never_reported_as_free(spark, model):
     assert categories.keys() == {"restricted", "unknown"} and categories["restricted"] >= 24
 
 
+def test_added_terms_and_unlisted_licences_keep_a_text_from_being_free(spark, model):
+    texts = [*license_wordings.QUALIFIED, *license_wordings.UNQUALIFIED]
+    rows = by_id(scan_licenses(documents(spark, texts), model))
+    free = {
+        text: rows[n].license
+        for n, text in enumerate(texts)
+        if rows[n].category not in ("restricted", "unknown")
+    }
+    assert free == license_wordings.UNQUALIFIED
+
+
 def test_of_equally_restrictive_families_the_likeliest_is_named_and_then_the_last(spark, model):
     text = "License: ISC, Apache.\n\nThis work is licensed under the terms of the BSD License."
     scanned = plain_scanner(model)(text)
