@@ -25,6 +25,7 @@ from racklens.functions.union_find import lowest_connected
 from racklens.functions.walks import breadth_first
 from racklens.operators.blocks import append_blocks, block_selector
 from racklens.operators.joins import salted_join
+from racklens.operators.numbering import number_rows
 from racklens.schemas import LONG, extended
 from racklens.scratch import materialize, materialize_observed, temporary_folder, workspace
 
@@ -133,8 +134,9 @@ def _neighbourhoods(links: DataFrame, sources: DataFrame) -> DataFrame:
         return materialize(dealt.toDF("node", "block"))
     large = sized.where(~fits).select("node", "component")
     walked = large.join(_walk_order(_edges_without_hubs(links, large)), "node", "left")
-    block = f"monotonically_increasing_id() DIV {NEIGHBOURHOOD_NODES} AS block"
-    cut = walked.orderBy("component", "root", "steps", "node").selectExpr("node", block)
+    order = ["component", "root", "steps", "node"]
+    numbered = number_rows(walked.withColumn("graph", F.lit(0)), ["graph"], order, "place")
+    cut = numbered.selectExpr("node", f"place DIV {NEIGHBOURHOOD_NODES} AS block")
     return materialize(cut.union(dealt))
 
 
