@@ -30,9 +30,14 @@ def spread(scan: DataFrame, by: str) -> DataFrame:
 
 
 def without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose `key` no row of `others` has. Nulls are equal."""
-    taken = others.select(F.struct(*key).alias("_taken"))
-    return rows.join(taken, F.struct(*key) == F.col("_taken"), "anti")
+    """The rows whose `key` no row of `others` has. Nulls are equal.
+
+    The columns are compared one by one: a sort by a struct of them would build two structs for
+    every comparison.
+    """
+    taken = others.select(*key).toDF(*(f"_taken_{place}" for place in range(len(key))))
+    equal = [F.col(own).eqNullSafe(F.col(other)) for own, other in zip(key, taken.columns)]
+    return rows.join(taken, equal, "anti")
 
 
 def zip_lists(

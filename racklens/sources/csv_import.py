@@ -41,8 +41,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Repeated rows count once. Empty lines and headers, also in mid-file, are skipped. The result is
     written down, because a filter on `reason` would otherwise split each line once per column.
     """
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "line_text"), F.lit(f",({_FIELD})"), 1)
-    texts = {name: F.get("fields", place) for place, name in enumerate(CSV_COLUMNS, start=1)}
+    texts = {
+        name: _field_value(F.get("fields", place))
+        for place, name in enumerate(CSV_COLUMNS, start=1)
+    }
     typed = {
         field.name: _PARSERS[field.dataType](F.col(field.name))
         for field in CSV_SCHEMA
@@ -52,7 +54,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         lines.where("line_text != ''")
         .where(~F.col("line_text").rlike(_HEADER))
         .distinct()
-        .withColumn("fields", F.transform(fields, _field_value))
+        .withColumn("fields", _fields(F.col("line_text")))
         .withColumns(texts)
         .withColumns({**typed, "reason": _reason(typed)})
         .drop("fields")
@@ -69,6 +71,12 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*EXPORT_LINES.names, "reason")
 
 
+def _fields(line: Column) -> Column:
+    """The fields of a line as written. Most lines have no quotes, and are just cut at commas."""
+    matched = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    return F.when(line.contains('"'), matched).otherwise(F.split(line, ","))
+
+
 def _field_value(field: Column) -> Column:
     unquoted = replace_text(F.regexp_replace(field, _QUOTED_START, "$1"), '""', '"')
     return F.when(~field.isin("", '""'), F.when(field.startswith('"'), unquoted).otherwise(field))

@@ -87,14 +87,15 @@ class ParquetTable:
         """Add the rows whose `key` the table lacks, so that a repeated call adds nothing.
 
         Only the partitions that occur in `rows` are read. Where `rows` is costly to compute twice,
-        name them by `partitions`. Both counts are taken while rows are written.
+        name them by `partitions`; both counts are then taken while rows are written.
         """
         rows = conform(rows, self.schema)
         if files.list_names(self.spark, self.path):
             wanted = rows if partitions is None else partitions
             stored = among(self.read(), wanted, self.partition_by)
             if not stored.isEmpty():
-                rows, n_offered = materialize_counted(rows)
+                is_costly = partitions is not None
+                rows, n_offered = materialize_counted(rows) if is_costly else (rows, rows.count())
                 return Appended(n_offered, self.append(without(rows, stored, key)))
         n_added = self.append(rows)
         return Appended(n_added, n_added)
