@@ -3,13 +3,14 @@
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, SQLTransformer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racklens.functions.text import word_set
-from racklens.schemas import MATERIALS
+from racklens.schemas import MATERIALS, schema
 from racklens.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -49,7 +50,7 @@ def train_price_model(
     penalty = PRIOR_ARTICLES / n_rows
     stages = [
         HashingTF(numFeatures=n_buckets, binary=True, inputCol="traits", outputCol="trait_flags"),
-        VectorAssembler(inputCols=["trait_flags", *_SHARES], outputCol="features"),
+        _append_shares(n_buckets),
         LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False, maxIter=30),
     ]
     limited = examples.withColumn("label", F.greatest(low, F.least("label", high)))
@@ -67,6 +68,35 @@ def predict_prices(model: PipelineModel, articles: DataFrame) -> DataFrame:
     )
 
 
+def _append_shares(n_buckets: int) -> SQLTransformer:
+    """A stage that makes the sparse vector `features`: the `trait_flags`, and then the shares.
+
+    `VectorAssembler` gives the same vector, but names each of the millions of buckets in the
+    column's metadata, which every later plan and task has to carry. SQL reaches the parts of a
+    vector only by way of JSON.
+    """
+    flags = "trait_flags STRUCT<indices: ARRAY<INT>, values: ARRAY<DOUBLE>>"
+    size = n_buckets + len(_SHARES)
+    return SQLTransformer(
+        statement=f"""
+        WITH opened AS (
+            SELECT *, from_json(to_json(struct(trait_flags)), '{flags}').trait_flags AS _flags
+            FROM __THIS__
+        )
+        SELECT * EXCEPT (_flags), from_json(
+            to_json(named_struct('features', named_struct(
+                'type', 0,
+                'size', {size},
+                'indices', concat(_flags.indices, sequence({n_buckets}, {size - 1})),
+                'values', concat(_flags.values, array({", ".join(_SHARES)}))
+            ))),
+            '{schema(features=VectorUDT()).json()}'
+        ).features AS features
+        FROM opened
+        """
+    )
+
+
 def _with_features(articles: DataFrame) -> DataFrame:
     def whole(name: str) -> Column:
         return F.concat_ws("=", F.lit(name), name)
