@@ -1,8 +1,10 @@
 """Selecting HTML elements from a table of pages."""
 
 from collections.abc import Callable, Iterator, Mapping
+from itertools import islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
@@ -15,6 +17,9 @@ from racklens.functions.markup import Selector, find_elements
 # The helper travels with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
 
+# The matches of about this much HTML are held as Python objects at a time.
+PORTION_BYTES = 1 << 20
+
 
 def select_elements(
     pages: DataFrame,
@@ -25,7 +30,11 @@ def select_elements(
 
     Each page is parsed once, in the task that holds it; batch and streaming input both work. Spark
     pushes neither filters nor column pruning through this step, so apply them first. `thin_out` may
-    remove rows from each Arrow batch before they are parsed.
+    remove rows from each Arrow batch before they are parsed. It sees all columns but `html`, and
+    must keep them.
+
+    Pages are never copied and matches leave in portions, so beside the batch that Spark has sent a
+    task holds only a few MB, whatever batch size the session allows.
     """
     names, wanted = list(selectors), list(selectors.values())
     types = {
@@ -34,13 +43,27 @@ def select_elements(
     }
     arrow_type = to_arrow_type(schemas.schema(**types))
 
+    def portions(sizes: list[int]) -> Iterator[range]:
+        start, n_bytes = 0, 0
+        for end, size in enumerate(sizes, start=1):
+            n_bytes += size
+            if n_bytes >= PORTION_BYTES or end == len(sizes):
+                yield range(start, end)
+                start, n_bytes = end, 0
+
+    def parse_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        bodies, places = batch["html"], pa.array(range(len(batch)), pa.int64())
+        rows = batch.drop_columns("html").append_column("_place", places)
+        rows = thin_out(rows) if thin_out else rows
+        places, rows = rows["_place"], rows.drop_columns("_place")
+        found = find_elements((bodies[place].as_py() or "" for place in places.to_pylist()), wanted)
+        for portion in portions(pc.binary_length(bodies).fill_null(0).take(places).to_pylist()):
+            matches = pa.array(list(islice(found, len(portion))), arrow_type)
+            kept = (column[portion.start : portion.stop] for column in rows.columns)
+            yield pa.record_batch([*kept, *matches.flatten()], names=[*rows.column_names, *names])
+
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(thin_out, batches) if thin_out else batches:
-            bodies = (html.as_py() or "" for html in batch["html"])
-            matches = pa.array(find_elements(bodies, wanted), arrow_type)
-            kept = batch.drop_columns("html")
-            yield pa.record_batch(
-                [*kept.columns, *matches.flatten()], names=[*kept.column_names, *names]
-            )
+        for parsed in map(parse_batch, batches):
+            yield from parsed
 
     return pages.mapInArrow(parse_batches, schemas.extended(pages.drop("html").schema, **types))
