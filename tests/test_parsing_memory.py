@@ -5,7 +5,7 @@ import tracemalloc
 import pyarrow as pa
 import pytest
 
-from racklens.crawl import listing
+from racklens.crawl import listing, products
 from racklens.crawl.pages import parse_pages
 from racklens.functions.markup import Selector, find_elements
 from racklens.schemas import CRAWL_PAGES
@@ -14,6 +14,7 @@ from tests.support.builders import arrow_table, frame, listing_page, swatch, til
 
 ELEMENT_SETS = {
     "links": listing.LINK_ELEMENTS,
+    "swatches": (*listing.LISTING_ELEMENTS, *products.SWATCH_ELEMENTS),
 }
 
 
