@@ -15,6 +15,7 @@ from tests.support.builders import arrow_table, frame, listing_page, swatch, til
 ELEMENT_SETS = {
     "links": listing.LINK_ELEMENTS,
     "swatches": (*listing.LISTING_ELEMENTS, *products.SWATCH_ELEMENTS),
+    "tiles": listing.TILE_ELEMENTS,
 }
 
 
