@@ -13,6 +13,7 @@ from racklens.shop import DEFAULT_SHOP
 from tests.support.builders import arrow_table, frame, listing_page, swatch, tile, week
 
 ELEMENT_SETS = {
+    "catalog": (*listing.LISTING_ELEMENTS, *products.PRODUCT_ELEMENTS),
     "links": listing.LINK_ELEMENTS,
     "swatches": (*listing.LISTING_ELEMENTS, *products.SWATCH_ELEMENTS),
     "tiles": listing.TILE_ELEMENTS,
