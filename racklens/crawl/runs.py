@@ -17,6 +17,7 @@ from racklens.operators.bounded import among, broadcast_if_small
 from racklens.operators.joins import salted_join
 from racklens.schemas import CATALOG_KEY, CRAWL_RUNS, RAW_DETAILS, SNAPSHOT, TIME
 from racklens.scratch import materialize, materialize_counted, materialize_observed
+from racklens.session import small_batches
 from racklens.shop import DEFAULT_SHOP, Shop
 from racklens.sources.tables import Ledger, ParquetTable, add_to_quarantine
 
@@ -55,8 +56,9 @@ class Crawls:
 
     @cached_property
     def pages(self) -> DataFrame:
-        """The parsed pages."""
-        return self._store_pages(parse_pages(self.fetches, self._selectors))
+        """The parsed pages. A task is sent only a few MB of their HTML at a time."""
+        with small_batches(self.fetches.sparkSession):
+            return self._store_pages(parse_pages(self.fetches, self._selectors))
 
     @cached_property
     def listing(self) -> DataFrame:

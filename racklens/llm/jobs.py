@@ -31,9 +31,9 @@ from racklens.llm.tables import (
     read_documents,
     with_quality_labels,
 )
-from racklens.llm.tasks import small_batches
 from racklens.llm.vocabularies import read_pieces, vocabulary_file
 from racklens.scratch import materialize, temporary_folder
+from racklens.session import small_batches
 from racklens.sources.inputs import read_as_stored
 
 log = logging.getLogger(__name__)

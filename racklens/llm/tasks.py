@@ -18,8 +18,6 @@ from racklens.llm.arrays import portions
 # The text that a task works on at once. Its arrays take some twenty times as much.
 BLOCK_BYTES = 4 << 20
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 # The entries of a vector that are shuffled as one row.
 _ENTRIES_PER_ROW = 32
 
@@ -51,19 +49,6 @@ def lent(spark: SparkSession, value) -> Iterator[Broadcast]:
         shared.destroy()
 
 
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """For the jobs within the block, a session that sets no size of its own gets small batches."""
-    is_unset = spark.conf.get(_BATCH_BYTES, None) is None
-    if is_unset:
-        spark.conf.set(_BATCH_BYTES, str(BLOCK_BYTES))
-    try:
-        yield
-    finally:
-        if is_unset:
-            spark.conf.unset(_BATCH_BYTES)
-
-
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:

@@ -1,9 +1,12 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -12,7 +15,7 @@ SETTINGS = {
     # A stream batch needs more than the 100 generated classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Python gets pages and texts in batches of this size, however long the rows are.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    _BATCH_BYTES: "4m",
     # Recording a Python call site for every Column multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,6 +29,22 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """For the jobs within the block, a session that sets no size of its own gets small batches.
+
+    Spark reads the size when a job runs, not when it is planned, so the action must be inside.
+    """
+    is_unset = spark.conf.get(_BATCH_BYTES, None) is None
+    if is_unset:
+        spark.conf.set(_BATCH_BYTES, SETTINGS[_BATCH_BYTES])
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_BATCH_BYTES)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in one process."""
     master = spark.sparkContext.master
