@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racklens.catalog.rival import RIVAL_CATALOG
-from racklens.crawl.pages import parse_pages
+from racklens.crawl.pages import store_parsed_pages
 from racklens.functions.materials import OUTER_LAYER, shares_by_name
 from racklens.functions.text import collapse_white_space
 from racklens.schemas import DOUBLE, MATERIALS, SNAPSHOT, TEXT, extended
@@ -32,7 +32,7 @@ def outer_fabrics(fetches: DataFrame, shop: Shop = RIVAL_SHOP) -> DataFrame:
     address = F.regexp_extract("url", "^[^?#]*", 0)
     products = fetches.withColumn("product_id", shop.product_code(address))
     selectors = shop.selectors("fabric_lines")
-    pages = parse_pages(products.where("product_id IS NOT NULL"), selectors, _PRODUCT_KEY)
+    pages = store_parsed_pages(products.where("product_id IS NOT NULL"), selectors, _PRODUCT_KEY)
     outer = F.filter("fabric_lines", _is_outer)
     texts = F.array_remove(F.transform(outer, lambda line: collapse_white_space(line["text"])), "")
     return pages.select(*_PRODUCT_KEY, F.get(texts, 0).alias("composition"))

@@ -13,6 +13,8 @@ from racklens.operators.bounded import among
 from racklens.operators.elements import select_elements
 from racklens.operators.joins import salted_join
 from racklens.operators.rows import keep_first
+from racklens.scratch import materialize
+from racklens.session import small_batches
 
 PAGE_KEY = ("run_id", "url")
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -81,11 +83,24 @@ def parse_pages(
     return _latest(select_elements(usable, selectors, thin_out=latest_in_batch), key)
 
 
+def store_parsed_pages(
+    fetches: DataFrame, selectors: Mapping[str, Selector], key: Sequence[str] = PAGE_KEY
+) -> DataFrame:
+    """As `parse_pages`, but computed now and kept in the checkpoint folder.
+
+    That way a task is sent only a few MB of HTML at a time, also in a session with Spark's own
+    batch size, under which a worker's memory follows the length of ten thousand pages.
+    """
+    with small_batches(fetches.sparkSession):
+        return materialize(parse_pages(fetches, selectors, key))
+
+
 def element_rows(
     fetches: DataFrame, selectors: Mapping[str, Selector], fields: Mapping[str, str]
 ) -> DataFrame:
     """One row per page, `selector` and match at `pos`, with the same `fields` read from each."""
-    pages = parse_pages(fetches, {name: replace(s, fields=fields) for name, s in selectors.items()})
+    selectors = {name: replace(selector, fields=fields) for name, selector in selectors.items()}
+    pages = store_parsed_pages(fetches, selectors)
     return (
         pages.unpivot(list(PAGE_KEY), list(selectors), "selector", "matches")
         .select(*PAGE_KEY, "selector", F.posexplode("matches").alias("pos", "match"))

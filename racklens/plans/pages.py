@@ -12,7 +12,7 @@ from racklens.sources.inputs import read_fetches, read_table
 
 
 def _parsed(spark: SparkSession, data_dir: str, shop: Shop, elements: Sequence[str]) -> DataFrame:
-    return pages.parse_pages(read_fetches(spark, data_dir), shop.selectors(*elements))
+    return pages.store_parsed_pages(read_fetches(spark, data_dir), shop.selectors(*elements))
 
 
 def resolve_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +77,4 @@ def page_defects(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHO
     is_product_page = F.col("url").contains(shop.product_path)
     fetches = read_fetches(spark, data_dir).where(is_product_page)
     selectors = shop.selectors(*products.PRODUCT_ELEMENTS)
-    return audits.page_defects(pages.parse_pages(fetches, selectors), shop)
+    return audits.page_defects(pages.store_parsed_pages(fetches, selectors), shop)
