@@ -1,7 +1,12 @@
 """Walks through the small graph that one task holds."""
 
+from heapq import heappop, heappush
+
 import numpy as np
 
+# The number of hops to a node to which no way is known.
+UNREACHED = np.iinfo(np.int32).max
+
 
 def breadth_first(n_nodes: int, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Walk each connected part from its lowest node, nearest nodes first.
@@ -9,9 +14,7 @@ def breadth_first(n_nodes: int, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarr
     Gives for each node from 0 where its walk has started, and how many nodes came before it in that
     walk. Each column of `pairs` is an edge, which may be walked both ways.
     """
-    tails, heads = pairs.ravel(), pairs[::-1].ravel()
-    neighbours = memoryview(heads[tails.argsort(kind="stable")])
-    bounds = memoryview(np.append(0, np.bincount(tails, minlength=n_nodes).cumsum()))
+    neighbours, bounds = _by_tail(n_nodes, pairs.ravel(), pairs[::-1].ravel())
     starts, steps = [None] * n_nodes, [0] * n_nodes
     for start in range(n_nodes):
         if starts[start] is not None:
@@ -23,3 +26,29 @@ def breadth_first(n_nodes: int, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarr
                     starts[other], steps[other] = start, len(walk)
                     walk.append(other)
     return np.array(starts), np.array(steps)
+
+
+def shortest_hops(links: np.ndarray, known: np.ndarray, offers: np.ndarray) -> np.ndarray:
+    """The `known` hops of each node from 0, lowered by better `offers` and by the ways from those.
+
+    Each column of `links` leads from its first node to its second.
+    """
+    result = np.minimum(known, offers)
+    targets, bounds = _by_tail(len(known), *links)
+    nearer = np.flatnonzero(offers < known)
+    hops, queue = memoryview(result), sorted(zip(offers[nearer].tolist(), nearer.tolist()))
+    while queue:
+        distance, node = heappop(queue)
+        if distance > hops[node]:
+            continue
+        for target in targets[bounds[node] : bounds[node + 1]]:
+            if distance + 1 < hops[target]:
+                hops[target] = distance + 1
+                heappush(queue, (distance + 1, target))
+    return result
+
+
+def _by_tail(n_nodes: int, tails: np.ndarray, heads: np.ndarray) -> tuple[memoryview, memoryview]:
+    """The `heads` in the order of their `tails`, and where those of each node begin and end."""
+    bounds = np.append(0, np.bincount(tails, minlength=n_nodes).cumsum())
+    return memoryview(heads[tails.argsort(kind="stable")]), memoryview(bounds)

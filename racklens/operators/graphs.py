@@ -6,11 +6,8 @@ written to the shared checkpoint folder, which keeps plans short and lets a lost
 of one pass at most.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from heapq import heappop, heappush
-from itertools import batched, count
-from math import inf
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +19,7 @@ from pyspark.sql.types import StructType
 from racklens import files
 from racklens.functions import union_find, walks
 from racklens.functions.union_find import lowest_connected
-from racklens.functions.walks import breadth_first
+from racklens.functions.walks import UNREACHED, breadth_first, shortest_hops
 from racklens.operators.blocks import append_blocks, block_selector
 from racklens.operators.joins import salted_join
 from racklens.operators.numbering import number_rows
@@ -36,6 +33,9 @@ cloudpickle.register_pickle_by_value(walks)
 MIN_BLOCK_ROWS = 5000
 MAX_BLOCK_BATCHES = 100
 
+# Solving a block takes several times its size, so it also ends with the batch that reaches this.
+MAX_BLOCK_BYTES = 4 << 20
+
 # The nodes in a block of a search, within which links are followed without a further pass.
 NEIGHBOURHOOD_NODES = 32_768
 
@@ -183,9 +183,20 @@ def _map_blocks(
 ) -> DataFrame:
     """Apply `solve` to every block. Sorting keeps similar codes together, and retries alike."""
 
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held, n_bytes = [], 0
+        for batch in batches:
+            held.append(batch)
+            n_bytes += batch.nbytes
+            if n_bytes >= MAX_BLOCK_BYTES or len(held) == MAX_BLOCK_BATCHES:
+                yield pa.Table.from_batches(held)
+                held, n_bytes = [], 0
+        if held:
+            yield pa.Table.from_batches(held)
+
     def solve_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in batched(batches, MAX_BLOCK_BATCHES):
-            yield from solve(pa.Table.from_batches(block)).to_batches()
+        for solved in map(solve, blocks(batches)):
+            yield from solved.to_batches()
 
     most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_tasks = min(n_rows // MIN_BLOCK_ROWS, most_tasks)
@@ -238,26 +249,30 @@ def _hashed(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _link_follower(next_pass: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Follows a block's links from the nodes that are offered a shorter way, nearest first."""
+    """Follows a block's links from the nodes that are offered a shorter way, nearest first.
 
-    def rows(table: pa.Table, *names: str) -> Iterator[tuple]:
-        return zip(*(column.to_pylist() for column in table.select(names).drop_null().columns))
+    Nodes are numbered first, so a link takes a few bytes in an array and no Python object.
+    """
 
     def follow(adjacency: pa.Table, distances: pa.Table) -> pa.Table:
-        own_block, links = distances["block"][0].as_py(), defaultdict(list)
-        for node, *target in rows(adjacency, "node", "target", "target_block"):
-            links[node].append(target)
-        known, found = dict(rows(distances, "node", "hops")), []
-        queue = sorted(rows(distances, "offer", "node", "block"))
-        while queue:
-            hops, node, block = heappop(queue)
-            if hops < known.get(node, inf):
-                known[node], due = hops, 0 if block == own_block else next_pass
-                found.append({"node": node, "block": block, "hops": hops, "due": due})
-                for target, target_block in links.get(node, ()):
-                    if hops + 1 < known.get(target, inf):
-                        heappush(queue, (hops + 1, target, target_block))
-        fields = [*distances.select(["node", "block", "hops"]).schema, pa.field("due", pa.int32())]
-        return pa.Table.from_pylist(found, pa.schema(fields))
+        named = distances["node"].chunks + adjacency["node"].chunks + adjacency["target"].chunks
+        coded = pa.chunked_array(named).dictionary_encode().combine_chunks()
+        nodes = coded.dictionary
+        places, ends = np.split(coded.indices.to_numpy(), [len(distances)])
+        links = ends.reshape(2, -1)
+
+        def least(column: str) -> np.ndarray:
+            hops = np.full(len(nodes), UNREACHED, np.int32)
+            np.minimum.at(hops, places, distances[column].fill_null(UNREACHED).to_numpy())
+            return hops
+
+        own_block = distances["block"][0].as_py()
+        blocks = np.full(len(nodes), own_block)
+        blocks[links[1]] = adjacency["target_block"].to_numpy()
+        due = np.where(blocks == own_block, 0, next_pass).astype(np.int32)
+        known = least("hops")
+        hops = shortest_hops(links, known, least("offer"))
+        found = pa.table({"node": nodes, "block": blocks, "hops": hops, "due": due})
+        return found.filter(hops < known)
 
     return follow
