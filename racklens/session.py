@@ -31,18 +31,22 @@ def get_session(
 
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
-    """For the jobs within the block, a session that sets no size of its own gets small batches.
+    """The jobs within the block get small batches. A smaller size that the session sets is kept.
 
     Spark reads the size when a job runs, not when it is planned, so the action must be inside.
     """
-    is_unset = spark.conf.get(_BATCH_BYTES, None) is None
-    if is_unset:
-        spark.conf.set(_BATCH_BYTES, SETTINGS[_BATCH_BYTES])
+    own, small = spark.conf.get(_BATCH_BYTES, None), SETTINGS[_BATCH_BYTES]
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    is_larger = own is None or in_bytes(own) > in_bytes(small)
+    if is_larger:
+        spark.conf.set(_BATCH_BYTES, small)
     try:
         yield
     finally:
-        if is_unset:
+        if own is None:
             spark.conf.unset(_BATCH_BYTES)
+        elif is_larger:
+            spark.conf.set(_BATCH_BYTES, own)
 
 
 def is_local(spark: SparkSession) -> bool:
